@@ -122,7 +122,7 @@ def align_structs(inputs: Sequence[DataFrame], order_by: Sequence[str], on_misma
     joined = sides[0]
     for i in range(1, len(sides)):
         joined = joined.join(sides[i], F.col("__p0") == F.col(f"__p{i}"), "inner")
-    return joined.select(F.col("__p0").alias(POS), *[f"${i + 1}" for i in range(len(sides))]), counts
+    return joined.select(F.col("__p0").alias(POS), *[F.col(f"`${i + 1}`") for i in range(len(sides))]), counts
 
 
 def merged_columns(inputs: Sequence[DataFrame]) -> list:
@@ -134,4 +134,4 @@ def merged_columns(inputs: Sequence[DataFrame]) -> list:
             owner[c] = i
             if c not in names:
                 names.append(c)
-    return [F.col(f"${owner[c] + 1}").getField(c).alias(c) for c in names]
+    return [F.col(f"`${owner[c] + 1}`").getField(c).alias(c) for c in names]

@@ -27,24 +27,31 @@ def _compiled(p, definitions=None, named_only=True) -> CompiledPattern:
     return p if isinstance(p, CompiledPattern) else compile_pattern(p, definitions, named_only)
 
 
-def match_groups(text, pattern, prefilter: str | None = None, definitions=None, named_only: bool = True) -> Column:
-    """``array<string>`` of every group of the leftmost match, or null when no match.
+def with_groups(df: DataFrame, text, pattern, name: str = "__parts", prefilter: str | None = None,
+                definitions=None, named_only: bool = True) -> DataFrame:
+    """Add ``name``: ``array<string>`` of every group of the leftmost match, null when none.
 
     Groups that did not take part give empty text.  ``prefilter`` is a literal
     every matching line must contain; other lines skip the regex entirely.
+    The match runs once per line: the packed string and the array are built in
+    separate projections, and a projection whose column is reused is never
+    inlined by the optimizer.
     """
     cp = _compiled(pattern, definitions, named_only)
     text = _col(text)
     n = cp.group_count
     anchored = "^(?s:.*?)(?:" + cp.regex + ")(?s:.*)$"
     replacement = _DELIM + _DELIM.join("$%d" % i for i in range(1, n + 1))
-    packed = F.regexp_replace(text, anchored, replacement)
+    staged = df.withColumn("__text", text)
+    t = F.col("__text")
+    has_delim = F.instr(t, _DELIM) > 0
+    wanted = t.contains(prefilter) if prefilter is not None else F.lit(True)
+    staged = staged.withColumn("__packed", F.when(~has_delim & wanted, F.regexp_replace(t, anchored, replacement)))
+    packed = F.col("__packed")
     fast = F.when(F.startswith(packed, F.lit(_DELIM)), F.split(F.substring(packed, 2, 1 << 30), _DELIM, -1))
-    slow = F.when(text.rlike(cp.regex), F.array(*[F.regexp_extract(text, cp.regex, i) for i in range(1, n + 1)]))
-    parts = F.when(F.instr(text, _DELIM) == 0, fast).otherwise(slow)
-    if prefilter is not None:
-        parts = F.when(text.contains(prefilter), parts)
-    return parts
+    slow = F.when(has_delim & wanted & t.rlike(cp.regex),
+                  F.array(*[F.regexp_extract(t, cp.regex, i) for i in range(1, n + 1)]))
+    return staged.withColumn(name, F.coalesce(fast, slow)).drop("__text", "__packed")
 
 
 def _typed(value: Column, type_name: str) -> Column:
@@ -54,7 +61,7 @@ def _typed(value: Column, type_name: str) -> Column:
 
 
 def capture_struct(parts: Column, cp: CompiledPattern, keep_empty: bool = False) -> Column:
-    """A struct with one field per capture name from a ``match_groups`` array.
+    """A struct with one field per capture name from a ``with_groups`` array.
 
     A repeated name takes the first group that captured text.  Empty captures
     become null unless ``keep_empty``; typed captures convert with ``try_cast``.
@@ -73,28 +80,40 @@ def capture_struct(parts: Column, cp: CompiledPattern, keep_empty: bool = False)
 
 
 def parse_column(df: DataFrame, column: str, pattern, into: str, definitions=None,
-                 named_only: bool = True, keep_empty: bool = False, prefilter: str | None = None) -> DataFrame:
+                 named_only: bool = True, keep_empty: bool = False, prefilter: str | None = None,
+                 text: Column | None = None) -> DataFrame:
     """Add ``into``: a struct of captures, null where the line does not match.  Keeps every row."""
     cp = _compiled(pattern, definitions, named_only)
+    src = F.col(column) if text is None else text
     return (
-        df.withColumn("__parts", match_groups(F.col(column), cp, prefilter))
+        with_groups(df, src, cp, "__parts", prefilter)
         .withColumn(into, capture_struct(F.col("__parts"), cp, keep_empty))
         .drop("__parts")
     )
 
 
+def _rows_where(df: DataFrame, keep: Sequence[str], struct_col: str, cond: Column, names: Sequence[str]) -> DataFrame:
+    """Rows whose ``cond`` holds, one column per struct field.
+
+    The rows are produced by a generator rather than a filter, so the
+    optimizer cannot push the condition below the projection that matched
+    the line (which would evaluate the regex again).
+    """
+    gen = df.select(*keep, F.explode(F.when(cond, F.array(F.col(struct_col)))).alias("__row"))
+    return gen.select(*keep, *[F.col("__row")[n].alias(n) for n in names])
+
+
 def parse_lines(df: DataFrame, column: str, pattern, definitions=None, named_only: bool = True,
-                keep_empty: bool = False, keep: Sequence[str] = (), prefilter: str | None = None) -> DataFrame:
+                keep_empty: bool = False, keep: Sequence[str] = (), prefilter: str | None = None,
+                text: Column | None = None) -> DataFrame:
     """One row per line that matches and keeps at least one capture, one column per capture."""
     cp = _compiled(pattern, definitions, named_only)
-    parsed = parse_column(df, column, cp, "__cap", named_only=named_only, keep_empty=keep_empty, prefilter=prefilter)
+    parsed = parse_column(df, column, cp, "__cap", keep_empty=keep_empty, prefilter=prefilter, text=text)
     names = cp.names()
     any_capture = F.lit(False)
     for n in names:
         any_capture = any_capture | F.col("__cap")[n].isNotNull()
-    return parsed.where(F.col("__cap").isNotNull() & any_capture).select(
-        *keep, *[F.col("__cap")[n].alias(n) for n in names]
-    )
+    return _rows_where(parsed, keep, "__cap", F.col("__cap").isNotNull() & any_capture, names)
 
 
 def first_match(df: DataFrame, column: str, patterns: Sequence, labels: Sequence[str] | None = None,
@@ -112,22 +131,22 @@ def first_match(df: DataFrame, column: str, patterns: Sequence, labels: Sequence
                 names.append(n)
     out = df
     for i, cp in enumerate(cps):
-        out = out.withColumn(f"__p{i}", match_groups(F.col(column), cp))
+        out = with_groups(out, F.col(column), cp, f"__p{i}")
     which = None
     for i in range(len(cps)):
         cond = F.col(f"__p{i}").isNotNull()
         which = F.when(cond, F.lit(i)) if which is None else which.when(cond, F.lit(i))
-    out = out.withColumn("__which", which).where(F.col("__which").isNotNull())
     structs = [capture_struct(F.col(f"__p{i}"), cp) for i, cp in enumerate(cps)]
-    sel = [*keep, F.element_at(F.array(*[F.lit(l) for l in labels]), F.col("__which") + 1).alias(label_column)]
+    fields = [F.element_at(F.array(*[F.lit(lb) for lb in labels]), F.col("__which") + 1).alias(label_column)]
     for n in names:
         expr = None
         for i, cp in enumerate(cps):
             if n in cp.names():
                 v = structs[i][n]
                 expr = F.when(F.col("__which") == i, v) if expr is None else expr.when(F.col("__which") == i, v)
-        sel.append(expr.alias(n))
-    return out.select(*sel)
+        fields.append(expr.alias(n))
+    merged = out.withColumn("__which", which).select(*keep, "__which", F.struct(*fields).alias("__m"))
+    return _rows_where(merged, keep, "__m", F.col("__which").isNotNull(), [label_column, *names])
 
 
 def merge_matches(df: DataFrame, column: str, patterns: Sequence, definitions=None,
@@ -139,18 +158,18 @@ def merge_matches(df: DataFrame, column: str, patterns: Sequence, definitions=No
     cps = [_compiled(p, definitions) for p in patterns]
     out = df
     for i, cp in enumerate(cps):
-        out = out.withColumn(f"__c{i}", capture_struct(match_groups(F.col(column), cp), cp))
+        out = with_groups(out, F.col(column), cp, f"__g{i}").withColumn(f"__c{i}", capture_struct(F.col(f"__g{i}"), cp)).drop(f"__g{i}")
     names: list[str] = []
     for cp in cps:
         for n in cp.names():
             if n not in names:
                 names.append(n)
-    sel = list(keep)
+    fields = []
     for n in names:
         vals = [F.col(f"__c{i}")[n] for i, cp in reversed(list(enumerate(cps))) if n in cp.names()]
-        sel.append((F.coalesce(*vals) if len(vals) > 1 else vals[0]).alias(n))
-    res = out.select(*sel)
+        fields.append((F.coalesce(*vals) if len(vals) > 1 else vals[0]).alias(n))
+    merged = out.select(*keep, F.struct(*fields).alias("__m"))
     anyv = F.lit(False)
     for n in names:
-        anyv = anyv | F.col(n).isNotNull()
-    return res.where(anyv)
+        anyv = anyv | F.col("__m")[n].isNotNull()
+    return _rows_where(merged, keep, "__m", anyv, names)

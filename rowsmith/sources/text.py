@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # A whole line that is exactly one JSON string literal: quote, characters or
 # valid escapes, quote, and nothing before or after (\z: not even a newline).
-JSON_STRING_LINE = r'^"(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*"\z'
+JSON_STRING_LINE = r'^"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"\z'
 
 
 def unquote(line) -> Column:

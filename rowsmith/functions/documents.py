@@ -100,9 +100,12 @@ def walk(v: Column, *keys: str) -> Column:
     ``walk(doc, "Account", "Order", "Product")`` gives every product reached,
     in document order, whether each level is a list or a single object.
     """
+    def step(key: str):
+        return lambda e: items(get(e, key))
+
     level = items(v)
     for k in keys:
-        level = F.flatten(F.transform(level, lambda e, k=k: items(get(e, k))))
+        level = F.flatten(F.transform(level, step(k)))
     return level
 
 
@@ -131,3 +134,8 @@ def number_or_numeric_text(v: Column, decimal_type: str = "decimal(38,18)") -> C
 def to_json_text(v: Column) -> Column:
     """The value as JSON text; a JSON null gives 'null'."""
     return F.to_json(v)
+
+
+def present_value(v: Column) -> Column:
+    """The value is there and is not JSON null."""
+    return v.isNotNull() & ~F.is_variant_null(v)

@@ -138,3 +138,28 @@ def binary_handoff_select(spark: SparkSession, sf_dir: str, out_dir: str | None
     aligned, _ = align.align_structs([o, s], ["rec_no", "rec_no"])
     record_files.write_binary(aligned.select(*align.merged_columns([o, s])), f"{out}/merged")
     return record_files.read_binary(spark, f"{out}/merged").select("rec_no", "order_ref", "score", "status")
+
+
+# --- reference SQL (DuckDB, tables registered as views under their names) ------------------
+
+MERGE_ORDER_SCORE_FEEDS_SQL = """
+WITH o AS (SELECT *, row_number() OVER (ORDER BY rec_no) AS pos FROM api_orders),
+     s AS (SELECT *, row_number() OVER (ORDER BY rec_no) AS pos FROM order_scores)
+SELECT s.rec_no, o.feed_file, s.order_ref, o."user", o.createdAt, o.country, o.active, o.total, o.currency,
+       o.items, s.score, s.status, s.model, s.scored_at
+FROM o JOIN s USING (pos)
+"""
+
+ZIP_ORDERS_SCORES_LEFT_SQL = """
+WITH o AS (SELECT *, row_number() OVER (ORDER BY rec_no) AS pos FROM api_orders),
+     s AS (SELECT *, row_number() OVER (ORDER BY rec_no) AS pos FROM order_scores)
+SELECT o.rec_no, o.feed_file, o.order_ref, o."user", o.createdAt, o.country, o.active, o.total, o.currency,
+       o.items, s.score, s.status, s.model, s.scored_at
+FROM o JOIN s USING (pos)
+"""
+
+SELECT_TRUNCATED_SCORES_SQL = """
+WITH o AS (SELECT rec_no, row_number() OVER (ORDER BY rec_no) AS pos FROM api_orders),
+     s AS (SELECT rec_no, score, row_number() OVER (ORDER BY rec_no) AS pos FROM order_scores WHERE status = 'scored')
+SELECT o.rec_no AS order_rec_no, s.rec_no AS score_rec_no, s.score FROM o JOIN s USING (pos)
+"""

@@ -103,3 +103,32 @@ def directory_flatten(spark: SparkSession, sf_dir: str) -> DataFrame:
         "dn", *[first(a).alias(name) for name, a in DIRECTORY_FIELDS],
         F.when(F.size(member_of) > 0, F.array_join(member_of, "|")).alias("member_of"),
     )
+
+
+# --- reference SQL (DuckDB, tables registered as views under their names) ------------------
+
+BATCH_EVENT_ROWS_SQL = """
+SELECT batch_id, (generate_subscripts(batch, 1) - 1)::INTEGER AS pos, producer, sent_at,
+       unnest(batch).eventId AS eventId, unnest(batch).value AS value, unnest(batch).currency AS currency
+FROM event_batches
+"""
+
+EVENT_BATCH_TOTALS_SQL = """
+SELECT batch_id, len(batch)::INTEGER AS events,
+       coalesce(list_sum(list_transform(batch, lambda e: e.value)), 0)::DOUBLE AS value_sum,
+       CASE WHEN len(batch) > 0 THEN round_even(list_sum(list_transform(batch, lambda e: e.value))::DOUBLE / len(batch), 2) END
+           AS value_avg
+FROM event_batches
+WHERE batch IS NOT NULL
+  AND len(list_filter(batch, lambda e: e IS NULL OR e.value IS NULL)) = 0
+"""
+
+DIRECTORY_FLATTEN_SQL = """
+SELECT dn,
+       nullif(attributes['mail'][1], '') AS mail, nullif(attributes['cn'][1], '') AS cn,
+       nullif(attributes['givenName'][1], '') AS given_name, nullif(attributes['sn'][1], '') AS sn,
+       nullif(attributes['uid'][1], '') AS uid, nullif(attributes['title'][1], '') AS title,
+       nullif(attributes['telephoneNumber'][1], '') AS phone,
+       CASE WHEN len(attributes['memberOf']) > 0 THEN array_to_string(attributes['memberOf'], '|') END AS member_of
+FROM directory_entries
+"""

@@ -629,3 +629,34 @@ def all_token_captures(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Syslog lines parsed with a catalogue pattern, also emitting every nested token it matched."""
     cp = compile_pattern(CATALOGUE_SYSLOG, named_only=False)
     return lp.parse_lines(log_lines(spark, sf_dir), "line", cp, keep=("line_id",))
+
+
+# --- reference SQL (DuckDB, tables registered as views under their names) ------------------
+
+BACULA_JOB_LOGS_SQL = r"""
+WITH m AS (
+  SELECT line_id, regexp_extract(line, '([0-9]{2}-[A-Za-z]{3} [0-9]{2}:[0-9]{2}) (\S+) JobId ([0-9]+): (.*)',
+                                 ['logged_at', 'daemon', 'job_id', 'message']) AS r
+  FROM log_lines WHERE regexp_matches(line, '[0-9]{2}-[A-Za-z]{3} [0-9]{2}:[0-9]{2} \S+ JobId [0-9]+: '))
+SELECT line_id, r.logged_at, r.daemon, CAST(r.job_id AS BIGINT) AS job_id,
+       CASE WHEN starts_with(r.message, 'Fatal error:') THEN 'fatal'
+            WHEN starts_with(r.message, 'Error:') THEN 'error' ELSE 'info' END AS severity,
+       CASE WHEN starts_with(r.message, 'Start Backup JobId ') THEN regexp_extract(r.message, 'Job=(\S*)', 1) END AS job_name,
+       r.message
+FROM m
+"""
+
+ZEEK_CONN_LOGS_SQL = r"""
+WITH f AS (SELECT line_id, string_split(line, chr(9)) AS f FROM log_lines WHERE path = '/opt/zeek/logs/current/conn.log'),
+     v AS (SELECT line_id, len(f) AS n,
+                  list_transform(f, lambda x: CASE WHEN x = '-' THEN NULL ELSE x END) AS g FROM f)
+SELECT line_id,
+       make_timestamp(floor(TRY_CAST(g[1] AS DECIMAL(38,9)) * 1000000)::BIGINT) AS ts,
+       g[2] AS uid, g[3] AS orig_h, TRY_CAST(g[4] AS INTEGER) AS orig_p, g[5] AS resp_h, TRY_CAST(g[6] AS INTEGER) AS resp_p,
+       g[7] AS proto, g[8] AS service, TRY_CAST(g[9] AS DOUBLE) AS duration, TRY_CAST(g[10] AS BIGINT) AS orig_bytes,
+       TRY_CAST(g[11] AS BIGINT) AS resp_bytes, g[12] AS conn_state
+FROM v
+WHERE n >= 12
+  AND list_bool_and(list_transform([g[1], g[4], g[6], g[9], g[10], g[11]],
+        lambda x: x IS NULL OR regexp_full_match(x, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')))
+"""

@@ -408,3 +408,80 @@ def stage_orders_binary(spark: SparkSession, sf_dir: str, out_dir: str | None =
     record_files.write_binary(orders(spark, sf_dir), out)
     return record_files.read_binary(spark, out)
 
+
+
+# --- reference SQL (DuckDB, tables registered as views under their names) ------------------
+
+NUMERIC_TEXT_SQL = r"'[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?'"
+
+AVG_ORDER_TOTAL_BY_COUNTRY_SQL = f"""
+SELECT country,
+       count(*) FILTER (WHERE total IS NULL OR regexp_full_match(total, {NUMERIC_TEXT_SQL}))::BIGINT AS orders,
+       round(avg(TRY_CAST(total AS DECIMAL(38,18))) FILTER (WHERE regexp_full_match(total, {NUMERIC_TEXT_SQL})), 10)
+           AS avg_total
+FROM api_orders GROUP BY country
+"""
+
+SKU_PRICE_TEXT_RANGE_SQL = """
+WITH items AS (SELECT unnest(items) AS item FROM api_orders)
+SELECT item.sku AS sku, count(*)::BIGINT AS items,
+       min(item.price COLLATE "binary") AS min_price, max(item.price COLLATE "binary") AS max_price
+FROM items WHERE item IS NOT NULL GROUP BY item.sku
+"""
+
+FIRST_LAST_COUNTRY_BY_USER_SQL = """
+SELECT "user".id AS customer_id, count(*)::BIGINT AS orders,
+       arg_min(country, rec_no) FILTER (WHERE country IS NOT NULL) AS first_country,
+       arg_max(country, rec_no) FILTER (WHERE country IS NOT NULL) AS last_country
+FROM api_orders GROUP BY "user".id
+"""
+
+DIRTY_SPEND_BY_USER_NULL_SQL = f"""
+SELECT "user".id AS customer_id, count(*)::BIGINT AS orders,
+       CASE WHEN count(*) FILTER (WHERE total IS NOT NULL AND NOT regexp_full_match(total, {NUMERIC_TEXT_SQL})) = 0
+            THEN round(coalesce(sum(TRY_CAST(total AS DECIMAL(38,18))), 0), 2) END AS spend,
+       count(*) FILTER (WHERE total IS NOT NULL AND NOT regexp_full_match(total, {NUMERIC_TEXT_SQL}))::BIGINT AS bad_totals
+FROM api_orders GROUP BY "user".id
+"""
+
+USER_SPEND_WHOLE_UNITS_SQL = f"""
+WITH g AS (
+  SELECT "user".id AS customer_id,
+         count(*) FILTER (WHERE total IS NULL OR regexp_full_match(total, {NUMERIC_TEXT_SQL}))::BIGINT AS orders,
+         coalesce(sum(TRY_CAST(total AS DECIMAL(38,18))) FILTER (WHERE regexp_full_match(total, {NUMERIC_TEXT_SQL})), 0) AS s
+  FROM api_orders GROUP BY "user".id)
+SELECT customer_id, orders, s::BIGINT AS spend FROM g WHERE s = floor(s)
+"""
+
+FIRST_ITEM_SKU_SQL = """
+SELECT rec_no, items[1].sku AS first_sku, items[2].price AS second_price FROM api_orders
+"""
+
+ITEM_PRICE_LISTS_SQL = """
+SELECT rec_no, list_transform(items, lambda x: x.price) AS prices, list_transform(items, lambda x: x.sku) AS skus
+FROM api_orders
+"""
+
+CONTACT_LABELS_SQL = """
+SELECT rec_no, coalesce("user".email, "user".id, order_ref) AS contact,
+       concat_ws('', "user".name.last, ', ', "user".name.first) AS label
+FROM api_orders
+"""
+
+ORDER_ITEM_ROWS_SQL = """
+SELECT rec_no, (generate_subscripts(items, 1) - 1)::INTEGER AS item_pos, unnest(items) AS item
+FROM api_orders
+"""
+
+ACTIVE_ITEM_ROLLUP_SQL = f"""
+WITH items AS (
+  SELECT CASE lower(active) WHEN 'true' THEN true WHEN 'false' THEN false END AS is_active, unnest(items) AS item
+  FROM api_orders),
+kept AS (
+  SELECT is_active, TRY_CAST(item.price AS DECIMAL(38,18)) AS price FROM items
+  WHERE item IS NOT NULL AND regexp_full_match(item.price, {NUMERIC_TEXT_SQL})
+    AND TRY_CAST(item.price AS DECIMAL(38,18)) > 100)
+SELECT is_active, count(*)::BIGINT AS item_count, round(sum(price), 2) AS price_sum,
+       round(sum(price) / count(*), 10) AS price_avg
+FROM kept GROUP BY is_active
+"""

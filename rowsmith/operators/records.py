@@ -34,14 +34,15 @@ def _errors_column(checked: Mapping[str, Checked]) -> Column:
 
 
 def fail_on_errors(df: DataFrame, what: str) -> DataFrame:
-    """Make the job fail inside the task on the first row with errors."""
+    """Make the job fail inside the task on the first row with errors.
+
+    The check is folded into every output column, so it runs whatever later
+    filters or projections the optimizer combines with it.
+    """
     first = F.get(F.col(ERRORS), 0)
-    return df.where(
-        F.when(
-            F.size(F.col(ERRORS)) > 0,
-            F.raise_error(F.concat(F.lit(what + ": field "), first["field"], F.lit(": "), first["message"])),
-        ).otherwise(F.lit(True))
-    )
+    boom = F.raise_error(F.concat(F.lit(what + ": field "), first["field"], F.lit(": "), first["message"]))
+    bad = F.size(F.col(ERRORS)) > 0
+    return df.select(*[F.when(bad, boom.cast(df.schema[c].dataType)).otherwise(F.col(c)).alias(c) for c in df.columns])
 
 
 def map_fields(
@@ -101,10 +102,13 @@ def filter_rows(df: DataFrame, predicate: Column | Checked, on_error: Policy | s
     marked = df.withColumn("__outcome", outcome).withColumn(
         "__message", F.coalesce(p.error, F.lit("predicate is null or not a boolean"))
     )
-    policy = Policy(on_error)
-    if policy == Policy.FAIL:
-        marked = marked.where(
-            F.when(F.col("__outcome") == "failed", F.raise_error(F.concat(F.lit("filter: "), F.col("__message")))).otherwise(F.lit(True))
+    if Policy(on_error) == Policy.FAIL:
+        # The raise lives in the outcome column itself: every consumer reads it,
+        # so no optimizer reordering of later filters can skip the check.
+        marked = marked.withColumn(
+            "__outcome",
+            F.when(F.col("__outcome") == "failed", F.raise_error(F.concat(F.lit("filter: "), F.col("__message"))))
+            .otherwise(F.col("__outcome")),
         )
     return marked
 

@@ -18,7 +18,7 @@ from rowsmith.functions.casts import NUMERIC_TEXT
 from rowsmith.functions.patterns import compile_pattern
 from rowsmith.operators import logs as lp
 from rowsmith.sources.text import unquote
-from rowsmith.sources.work import read_table, run_folder
+from rowsmith.sources.work import read_table, run_folder, spread_for_cpu
 
 APP_LOG = "/var/log/app/orders.log"
 ZEEK_CONN = "/opt/zeek/logs/current/conn.log"
@@ -26,8 +26,8 @@ ZEEK_CONN = "/opt/zeek/logs/current/conn.log"
 # Standard level words, each in lower case, capitalised or upper case.
 LEVEL_WORDS = ["alert", "trace", "debug", "notice", "info", "warn", "warning", "err", "error",
                "crit", "critical", "fatal", "severe", "emerg", "emergency"]
-LEVEL = "(?:" + "|".join(f"{w}|{w.capitalize()}|{w.upper()}" for w in sorted(LEVEL_WORDS, key=len, reverse=True)) + ")"
-MONTHS = "(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)"
+LEVEL = "(?=[ACDEFINSTWacdefinstw])(?:" + "|".join(f"{w}|{w.capitalize()}|{w.upper()}" for w in sorted(LEVEL_WORDS, key=len, reverse=True)) + ")"
+MONTHS = "(?=[ADFJMNOS])(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)"
 
 APP_TIMESTAMP = (
     r"[0-9]{2}(?:[0-9]{2})?-(?:0?[1-9]|1[0-2])-(?:0[1-9]|[12][0-9]|3[01]|[1-9])[T ]"
@@ -37,7 +37,7 @@ APP_LAYOUT = rf"(?<logdate>{APP_TIMESTAMP}) (?<loglevel>{LEVEL}) (?<message>.*)"
 
 HTTPDATE = r"[0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4}"
 ACCESS_LAYOUT = (
-    rf'(?<client>\S+) (?<ident>\S+) (?<user>\S+) \[(?<time>{HTTPDATE})\] "(?<request>(?:[^"\\]++|\\.)*+)" '
+    rf'(?<!\S)(?<client>\S++) (?<ident>\S++) (?<user>\S++) \[(?<time>{HTTPDATE})\] "(?<request>(?:[^"\\]++|\\.)*+)" '
     r'(?<status>\S+) (?<bytes>\S+)(?: "(?<referrer>(?:[^"\\]++|\\.)*+)" "(?<agent>(?:[^"\\]++|\\.)*+)")?'
 )
 REQUEST_LINE = r"^(\w+) (\S+) HTTP/(\S+)\z"
@@ -54,7 +54,7 @@ RFC5424 = (
 
 
 def log_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return read_table(spark, sf_dir, "log_lines")
+    return spread_for_cpu(read_table(spark, sf_dir, "log_lines"))
 
 
 def utc_time(text: Column, pattern: str) -> Column:
@@ -131,19 +131,27 @@ def error_events_with_traces(spark: SparkSession, sf_dir: str, block: int = 1 <<
     Each line finds its head (the nearest preceding head of the same host) as an
     as-of lookup done in bounded pieces: windows run per (host, block of
     ``block`` line numbers), and a small per-block table carries the last head
-    of earlier blocks, so no window ever holds a whole host.
+    of earlier blocks, so no window ever holds a whole host.  Redelivered
+    copies are whole-row equal, so they sit next to each other in that window
+    and are dropped there, without a separate de-duplication shuffle; the
+    per-block aggregate reuses the window's partitioning.
     """
-    src = once_per_line(log_lines(spark, sf_dir).where(F.col("path") == APP_LOG).select("line_id", "host", "line_no", "line"))
+    src = log_lines(spark, sf_dir).where(F.col("path") == APP_LOG).select("line_id", "host", "line_no", "line")
     cp = compile_pattern(APP_LAYOUT)
     with_parts = lp.with_groups(src, unquote("line"), cp, "__parts")
     cap = lp.capture_struct(F.col("__parts"), cp)
     lines = with_parts.select(
-        "host", "line_no", "line",
+        "line_id", "host", "line_no", "line",
         F.when(F.col("__parts").isNotNull(), F.struct(F.col("line_no").alias("head_no"), cap["loglevel"].alias("level"))).alias("head"),
         cap.alias("cap"),
     ).withColumn("block", F.floor(F.col("line_no") / F.lit(block)))
-    w = Window.partitionBy("host", "block").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
-    lines = lines.withColumn("in_block_head", F.last("head", ignorenulls=True).over(w))
+    ordered = Window.partitionBy("host", "block").orderBy("line_no", "line_id")
+    running = ordered.rowsBetween(Window.unboundedPreceding, 0)
+    lines = (
+        lines.withColumn("in_block_head", F.last("head", ignorenulls=True).over(running))
+        .withColumn("is_copy", F.coalesce(F.lag("line_id").over(ordered) == F.col("line_id"), F.lit(False)))
+        .where(~F.col("is_copy"))
+    )
     block_heads = lines.groupBy("host", "block").agg(F.max("head").alias("block_last"))
     prev = Window.partitionBy("host").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     block_heads = block_heads.select("host", "block", F.max("block_last").over(prev).alias("prev_head"))
@@ -241,8 +249,8 @@ def access_request_column(spark: SparkSession, sf_dir: str) -> DataFrame:
     return out.select("line_id", "request")
 
 
-COMBINED = r'(?<client>\S+) (?<ident>\S+) (?<user>\S+) \[(?<http_time>[^\]]*)\] "(?<request>[^"]*)" (?<status>\S+) (?<bytes>\S+) "(?<referrer>[^"]*)" "(?<agent>[^"]*)"'
-COMMON = r'(?<client>\S+) (?<ident>\S+) (?<user>\S+) \[(?<http_time>[^\]]*)\] "(?<request>[^"]*)" (?<status>\S+) (?<bytes>\S+)'
+COMBINED = r'(?<!\S)(?<client>\S++) (?<ident>\S++) (?<user>\S++) \[(?<http_time>[^\]]*)\] "(?<request>[^"]*)" (?<status>\S+) (?<bytes>\S+) "(?<referrer>[^"]*)" "(?<agent>[^"]*)"'
+COMMON = r'(?<!\S)(?<client>\S++) (?<ident>\S++) (?<user>\S++) \[(?<http_time>[^\]]*)\] "(?<request>[^"]*)" (?<status>\S+) (?<bytes>\S+)'
 
 
 def multi_format_log_parse(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -297,7 +305,7 @@ def java_stack_frames(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 POSTGRES = r"(?<pg_time>[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}) UTC \[(?<pid>[0-9]+)\] (?<db_user>[^@\s]+)@(?<db_name>\S+) (?<level>[A-Z]+):  (?<message>.*)"
-REDIS = r"(?<pid>[0-9]+):[A-Za-z] (?<redis_time>[0-9]{2} [A-Za-z]{3} [0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}) (?<level>[.*#-]) (?<message>.*)"
+REDIS = r"(?<![0-9])(?<pid>[0-9]++):[A-Za-z] (?<redis_time>[0-9]{2} [A-Za-z]{3} [0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}) (?<level>[.*#-]) (?<message>.*)"
 
 
 def database_logs(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -432,7 +440,7 @@ def load_balancer_logs(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 SQUID = (
-    r"(?<epoch>[0-9]+\.[0-9]+) +(?<elapsed_ms>[0-9]+) +(?<client>\S+) +(?<result_code>[^/\s]+)/(?<status>[0-9]+) +"
+    r"(?<![0-9])(?<epoch>[0-9]++\.[0-9]++) +(?<elapsed_ms>[0-9]++) +(?<client>\S+) +(?<result_code>[^/\s]+)/(?<status>[0-9]+) +"
     r"(?<bytes>[0-9]+) +(?<method>\S+) +(?<url>\S+) +(?<user>\S+) +(?<hierarchy>[^/\s]+)/(?<peer>\S+) +(?<content_type>\S+)"
 )
 
@@ -606,7 +614,7 @@ def bacula_job_logs(spark: SparkSession, sf_dir: str) -> DataFrame:
 # --- token search ---------------------------------------------------------------
 
 IPV4_ANY = r"(?<![0-9])(?:0*(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])\.){3}0*(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])(?![0-9])"
-EMAIL_ANY = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9][A-Za-z0-9-]*(?:\.[A-Za-z0-9][A-Za-z0-9-]*)*"
+EMAIL_ANY = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9][A-Za-z0-9-]*(?:\.[A-Za-z0-9][A-Za-z0-9-]*)*"
 MAC_ANY = r"[0-9A-Fa-f]{2}(?::[0-9A-Fa-f]{2}){5}"
 LEVEL_ANY = rf"(?<![A-Za-z0-9_]){LEVEL}(?![A-Za-z0-9_])"
 

@@ -37,3 +37,17 @@ def table_path(sf_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, sf_dir: str, name: str):
     return spark.read.parquet(table_path(sf_dir, name))
+
+
+def spread_for_cpu(df):
+    """Spread a small input over all cores before CPU-heavy row work (regex parsing).
+
+    Only when the input has fewer partitions than the session's default
+    parallelism — a small file that Parquet splits into a couple of row
+    groups.  Large inputs already have many splits and are left untouched, so
+    this never adds a shuffle at scale.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

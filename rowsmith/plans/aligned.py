@@ -35,8 +35,8 @@ def run_enrich_orders_with_scores(spark: SparkSession, sf_dir: str) -> JobResult
     flagged = aligned.select(
         F.col("`$1`.rec_no").alias("rec_no"),
         F.col("`$1`.order_ref").alias("order_ref"),
-        F.round(total.value, 2).cast("decimal(18,2)").alias("amount"),
-        F.col("`$2`.score").cast("decimal(4,3)").alias("score"),
+        F.round(total.value, 2).try_cast("decimal(18,2)").alias("amount"),
+        F.col("`$2`.score").try_cast("decimal(4,3)").alias("score"),
         pred.value.alias("__keep"),
         F.coalesce(pred.error, F.when(pred.value.isNull(), F.lit("predicate is null"))).alias("__why"),
     )
@@ -125,7 +125,7 @@ def zip_filter_map_chain(spark: SparkSession, sf_dir: str, out_dir: str | None =
     filtered.select(
         "rec_no",
         F.col("user.id").alias("customer_id"),
-        F.round(casts.to_decimal("total").value, 2).cast("decimal(18,2)").alias("total_spent"),
+        F.round(casts.to_decimal("total").value, 2).try_cast("decimal(18,2)").alias("total_spent"),
         "score",
     ).write.parquet(f"{out}/typed")
     return spark.read.parquet(f"{out}/typed")

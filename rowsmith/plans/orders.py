@@ -205,7 +205,7 @@ CAST_FIELDS = ["total_dec", "total_float", "total_int", "created_ts", "active_bo
 def cast_order_fields(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Strict casts of order text; each failure nulls its field and is listed in failed_fields."""
     checked = {
-        "total_dec": casts.to_decimal("total").map(lambda v: F.round(v, 2).cast("decimal(18,2)")),
+        "total_dec": casts.to_decimal("total").map(lambda v: F.round(v, 2).try_cast("decimal(18,2)")),
         "total_float": casts.to_double("total"),
         "total_int": casts.to_long("total"),
         "created_ts": casts.to_timestamp("createdAt"),
@@ -243,7 +243,7 @@ def map_keep_original_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
         src,
         {
             "customer_id": customer_id(),
-            "total": casts.to_decimal("total").map(lambda v: F.round(v, 2).cast("decimal(18,2)")),
+            "total": casts.to_decimal("total").map(lambda v: F.round(v, 2).try_cast("decimal(18,2)")),
         },
         keep_original=True,
         on_error=Policy.NULL,
@@ -329,7 +329,7 @@ def strict_order_cast(spark: SparkSession, sf_dir: str) -> DataFrame:
     active = casts.to_boolean("active")
     typed = orders(spark, sf_dir).select(
         "rec_no",
-        F.round(total.value, 2).cast("decimal(18,2)").alias("total"),
+        F.round(total.value, 2).try_cast("decimal(18,2)").alias("total"),
         ts.value.alias("created_at"),
         active.value.alias("is_active"),
         F.coalesce(

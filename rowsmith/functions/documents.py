@@ -139,3 +139,17 @@ def to_json_text(v: Column) -> Column:
 def present_value(v: Column) -> Column:
     """The value is there and is not JSON null."""
     return v.isNotNull() & ~F.is_variant_null(v)
+
+
+def field(v: Column, key: str, required: bool = True):
+    """A record field as a checked value: a missing key is an error when required.
+
+    A present JSON null is always allowed (it gives SQL null); an absent key
+    gives null when the field is optional.
+    """
+    from rowsmith.errors import Checked
+
+    value = get(v, key)
+    if not required:
+        return Checked(value, F.lit(None).cast("string"))
+    return Checked(value, F.when(v.isNotNull() & value.isNull(), F.lit(f"Missing required field: {key}")))

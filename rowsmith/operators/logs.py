@@ -54,17 +54,25 @@ def with_groups(df: DataFrame, text, pattern, name: str = "__parts", prefilter:
     return staged.withColumn(name, F.coalesce(fast, slow)).drop("__text", "__packed")
 
 
-def _typed(value: Column, type_name: str) -> Column:
+def _typed(value: Column, type_name: str, name: str, strict: bool) -> Column:
+    """Convert a capture; with ``strict`` a capture that does not convert fails the job."""
     if type_name == "string":
         return value
-    return value.try_cast(type_name)
+    typed = value.try_cast(type_name)
+    if not strict:
+        return typed
+    return F.when(value.isNotNull() & typed.isNull(),
+                  F.raise_error(F.concat(F.lit(f"capture {name} is not a {type_name}: "), value)).cast(type_name)
+                  ).otherwise(typed)
 
 
-def capture_struct(parts: Column, cp: CompiledPattern, keep_empty: bool = False) -> Column:
+def capture_struct(parts: Column, cp: CompiledPattern, keep_empty: bool = False, strict: bool = True) -> Column:
     """A struct with one field per capture name from a ``with_groups`` array.
 
     A repeated name takes the first group that captured text.  Empty captures
-    become null unless ``keep_empty``; typed captures convert with ``try_cast``.
+    become null unless ``keep_empty`` (kept empty text stays text only for
+    string captures).  A typed capture that does not convert fails the job
+    unless ``strict`` is off, when it becomes null.
     """
     cols = []
     for name in cp.names():
@@ -75,19 +83,19 @@ def capture_struct(parts: Column, cp: CompiledPattern, keep_empty: bool = False)
             v = F.coalesce(*[F.nullif(x, F.lit("")) for x in vals], vals[0]) if len(vals) > 1 else vals[0]
         else:
             v = F.coalesce(*[F.nullif(x, F.lit("")) for x in vals]) if len(vals) > 1 else F.nullif(vals[0], F.lit(""))
-        cols.append(_typed(v, type_name).alias(name))
+        cols.append(_typed(v, type_name, name, strict).alias(name))
     return F.when(parts.isNotNull(), F.struct(*cols))
 
 
 def parse_column(df: DataFrame, column: str, pattern, into: str, definitions=None,
                  named_only: bool = True, keep_empty: bool = False, prefilter: str | None = None,
-                 text: Column | None = None) -> DataFrame:
+                 text: Column | None = None, strict: bool = True) -> DataFrame:
     """Add ``into``: a struct of captures, null where the line does not match.  Keeps every row."""
     cp = _compiled(pattern, definitions, named_only)
     src = F.col(column) if text is None else text
     return (
         with_groups(df, src, cp, "__parts", prefilter)
-        .withColumn(into, capture_struct(F.col("__parts"), cp, keep_empty))
+        .withColumn(into, capture_struct(F.col("__parts"), cp, keep_empty, strict))
         .drop("__parts")
     )
 

@@ -668,3 +668,72 @@ WHERE n >= 12
   AND list_bool_and(list_transform([g[1], g[4], g[6], g[9], g[10], g[11]],
         lambda x: x IS NULL OR regexp_full_match(x, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')))
 """
+
+
+# --- named layouts for any text column -----------------------------------------------------
+
+APACHE_ERROR = (
+    r"\[(?<timestamp>[^\]]+)\] \[(?:(?<module>[^:\]]+):)?(?<loglevel>[^\]]+)\]"
+    r"(?: \[pid (?<pid>[0-9]+)(?::tid (?<tid>[0-9]+))?\])?(?: \[client (?<client>[^\]]+)\])? (?<message>.*)"
+)
+HAPROXY_TCP = (
+    r"haproxy\[[0-9]+\]: (?<client_ip>\S+):(?<client_port>[0-9]+) \[(?<accept_time>[^\]]+)\] (?<frontend>\S+) "
+    r"(?<backend>[^/\s]+)/(?<server>\S+) (?<queue_ms>-?[0-9]+)/(?<connect_ms>-?[0-9]+)/\+?(?<total_ms>-?[0-9]+) "
+    r"\+?(?<bytes>[0-9]+) (?<termination>\S+) (?<actconn>[0-9]+)/(?<feconn>[0-9]+)/(?<beconn>[0-9]+)/(?<srv_conn>[0-9]+)/\+?(?<retries>[0-9]+) "
+    r"(?<srv_queue>[0-9]+)/(?<backend_queue>[0-9]+)(?:\s|\z)"
+)
+S3_ACCESS = (
+    r'(?<!\S)(?<owner>\S++) (?<bucket>\S+) \[(?<time>[^\]]+)\] (?<remote_ip>\S+) (?<requester>\S+) (?<request_id>\S+) '
+    r'(?<operation>\S+) (?<key>\S+) "(?<request>[^"]*)" (?<status>\S+) (?<error_code>\S+) (?<bytes_sent>\S+) '
+    r'(?<object_size>\S+) (?<total_time>\S+) (?<turnaround_time>\S+) "(?<referrer>[^"]*)" "(?<agent>[^"]*)"'
+)
+CLOUDFRONT = (
+    r"(?<date>[0-9]{4}-[0-9]{2}-[0-9]{2})\t(?<time>[0-9]{2}:[0-9]{2}:[0-9]{2})\t(?<edge_location>[^\t]*)\t(?<bytes>[^\t]*)\t"
+    r"(?<client_ip>[^\t]*)\t(?<method>[^\t]*)\t(?<host>[^\t]*)\t(?<uri_stem>[^\t]*)\t(?<status>[^\t]*)\t(?<referrer>[^\t]*)\t"
+    r"(?<agent>[^\t]*)\t(?<uri_query>[^\t]*)"
+)
+CRON_COMMAND = BSD_SYSLOG.replace("(?<message>.*)", r"\((?<cron_user>[^)]+)\) CMD \((?<command>.*)\)")
+PAM_SESSION = (
+    r"pam_unix\((?<service>[^:)]+):session\): session (?<action>opened|closed) for user (?<pam_user>\S+?)(?: by (?<by>.*))?\z"
+)
+
+# Layout name -> pattern, for parse_format.
+LAYOUTS = {
+    "app": APP_LAYOUT,
+    "apache_common": COMMON,
+    "apache_combined": COMBINED,
+    "apache_access": ACCESS_LAYOUT,
+    "apache_error": APACHE_ERROR,
+    "bsd_syslog": BSD_SYSLOG,
+    "rfc5424": RFC5424,
+    "cron": CRON_COMMAND,
+    "pam_session": PAM_SESSION,
+    "java_stack_frame": STACK_FRAME,
+    "tomcat": TOMCAT,
+    "ruby_logger": RUBY_LOGGER,
+    "postgresql": POSTGRES,
+    "redis": REDIS,
+    "mongodb": MONGODB,
+    "iptables": r"IN=(?<in_iface>\S*) OUT=(?<out_iface>\S*)(?: MAC=(?<mac>\S*))? SRC=(?<src>\S+) DST=(?<dst>\S+)",
+    "cisco_asa": ASA,
+    "junos_create": JUNOS_CREATE,
+    "junos_close": JUNOS_CLOSE,
+    "junos_deny": JUNOS_DENY,
+    "bind_query": BIND_QUERY,
+    "haproxy_http": HAPROXY,
+    "haproxy_tcp": HAPROXY_TCP,
+    "elb": ELB,
+    "s3_access": S3_ACCESS,
+    "cloudfront": CLOUDFRONT,
+    "squid": SQUID,
+    "exim_arrival": EXIM_ARRIVAL,
+    "nagios_service_alert": NAGIOS_ALERT,
+    "bacula": BACULA,
+}
+
+
+def parse_format(df: DataFrame, column: str, layout: str, keep=(), keep_empty: bool = False) -> DataFrame:
+    """Parse ``column`` with a named layout: one row per matching line, one text column per field."""
+    if layout not in LAYOUTS:
+        raise ValueError(f"unknown layout {layout!r}; known: {', '.join(sorted(LAYOUTS))}")
+    return lp.parse_lines(df, column, LAYOUTS[layout], keep=keep, keep_empty=keep_empty)

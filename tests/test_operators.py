@@ -152,3 +152,61 @@ def test_event_stream_restart_neither_loses_nor_repeats(spark, sf):
     assert spark.read.parquet(out).count() == first
     expected = spark.read.parquet(os.path.join(sf, "event_batches.parquet")).select(F.sum(F.size(F.coalesce("batch", F.array())))).first()[0]
     assert first == expected
+
+
+# --- presets, arithmetic, record readers ----------------------------------------------------
+
+def test_named_layouts_parse_their_own_lines(spark):
+    from rowsmith.plans.logs import parse_format
+
+    # made-up log lines for the test
+    lines = {
+        "apache_error": "[Wed Oct 11 14:32:52.123 2026] [core:error] [pid 35708:tid 4328] [client 10.0.0.1:50102] AH00124: boom",
+        "haproxy_tcp": "Mar  1 00:00:01 lb-1 haproxy[12]: 10.0.0.2:4000 [01/Mar/2026:00:00:01.123] db-in db/pg1 1/2/300 4096 -- 1/1/1/1/0 0/0",
+        "s3_access": 'abc bucket [06/Feb/2026:00:00:38 +0000] 192.0.2.3 arn:x 3E57 REST.GET.OBJECT photo.jpg "GET /bucket/photo.jpg HTTP/1.1" 200 - 113 113 7 6 "-" "curl/8"',
+        "cloudfront": "2026-03-01\t00:00:01\tFRA2\t1024\t192.0.2.10\tGET\td1.example.net\t/index.html\t200\t-\tcurl/8\t-",
+        "cron": "Mar  1 00:07:49 app-13 CRON[36624]: (root) CMD (run-parts /etc/cron.hourly)",
+        "pam_session": "Mar  1 00:06:31 app-01 sshd[15171]: pam_unix(sshd:session): session opened for user deploy by (uid=0)",
+    }
+    df = spark.createDataFrame([(k, v) for k, v in lines.items()], "k string, line string")
+    checks = {
+        "apache_error": ("loglevel", "error"), "haproxy_tcp": ("total_ms", "300"), "s3_access": ("operation", "REST.GET.OBJECT"),
+        "cloudfront": ("uri_stem", "/index.html"), "cron": ("command", "run-parts /etc/cron.hourly"), "pam_session": ("pam_user", "deploy"),
+    }
+    for layout, (fld, expected) in checks.items():
+        rows = parse_format(df.where(F.col("k") == layout), "line", layout).collect()
+        assert len(rows) == 1 and rows[0][fld] == expected, layout
+
+
+def test_record_arithmetic(spark):
+    from rowsmith.functions import arith
+
+    df = spark.createDataFrame([("1", "3"), ("2.5", "0"), ("x", "1"), (None, "2")], "a string, b string")
+    q = arith.divide("a", "b")
+    s = arith.add("a", "b")
+    got = [(r.q, r.s, r.e) for r in df.select(q.value.alias("q"), s.value.alias("s"), q.error.isNotNull().alias("e")).collect()]
+    assert [(None if g[0] is None else str(g[0]), None if g[1] is None else float(g[1]), g[2]) for g in got] == [
+        ("0.3333333333", 4.0, False), (None, 2.5, False), (None, None, True), (None, None, False)]
+
+
+def test_record_arrays_and_required_fields(spark):
+    from rowsmith.functions import documents as doc
+    from rowsmith.sources.records import read_record_arrays
+
+    folder = tempfile.mkdtemp(prefix="arrays-")
+    with open(os.path.join(folder, "a.json"), "w") as f:
+        f.write('[{"a": 1, "b": null}, {"a": 2}]')
+    with open(os.path.join(folder, "b.json"), "w") as f:
+        f.write('{"a": 3, "b": 4}')
+    recs = read_record_arrays(spark, folder)
+    b = doc.field(F.col("record"), "b")
+    got = sorted((r.a, r.e) for r in recs.select(F.try_variant_get("record", "$.a", "int").alias("a"), b.error.alias("e")).collect())
+    assert got == [(1, None), (2, "Missing required field: b"), (3, None)]
+
+
+def test_typed_capture_that_does_not_convert_fails(spark):
+    df = spark.createDataFrame([(1, "n=abc")], "k int, line string")
+    with pytest.raises(Exception):
+        lp.parse_lines(df, "line", r"n=%{WORD:n:int}", keep=("k",)).collect()
+    lenient = lp.parse_column(df, "line", compile_pattern(r"n=%{WORD:n:int}"), "c", strict=False)
+    assert lenient.collect()[0].c.n is None

@@ -125,7 +125,8 @@ def parse_lines(df: DataFrame, column: str, pattern, definitions=None, named_onl
 
 
 def first_match(df: DataFrame, column: str, patterns: Sequence, labels: Sequence[str] | None = None,
-                definitions=None, keep: Sequence[str] = (), label_column: str = "format") -> DataFrame:
+                definitions=None, keep: Sequence[str] = (), label_column: str = "format",
+                keep_empty: bool = False) -> DataFrame:
     """Try patterns in order; the first that matches a line wins.  Unmatched lines are dropped.
 
     The output has the union of all capture names; fields of other patterns are null.
@@ -144,7 +145,7 @@ def first_match(df: DataFrame, column: str, patterns: Sequence, labels: Sequence
     for i in range(len(cps)):
         cond = F.col(f"__p{i}").isNotNull()
         which = F.when(cond, F.lit(i)) if which is None else which.when(cond, F.lit(i))
-    structs = [capture_struct(F.col(f"__p{i}"), cp) for i, cp in enumerate(cps)]
+    structs = [capture_struct(F.col(f"__p{i}"), cp, keep_empty) for i, cp in enumerate(cps)]
     fields = [F.element_at(F.array(*[F.lit(lb) for lb in labels]), F.col("__which") + 1).alias(label_column)]
     for n in names:
         expr = None

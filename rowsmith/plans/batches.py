@@ -132,3 +132,22 @@ SELECT dn,
        CASE WHEN len(attributes['memberOf']) > 0 THEN array_to_string(attributes['memberOf'], '|') END AS member_of
 FROM directory_entries
 """
+
+WRAP_EVENT_BATCHES_SQL = """
+SELECT batch_id,
+       list_transform(coalesce(batch, []), lambda e: CASE WHEN e IS NOT NULL THEN
+           {'eventId': e.eventId, 'deposit': [{'value': e.value, 'currency': e.currency}]} END) AS items
+FROM event_batches
+"""
+
+SORT_BATCH_EVENTS_SQL = """
+WITH e AS (
+  SELECT batch_id, batch, generate_subscripts(batch, 1) AS pos, unnest(batch) AS ev FROM event_batches WHERE batch IS NOT NULL),
+s AS (
+  SELECT batch_id,
+         list(ev.eventId ORDER BY ev.value DESC NULLS LAST, ev.eventId ASC NULLS FIRST, pos) FILTER (WHERE ev IS NOT NULL) AS sorted_ids
+  FROM e GROUP BY batch_id)
+SELECT b.batch_id, coalesce(s.sorted_ids, []) AS sorted_ids,
+       coalesce(list_sum(list_transform(b.batch, lambda x: x.value)), 0)::BIGINT AS value_total
+FROM event_batches b LEFT JOIN s USING (batch_id) WHERE b.batch IS NOT NULL
+"""

@@ -38,7 +38,7 @@ APP_LAYOUT = rf"(?<logdate>{APP_TIMESTAMP}) (?<loglevel>{LEVEL}) (?<message>.*)"
 HTTPDATE = r"[0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4}"
 ACCESS_LAYOUT = (
     rf'(?<!\S)(?<client>\S++) (?<ident>\S++) (?<user>\S++) \[(?<time>{HTTPDATE})\] "(?<request>(?:[^"\\]++|\\.)*+)" '
-    r'(?<status>\S+) (?<bytes>\S+)(?: "(?<referrer>(?:[^"\\]++|\\.)*+)" "(?<agent>(?:[^"\\]++|\\.)*+)")?'
+    r'(?<status>\S+) (?<bytes>\S+)(?: (?<referrer>"(?:[^"\\]++|\\.)*+") (?<agent>"(?:[^"\\]++|\\.)*+"))?'
 )
 REQUEST_LINE = r"^(\w+) (\S+) HTTP/(\S+)\z"
 
@@ -216,11 +216,16 @@ def access_records(df: DataFrame, keep=("line_id",)) -> DataFrame:
         F.when(~is_line, req).alias("raw_request"),
         F.when(status.isNull(), F.raise_error(F.concat(F.lit("status is not an integer: "), F.col("status")))).otherwise(status).alias("status"),
         F.when((F.col("bytes") != "-") & bytes_.isNull(), F.raise_error(F.concat(F.lit("bytes is not an integer: "), F.col("bytes")))).otherwise(bytes_).alias("bytes"),
-        dash_null(F.col("referrer")).alias("referrer"),
-        dash_null(F.col("agent")).alias("agent"),
+        dash_null(unquoted(F.col("referrer"))).alias("referrer"),
+        dash_null(unquoted(F.col("agent"))).alias("agent"),
     )
 
 
+def unquoted(c: Column) -> Column:
+    """A captured quoted field without its quotes; null when the field was absent."""
+    return F.when(F.length(c) >= 2, F.substring(c, F.lit(2), F.length(c) - 2))
+
+
 def utc_time_with_zone(text: Column) -> Column:
     """Access-log time (dd/MMM/yyyy:HH:mm:ss Z) as an instant."""
     return F.try_to_timestamp(text, F.lit("dd/MMM/yyyy:HH:mm:ss Z"))
@@ -256,10 +261,10 @@ COMMON = r'(?<!\S)(?<client>\S++) (?<ident>\S++) (?<user>\S++) \[(?<http_time>[^
 def multi_format_log_parse(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Combined access, common access, then application layout; the first match wins."""
     out = lp.first_match(log_lines(spark, sf_dir), "line", [COMBINED, COMMON, APP_LAYOUT],
-                         labels=["combined", "common", "app"], keep=("line_id",))
+                         labels=["combined", "common", "app"], keep=("line_id",), keep_empty=True)
     cols = ["line_id", "format", "client", "ident", "user", "http_time", "request", "status", "bytes",
-            "referrer", "agent", "logdate", "loglevel", "message"]
-    return out.select(*cols)
+            "referrer", "agent", "logdate", "loglevel"]
+    return out.select(*cols, F.nullif(F.col("message"), F.lit("")).alias("message"))
 
 
 # --- syslog ------------------------------------------------------------------
@@ -267,14 +272,14 @@ def multi_format_log_parse(spark: SparkSession, sf_dir: str) -> DataFrame:
 def syslog_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     """BSD and RFC 5424 syslog lines in one table (BSD tried first)."""
     out = lp.first_match(log_lines(spark, sf_dir), "line", [BSD_SYSLOG, RFC5424], labels=["bsd", "rfc5424"],
-                         keep=("line_id",))
+                         keep=("line_id",), keep_empty=True)
     rfc = F.col("format") == "rfc5424"
     return out.select(
         "line_id", "format",
         F.col("priority").try_cast("int").alias("priority"),
         F.col("version").try_cast("int").alias("version"),
         "logged_at", "syslog_host", "program",
-        F.when(rfc, dash_null(F.col("pid"))).otherwise(F.col("pid")).alias("pid"),
+        F.when(rfc, dash_null(F.col("pid"))).otherwise(F.nullif(F.col("pid"), F.lit(""))).alias("pid"),
         dash_null(F.col("msgid")).alias("msgid"),
         dash_null(F.col("structured_data")).alias("structured_data"),
         "message",
@@ -737,3 +742,70 @@ def parse_format(df: DataFrame, column: str, layout: str, keep=(), keep_empty: b
     if layout not in LAYOUTS:
         raise ValueError(f"unknown layout {layout!r}; known: {', '.join(sorted(LAYOUTS))}")
     return lp.parse_lines(df, column, LAYOUTS[layout], keep=keep, keep_empty=keep_empty)
+
+WEB_ACCESS_LOGS_SQL = r"""
+WITH m AS (
+  SELECT line_id, regexp_extract(line,
+    '(\S+) (\S+) (\S+) \[([0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4})\] "((?:[^"\\]|\\.)*)" (\S+) (\S+)(?: ("(?:[^"\\]|\\.)*") ("(?:[^"\\]|\\.)*"))?',
+    ['client', 'ident', 'usr', 'time', 'request', 'status', 'bytes', 'referrer', 'agent']) AS r
+  FROM log_lines
+  WHERE regexp_matches(line, '(\S+) (\S+) (\S+) \[([0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4})\] "((?:[^"\\]|\\.)*)" (\S+) (\S+)'))
+SELECT line_id, r.client, nullif(r.ident, '-') AS ident, nullif(r.usr, '-') AS "user",
+       strptime(r.time, '%d/%b/%Y:%H:%M:%S %z') AS requested_at,
+       CASE WHEN regexp_full_match(r.request, '(\w+) (\S+) HTTP/(\S+)') THEN regexp_extract(r.request, '^(\w+) ', 1) END AS method,
+       CASE WHEN regexp_full_match(r.request, '(\w+) (\S+) HTTP/(\S+)') THEN regexp_extract(r.request, '^\w+ (\S+) HTTP/', 1) END AS url,
+       CASE WHEN regexp_full_match(r.request, '(\w+) (\S+) HTTP/(\S+)') THEN regexp_extract(r.request, ' HTTP/(\S+)$', 1) END AS http_version,
+       CASE WHEN NOT regexp_full_match(r.request, '(\w+) (\S+) HTTP/(\S+)') THEN r.request END AS raw_request,
+       CAST(r.status AS INTEGER) AS status, CAST(nullif(r.bytes, '-') AS BIGINT) AS bytes,
+       nullif(CASE WHEN length(r.referrer) >= 2 THEN r.referrer[2:-2] END, '-') AS referrer,
+       nullif(CASE WHEN length(r.agent) >= 2 THEN r.agent[2:-2] END, '-') AS agent
+FROM m
+"""
+
+SYSLOG_OPTIONAL_PID_SQL = r"""
+WITH m AS (
+  SELECT line_id, regexp_extract(line,
+    '(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) +[0-9]{1,2} [0-9]{2}:[0-9]{2}:[0-9]{2} (\S+) ([\x21-\x39\x3b-\x5a\x5c\x5e-\x7e]+)(?:\[([0-9]+)\])?: (.*)',
+    ['syslog_host', 'program', 'pid', 'message']) AS r
+  FROM log_lines
+  WHERE regexp_matches(line, '(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) +[0-9]{1,2} [0-9]{2}:[0-9]{2}:[0-9]{2} (\S+) ([\x21-\x39\x3b-\x5a\x5c\x5e-\x7e]+)(?:\[([0-9]+)\])?: '))
+SELECT line_id, r.syslog_host, r.program, r.pid, r.message FROM m
+"""
+
+JAVA_STACK_FRAMES_SQL = r"""
+WITH m AS (
+  SELECT line_id, host, line_no, regexp_extract(line,
+    '\s*at ((?:[\pL_$][\pL\pN_$]*\.)*[\pL_$][\pL\pN_$]*)\.([\pL_$][\pL\pN_$]*)\(([^:)]*)(?::([0-9]+))?\)',
+    ['class_name', 'method', 'file', 'line_number']) AS r
+  FROM log_lines
+  WHERE regexp_matches(line, '\s*at ((?:[\pL_$][\pL\pN_$]*\.)*[\pL_$][\pL\pN_$]*)\.([\pL_$][\pL\pN_$]*)\(([^:)]*)(?::([0-9]+))?\)'))
+SELECT DISTINCT line_id, host, line_no, r.class_name, r.method, r.file,
+       CAST(nullif(r.line_number, '') AS INTEGER) AS line_number
+FROM m
+"""
+
+SQUID_ACCESS_LOGS_SQL = r"""
+WITH m AS (
+  SELECT line_id, regexp_extract(line,
+    '([0-9]+\.[0-9]+) +([0-9]+) +(\S+) +([^/\s]+)/([0-9]+) +([0-9]+) +(\S+) +(\S+) +(\S+) +([^/\s]+)/(\S+) +(\S+)',
+    ['epoch', 'elapsed_ms', 'client', 'result_code', 'status', 'bytes', 'method', 'url', 'usr', 'hierarchy', 'peer', 'content_type']) AS r
+  FROM log_lines
+  WHERE regexp_matches(line, '([0-9]+\.[0-9]+) +([0-9]+) +(\S+) +([^/\s]+)/([0-9]+) +([0-9]+) +(\S+) +(\S+) +(\S+) +([^/\s]+)/(\S+) +(\S+)'))
+SELECT line_id, make_timestamp(floor(CAST(r.epoch AS DECIMAL(38,9)) * 1000000)::BIGINT) AS logged_at,
+       CAST(r.elapsed_ms AS INTEGER) AS elapsed_ms, r.client, r.result_code, CAST(r.status AS INTEGER) AS status,
+       CAST(r.bytes AS BIGINT) AS bytes, r.method, r.url, nullif(r.usr, '-') AS "user", r.hierarchy,
+       nullif(r.peer, '-') AS peer, nullif(r.content_type, '-') AS content_type, contains(r.result_code, 'HIT') AS cache_hit
+FROM m
+"""
+
+HTTP_STATUS_BY_HOST_SQL = r"""
+WITH m AS (
+  SELECT DISTINCT line_id, host, regexp_extract(line,
+    '(\S+) (\S+) (\S+) \[([0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4})\] "((?:[^"\\]|\\.)*)" (\S+) (\S+)',
+    ['client', 'ident', 'usr', 'time', 'request', 'status', 'bytes']) AS r
+  FROM log_lines
+  WHERE regexp_matches(line, '(\S+) (\S+) (\S+) \[([0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4})\] "((?:[^"\\]|\\.)*)" (\S+) (\S+)'))
+SELECT host, CAST(r.status AS INTEGER) AS status, count(*)::BIGINT AS requests,
+       coalesce(sum(CAST(nullif(r.bytes, '-') AS BIGINT)), 0)::BIGINT AS bytes, count(DISTINCT r.client)::BIGINT AS clients
+FROM m GROUP BY host, CAST(r.status AS INTEGER)
+"""

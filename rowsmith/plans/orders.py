@@ -485,3 +485,66 @@ SELECT is_active, count(*)::BIGINT AS item_count, round(sum(price), 2) AS price_
        round(sum(price) / count(*), 10) AS price_avg
 FROM kept GROUP BY is_active
 """
+
+ORDER_RULE_FLAGS_SQL = f"""
+WITH t AS (
+  SELECT rec_no, currency, country, total,
+         CASE WHEN regexp_full_match(total, {NUMERIC_TEXT_SQL}) THEN TRY_CAST(total AS DECIMAL(38,18)) > 100 END AS over_100,
+         total IS NOT NULL AND NOT regexp_full_match(total, {NUMERIC_TEXT_SQL}) AS bad,
+         coalesce(country IN ('FR','DE','ES','IT','NL','PL'), false) AS eu
+  FROM api_orders)
+SELECT rec_no, currency IS NOT DISTINCT FROM 'EUR' AS is_eur, over_100,
+       CASE WHEN NOT eu THEN false ELSE over_100 END AS eu_over_100,
+       bad AS failed
+FROM t
+"""
+
+LINE_AMOUNTS_SQL = f"""
+WITH i AS (
+  SELECT rec_no, total, (generate_subscripts(items, 1) - 1)::INTEGER AS item_pos, unnest(items) AS item FROM api_orders)
+SELECT rec_no, item_pos,
+       round(TRY_CAST(item.price AS DECIMAL(38,10)) * item.quantity, 4) AS line_amount,
+       CASE WHEN TRY_CAST(total AS DECIMAL(38,10)) <> 0 AND regexp_full_match(item.price, {NUMERIC_TEXT_SQL})
+                 AND regexp_full_match(total, {NUMERIC_TEXT_SQL})
+            THEN round(TRY_CAST(item.price AS DECIMAL(38,10))::DECIMAL(38,10) / TRY_CAST(total AS DECIMAL(38,10)), 10) END AS share,
+       (item.price IS NOT NULL AND NOT regexp_full_match(item.price, {NUMERIC_TEXT_SQL}))
+         OR (total IS NOT NULL AND NOT regexp_full_match(total, {NUMERIC_TEXT_SQL})) AS failed
+FROM i WHERE item IS NOT NULL
+"""
+
+ORDER_ITEM_STATS_SQL = f"""
+WITH p AS (
+  SELECT rec_no, items, list_transform(items, lambda x: x.price) AS prices FROM api_orders),
+q AS (
+  SELECT rec_no, items, prices,
+         len(list_filter(prices, lambda x: x IS NOT NULL AND NOT regexp_full_match(x, {NUMERIC_TEXT_SQL}))) > 0 AS bad,
+         list_transform(list_filter(prices, lambda x: x IS NOT NULL), lambda x: TRY_CAST(x AS DECIMAL(38,18))) AS d
+  FROM p)
+SELECT rec_no, len(items)::INTEGER AS item_count,
+       CASE WHEN items IS NOT NULL AND NOT bad THEN round(coalesce(list_sum(d), 0), 2) END AS price_sum,
+       CASE WHEN items IS NOT NULL AND NOT bad AND len(d) > 0 THEN round(list_sum(d) / len(d), 10) END AS price_avg,
+       CASE WHEN items IS NOT NULL AND NOT bad THEN round(list_min(d), 2) END AS price_min,
+       CASE WHEN items IS NOT NULL AND NOT bad THEN round(list_max(d), 2) END AS price_max,
+       coalesce(items IS NOT NULL AND bad, false) AS bad_price
+FROM q
+"""
+
+CAST_ORDER_FIELDS_SQL = f"""
+WITH t AS (
+  SELECT rec_no, total, createdAt, active,
+         CASE WHEN regexp_full_match(total, {NUMERIC_TEXT_SQL}) THEN TRY_CAST(total AS DECIMAL(38,18)) END AS d,
+         CASE WHEN regexp_full_match(createdAt, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\\.[0-9]+)?(Z|[+-][0-9]{{2}}:[0-9]{{2}})')
+              THEN date_trunc('millisecond', TRY_CAST(createdAt AS TIMESTAMPTZ)) END AS ts,
+         CASE lower(active) WHEN 'true' THEN true WHEN 'false' THEN false END AS b
+  FROM api_orders),
+u AS (
+  SELECT *, CASE WHEN d = floor(d) THEN TRY_CAST(d AS BIGINT) END AS i FROM t)
+SELECT rec_no, round(d, 2)::DECIMAL(18,2) AS total_dec, d::DOUBLE AS total_float, i AS total_int,
+       ts AS created_ts, b AS active_bool,
+       list_filter([CASE WHEN total IS NOT NULL AND d IS NULL THEN 'total_dec' END,
+                    CASE WHEN total IS NOT NULL AND d IS NULL THEN 'total_float' END,
+                    CASE WHEN total IS NOT NULL AND i IS NULL THEN 'total_int' END,
+                    CASE WHEN createdAt IS NOT NULL AND ts IS NULL THEN 'created_ts' END,
+                    CASE WHEN active IS NOT NULL AND b IS NULL THEN 'active_bool' END], lambda x: x IS NOT NULL) AS failed_fields
+FROM u
+"""

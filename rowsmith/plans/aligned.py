@@ -163,3 +163,29 @@ WITH o AS (SELECT rec_no, row_number() OVER (ORDER BY rec_no) AS pos FROM api_or
      s AS (SELECT rec_no, score, row_number() OVER (ORDER BY rec_no) AS pos FROM order_scores WHERE status = 'scored')
 SELECT o.rec_no AS order_rec_no, s.rec_no AS score_rec_no, s.score FROM o JOIN s USING (pos)
 """
+
+ENRICH_ORDERS_WITH_SCORES_SQL = r"""
+WITH o AS (SELECT *, row_number() OVER (ORDER BY rec_no) AS pos FROM api_orders),
+     s AS (SELECT score, row_number() OVER (ORDER BY rec_no) AS pos FROM order_scores),
+     j AS (SELECT o.rec_no, o.order_ref, s.score,
+                  CASE WHEN regexp_full_match(o.total, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+                       THEN TRY_CAST(o.total AS DECIMAL(38,18)) END AS t
+           FROM o JOIN s USING (pos))
+SELECT rec_no, order_ref, round(t, 2)::DECIMAL(18,2) AS amount, score::DECIMAL(4,3) AS score
+FROM j WHERE t > 100 AND score > 0.8
+"""
+
+SELECT_SCORES_KEEP_INPUTS_SQL = """
+WITH o AS (SELECT *, row_number() OVER (ORDER BY rec_no) AS pos FROM api_orders),
+     s AS (SELECT score AS s_score, status AS s_status, row_number() OVER (ORDER BY rec_no) AS pos FROM order_scores)
+SELECT rec_no, feed_file, order_ref, "user", createdAt, country, active, total, currency, items,
+       s_score AS score, s_status IS NOT DISTINCT FROM 'scored' AS scored
+FROM o JOIN s USING (pos)
+"""
+
+ZIP_CONFLICT_SKIP_SQL = """
+WITH o AS (SELECT rec_no, order_ref, total, row_number() OVER (ORDER BY rec_no) AS pos FROM api_orders),
+     s AS (SELECT order_ref AS s_ref, score, row_number() OVER (ORDER BY rec_no) AS pos FROM order_scores)
+SELECT rec_no, coalesce(order_ref, s_ref) AS order_ref, total, score
+FROM o JOIN s USING (pos) WHERE order_ref IS NULL OR s_ref IS NULL
+"""

@@ -809,3 +809,122 @@ SELECT host, CAST(r.status AS INTEGER) AS status, count(*)::BIGINT AS requests,
        coalesce(sum(CAST(nullif(r.bytes, '-') AS BIGINT)), 0)::BIGINT AS bytes, count(DISTINCT r.client)::BIGINT AS clients
 FROM m GROUP BY host, CAST(r.status AS INTEGER)
 """
+
+_JSON_STRING_SQL = r"""'"(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*"'"""
+_UNQUOTED_SQL = f"CASE WHEN regexp_full_match(line, {_JSON_STRING_SQL}) THEN json_extract_string(line, '$') ELSE line END"
+_LEVEL_SQL = "|".join(f"{w}|{w.capitalize()}|{w.upper()}" for w in sorted(LEVEL_WORDS, key=len, reverse=True))
+_APP_SQL = (
+    r"([0-9]{2}(?:[0-9]{2})?-(?:0?[1-9]|1[0-2])-(?:0[1-9]|[12][0-9]|3[01]|[1-9])[T ]"
+    r"(?:2[0-3]|[01]?[0-9]):?[0-5][0-9](?::(?:[0-5]?[0-9]|60)(?:[.,][0-9]+)?)?(?:Z|[+-](?:2[0-3]|[01]?[0-9]):?[0-5][0-9])?) "
+    "(" + _LEVEL_SQL + r") ([^\r\n\x{85}\x{2028}\x{2029}]*)"
+)
+
+UNQUOTE_LOG_LINES_SQL = f"SELECT line_id, host, path, line_no, {_UNQUOTED_SQL} AS text FROM log_lines"
+
+LOG_LEVEL_COUNTS_BY_HOST_SQL = f"""
+WITH u AS (SELECT line_id, host, {_UNQUOTED_SQL} AS t FROM log_lines WHERE path = '/var/log/app/orders.log'),
+m AS (SELECT line_id, host, regexp_extract(t, '{_APP_SQL}', ['logdate', 'loglevel', 'message']) AS r
+      FROM u WHERE regexp_matches(t, '{_APP_SQL}'))
+SELECT host, r.loglevel, count(DISTINCT line_id)::BIGINT AS lines, min(r.logdate) AS first_logdate,
+       max(r.logdate) AS last_logdate
+FROM m GROUP BY host, r.loglevel
+"""
+
+APP_LOG_RECORDS_SQL = f"""
+WITH u AS (SELECT line_id, {_UNQUOTED_SQL} AS t FROM log_lines WHERE path = '/var/log/app/orders.log')
+SELECT line_id, r.logdate, r.loglevel, nullif(r.message, '') AS message
+FROM (SELECT line_id, regexp_extract(t, '{_APP_SQL}', ['logdate', 'loglevel', 'message']) AS r
+      FROM u WHERE regexp_matches(t, '{_APP_SQL}'))
+"""
+
+DATABASE_LOGS_SQL = r"""
+WITH p AS (
+  SELECT line_id, line,
+         regexp_matches(line, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3} UTC \[[0-9]+\] [^@\s]+@\S+ [A-Z]+:  ') AS pg,
+         regexp_matches(line, '[0-9]+:[A-Za-z] [0-9]{2} [A-Za-z]{3} [0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3} [.*#-] ') AS rd
+  FROM log_lines),
+m AS (
+  SELECT line_id, 'postgresql' AS engine,
+         regexp_extract(line, '([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}) UTC \[([0-9]+)\] ([^@\s]+)@(\S+) ([A-Z]+):  (.*)',
+                        ['t', 'pid', 'u', 'd', 'level', 'message']) AS r
+  FROM p WHERE pg
+  UNION ALL
+  SELECT line_id, 'redis',
+         regexp_extract(line, '([0-9]+):[A-Za-z] ([0-9]{2} [A-Za-z]{3} [0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}) ([.*#-]) (.*)',
+                        ['pid', 't', 'level', 'message'])::STRUCT(t VARCHAR, pid VARCHAR, u VARCHAR, d VARCHAR, level VARCHAR, message VARCHAR)
+  FROM p WHERE rd AND NOT pg)
+SELECT line_id, engine,
+       CASE WHEN engine = 'postgresql' THEN strptime(r.t, '%Y-%m-%d %H:%M:%S.%g') ELSE strptime(r.t, '%d %b %Y %H:%M:%S.%g') END AS logged_at,
+       CAST(r.pid AS INTEGER) AS pid, r.level, r.u AS db_user, r.d AS db_name,
+       CASE WHEN starts_with(r.message, 'duration: ') THEN TRY_CAST(nullif(regexp_extract(r.message, '^duration: ([0-9]+(?:\.[0-9]+)?) ms', 1), '') AS DOUBLE) END AS duration_ms,
+       r.message
+FROM m
+"""
+
+DNS_QUERY_LOGS_SQL = r"""
+WITH m AS (
+  SELECT line_id, regexp_extract(line,
+    '([0-9]{2}-[A-Za-z]{3}-[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}) client (?:@0x[0-9a-fA-F]+ )?([^\s#]+)#([0-9]+)(?: \([^)]*\))?: query: (\S+) IN (\S+) (\S+) \(([^)]*)\)',
+    ['t', 'client', 'port', 'qname', 'qtype', 'flags', 'server']) AS r
+  FROM log_lines
+  WHERE regexp_matches(line, '([0-9]{2}-[A-Za-z]{3}-[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}) client (?:@0x[0-9a-fA-F]+ )?([^\s#]+)#([0-9]+)(?: \([^)]*\))?: query: (\S+) IN (\S+) (\S+) \(([^)]*)\)'))
+SELECT line_id, strptime(r.t, '%d-%b-%Y %H:%M:%S.%g') AS logged_at, r.client, CAST(r.port AS INTEGER) AS client_port,
+       r.qname, r.qtype, r.flags, r.server, starts_with(r.flags, '+') AS recursion_desired
+FROM m
+"""
+
+TOMCAT_LOGS_SQL = r"""
+WITH m AS (
+  SELECT line_id, regexp_extract(line,
+    '([0-9]{2}-[A-Za-z]{3}-[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}) ([A-Z]+) \[([^\]]*)\] ((?:[\pL_$][\pL\pN_$]*\.)*[\pL_$][\pL\pN_$]*) (.*)',
+    ['t', 'level', 'thread', 'logger', 'message']) AS r
+  FROM log_lines
+  WHERE regexp_matches(line, '([0-9]{2}-[A-Za-z]{3}-[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}) ([A-Z]+) \[([^\]]*)\] ((?:[\pL_$][\pL\pN_$]*\.)*[\pL_$][\pL\pN_$]*) (.*)'))
+SELECT line_id, strptime(r.t, '%d-%b-%Y %H:%M:%S.%g') AS logged_at, r.level, r.thread,
+       nullif(regexp_extract(r.logger, '^(.*)\.[^.]*$', 1), '') AS class_name,
+       regexp_extract(r.logger, '([^.]*)$', 1) AS method, r.message,
+       TRY_CAST(nullif(regexp_extract(r.message, '\[([0-9]+)\] (?:milliseconds|ms)', 1), '') AS BIGINT) AS duration_ms
+FROM m
+"""
+
+ASA_EVENTS_SQL = r"""
+WITH m AS (
+  SELECT line_id, host, regexp_extract(line, '%ASA-([0-9])-([0-9]{6}): (.*)', ['sev', 'id', 'message']) AS r
+  FROM log_lines WHERE regexp_matches(line, '%ASA-([0-9])-([0-9]{6}): '))
+SELECT line_id, host, CAST(r.sev AS INTEGER) AS severity, r.id AS message_id, r.message,
+       CASE WHEN r.id IN ('302013', '302014') THEN nullif(regexp_extract(r.message, '^(\S+)', 1), '') END AS action,
+       CASE WHEN r.id IN ('302013', '302014') THEN nullif(regexp_extract(r.message, '(\S+) connection', 1), '') END AS protocol,
+       CASE WHEN r.id IN ('302013', '302014') THEN TRY_CAST(nullif(regexp_extract(r.message, 'connection ([0-9]+)', 1), '') AS BIGINT) END AS conn_id,
+       CASE WHEN r.id IN ('302013', '302014') THEN nullif(regexp_extract(r.message, 'for [^:\s]+:([^/\s]+)/([0-9]+)', 1), '') END AS src_ip,
+       CASE WHEN r.id IN ('302013', '302014') THEN TRY_CAST(nullif(regexp_extract(r.message, 'for [^:\s]+:([^/\s]+)/([0-9]+)', 2), '') AS INTEGER) END AS src_port,
+       CASE WHEN r.id IN ('302013', '302014') THEN nullif(regexp_extract(r.message, 'to [^:\s]+:([^/\s]+)/([0-9]+)', 1), '') END AS dst_ip,
+       CASE WHEN r.id IN ('302013', '302014') THEN TRY_CAST(nullif(regexp_extract(r.message, 'to [^:\s]+:([^/\s]+)/([0-9]+)', 2), '') AS INTEGER) END AS dst_port
+FROM m
+"""
+
+MERGED_CAPTURE_PARSE_SQL = r"""
+WITH m AS (
+  SELECT line_id, nullif(regexp_extract(line, 'ORD-[0-9A-F]{8}'), '') AS order_ref,
+         nullif(regexp_extract(line, 'u-[0-9]{7}'), '') AS customer,
+         nullif(regexp_extract(line, 'total=([0-9]+\.[0-9]{2})', 1), '') AS amount
+  FROM log_lines WHERE path = '/var/log/app/orders.log')
+SELECT * FROM m WHERE order_ref IS NOT NULL OR customer IS NOT NULL OR amount IS NOT NULL
+"""
+
+CUSTOM_TOKEN_PARSE_SQL = r"""
+SELECT line_id, r.order_ref, r.customer, CAST(r.amount AS DOUBLE) AS amount, r.currency
+FROM (SELECT line_id, regexp_extract(line,
+        'order (ORD-[0-9A-F]{8}) accepted for (u-[0-9]{7}) total=([+-]?(?:[0-9]+(?:\.[0-9]+)?|\.[0-9]+)) ([A-Za-z]+)',
+        ['order_ref', 'customer', 'amount', 'currency']) AS r
+      FROM log_lines WHERE path = '/var/log/app/orders.log'
+        AND regexp_matches(line, 'order (ORD-[0-9A-F]{8}) accepted for (u-[0-9]{7}) total=([+-]?(?:[0-9]+(?:\.[0-9]+)?|\.[0-9]+)) ([A-Za-z]+)'))
+"""
+
+ACCESS_REQUEST_COLUMN_SQL = r"""
+SELECT line_id,
+       CASE WHEN regexp_matches(line, '"(\w+) (\S+?)(?: HTTP/([0-9.]+))?"')
+            THEN {'method': regexp_extract(line, '"(\w+) (\S+?)(?: HTTP/([0-9.]+))?"', 1),
+                  'url': regexp_extract(line, '"(\w+) (\S+?)(?: HTTP/([0-9.]+))?"', 2),
+                  'http_version': nullif(regexp_extract(line, '"(\w+) (\S+?)(?: HTTP/([0-9.]+))?"', 3), '')} END AS request
+FROM log_lines
+"""

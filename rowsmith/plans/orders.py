@@ -548,3 +548,74 @@ SELECT rec_no, round(d, 2)::DECIMAL(18,2) AS total_dec, d::DOUBLE AS total_float
                     CASE WHEN active IS NOT NULL AND b IS NULL THEN 'active_bool' END], lambda x: x IS NOT NULL) AS failed_fields
 FROM u
 """
+
+ISO_INSTANT_SQL = r"'[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})'"
+
+_NORMALIZED_SQL = f"""
+WITH t AS (
+  SELECT rec_no, "user".id AS customer_id,
+         concat_ws('', "user".name.first, ' ', "user".name.last) AS full_name,
+         createdAt, active, items,
+         CASE WHEN regexp_full_match(createdAt, {ISO_INSTANT_SQL})
+              THEN date_trunc('millisecond', TRY_CAST(createdAt AS TIMESTAMPTZ)) END AS created_at,
+         list_transform(list_filter(items, lambda x: x IS NOT NULL), lambda x: x.price) AS prices,
+         CASE lower(active) WHEN 'true' THEN true WHEN 'false' THEN false END AS is_active
+  FROM api_orders),
+u AS (
+  SELECT *, list_filter(prices, lambda p: p IS NOT NULL AND NOT regexp_full_match(p, {NUMERIC_TEXT_SQL}))[1] AS bad_price,
+         CASE WHEN items IS NOT NULL THEN round(coalesce(list_sum(list_transform(list_filter(prices, lambda p: p IS NOT NULL),
+              lambda p: TRY_CAST(p AS DECIMAL(38,18)))), 0), 2) END AS total_spent
+  FROM t),
+f AS (
+  SELECT *, createdAt IS NOT NULL AND created_at IS NULL AS bad_created,
+         active IS NOT NULL AND is_active IS NULL AS bad_active
+  FROM u)
+"""
+
+NORMALIZE_ORDERS_SQL = _NORMALIZED_SQL + """
+SELECT rec_no, customer_id, full_name, created_at, total_spent, is_active FROM f
+WHERE NOT bad_created AND bad_price IS NULL AND NOT bad_active
+"""
+
+ORDER_RUN_COUNTERS_SQL = _NORMALIZED_SQL + """
+SELECT count(*)::BIGINT AS processed,
+       count(*) FILTER (WHERE NOT bad_created AND bad_price IS NULL AND NOT bad_active)::BIGINT AS passed,
+       count(*) FILTER (WHERE bad_created OR bad_price IS NOT NULL OR bad_active)::BIGINT AS failed,
+       count(*) FILTER (WHERE bad_created OR bad_price IS NOT NULL OR bad_active)::BIGINT AS dropped
+FROM f
+"""
+
+ORDER_FIELD_REJECTS_SQL = _NORMALIZED_SQL + """
+SELECT rec_no, field, bad_value, message FROM (
+  SELECT rec_no, 'created_at' AS field, createdAt AS bad_value, 'not an ISO-8601 instant: ' || createdAt AS message FROM f WHERE bad_created
+  UNION ALL
+  SELECT rec_no, 'total_spent', bad_price, 'not a number: ' || bad_price FROM f WHERE bad_price IS NOT NULL
+  UNION ALL
+  SELECT rec_no, 'is_active', active, 'not a boolean: ' || active FROM f WHERE bad_active)
+"""
+
+CUSTOMER_COUNTRY_TOTALS_SQL = f"""
+WITH t AS (
+  SELECT "user".id AS customer_id, country,
+         (total IS NOT NULL AND NOT regexp_full_match(total, {NUMERIC_TEXT_SQL}))
+         OR (createdAt IS NOT NULL AND (NOT regexp_full_match(createdAt, {ISO_INSTANT_SQL})
+                                        OR TRY_CAST(createdAt AS TIMESTAMPTZ) IS NULL)) AS bad,
+         TRY_CAST(total AS DECIMAL(38,18)) AS t,
+         date_trunc('millisecond', TRY_CAST(createdAt AS TIMESTAMPTZ)) AS ts
+  FROM api_orders)
+SELECT customer_id, country, count(*) FILTER (WHERE NOT bad)::INTEGER AS order_count,
+       round(coalesce(sum(t) FILTER (WHERE NOT bad), 0), 2) AS total_spent,
+       max(ts) FILTER (WHERE NOT bad) AS last_order_at
+FROM t GROUP BY customer_id, country
+"""
+
+MAP_KEEP_ORIGINAL_ORDERS_SQL = f"""
+SELECT rec_no, feed_file, order_ref, "user", createdAt, country, active, currency, items,
+       "user".id AS customer_id,
+       CASE WHEN regexp_full_match(total, {NUMERIC_TEXT_SQL}) THEN round(TRY_CAST(total AS DECIMAL(38,18)), 2) END AS total
+FROM api_orders
+"""
+
+ACTIVE_ORDERS_KEEP_SQL = """
+SELECT rec_no, active FROM api_orders WHERE lower(active) IS DISTINCT FROM 'false'
+"""

@@ -928,3 +928,98 @@ SELECT line_id,
                   'http_version': nullif(regexp_extract(line, '"(\w+) (\S+?)(?: HTTP/([0-9.]+))?"', 3), '')} END AS request
 FROM log_lines
 """
+
+MONGODB_LOGS_SQL = r"""
+WITH m AS (
+  SELECT line_id, regexp_extract(line,
+    '([0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}[+-][0-9]{4}) ([FEWID]) ([A-Z-]+) +\[([^\]]*)\] (.*)',
+    ['t', 'severity', 'component', 'context', 'message']) AS r
+  FROM log_lines
+  WHERE regexp_matches(line, '([0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}[+-][0-9]{4}) ([FEWID]) ([A-Z-]+) +\[([^\]]*)\] '))
+SELECT line_id, strptime(r.t, '%Y-%m-%dT%H:%M:%S.%g%z') AS logged_at, r.severity, r.component, r.context,
+       regexp_extract(r.message, '^[^\r\n]*') AS message,
+       TRY_CAST(nullif(regexp_extract(regexp_extract(r.message, '^[^\r\n]*'), '([0-9]+)ms$', 1), '') AS BIGINT) AS duration_ms
+FROM m
+"""
+
+JUNOS_FLOW_SESSIONS_SQL = r"""
+WITH c AS (
+  SELECT line_id, host, 'create' AS event, NULL AS reason, regexp_extract(line,
+    'RT_FLOW_SESSION_CREATE: session created ([^/\s]+)/([0-9]+)->([^/\s]+)/([0-9]+) (\S+) ([^/\s]+)/([0-9]+)->\S+ \S+ \S+ ([0-9]+) (\S+) (\S+) (\S+) ([0-9]+)',
+    ['src_ip', 'src_port', 'dst_ip', 'dst_port', 'service', 'nat_src_ip', 'nat_src_port', 'protocol', 'policy', 'from_zone', 'to_zone', 'session_id']) AS r
+  FROM log_lines WHERE regexp_matches(line, 'RT_FLOW_SESSION_CREATE: session created ([^/\s]+)/([0-9]+)->([^/\s]+)/([0-9]+) (\S+) ([^/\s]+)/([0-9]+)->\S+ \S+ \S+ ([0-9]+) (\S+) (\S+) (\S+) ([0-9]+)')),
+cl AS (
+  SELECT line_id, host, 'close' AS event,
+         regexp_extract(line, 'RT_FLOW_SESSION_CLOSE: session closed (.+?): ([^/\s]+)/([0-9]+)->', 1) AS reason,
+         regexp_extract(line,
+    'RT_FLOW_SESSION_CLOSE: session closed .+?: ([^/\s]+)/([0-9]+)->([^/\s]+)/([0-9]+) (\S+) ([^/\s]+)/([0-9]+)->\S+ \S+ \S+ ([0-9]+) (\S+) (\S+) (\S+) ([0-9]+)',
+    ['src_ip', 'src_port', 'dst_ip', 'dst_port', 'service', 'nat_src_ip', 'nat_src_port', 'protocol', 'policy', 'from_zone', 'to_zone', 'session_id']) AS r
+  FROM log_lines WHERE regexp_matches(line, 'RT_FLOW_SESSION_CLOSE: session closed .+?: ([^/\s]+)/([0-9]+)->([^/\s]+)/([0-9]+) (\S+) ([^/\s]+)/([0-9]+)->\S+ \S+ \S+ ([0-9]+) (\S+) (\S+) (\S+) ([0-9]+)')
+    AND NOT regexp_matches(line, 'RT_FLOW_SESSION_CREATE: session created ([^/\s]+)/([0-9]+)->([^/\s]+)/([0-9]+) (\S+) ([^/\s]+)/([0-9]+)->\S+ \S+ \S+ ([0-9]+) (\S+) (\S+) (\S+) ([0-9]+)')),
+d AS (
+  SELECT line_id, host, 'deny' AS event, NULL AS reason, regexp_extract(line,
+    'RT_FLOW_SESSION_DENY: session denied ([^/\s]+)/([0-9]+)->([^/\s]+)/([0-9]+) (\S+) ([0-9]+)\([0-9]+\) (\S+) (\S+) (\S+)',
+    ['src_ip', 'src_port', 'dst_ip', 'dst_port', 'service', 'protocol', 'policy', 'from_zone', 'to_zone']) AS r
+  FROM log_lines WHERE regexp_matches(line, 'RT_FLOW_SESSION_DENY: session denied ([^/\s]+)/([0-9]+)->([^/\s]+)/([0-9]+) (\S+) ([0-9]+)\([0-9]+\) (\S+) (\S+) (\S+)')
+    AND NOT regexp_matches(line, 'RT_FLOW_SESSION_(CREATE: session created|CLOSE: session closed) '))
+SELECT line_id, host, event, reason, r.src_ip, CAST(r.src_port AS INTEGER) AS src_port, r.dst_ip,
+       CAST(r.dst_port AS INTEGER) AS dst_port, r.service, r.nat_src_ip, CAST(r.nat_src_port AS INTEGER) AS nat_src_port,
+       CAST(r.protocol AS INTEGER) AS protocol, r.policy, r.from_zone, r.to_zone, CAST(r.session_id AS BIGINT) AS session_id
+FROM (SELECT * FROM c UNION ALL BY NAME SELECT * FROM cl UNION ALL BY NAME SELECT * FROM d)
+"""
+
+MAIL_AND_ALERT_LOGS_SQL = r"""
+WITH e AS (
+  SELECT line_id, regexp_extract(line, '([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}) (\S+) <= (\S+)([^\r\n]*)',
+                                 ['t', 'exim_id', 'sender', 'rest']) AS r
+  FROM log_lines WHERE regexp_matches(line, '([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}) (\S+) <= (\S+)')),
+n AS (
+  SELECT line_id, regexp_extract(line, '\[([0-9]+)\] SERVICE ALERT: ([^;]*);([^;]*);([^;]*);([^;]*);([^;]*);([^\r\n]*)',
+                                 ['epoch', 'alert_host', 'service', 'state', 'state_type', 'attempt', 'output']) AS r
+  FROM log_lines WHERE regexp_matches(line, '\[([0-9]+)\] SERVICE ALERT: ([^;]*);([^;]*);([^;]*);([^;]*);([^;]*);')
+    AND NOT regexp_matches(line, '([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}) (\S+) <= (\S+)'))
+SELECT line_id, 'exim_arrival' AS kind, strptime(r.t, '%Y-%m-%d %H:%M:%S') AS logged_at, r.exim_id, r.sender,
+       nullif(regexp_extract(r.rest, '(?:^| )H=(\S*)', 1), '') AS relay_host,
+       nullif(regexp_extract(r.rest, '(?:^| )P=(\S*)', 1), '') AS protocol,
+       TRY_CAST(nullif(regexp_extract(r.rest, '(?:^| )S=(\S*)', 1), '') AS BIGINT) AS size,
+       nullif(regexp_extract(r.rest, '(?:^| )id=(\S*)', 1), '') AS header_id,
+       NULL AS alert_host, NULL AS service, NULL AS state, NULL AS state_type, NULL::INTEGER AS attempt, NULL AS output
+FROM e
+UNION ALL
+SELECT line_id, 'nagios_service_alert', make_timestamp(CAST(r.epoch AS BIGINT) * 1000000), NULL, NULL, NULL, NULL, NULL, NULL,
+       nullif(r.alert_host, ''), nullif(r.service, ''), nullif(r.state, ''), nullif(r.state_type, ''),
+       TRY_CAST(r.attempt AS INTEGER), r.output
+FROM n
+"""
+
+FIREWALL_LOGS_SQL = r"""
+WITH m AS (
+  SELECT line_id, host, string_split('IN=' || regexp_extract(line, 'IN=(.*)', 1), ' ') AS t
+  FROM log_lines WHERE regexp_matches(line, 'IN=.* OUT=') AND regexp_matches(line, 'IN=.* SRC=')),
+v AS (
+  SELECT line_id, host, t,
+         list_filter(t, lambda x: starts_with(x, 'IN='))[1][4:] AS in_iface,
+         list_filter(t, lambda x: starts_with(x, 'OUT='))[1][5:] AS out_iface,
+         list_filter(t, lambda x: starts_with(x, 'MAC='))[1][5:] AS mac,
+         list_filter(t, lambda x: starts_with(x, 'SRC='))[1][5:] AS src,
+         list_filter(t, lambda x: starts_with(x, 'DST='))[1][5:] AS dst,
+         list_filter(t, lambda x: starts_with(x, 'LEN='))[1][5:] AS len,
+         list_filter(t, lambda x: starts_with(x, 'TTL='))[1][5:] AS ttl,
+         list_filter(t, lambda x: starts_with(x, 'PROTO='))[1][7:] AS proto,
+         list_filter(t, lambda x: starts_with(x, 'SPT='))[1][5:] AS spt,
+         list_filter(t, lambda x: starts_with(x, 'DPT='))[1][5:] AS dpt
+  FROM m)
+SELECT line_id, host, in_iface, nullif(out_iface, '') AS out_iface, mac, src, dst, TRY_CAST(len AS INTEGER) AS len,
+       TRY_CAST(ttl AS INTEGER) AS ttl, proto, TRY_CAST(spt AS INTEGER) AS spt, TRY_CAST(dpt AS INTEGER) AS dpt,
+       list_contains(t, 'SYN') AS syn
+FROM v
+"""
+
+EXTRACT_LOG_TOKENS_SQL = r"""
+SELECT line_id,
+  nullif(regexp_extract(line, '(?:^|[^0-9])((?:0*(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])\.){3}0*(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9]))(?:[^0-9]|$)', 1), '') AS ipv4,
+  nullif(regexp_extract(line, '(?:^|[^A-Za-z0-9._%+-])([A-Za-z0-9._%+-]+@[A-Za-z0-9][A-Za-z0-9-]*(?:\.[A-Za-z0-9][A-Za-z0-9-]*)*)', 1), '') AS email,
+  nullif(regexp_extract(line, '[0-9A-Fa-f]{2}(?::[0-9A-Fa-f]{2}){5}'), '') AS mac,
+  nullif(regexp_extract(line, '(?:^|[^A-Za-z0-9_])(""" + _LEVEL_SQL + r""")(?:[^A-Za-z0-9_]|$)', 1), '') AS level
+FROM log_lines
+"""

@@ -135,3 +135,64 @@ def merged_columns(inputs: Sequence[DataFrame]) -> list:
             if c not in names:
                 names.append(c)
     return [F.col(f"`${owner[c] + 1}`").getField(c).alias(c) for c in names]
+
+
+def select_rows(inputs: Sequence[DataFrame], order_by: Sequence[str], where=None, fields: dict | None = None,
+                keep_inputs: Sequence[int] = (), on_mismatch: str = "FAIL", on_error: str = "FAIL") -> DataFrame:
+    """Align inputs by position, filter, then project — the full positional select.
+
+    ``where`` and ``fields`` are built from a function of the aligned frame's
+    struct columns ``$1`` .. ``$n`` (pass a callable ``f(inputs) -> Column or
+    Checked``; ``inputs[i]`` is the struct of input i+1) or from plain Columns
+    over the merged names.  Without ``fields`` the merged row (later inputs win
+    shared names) is emitted.  ``keep_inputs`` copies whole inputs (1-based,
+    in list order) beside the projection.  On a predicate or projection error:
+    FAIL raises, SKIP drops the row, KEEP emits the row with null projections
+    and the merged row in the struct column ``kept``.
+    """
+    from rowsmith.errors import as_checked
+
+    n = len(inputs)
+    for k in keep_inputs:
+        if k < 1 or k > n:
+            raise RecordError(f"select: keep_inputs index {k} is outside 1..{n}")
+    aligned, _ = align_structs(inputs, order_by, on_mismatch)
+    structs = [F.col(f"`${i + 1}`") for i in range(n)]
+    merged = merged_columns(inputs)
+
+    def build(spec):
+        return as_checked(spec(structs) if callable(spec) else spec)
+
+    pred = build(where) if where is not None else None
+    checked = {name: build(spec) for name, spec in (fields or {}).items()}
+    errors = [c.error for c in checked.values()]
+    if pred is not None:
+        errors.insert(0, F.coalesce(pred.error, F.when(pred.value.isNull(), F.lit("predicate is null"))))
+    err = F.coalesce(*errors) if errors else F.lit(None).cast("string")
+    if fields:
+        body = [c.value.alias(name) for name, c in checked.items()]
+        for k in keep_inputs:
+            body += [F.col(f"`${k}`")[c].alias(c) for c in inputs[k - 1].columns if c not in checked]
+    else:
+        body = merged
+    cols = [*body, err.alias("__error")]
+    if pred is not None:
+        cols.append(F.coalesce(pred.value, F.lit(False)).alias("__keep"))
+    if on_error == "KEEP":
+        cols.append(F.struct(*merged).alias("kept"))
+    staged = aligned.select(*cols)
+    keep_cond = F.col("__keep") if pred is not None else F.lit(True)
+    if on_error == "FAIL":
+        staged = staged.withColumn("__error", F.when(F.col("__error").isNotNull(), F.raise_error(
+            F.concat(F.lit("select: "), F.col("__error")))).otherwise(F.col("__error")))
+        out = staged.where(F.col("__error").isNull() & keep_cond)
+    elif on_error == "SKIP":
+        out = staged.where(F.col("__error").isNull() & keep_cond)
+    else:
+        names = [c for c in staged.columns if c not in ("__error", "__keep", "kept")]
+        failed = F.col("__error").isNotNull()
+        out = staged.where(failed | keep_cond).select(
+            *[F.when(~failed, F.col(f"`{c}`")).alias(c) for c in names],
+            F.when(failed, F.col("kept")).alias("kept"),
+        )
+    return out.drop("__error", "__keep")

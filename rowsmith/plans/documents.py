@@ -246,3 +246,43 @@ def run_account_orders_unnest_null(spark: SparkSession, sf_dir: str) -> JobResul
 
 def account_orders_unnest_null(spark: SparkSession, sf_dir: str) -> DataFrame:
     return run_account_orders_unnest_null(spark, sf_dir).result
+
+
+# --- reference SQL (DuckDB, tables registered as views under their names) ------------------
+
+def _items_sql(x: str) -> str:
+    return (f"CASE json_type({x}) WHEN 'ARRAY' THEN CAST({x} AS JSON[]) WHEN 'OBJECT' THEN [{x}] "
+            f"ELSE CAST([] AS JSON[]) END")
+
+
+def _whole_sql(x: str) -> str:
+    return (f"CASE WHEN json_type({x}) IN ('BIGINT', 'UBIGINT') THEN TRY_CAST({x} ->> '$' AS BIGINT) "
+            f"WHEN json_type({x}) = 'DOUBLE' AND TRY_CAST({x} ->> '$' AS DOUBLE) = floor(TRY_CAST({x} ->> '$' AS DOUBLE)) "
+            f"THEN TRY_CAST(TRY_CAST({x} ->> '$' AS DOUBLE) AS BIGINT) END")
+
+
+_PRODUCTS_SQL = f"""
+WITH d AS (SELECT doc_id, CAST(doc AS JSON) AS j FROM account_docs WHERE json_valid(doc)),
+a AS (SELECT doc_id, flatten(list_transform({_items_sql('j')}, lambda e: {_items_sql("json_extract(e, '$.Account')")})) AS accs FROM d),
+o AS (SELECT doc_id, accs, flatten(list_transform(accs, lambda e: {_items_sql("json_extract(e, '$.Order')")})) AS ords FROM a),
+p AS (SELECT doc_id, accs, flatten(list_transform(ords, lambda e: {_items_sql("json_extract(e, '$.Product')")})) AS prods FROM o)
+"""
+
+ACCOUNT_PRODUCTS_ROWS_SQL = _PRODUCTS_SQL + f"""
+SELECT doc_id, ordinal, json_extract_string(pr, '$."Product Name"') AS product_name,
+       {_whole_sql("json_extract(pr, '$.ProductID')")} AS product_id,
+       json_extract_string(pr, '$.SKU') AS sku,
+       CASE WHEN json_type(json_extract(pr, '$.Price')) IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+            THEN TRY_CAST(json_extract(pr, '$.Price') ->> '$' AS DOUBLE) END AS price,
+       {_whole_sql("json_extract(pr, '$.Quantity')")} AS quantity
+FROM (SELECT doc_id, (generate_subscripts(prods, 1) - 1)::INTEGER AS ordinal, unnest(prods) AS pr FROM p)
+"""
+
+ACCOUNT_SKU_COLUMN_SQL = f"""
+WITH d AS (SELECT doc_id, json_valid(doc) AS parsed, CASE WHEN json_valid(doc) THEN CAST(doc AS JSON) END AS j FROM account_docs),
+a AS (SELECT doc_id, parsed, flatten(list_transform({_items_sql('j')}, lambda e: {_items_sql("json_extract(e, '$.Account')")})) AS accs FROM d),
+o AS (SELECT doc_id, parsed, flatten(list_transform(accs, lambda e: {_items_sql("json_extract(e, '$.Order')")})) AS ords FROM a),
+p AS (SELECT doc_id, parsed, flatten(list_transform(ords, lambda e: {_items_sql("json_extract(e, '$.Product')")})) AS prods FROM o),
+s AS (SELECT doc_id, parsed, list_filter(list_transform(prods, lambda x: json_extract_string(x, '$.SKU')), lambda v: v IS NOT NULL) AS skus FROM p)
+SELECT doc_id, parsed, CASE WHEN len(skus) > 0 THEN skus END AS skus FROM s
+"""

@@ -210,3 +210,27 @@ def test_typed_capture_that_does_not_convert_fails(spark):
         lp.parse_lines(df, "line", r"n=%{WORD:n:int}", keep=("k",)).collect()
     lenient = lp.parse_column(df, "line", compile_pattern(r"n=%{WORD:n:int}"), "c", strict=False)
     assert lenient.collect()[0].c.n is None
+
+
+def test_select_rows_where_fields_keep_inputs_and_keep_policy(spark):
+    from rowsmith.functions import logic
+
+    orders_ = spark.createDataFrame([(1, 150, "a"), (2, 50, "b"), (3, 200, "c")], "order_id bigint, amount bigint, who string")
+    names = spark.createDataFrame([(10, "x"), (11, "y"), (12, "z")], "k bigint, name string")
+    scores = spark.createDataFrame([(10, "0.9"), (11, "0.95"), (12, "oops")], "k bigint, score string")
+    sel = align.select_rows(
+        [orders_, names, scores], ["order_id", "k", "k"],
+        where=lambda s: logic.left_and(s[0]["amount"] > 100, logic.compare(casts.to_decimal(s[2]["score"]), ">", F.lit(0.8).cast("decimal(38,18)"))),
+        fields={"id": lambda s: s[0]["order_id"], "name": lambda s: s[1]["name"]},
+        keep_inputs=[3], on_error="SKIP",
+    )
+    assert sorted(tuple(r) for r in sel.collect()) == [(1, "x", 10, "0.9")]
+    kept = align.select_rows(
+        [orders_, names, scores], ["order_id", "k", "k"],
+        where=lambda s: logic.left_and(s[0]["amount"] > 100, logic.compare(casts.to_decimal(s[2]["score"]), ">", F.lit(0.8).cast("decimal(38,18)"))),
+        fields={"id": lambda s: s[0]["order_id"]}, on_error="KEEP",
+    ).collect()
+    got = sorted(((r.id, r.kept["score"] if r.kept else None) for r in kept), key=repr)
+    assert got == [(1, None), (None, "oops")]
+    with pytest.raises(RecordError):
+        align.select_rows([orders_], ["order_id"], fields={"id": lambda s: s[0]["order_id"]}, keep_inputs=[2])

@@ -234,3 +234,29 @@ def test_select_rows_where_fields_keep_inputs_and_keep_policy(spark):
     assert got == [(1, None), (None, "oops")]
     with pytest.raises(RecordError):
         align.select_rows([orders_], ["order_id"], fields={"id": lambda s: s[0]["order_id"]}, keep_inputs=[2])
+
+
+def test_order_stream_restart_and_rejects(spark, sf):
+    base = tempfile.mkdtemp(prefix="orders-stream-")
+    out, ckpt = os.path.join(base, "out"), os.path.join(base, "ckpt")
+    for _ in range(2):
+        for q in streams.start_order_feed_stream(spark, sf, out, ckpt):
+            q.awaitTermination()
+    typed = spark.read.parquet(os.path.join(out, "orders"))
+    rejects = spark.read.parquet(os.path.join(out, "rejects"))
+    assert typed.count() == typed.select("rec_no").distinct().count()
+    total = spark.read.parquet(os.path.join(sf, "api_orders.parquet")).count()
+    assert typed.count() + rejects.select("rec_no").distinct().count() == total
+
+
+def test_product_upsert_stream_restart_merges_once(spark, sf):
+    from rowsmith.plans import pages
+
+    base = tempfile.mkdtemp(prefix="products-stream-")
+    table, ckpt = os.path.join(base, "products"), os.path.join(base, "ckpt")
+    streams.start_product_upsert_stream(spark, sf, table, ckpt).awaitTermination()
+    first = sorted(tuple(r) for r in read_latest(spark, table).select("id", "title", "price").collect())
+    streams.start_product_upsert_stream(spark, sf, table, ckpt).awaitTermination()
+    again = sorted(tuple(r) for r in read_latest(spark, table).select("id", "title", "price").collect())
+    assert first == again
+    assert first == sorted(tuple(r) for r in pages.expensive_products(spark, sf).collect())

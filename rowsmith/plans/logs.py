@@ -17,7 +17,7 @@ from rowsmith.errors import JobResult
 from rowsmith.functions.casts import NUMERIC_TEXT
 from rowsmith.functions.patterns import compile_pattern
 from rowsmith.operators import logs as lp
-from rowsmith.sources.text import unquote
+from rowsmith.sources.text import JSON_STRING_LINE, unquote
 from rowsmith.sources.work import read_table, run_folder, spread_for_cpu
 
 APP_LOG = "/var/log/app/orders.log"
@@ -1023,3 +1023,24 @@ SELECT line_id,
   nullif(regexp_extract(line, '(?:^|[^A-Za-z0-9_])(""" + _LEVEL_SQL + r""")(?:[^A-Za-z0-9_]|$)', 1), '') AS level
 FROM log_lines
 """
+
+
+def log_shipping_census(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per host and source file: what the shipper delivered, before any parsing.
+
+    Lines, redelivered copies (lines beyond the first of each line_id), empty
+    lines, whole-line JSON strings, lines with control bytes or trailing
+    carriage returns, and the first and last arrival time.  Copies are
+    counted with one distinct-count aggregation, combined map-side.
+    """
+    src = log_lines(spark, sf_dir)
+    return src.groupBy("host", "path").agg(
+        F.count(F.lit(1)).alias("lines"),
+        (F.count(F.lit(1)) - F.count_distinct("line_id")).alias("redelivered"),
+        F.count_if(F.col("line") == "").alias("empty"),
+        F.count_if(F.col("line").rlike(JSON_STRING_LINE)).alias("json_strings"),
+        F.count_if(F.col("line").rlike(r"[\x00-\x08\x0b\x0c\x0e-\x1f]")).alias("control_bytes"),
+        F.count_if(F.col("line").endswith("\r")).alias("trailing_cr"),
+        F.min("shipped_at").alias("first_shipped"),
+        F.max("shipped_at").alias("last_shipped"),
+    )

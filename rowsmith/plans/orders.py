@@ -619,3 +619,32 @@ FROM api_orders
 ACTIVE_ORDERS_KEEP_SQL = """
 SELECT rec_no, active FROM api_orders WHERE lower(active) IS DISTINCT FROM 'false'
 """
+
+
+def order_feed_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per feed file: how many records would fail each strict rule, and how many replay an earlier reference.
+
+    A data-quality report to read before normalising a feed: one aggregation
+    over the whole feed, plus one over order references for replays (a
+    reference's extra occurrences, counted in the file where they appear).
+    """
+    src = orders(spark, sf_dir)
+    prices = F.transform(F.filter("items", lambda x: x.isNotNull()), lambda x: x["price"])
+    flags = src.select(
+        "feed_file", "order_ref", "rec_no",
+        casts.to_decimal("total").error.isNotNull().alias("bad_total"),
+        casts.to_timestamp("createdAt").error.isNotNull().alias("bad_created_at"),
+        casts.to_boolean("active").error.isNotNull().alias("bad_active"),
+        F.coalesce(lists.bad_numbers(prices) > 0, F.lit(False)).alias("bad_item_price"),
+    )
+    first_seen = flags.where(F.col("order_ref").isNotNull()).groupBy("order_ref").agg(F.min("rec_no").alias("first_rec"))
+    marked = flags.join(first_seen, "order_ref", "left").withColumn(
+        "replay", F.col("first_rec").isNotNull() & (F.col("rec_no") > F.col("first_rec")))
+    return marked.groupBy("feed_file").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_if("bad_total").alias("bad_total"),
+        F.count_if("bad_created_at").alias("bad_created_at"),
+        F.count_if("bad_active").alias("bad_active"),
+        F.count_if("bad_item_price").alias("bad_item_price"),
+        F.count_if("replay").alias("replayed_refs"),
+    )

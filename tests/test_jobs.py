@@ -122,7 +122,7 @@ ALL_JOBS = [
     batches.wrap_event_batches, batches.sort_batch_events, batches.event_batch_totals, batches.batch_event_rows,
     batches.directory_flatten,
     streams.log_stream_parse, streams.order_feed_stream_normalize, streams.event_batch_stream_flatten,
-    streams.product_upsert_stream,
+    streams.product_upsert_stream, orders.order_feed_quality, logs.log_shipping_census,
 ]
 
 
@@ -153,3 +153,31 @@ def test_exported_lines_parse_back_to_the_records(spark, sf):
         assert all(v is not None for v in rec.values())
         expect = {k: v for k, v in src[row.rec_no].items() if v is not None}
         assert rec == expect
+
+
+def test_feed_quality_counts_match_brute_force(spark, sf):
+    rows = spark.read.parquet(os.path.join(sf, "api_orders.parquet")).select("feed_file", "order_ref", "rec_no", "active").collect()
+    first = {}
+    for r in sorted(rows, key=lambda r: r.rec_no):
+        if r.order_ref is not None:
+            first.setdefault(r.order_ref, r.rec_no)
+    expect = {}
+    for r in rows:
+        e = expect.setdefault(r.feed_file, [0, 0, 0])
+        e[0] += 1
+        e[1] += r.active is not None and r.active.lower() not in ("true", "false")
+        e[2] += r.order_ref is not None and first[r.order_ref] < r.rec_no
+    got = {r.feed_file: [r.records, r.bad_active, r.replayed_refs] for r in orders.order_feed_quality(spark, sf).collect()}
+    assert got == expect
+
+
+def test_census_counts_copies_once(spark, sf):
+    rows = spark.read.parquet(os.path.join(sf, "log_lines.parquet")).select("host", "path", "line_id", "line").collect()
+    expect = {}
+    for r in rows:
+        e = expect.setdefault((r.host, r.path), [0, set(), 0])
+        e[0] += 1
+        e[1].add(r.line_id)
+        e[2] += r.line == ""
+    got = {(r.host, r.path): (r.lines, r.redelivered, r.empty) for r in logs.log_shipping_census(spark, sf).collect()}
+    assert got == {k: (v[0], v[0] - len(v[1]), v[2]) for k, v in expect.items()}

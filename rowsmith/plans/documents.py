@@ -286,3 +286,68 @@ p AS (SELECT doc_id, parsed, flatten(list_transform(ords, lambda e: {_items_sql(
 s AS (SELECT doc_id, parsed, list_filter(list_transform(prods, lambda x: json_extract_string(x, '$.SKU')), lambda v: v IS NOT NULL) AS skus FROM p)
 SELECT doc_id, parsed, CASE WHEN len(skus) > 0 THEN skus END AS skus FROM s
 """
+
+_NUMBER_TYPES = "('BIGINT', 'UBIGINT', 'DOUBLE')"
+
+ACCOUNT_ORDER_VALUE_SQL = _PRODUCTS_SQL + f"""
+, v AS (
+  SELECT doc_id, accs, prods,
+         len(list_filter(prods, lambda x: (json_extract(x, '$.Price') IS NOT NULL AND json_type(json_extract(x, '$.Price')) NOT IN {_NUMBER_TYPES})
+                                      OR (json_extract(x, '$.Quantity') IS NOT NULL AND json_type(json_extract(x, '$.Quantity')) NOT IN {_NUMBER_TYPES}))) AS bad
+  FROM p)
+SELECT doc_id, json_extract_string(accs[1], '$."Account Name"') AS account_name,
+       coalesce(list_sum(list_transform(prods, lambda x: coalesce(TRY_CAST(json_extract(x, '$.Price') ->> '$' AS DOUBLE)
+                                                                  * TRY_CAST(json_extract(x, '$.Quantity') ->> '$' AS DOUBLE), 0.0))), 0.0) AS total_value
+FROM v WHERE bad = 0
+"""
+
+ACCOUNT_PRODUCT_PATH_WHOLE_SQL = _PRODUCTS_SQL + f"""
+SELECT doc_id, list_transform(prods, lambda pr: struct_pack(
+         product_name := json_extract_string(pr, '$."Product Name"'),
+         product_id := {_whole_sql("json_extract(pr, '$.ProductID')")},
+         sku := json_extract_string(pr, '$.SKU'),
+         price := CASE WHEN json_type(json_extract(pr, '$.Price')) IN {_NUMBER_TYPES} THEN TRY_CAST(json_extract(pr, '$.Price') ->> '$' AS DOUBLE) END,
+         quantity := {_whole_sql("json_extract(pr, '$.Quantity')")})) AS products
+FROM p WHERE len(prods) > 0
+"""
+
+ACCOUNT_ORDER_SKUS_NESTED_SQL = _PRODUCTS_SQL.split(",\np AS")[0] + f"""
+SELECT doc_id, list_transform(ords, lambda o: list_filter(list_transform({_items_sql("json_extract(o, '$.Product')")},
+                                                                     lambda x: json_extract_string(x, '$.SKU')), lambda s: s IS NOT NULL)) AS skus_by_order
+FROM o WHERE len(ords) > 0
+"""
+
+ASSERT_CONTAINER_KINDS_SQL = """
+WITH d AS (SELECT doc_id, CAST(doc AS JSON) AS j FROM account_docs WHERE json_valid(doc) AND json_type(doc) = 'OBJECT'),
+k AS (SELECT doc_id, j, json_type(json_extract(j, '$.Account')) AS a, json_type(json_extract(j, '$.Account.Order')) AS o FROM d)
+SELECT doc_id, json_extract_string(j, '$.Account."Account Name"') AS account_name,
+       CASE WHEN o = 'ARRAY' THEN json_array_length(json_extract(j, '$.Account.Order'))::INTEGER END AS order_count
+FROM k WHERE (a IS NULL OR a IN ('NULL', 'OBJECT')) AND (o IS NULL OR o IN ('NULL', 'ARRAY'))
+"""
+
+ACCOUNT_ORDERS_UNNEST_NULL_SQL = """
+WITH d AS (SELECT doc_id, CAST(doc AS JSON) AS j FROM account_docs WHERE json_valid(doc) AND json_type(doc) = 'OBJECT'),
+k AS (SELECT doc_id, json_extract(j, '$.Account.Order') AS o, json_type(json_extract(j, '$.Account.Order')) AS t FROM d)
+SELECT doc_id, (generate_subscripts(CAST(o AS JSON[]), 1) - 1)::INTEGER AS order_pos,
+       CASE WHEN json_type(unnest(CAST(o AS JSON[]))) = 'OBJECT' THEN json_extract_string(unnest(CAST(o AS JSON[])), '$.OrderID') END AS order_id
+FROM k WHERE t = 'ARRAY'
+UNION ALL
+SELECT doc_id, NULL, NULL FROM k WHERE t IS NOT NULL AND t NOT IN ('NULL', 'ARRAY')
+"""
+
+DECODE_ACCOUNT_DOCS_SQL = f"""
+WITH d AS (SELECT doc_id, CAST(doc AS JSON) AS j FROM account_docs WHERE json_valid(doc)),
+r AS (
+  SELECT doc_id, 0 AS elem_pos, j AS e FROM d WHERE json_type(j) = 'OBJECT'
+  UNION ALL
+  SELECT doc_id, (generate_subscripts(CAST(j AS JSON[]), 1) - 1)::INTEGER, unnest(CAST(j AS JSON[])) FROM d WHERE json_type(j) = 'ARRAY'),
+s AS (SELECT doc_id, elem_pos, e, json_extract(e, '$.Account.Order') AS o FROM r WHERE json_type(e) = 'OBJECT')
+SELECT doc_id, elem_pos::INTEGER AS elem_pos, json_extract_string(e, '$.Account."Account Name"') AS account_name,
+       CASE WHEN o IS NULL THEN 'missing' WHEN json_type(o) = 'NULL' THEN 'null' WHEN json_type(o) = 'ARRAY' THEN 'list'
+            WHEN json_type(o) = 'OBJECT' THEN 'object' WHEN json_type(o) = 'VARCHAR' THEN 'string'
+            WHEN json_type(o) = 'BOOLEAN' THEN 'boolean' ELSE 'number' END AS order_kind,
+       CASE WHEN json_type(o) = 'ARRAY' THEN coalesce(list_sum(list_transform(CAST(o AS JSON[]), lambda x:
+            CASE WHEN json_type(json_extract(x, '$.Product')) = 'ARRAY' THEN json_array_length(json_extract(x, '$.Product')) ELSE 0 END)), 0)::BIGINT END
+           AS product_count
+FROM s
+"""

@@ -1044,3 +1044,48 @@ def log_shipping_census(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.min("shipped_at").alias("first_shipped"),
         F.max("shipped_at").alias("last_shipped"),
     )
+
+_BSD_SQL = (r"((?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) +[0-9]{1,2} [0-9]{2}:[0-9]{2}:[0-9]{2}) (\S+) "
+            r"([\x21-\x39\x3b-\x5a\x5c\x5e-\x7e]+)(?:\[([0-9]+)\])?: ([^\r\n\x{85}\x{2028}\x{2029}]*)")
+_RFC_SQL = (r"<([0-9]{1,3})>([0-9]{1,2}) (\S+) (\S+) (\S+) (\S+) (\S+) "
+            r'(-|(?:\[(?:[^\]"\\]|\\.|"(?:[^"\\]|\\.)*")*\])+) ([^\r\n\x{85}\x{2028}\x{2029}]*)')
+
+SYSLOG_RECORDS_SQL = f"""
+SELECT line_id, 'bsd' AS format, NULL::INTEGER AS priority, NULL::INTEGER AS version, r.t AS logged_at, r.h AS syslog_host,
+       r.p AS program, nullif(r.pid, '') AS pid, NULL AS msgid, NULL AS structured_data, r.m AS message
+FROM (SELECT line_id, regexp_extract(line, '{_BSD_SQL}', ['t', 'h', 'p', 'pid', 'm']) AS r
+      FROM log_lines WHERE regexp_matches(line, '{_BSD_SQL}'))
+UNION ALL
+SELECT line_id, 'rfc5424', CAST(r.pri AS INTEGER), CAST(r.ver AS INTEGER), r.t, r.h, r.app, nullif(r.proc, '-'),
+       nullif(r.msgid, '-'), nullif(r.sd, '-'), r.m
+FROM (SELECT line_id, regexp_extract(line, '{_RFC_SQL}', ['pri', 'ver', 't', 'h', 'app', 'proc', 'msgid', 'sd', 'm']) AS r
+      FROM log_lines WHERE regexp_matches(line, '{_RFC_SQL}') AND NOT regexp_matches(line, '{_BSD_SQL}'))
+"""
+
+_RUBY_SQL = (r"([A-Z]), \[([0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]+) #([0-9]+)\] +"
+             r"([A-Za-z]+) -- (.*?): ([^\r\n\x{85}\x{2028}\x{2029}]*)")
+
+RUBY_RAILS_LOGS_SQL = f"""
+WITH m AS (
+  SELECT line_id, regexp_extract(line, '{_RUBY_SQL}', ['sev', 't', 'pid', 'level', 'prog', 'message']) AS r
+  FROM log_lines WHERE regexp_matches(line, '{_RUBY_SQL}')),
+b AS (
+  SELECT line_id, r, nullif(regexp_extract(r.message, '^\\[([^\\]]*)\\] ', 1), '') AS request_id,
+         regexp_replace(r.message, '^\\[[^\\]]*\\] ', '') AS body FROM m),
+c AS (
+  SELECT *, regexp_matches(body, '^Started (\\S+) "([^"]*)" for (\\S+) at ') AS st,
+            regexp_matches(body, '^Processing by ([^#\\s]+)#(\\S+) as (\\S+)') AS pr,
+            regexp_matches(body, '^Completed ([0-9]+) .*in ([0-9]+)ms') AS co FROM b)
+SELECT line_id, CAST(r.t || 'Z' AS TIMESTAMPTZ) AS logged_at, CAST(r.pid AS INTEGER) AS pid, r.level,
+       nullif(r.prog, '') AS progname, request_id, r.message,
+       CASE WHEN st THEN 'started' WHEN pr THEN 'processing' WHEN co THEN 'completed' END AS event,
+       CASE WHEN st THEN regexp_extract(body, '^Started (\\S+) "([^"]*)" for (\\S+) at ', 1) END AS method,
+       CASE WHEN st THEN regexp_extract(body, '^Started (\\S+) "([^"]*)" for (\\S+) at ', 2) END AS path,
+       CASE WHEN st THEN regexp_extract(body, '^Started (\\S+) "([^"]*)" for (\\S+) at ', 3) END AS client,
+       CASE WHEN pr THEN regexp_extract(body, '^Processing by ([^#\\s]+)#(\\S+) as (\\S+)', 1) END AS controller,
+       CASE WHEN pr THEN regexp_extract(body, '^Processing by ([^#\\s]+)#(\\S+) as (\\S+)', 2) END AS action,
+       CASE WHEN pr THEN regexp_extract(body, '^Processing by ([^#\\s]+)#(\\S+) as (\\S+)', 3) END AS format,
+       CASE WHEN co THEN TRY_CAST(regexp_extract(body, '^Completed ([0-9]+) .*in ([0-9]+)ms', 1) AS INTEGER) END AS status,
+       CASE WHEN co THEN TRY_CAST(regexp_extract(body, '^Completed ([0-9]+) .*in ([0-9]+)ms', 2) AS INTEGER) END AS duration_ms
+FROM c
+"""

@@ -189,3 +189,18 @@ WITH o AS (SELECT rec_no, order_ref, total, row_number() OVER (ORDER BY rec_no)
 SELECT rec_no, coalesce(order_ref, s_ref) AS order_ref, total, score
 FROM o JOIN s USING (pos) WHERE order_ref IS NULL OR s_ref IS NULL
 """
+
+ZIP_FILTER_MAP_CHAIN_SQL = r"""
+WITH o AS (SELECT *, row_number() OVER (ORDER BY rec_no) AS pos FROM api_orders),
+     s AS (SELECT rec_no AS s_rec, score, status, row_number() OVER (ORDER BY rec_no) AS pos FROM order_scores)
+SELECT s_rec AS rec_no, "user".id AS customer_id,
+       CASE WHEN regexp_full_match(total, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+            THEN round(TRY_CAST(total AS DECIMAL(38,18)), 2)::DECIMAL(18,2) END AS total_spent, score
+FROM o JOIN s USING (pos) WHERE status = 'scored'
+"""
+
+BINARY_HANDOFF_SELECT_SQL = """
+WITH o AS (SELECT row_number() OVER (ORDER BY rec_no) AS pos FROM api_orders),
+     s AS (SELECT rec_no, order_ref, score, status, row_number() OVER (ORDER BY rec_no) AS pos FROM order_scores)
+SELECT rec_no, order_ref, score, status FROM o JOIN s USING (pos)
+"""

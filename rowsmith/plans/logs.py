@@ -1089,3 +1089,41 @@ SELECT line_id, CAST(r.t || 'Z' AS TIMESTAMPTZ) AS logged_at, CAST(r.pid AS INTE
        CASE WHEN co THEN TRY_CAST(regexp_extract(body, '^Completed ([0-9]+) .*in ([0-9]+)ms', 2) AS INTEGER) END AS duration_ms
 FROM c
 """
+
+LOG_STREAM_PARSE_SQL = f"""
+WITH u AS (SELECT line_id, host, shipped_at, {_UNQUOTED_SQL} AS t FROM log_lines)
+SELECT line_id, host, shipped_at,
+       CASE WHEN regexp_matches(t, '{_APP_SQL}') THEN regexp_extract(t, '{_APP_SQL}', 1) END AS logdate,
+       CASE WHEN regexp_matches(t, '{_APP_SQL}') THEN regexp_extract(t, '{_APP_SQL}', 2) END AS loglevel,
+       CASE WHEN regexp_matches(t, '{_APP_SQL}') THEN nullif(regexp_extract(t, '{_APP_SQL}', 3), '') END AS message
+FROM u
+"""
+
+_COMBINED_SQL = r'(\S+) (\S+) (\S+) \[([^\]]*)\] "([^"]*)" (\S+) (\S+) "([^"]*)" "([^"]*)"'
+_COMMON_SQL = r'(\S+) (\S+) (\S+) \[([^\]]*)\] "([^"]*)" (\S+) (\S+)'
+
+MULTI_FORMAT_LOG_PARSE_SQL = f"""
+SELECT line_id, 'combined' AS format, r.c AS client, r.i AS ident, r.u AS "user", r.t AS http_time, r.q AS request,
+       r.s AS status, r.b AS bytes, r.rf AS referrer, r.a AS agent, NULL AS logdate, NULL AS loglevel, NULL AS message
+FROM (SELECT line_id, regexp_extract(line, '{_COMBINED_SQL}', ['c', 'i', 'u', 't', 'q', 's', 'b', 'rf', 'a']) AS r
+      FROM log_lines WHERE regexp_matches(line, '{_COMBINED_SQL}'))
+UNION ALL
+SELECT line_id, 'common', r.c, r.i, r.u, r.t, r.q, r.s, r.b, NULL, NULL, NULL, NULL, NULL
+FROM (SELECT line_id, regexp_extract(line, '{_COMMON_SQL}', ['c', 'i', 'u', 't', 'q', 's', 'b']) AS r
+      FROM log_lines WHERE regexp_matches(line, '{_COMMON_SQL}') AND NOT regexp_matches(line, '{_COMBINED_SQL}'))
+UNION ALL
+SELECT line_id, 'app', NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, r.d, r.l, nullif(r.m, '')
+FROM (SELECT line_id, regexp_extract(line, '{_APP_SQL}', ['d', 'l', 'm']) AS r
+      FROM log_lines WHERE regexp_matches(line, '{_APP_SQL}')
+        AND NOT regexp_matches(line, '{_COMMON_SQL}'))
+"""
+
+LOG_SHIPPING_CENSUS_SQL = r"""
+SELECT host, path, count(*)::BIGINT AS lines, (count(*) - count(DISTINCT line_id))::BIGINT AS redelivered,
+       count(*) FILTER (WHERE line = '')::BIGINT AS empty,
+       count(*) FILTER (WHERE regexp_full_match(line, '"(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*"'))::BIGINT AS json_strings,
+       count(*) FILTER (WHERE regexp_matches(line, '[\x00-\x08\x0b\x0c\x0e-\x1f]'))::BIGINT AS control_bytes,
+       count(*) FILTER (WHERE ends_with(line, chr(13)))::BIGINT AS trailing_cr,
+       min(shipped_at) AS first_shipped, max(shipped_at) AS last_shipped
+FROM log_lines GROUP BY host, path
+"""

@@ -648,3 +648,21 @@ def order_feed_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.count_if("bad_item_price").alias("bad_item_price"),
         F.count_if("replay").alias("replayed_refs"),
     )
+
+ORDER_ITEMS_WITH_PARENT_SQL = """
+SELECT rec_no, feed_file, order_ref, "user", createdAt, country, active, total, currency,
+       unnest(items) AS item, (generate_subscripts(items, 1) - 1)::INTEGER AS item_pos
+FROM api_orders
+"""
+
+ORDER_FEED_QUALITY_SQL = _NORMALIZED_SQL + f""",
+q AS (
+  SELECT o.feed_file, f.bad_created, f.bad_active, f.bad_price IS NOT NULL AS bad_price,
+         o.total IS NOT NULL AND NOT regexp_full_match(o.total, {NUMERIC_TEXT_SQL}) AS bad_total,
+         o.order_ref IS NOT NULL AND o.rec_no > min(o.rec_no) OVER (PARTITION BY o.order_ref) AS replay
+  FROM api_orders o JOIN f USING (rec_no))
+SELECT feed_file, count(*)::BIGINT AS records, count(*) FILTER (WHERE bad_total)::BIGINT AS bad_total,
+       count(*) FILTER (WHERE bad_created)::BIGINT AS bad_created_at, count(*) FILTER (WHERE bad_active)::BIGINT AS bad_active,
+       count(*) FILTER (WHERE bad_price)::BIGINT AS bad_item_price, count(*) FILTER (WHERE replay)::BIGINT AS replayed_refs
+FROM q GROUP BY feed_file
+"""

@@ -351,3 +351,24 @@ SELECT doc_id, elem_pos::INTEGER AS elem_pos, json_extract_string(e, '$.Account.
            AS product_count
 FROM s
 """
+
+REQUIRE_PRODUCT_QUANTITY_SQL = f"""
+WITH d AS (SELECT doc_id, CAST(doc AS JSON) AS j FROM account_docs WHERE json_valid(doc) AND json_type(doc) = 'OBJECT'),
+o AS (SELECT doc_id, (generate_subscripts(CAST(json_extract(j, '$.Account.Order') AS JSON[]), 1) - 1)::INTEGER AS order_pos,
+             unnest(CAST(json_extract(j, '$.Account.Order') AS JSON[])) AS o
+      FROM d WHERE json_type(json_extract(j, '$.Account.Order')) = 'ARRAY'),
+p AS (SELECT doc_id, order_pos, (generate_subscripts(CAST(json_extract(o, '$.Product') AS JSON[]), 1) - 1)::INTEGER AS product_pos,
+             unnest(CAST(json_extract(o, '$.Product') AS JSON[])) AS p
+      FROM o WHERE json_type(json_extract(o, '$.Product')) = 'ARRAY'),
+q AS (SELECT *, json_extract(p, '$.Quantity') AS qv,
+             CASE WHEN json_type(json_extract(p, '$.Quantity')) IN {_NUMBER_TYPES} THEN TRY_CAST(json_extract(p, '$.Quantity') ->> '$' AS DECIMAL(38,18))
+                  WHEN json_type(json_extract(p, '$.Quantity')) = 'VARCHAR'
+                       AND regexp_full_match(json_extract(p, '$.Quantity') ->> '$', '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?')
+                  THEN TRY_CAST(json_extract(p, '$.Quantity') ->> '$' AS DECIMAL(38,18)) END AS qd
+      FROM p)
+SELECT doc_id, order_pos, product_pos, {_whole_sql("json_extract(p, '$.ProductID')")} AS product_id,
+       CASE WHEN qd = floor(qd) THEN TRY_CAST(qd AS BIGINT) END AS quantity,
+       CASE WHEN json_type(json_extract(p, '$.Price')) IN {_NUMBER_TYPES} THEN TRY_CAST(json_extract(p, '$.Price') ->> '$' AS DOUBLE) END AS price
+FROM q
+WHERE qv IS NOT NULL AND (json_type(qv) = 'NULL' OR (qd IS NOT NULL AND qd = floor(qd) AND TRY_CAST(qd AS BIGINT) IS NOT NULL))
+"""

@@ -1127,3 +1127,26 @@ SELECT host, path, count(*)::BIGINT AS lines, (count(*) - count(DISTINCT line_id
        min(shipped_at) AS first_shipped, max(shipped_at) AS last_shipped
 FROM log_lines GROUP BY host, path
 """
+
+_HAPROXY_SQL = (
+    r"haproxy\[[0-9]+\]: (\S+):([0-9]+) \[([0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3})\] "
+    r"(\S+) ([^/\s]+)/(\S+) [^/\s]+/[^/\s]+/[^/\s]+/[^/\s]+/\+?(-?[0-9]+) (-?[0-9]+) \+?([0-9]+) \S+ \S+ (\S+) \S+ \S+ " + '"([^"]*)"'
+)
+_ELB_SQL = (
+    r"([0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?Z) (\S+) (\S+):([0-9]+) (\S+) \S+ \S+ \S+ (\S+) (\S+) \S+ (\S+) "
+    + '"([^"]*)" "[^"]*" \\S+ \\S+'
+)
+
+LOAD_BALANCER_LOGS_SQL = f"""
+SELECT line_id, 'haproxy' AS source, strptime(r.t, '%d/%b/%Y:%H:%M:%S.%g') AS logged_at, r.ip AS client_ip,
+       CAST(r.port AS INTEGER) AS client_port, TRY_CAST(r.status AS INTEGER) AS status, TRY_CAST(r.bytes AS BIGINT) AS bytes,
+       r.req AS request, r.fe AS frontend, r.be AS backend, r.srv AS server, TRY_CAST(r.tt AS INTEGER) AS total_ms,
+       r.term AS termination, NULL AS lb_name, NULL AS backend_addr, NULL::INTEGER AS backend_status
+FROM (SELECT line_id, regexp_extract(line, '{_HAPROXY_SQL}', ['ip', 'port', 't', 'fe', 'be', 'srv', 'tt', 'status', 'bytes', 'term', 'req']) AS r
+      FROM log_lines WHERE regexp_matches(line, '{_HAPROXY_SQL}'))
+UNION ALL
+SELECT line_id, 'elb', CAST(r.t AS TIMESTAMPTZ), r.ip, CAST(r.port AS INTEGER), TRY_CAST(r.status AS INTEGER), TRY_CAST(r.bytes AS BIGINT),
+       r.req, NULL, NULL, NULL, NULL, NULL, r.lb, nullif(r.ba, '-'), TRY_CAST(r.bs AS INTEGER)
+FROM (SELECT line_id, regexp_extract(line, '{_ELB_SQL}', ['t', 'lb', 'ip', 'port', 'ba', 'status', 'bs', 'bytes', 'req']) AS r
+      FROM log_lines WHERE regexp_matches(line, '{_ELB_SQL}') AND NOT regexp_matches(line, '{_HAPROXY_SQL}'))
+"""

@@ -666,3 +666,5 @@ SELECT feed_file, count(*)::BIGINT AS records, count(*) FILTER (WHERE bad_total)
        count(*) FILTER (WHERE bad_price)::BIGINT AS bad_item_price, count(*) FILTER (WHERE replay)::BIGINT AS replayed_refs
 FROM q GROUP BY feed_file
 """
+
+STAGE_ORDERS_BINARY_SQL = "SELECT * FROM api_orders"

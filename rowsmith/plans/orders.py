@@ -287,17 +287,20 @@ def normalized_rejects(flagged: DataFrame) -> DataFrame:
     return flagged.where(F.size(records.ERRORS) > 0).select("rec_no", F.inline(records.ERRORS))
 
 
-def run_normalize_orders(spark: SparkSession, sf_dir: str, out_dir: str | None = None, write: bool = True) -> JobResult:
-    """Normalise orders: typed table (JSON Lines without null fields) plus a rejects table."""
-    flagged = normalized_with_errors(orders(spark, sf_dir))
+def run_normalize_orders(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> JobResult:
+    """Normalise orders: typed table (JSON Lines without null fields) plus a rejects table.
+
+    The casts run once: the flagged rows are stored, and the typed output, the
+    JSON Lines files and the rejects are all read from that stored copy.
+    """
+    out = out_dir or run_folder(spark, "normalize_orders")
+    normalized_with_errors(orders(spark, sf_dir)).write.parquet(f"{out}/flagged")
+    flagged = spark.read.parquet(f"{out}/flagged")
     result = normalized_passing(flagged)
     rej = normalized_rejects(flagged).select("rec_no", "field", "message")
-    extras = {}
-    if write:
-        out = out_dir or run_folder(spark, "normalize_orders")
-        record_files.write_records(result, f"{out}/orders")
-        rej.write.parquet(f"{out}/rejects")
-        extras = {"orders_path": f"{out}/orders", "rejects_path": f"{out}/rejects"}
+    record_files.write_records(result, f"{out}/orders")
+    rej.write.parquet(f"{out}/rejects")
+    extras = {"orders_path": f"{out}/orders", "rejects_path": f"{out}/rejects", "flagged_path": f"{out}/flagged"}
     return JobResult(result, rej, extras=extras)
 
 

@@ -23,14 +23,26 @@ from rowsmith.sources.work import run_folder, table_path
 
 
 def table_stream(spark: SparkSession, source_dir: str, table: str, files_per_trigger: int = 1) -> DataFrame:
-    """Read ``<source_dir>/<table>.parquet`` (and later files of that name pattern) as a stream."""
-    schema = spark.read.parquet(table_path(source_dir, table)).schema
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{table}*.parquet")
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(source_dir)
-    )
+    """Read a table as a stream of its files.
+
+    A table stored as a folder of part files (the usual layout at scale) is
+    streamed from that folder; a table stored as one file is streamed from its
+    parent folder, filtered to files named like it, so new files of the same
+    name pattern are picked up as they arrive.
+    """
+    path = table_path(source_dir, table)
+    schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
+    if is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{table}*.parquet").parquet(source_dir)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
 
 
 def _file_sink(df: DataFrame, out: str, checkpoint: str, available_now: bool) -> StreamingQuery:

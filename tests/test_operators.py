@@ -260,3 +260,13 @@ def test_product_upsert_stream_restart_merges_once(spark, sf):
     again = sorted(tuple(r) for r in read_latest(spark, table).select("id", "title", "price").collect())
     assert first == again
     assert first == sorted(tuple(r) for r in pages.expensive_products(spark, sf).collect())
+
+
+def test_stream_reads_a_table_stored_as_a_folder_of_parts(spark, sf):
+    base = tempfile.mkdtemp(prefix="folder-table-")
+    src = spark.read.parquet(os.path.join(sf, "event_batches.parquet"))
+    src.repartition(3).write.parquet(os.path.join(base, "tables", "event_batches.parquet"))
+    out, ckpt = os.path.join(base, "out"), os.path.join(base, "ckpt")
+    streams.start_event_batch_stream(spark, os.path.join(base, "tables"), out, ckpt).awaitTermination()
+    expected = src.select(F.sum(F.size(F.coalesce("batch", F.array())))).first()[0]
+    assert spark.read.parquet(out).count() == expected

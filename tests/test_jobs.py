@@ -181,3 +181,25 @@ def test_census_counts_copies_once(spark, sf):
         e[2] += r.line == ""
     got = {(r.host, r.path): (r.lines, r.redelivered, r.empty) for r in logs.log_shipping_census(spark, sf).collect()}
     assert got == {k: (v[0], v[0] - len(v[1]), v[2]) for k, v in expect.items()}
+
+
+def _physical_plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("job", ALL_JOBS, ids=[j.__name__ for j in ALL_JOBS])
+def test_no_python_in_plans(spark, data_dir, job):
+    plan = _physical_plan(job(spark, os.path.join(data_dir, "sf0.001")))
+    for node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF"):
+        assert node not in plan, node
+
+
+ALIGNED_JOBS = [aligned.enrich_orders_with_scores, aligned.merge_order_score_feeds, aligned.zip_orders_scores_left,
+                aligned.zip_conflict_skip, aligned.select_scores_keep_inputs, aligned.select_truncated_scores]
+
+
+@pytest.mark.parametrize("job", ALIGNED_JOBS, ids=[j.__name__ for j in ALIGNED_JOBS])
+def test_alignment_uses_no_window(spark, sf, job):
+    plan = _physical_plan(job(spark, sf))
+    assert "Window" not in plan
+    assert "SinglePartition" not in plan

@@ -132,11 +132,12 @@ def error_events_with_traces(spark: SparkSession, sf_dir: str, block: int = 1 <<
     as-of lookup done in bounded pieces: windows run per (host, block of
     ``block`` line numbers), and a small per-block table carries the last head
     of earlier blocks, so no window ever holds a whole host.  Redelivered
-    copies are whole-row equal, so they sit next to each other in that window
-    and are dropped there, without a separate de-duplication shuffle; the
-    per-block aggregate reuses the window's partitioning.
+    copies are removed first with an aggregation, which collapses them
+    map-side, so even a line delivered millions of times never reaches a
+    window as more than one row; the per-block aggregate then reuses the
+    window's partitioning.
     """
-    src = log_lines(spark, sf_dir).where(F.col("path") == APP_LOG).select("line_id", "host", "line_no", "line")
+    src = once_per_line(log_lines(spark, sf_dir).where(F.col("path") == APP_LOG).select("line_id", "host", "line_no", "line"))
     cp = compile_pattern(APP_LAYOUT)
     with_parts = lp.with_groups(src, unquote("line"), cp, "__parts")
     cap = lp.capture_struct(F.col("__parts"), cp)
@@ -147,11 +148,7 @@ def error_events_with_traces(spark: SparkSession, sf_dir: str, block: int = 1 <<
     ).withColumn("block", F.floor(F.col("line_no") / F.lit(block)))
     ordered = Window.partitionBy("host", "block").orderBy("line_no", "line_id")
     running = ordered.rowsBetween(Window.unboundedPreceding, 0)
-    lines = (
-        lines.withColumn("in_block_head", F.last("head", ignorenulls=True).over(running))
-        .withColumn("is_copy", F.coalesce(F.lag("line_id").over(ordered) == F.col("line_id"), F.lit(False)))
-        .where(~F.col("is_copy"))
-    )
+    lines = lines.withColumn("in_block_head", F.last("head", ignorenulls=True).over(running))
     block_heads = lines.groupBy("host", "block").agg(F.max("head").alias("block_last"))
     prev = Window.partitionBy("host").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     block_heads = block_heads.select("host", "block", F.max("block_last").over(prev).alias("prev_head"))

@@ -629,7 +629,8 @@ def order_feed_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     A data-quality report to read before normalising a feed: one aggregation
     over the whole feed, plus one over order references for replays (a
-    reference's extra occurrences, counted in the file where they appear).
+    reference's occurrences after its first, counted in the file where they
+    appear).
     """
     src = orders(spark, sf_dir)
     prices = F.transform(F.filter("items", lambda x: x.isNotNull()), lambda x: x["price"])
@@ -640,17 +641,25 @@ def order_feed_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
         casts.to_boolean("active").error.isNotNull().alias("bad_active"),
         F.coalesce(lists.bad_numbers(prices) > 0, F.lit(False)).alias("bad_item_price"),
     )
-    first_seen = flags.where(F.col("order_ref").isNotNull()).groupBy("order_ref").agg(F.min("rec_no").alias("first_rec"))
-    marked = flags.join(first_seen, "order_ref", "left").withColumn(
-        "replay", F.col("first_rec").isNotNull() & (F.col("rec_no") > F.col("first_rec")))
-    return marked.groupBy("feed_file").agg(
+    per_file = flags.groupBy("feed_file").agg(
         F.count(F.lit(1)).alias("records"),
         F.count_if("bad_total").alias("bad_total"),
         F.count_if("bad_created_at").alias("bad_created_at"),
         F.count_if("bad_active").alias("bad_active"),
         F.count_if("bad_item_price").alias("bad_item_price"),
-        F.count_if("replay").alias("replayed_refs"),
     )
+    # Replays without a per-record join: count each reference per file first,
+    # so a reference repeated millions of times is one row per file.
+    ref_file = flags.where(F.col("order_ref").isNotNull()).groupBy("order_ref", "feed_file").agg(
+        F.count(F.lit(1)).alias("n"), F.min("rec_no").alias("first_in_file"))
+    first_seen = ref_file.groupBy("order_ref").agg(F.min("first_in_file").alias("first_rec"))
+    replays = ref_file.join(first_seen, "order_ref").groupBy("feed_file").agg(
+        F.sum(F.col("n") - F.when(F.col("first_in_file") == F.col("first_rec"), 1).otherwise(0)).alias("replayed_refs"))
+    return per_file.join(replays, "feed_file", "left").select(
+        "feed_file", "records", "bad_total", "bad_created_at", "bad_active", "bad_item_price",
+        F.coalesce(F.col("replayed_refs"), F.lit(0)).cast("bigint").alias("replayed_refs"),
+    )
+
 
 ORDER_ITEMS_WITH_PARENT_SQL = """
 SELECT rec_no, feed_file, order_ref, "user", createdAt, country, active, total, currency,

@@ -1147,3 +1147,28 @@ SELECT line_id, 'elb', CAST(r.t AS TIMESTAMPTZ), r.ip, CAST(r.port AS INTEGER),
 FROM (SELECT line_id, regexp_extract(line, '{_ELB_SQL}', ['t', 'lb', 'ip', 'port', 'ba', 'status', 'bs', 'bytes', 'req']) AS r
       FROM log_lines WHERE regexp_matches(line, '{_ELB_SQL}') AND NOT regexp_matches(line, '{_HAPROXY_SQL}'))
 """
+
+
+# Field order of Zeek (formerly Bro) tab-separated logs, leading fields of each log type.
+ZEEK_LOG_FIELDS = {
+    "conn": ["ts", "uid", "orig_h", "orig_p", "resp_h", "resp_p", "proto", "service", "duration",
+             "orig_bytes", "resp_bytes", "conn_state"],
+    "dns": ["ts", "uid", "orig_h", "orig_p", "resp_h", "resp_p", "proto", "trans_id", "rtt", "query",
+            "qclass", "qclass_name", "qtype", "qtype_name", "rcode", "rcode_name", "AA", "TC", "RD", "RA", "Z",
+            "answers", "TTLs", "rejected"],
+    "http": ["ts", "uid", "orig_h", "orig_p", "resp_h", "resp_p", "trans_depth", "method", "host", "uri",
+             "referrer", "version", "user_agent", "origin", "request_body_len", "response_body_len",
+             "status_code", "status_msg"],
+}
+
+
+def zeek_records(df: DataFrame, column: str, log: str, keep=()) -> DataFrame:
+    """Split Zeek/Bro tab-separated lines into named text columns ('-' and '(empty)' become null).
+
+    Comment lines (starting with '#') and lines with fewer fields than the
+    log type's leading fields give no row; extra trailing fields are ignored.
+    """
+    names = ZEEK_LOG_FIELDS[log]
+    parts = F.split(F.col(column), "\t", -1)
+    cols = [F.when(~F.get(parts, i).isin("-", "(empty)"), F.get(parts, i)).alias(n) for i, n in enumerate(names)]
+    return df.where(~F.col(column).startswith("#") & (F.size(parts) >= len(names))).select(*keep, *cols)

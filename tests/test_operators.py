@@ -270,3 +270,14 @@ def test_stream_reads_a_table_stored_as_a_folder_of_parts(spark, sf):
     streams.start_event_batch_stream(spark, os.path.join(base, "tables"), out, ckpt).awaitTermination()
     expected = src.select(F.sum(F.size(F.coalesce("batch", F.array())))).first()[0]
     assert spark.read.parquet(out).count() == expected
+
+
+def test_zeek_records_split_known_log_types(spark):
+    from rowsmith.plans.logs import zeek_records
+
+    # made-up Zeek lines for the test
+    dns = "\t".join(["1772323971.9", "Cx1", "10.0.0.1", "5353", "10.0.0.53", "53", "udp", "4242", "0.01", "shop.example",
+                     "1", "C_INTERNET", "1", "A", "0", "NOERROR", "F", "F", "T", "T", "0", "10.0.0.9", "60.0", "F"])
+    df = spark.createDataFrame([(1, dns), (2, "#fields\tts"), (3, "short\tline")], "k int, line string")
+    rows = zeek_records(df, "line", "dns", keep=("k",)).collect()
+    assert [(r.k, r.query, r.rcode_name, r.answers) for r in rows] == [(1, "shop.example", "NOERROR", "10.0.0.9")]

@@ -11,7 +11,7 @@ Each operator evaluates its expressions once in a projection that carries an
 
 from __future__ import annotations
 
-from typing import Mapping, Sequence
+from typing import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -181,3 +181,27 @@ def first_non_null(value: Column, order: Column) -> Column:
 def last_non_null(value: Column, order: Column) -> Column:
     """The value of the latest row (by ``order``) whose value is not null."""
     return F.max_by(value, F.when(value.isNotNull(), order))
+
+
+def aggregate(df: DataFrame, group_by: Sequence[str], aggregates: Mapping[str, Column],
+              result_casts: Mapping[str, Callable[[Column], Checked]] | None = None,
+              on_error: Policy | str = Policy.FAIL) -> DataFrame:
+    """Group by key paths and compute aggregates; null and absent keys share a group.
+
+    Each key column is named by its path text (``"user.id"`` gives a column
+    literally named ``user.id``).  ``result_casts`` maps an aggregate name to a
+    function from the finished value to a ``Checked`` value; on failure FAIL
+    aborts, SKIP drops the whole group and NULL nulls that field.  Aggregation
+    is partial (map-side) first, so a hot key never lands whole in one task.
+    """
+    keys = [F.col(k).alias(k) for k in group_by]
+    grouped = df.groupBy(*keys).agg(*[c.alias(n) for n, c in aggregates.items()])
+    if not result_casts:
+        return grouped
+    casted = {n: fn(F.col(f"`{n}`")) for n, fn in result_casts.items()}
+    staged = grouped.select(
+        *[F.col(f"`{c}`") for c in grouped.columns if c not in casted],
+        *[c.value.alias(n) for n, c in casted.items()],
+        _errors_column(casted).alias(ERRORS),
+    ).select(*[F.col(f"`{c}`") for c in grouped.columns], ERRORS)
+    return apply_policy(staged, on_error, "aggregate")

@@ -281,3 +281,40 @@ def test_zeek_records_split_known_log_types(spark):
     df = spark.createDataFrame([(1, dns), (2, "#fields\tts"), (3, "short\tline")], "k int, line string")
     rows = zeek_records(df, "line", "dns", keep=("k",)).collect()
     assert [(r.k, r.query, r.rcode_name, r.answers) for r in rows] == [(1, "shop.example", "NOERROR", "10.0.0.9")]
+
+
+def test_aggregate_names_keys_by_path_and_applies_result_cast_policy(spark):
+    df = spark.createDataFrame(
+        [(("u1", "Ann"), "10.00"), (("u1", "Ann"), "5.00"), (("u2", "Bo"), "7.00"), (None, "2.50")],
+        "user struct<id:string,name:string>, amount string")
+    out = records.aggregate(df, ["user.id"], {"total": records.exact_sum(casts.to_decimal("amount").value),
+                                              "n": F.count(F.lit(1))})
+    assert out.columns == ["user.id", "total", "n"]
+    got = sorted(((r["user.id"], float(r["total"]), r["n"]) for r in out.collect()), key=repr)
+    assert got == [("u1", 15.0, 2), ("u2", 7.0, 1), (None, 2.5, 1)]
+    whole = {"total": lambda c: casts.to_long(c.cast("string"))}
+    skipped = records.aggregate(df, ["user.id"], {"total": records.exact_sum(casts.to_decimal("amount").value)},
+                                result_casts=whole, on_error=Policy.SKIP)
+    assert sorted(r["user.id"] for r in skipped.collect()) == ["u1", "u2"]
+    nulled = records.aggregate(df, ["user.id"], {"total": records.exact_sum(casts.to_decimal("amount").value)},
+                               result_casts=whole, on_error=Policy.NULL)
+    assert sorted(((r["user.id"], r["total"]) for r in nulled.collect()), key=repr) == [("u1", 15), ("u2", 7), (None, None)]
+
+
+def test_json_lines_round_trip_and_variant_records(spark):
+    from rowsmith.sources.records import read_records, write_records
+    from rowsmith.sources.text import read_lines
+
+    df = spark.createDataFrame([(1, "a", None), (2, None, [None, "x"])], "k bigint, s string, l array<string>")
+    folder = os.path.join(tempfile.mkdtemp(prefix="jsonl-"), "out")
+    write_records(df, folder)
+    lines = sorted(r.value for r in spark.read.text(folder).collect())
+    assert lines == ['{"k":1,"s":"a"}', '{"k":2,"l":[null,"x"]}']
+    back = read_records(spark, folder, df.schema)
+    assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in df.collect())
+    loose = read_records(spark, folder)
+    assert sorted(r.k for r in loose.select(F.try_variant_get("record", "$.k", "int").alias("k")).collect()) == [1, 2]
+    text_dir = tempfile.mkdtemp(prefix="lines-")
+    with open(os.path.join(text_dir, "a.log"), "w") as f:
+        f.write('"quoted \\u00e9"\nplain\n')
+    assert sorted(r.value for r in read_lines(spark, text_dir).collect()) == ["plain", "quoted é"]

@@ -22,7 +22,7 @@ from rowsmith.sources.text import unquote
 from rowsmith.sources.work import run_folder, table_path
 
 
-def table_stream(spark: SparkSession, source_dir: str, table: str, files_per_trigger: int = 1) -> DataFrame:
+def table_stream(spark: SparkSession, source_dir: str, table: str, files_per_trigger: int = 64) -> DataFrame:
     """Read a table as a stream of its files.
 
     A table stored as a folder of part files (the usual layout at scale) is
@@ -60,8 +60,9 @@ def parsed_log_stream(lines: DataFrame) -> DataFrame:
 
 
 def start_log_stream_parse(spark: SparkSession, source_dir: str, out: str, checkpoint: str,
-                           available_now: bool = True) -> StreamingQuery:
-    return _file_sink(parsed_log_stream(table_stream(spark, source_dir, "log_lines")), out, checkpoint, available_now)
+                           available_now: bool = True, files_per_trigger: int = 64) -> StreamingQuery:
+    lines = table_stream(spark, source_dir, "log_lines", files_per_trigger)
+    return _file_sink(parsed_log_stream(lines), out, checkpoint, available_now)
 
 
 def log_stream_parse(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -74,9 +75,9 @@ def log_stream_parse(spark: SparkSession, sf_dir: str) -> DataFrame:
 # --- order feed ----------------------------------------------------------------------
 
 def start_order_feed_stream(spark: SparkSession, source_dir: str, out: str, checkpoint: str,
-                            available_now: bool = True) -> tuple[StreamingQuery, StreamingQuery]:
+                            available_now: bool = True, files_per_trigger: int = 64) -> tuple[StreamingQuery, StreamingQuery]:
     """Two appends from one feed: typed rows and rejects, each with its own checkpoint."""
-    flagged = orders.normalized_with_errors(table_stream(spark, source_dir, "api_orders"))
+    flagged = orders.normalized_with_errors(table_stream(spark, source_dir, "api_orders", files_per_trigger))
     typed = _file_sink(orders.normalized_passing(flagged), f"{out}/orders", f"{checkpoint}/orders", available_now)
     rejects = _file_sink(orders.normalized_rejects(flagged).select("rec_no", "field", "message"),
                          f"{out}/rejects", f"{checkpoint}/rejects", available_now)
@@ -94,8 +95,9 @@ def order_feed_stream_normalize(spark: SparkSession, sf_dir: str) -> DataFrame:
 # --- event batches -----------------------------------------------------------------------
 
 def start_event_batch_stream(spark: SparkSession, source_dir: str, out: str, checkpoint: str,
-                             available_now: bool = True) -> StreamingQuery:
-    return _file_sink(batches.event_rows(table_stream(spark, source_dir, "event_batches")), out, checkpoint, available_now)
+                             available_now: bool = True, files_per_trigger: int = 64) -> StreamingQuery:
+    messages = table_stream(spark, source_dir, "event_batches", files_per_trigger)
+    return _file_sink(batches.event_rows(messages), out, checkpoint, available_now)
 
 
 def event_batch_stream_flatten(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -108,7 +110,7 @@ def event_batch_stream_flatten(spark: SparkSession, sf_dir: str) -> DataFrame:
 # --- product upserts ------------------------------------------------------------------------
 
 def start_product_upsert_stream(spark: SparkSession, source_dir: str, table: str, checkpoint: str,
-                                available_now: bool = True) -> StreamingQuery:
+                                available_now: bool = True, files_per_trigger: int = 64) -> StreamingQuery:
     """Merge each micro-batch's products priced above 500 into ``table`` (newest fetch wins).
 
     Snapshots are numbered by micro-batch id, so a batch replayed after a
@@ -122,7 +124,7 @@ def start_product_upsert_stream(spark: SparkSession, source_dir: str, table: str
         (bad_pages.unionByName(bad).write.mode("errorifexists")
          .parquet(f"{table}_quarantine/batch={batch_id}/attempt={uuid.uuid4().hex}"))
 
-    w = (table_stream(spark, source_dir, "api_pages").writeStream.foreachBatch(merge)
+    w = (table_stream(spark, source_dir, "api_pages", files_per_trigger).writeStream.foreachBatch(merge)
          .option("checkpointLocation", checkpoint))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
     return w.start()

@@ -318,3 +318,24 @@ def test_json_lines_round_trip_and_variant_records(spark):
     with open(os.path.join(text_dir, "a.log"), "w") as f:
         f.write('"quoted \\u00e9"\nplain\n')
     assert sorted(r.value for r in read_lines(spark, text_dir).collect()) == ["plain", "quoted é"]
+
+
+def test_document_transforms_drop_no_match_and_explode(spark):
+    from rowsmith.functions import documents as doc
+    from rowsmith.operators import documents as ops
+
+    # made-up documents for the test
+    docs = ['{"products": [{"title": "a", "price": 1.5}, {"title": "b", "price": 2}]}', '{"products": []}',
+            '{"other": 1}', 'not json']
+    df = spark.createDataFrame([(i, d) for i, d in enumerate(docs)], "k int, doc string")
+
+    def titles(v):
+        return F.transform(doc.as_list(doc.get(v, "products")), lambda p: doc.render_text(doc.get(p, "title")))
+
+    rows = ops.transform_items(df, "doc", titles, into="title", keep=("k",)).collect()
+    assert sorted((r.k, r.title) for r in rows) == [(0, "a"), (0, "b")]
+    whole = ops.transform_items(df, "doc", titles, into="titles", explode=False, keep=("k",)).collect()
+    assert [(r.k, r.titles) for r in whole] == [(0, ["a", "b"])]
+    total = ops.transform_value(df, "doc", lambda v: F.aggregate(
+        doc.as_list(doc.get(v, "products")), F.lit(0.0), lambda acc, p: acc + doc.number_as_double(doc.get(p, "price"))), "total")
+    assert sorted((r.k, r.total) for r in total.collect()) == [(0, 3.5), (1, 0.0), (2, None), (3, None)]

@@ -33,8 +33,13 @@ class Numbered:
     count: int
 
 
-def number_rows(df: DataFrame, order_by: str, partitions: int | None = None) -> Numbered:
-    """Add ``__pos``, the 0-based position of each row by the unique key ``order_by``."""
+def number_rows(df: DataFrame, order_by: str, partitions: int | None = None, assume_unique: bool = True) -> Numbered:
+    """Add ``__pos``, the 0-based position of each row by the key ``order_by``.
+
+    With ``assume_unique`` (the key holds no value twice) a dense integer key
+    is numbered directly as ``key - min``; otherwise, or when the key has
+    gaps, rows are range-partitioned and numbered, ties in any fixed order.
+    """
     stats = df.agg(
         F.count(F.lit(1)).alias("n"),
         F.min(order_by).alias("lo"),
@@ -46,7 +51,7 @@ def number_rows(df: DataFrame, order_by: str, partitions: int | None = None) ->
         return Numbered(df.withColumn(POS, F.lit(None).cast("bigint")), 0)
     lo, hi = stats["lo"], stats["hi"]
     integral = isinstance(lo, int) and isinstance(hi, int)
-    if integral and stats["nn"] == n and hi - lo + 1 == n:
+    if assume_unique and integral and stats["nn"] == n and hi - lo + 1 == n:
         return Numbered(df.withColumn(POS, (F.col(order_by) - F.lit(lo)).cast("bigint")), n)
     spark = df.sparkSession
     checkpoint_root(spark)

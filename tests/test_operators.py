@@ -339,3 +339,9 @@ def test_document_transforms_drop_no_match_and_explode(spark):
     total = ops.transform_value(df, "doc", lambda v: F.aggregate(
         doc.as_list(doc.get(v, "products")), F.lit(0.0), lambda acc, p: acc + doc.number_as_double(doc.get(p, "price"))), "total")
     assert sorted((r.k, r.total) for r in total.collect()) == [(0, 3.5), (1, 0.0), (2, None), (3, None)]
+
+
+def test_numbering_without_the_uniqueness_promise_handles_ties(spark):
+    df = spark.createDataFrame([(k,) for k in [1, 1, 3, 4]], "k bigint")
+    numbered = align.number_rows(df, "k", assume_unique=False)
+    assert sorted(r[align.POS] for r in numbered.frame.collect()) == [0, 1, 2, 3]

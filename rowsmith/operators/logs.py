@@ -28,12 +28,12 @@ def _compiled(p, definitions=None, named_only=True) -> CompiledPattern:
 
 
 def with_groups(df: DataFrame, text, pattern, name: str = "__parts", prefilter: str | None = None,
-                definitions=None, named_only: bool = True) -> DataFrame:
+                definitions=None, named_only: bool = True, only_if: Column | None = None) -> DataFrame:
     """Add ``name``: ``array<string>`` of every group of the leftmost match, null when none.
 
     Groups that did not take part give empty text.  ``prefilter`` is a literal
-    every matching line must contain; other lines skip the regex entirely.
-    The match runs once per line: the packed string and the array are built in
+    every matching line must contain; other lines skip the regex entirely, as
+    do lines where ``only_if`` is false.  The match runs once per line: the packed string and the array are built in
     separate projections, and a projection whose column is reused is never
     inlined by the optimizer.
     """
@@ -46,6 +46,8 @@ def with_groups(df: DataFrame, text, pattern, name: str = "__parts", prefilter:
     t = F.col("__text")
     has_delim = F.instr(t, _DELIM) > 0
     wanted = t.contains(prefilter) if prefilter is not None else F.lit(True)
+    if only_if is not None:
+        wanted = wanted & only_if
     staged = staged.withColumn("__packed", F.when(~has_delim & wanted, F.regexp_replace(t, anchored, replacement)))
     packed = F.col("__packed")
     fast = F.when(F.startswith(packed, F.lit(_DELIM)), F.split(F.substring(packed, 2, 1 << 30), _DELIM, -1))
@@ -139,8 +141,10 @@ def first_match(df: DataFrame, column: str, patterns: Sequence, labels: Sequence
             if n not in names:
                 names.append(n)
     out = df
+    unmatched = F.lit(True)
     for i, cp in enumerate(cps):
-        out = with_groups(out, F.col(column), cp, f"__p{i}")
+        out = with_groups(out, F.col(column), cp, f"__p{i}", only_if=unmatched if i else None)
+        unmatched = unmatched & F.col(f"__p{i}").isNull()
     which = None
     for i in range(len(cps)):
         cond = F.col(f"__p{i}").isNotNull()

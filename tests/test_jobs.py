@@ -203,3 +203,19 @@ def test_alignment_uses_no_window(spark, sf, job):
     plan = _physical_plan(job(spark, sf))
     assert "Window" not in plan
     assert "SinglePartition" not in plan
+
+
+def test_timestamps_do_not_depend_on_the_session_time_zone(spark, sf):
+    from pyspark.sql import functions as F
+
+    jobs = [(logs.database_logs, "logged_at"), (logs.web_access_logs, "requested_at"), (orders.cast_order_fields, "created_ts")]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    seen = []
+    try:
+        for tz in ["UTC", "America/New_York"]:
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            seen.append([sorted((r.u is None, r.u or 0) for r in fn(spark, sf).select(F.unix_micros(col).alias("u")).collect())
+                         for fn, col in jobs])
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert seen[0] == seen[1]

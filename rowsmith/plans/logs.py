@@ -18,7 +18,7 @@ from rowsmith.functions.casts import NUMERIC_TEXT
 from rowsmith.functions.patterns import compile_pattern
 from rowsmith.operators import logs as lp
 from rowsmith.sources.text import JSON_STRING_LINE, unquote
-from rowsmith.sources.work import read_table, run_folder, spread_for_cpu
+from rowsmith.sources.work import checkpoint_root, read_table, run_folder, spread_for_cpu
 
 APP_LOG = "/var/log/app/orders.log"
 ZEEK_CONN = "/opt/zeek/logs/current/conn.log"
@@ -134,43 +134,43 @@ def error_events_with_traces(spark: SparkSession, sf_dir: str, block: int = 1 <<
     of earlier blocks, so no window ever holds a whole host.  Redelivered
     copies are removed first with an aggregation, which collapses them
     map-side, so even a line delivered millions of times never reaches a
-    window as more than one row; the per-block aggregate then reuses the
-    window's partitioning.
+    window as more than one row.  The parsed, windowed lines are checkpointed
+    once (they feed both the per-block table and the events), and each event
+    is one aggregation per owning head: its own fields plus its trace lines.
     """
-    src = once_per_line(log_lines(spark, sf_dir).where(F.col("path") == APP_LOG).select("line_id", "host", "line_no", "line"))
+    checkpoint_root(spark)
+    # The de-duplication shuffle spreads the rows before the regex work, so no extra spread is needed.
+    raw = read_table(spark, sf_dir, "log_lines")
+    src = once_per_line(raw.where(F.col("path") == APP_LOG).select("line_id", "host", "line_no", "line"))
     cp = compile_pattern(APP_LAYOUT)
     with_parts = lp.with_groups(src, unquote("line"), cp, "__parts")
     cap = lp.capture_struct(F.col("__parts"), cp)
     lines = with_parts.select(
-        "line_id", "host", "line_no", "line",
+        "host", "line_no", "line",
         F.when(F.col("__parts").isNotNull(), F.struct(F.col("line_no").alias("head_no"), cap["loglevel"].alias("level"))).alias("head"),
         cap.alias("cap"),
     ).withColumn("block", F.floor(F.col("line_no") / F.lit(block)))
-    ordered = Window.partitionBy("host", "block").orderBy("line_no", "line_id")
-    running = ordered.rowsBetween(Window.unboundedPreceding, 0)
-    lines = lines.withColumn("in_block_head", F.last("head", ignorenulls=True).over(running))
+    running = Window.partitionBy("host", "block").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
+    lines = lines.withColumn("in_block_head", F.last("head", ignorenulls=True).over(running)).checkpoint(eager=True)
+
     block_heads = lines.groupBy("host", "block").agg(F.max("head").alias("block_last"))
     prev = Window.partitionBy("host").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     block_heads = block_heads.select("host", "block", F.max("block_last").over(prev).alias("prev_head"))
-    attached = lines.join(block_heads, ["host", "block"], "left").withColumn(
-        "owner", F.coalesce(F.col("in_block_head"), F.col("prev_head"))
+    owned = (
+        lines.join(block_heads, ["host", "block"], "left")
+        .withColumn("owner", F.coalesce(F.col("in_block_head"), F.col("prev_head")))
+        .where(F.col("owner.level").isin("ERROR", "FATAL"))
+    )
+    is_head = F.col("head").isNotNull()
+    events = owned.groupBy("host", F.col("owner.head_no").alias("line_no")).agg(
+        F.max(F.when(is_head, F.col("cap"))).alias("cap"),
+        F.array_sort(F.collect_list(F.when(~is_head, F.struct("line_no", "line")))).alias("t"),
     )
-    is_error = F.col("owner.level").isin("ERROR", "FATAL")
-    heads = attached.where(F.col("head").isNotNull() & F.col("head.level").isin("ERROR", "FATAL")).select(
+    return events.select(
         "host", "line_no", F.col("cap.logdate").alias("logdate"), F.col("cap.loglevel").alias("loglevel"),
         F.col("cap.message").alias("message"),
-    )
-    traces = (
-        attached.where(F.col("head").isNull() & F.col("owner").isNotNull() & is_error)
-        .groupBy("host", F.col("owner.head_no").alias("line_no"))
-        .agg(F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("t"))
-        .select("host", "line_no",
-                F.array_join(F.transform("t", lambda x: x["line"]), "\n").alias("trace"),
-                F.size("t").alias("trace_lines"))
-    )
-    return heads.join(traces, ["host", "line_no"], "left").select(
-        "host", "line_no", "logdate", "loglevel", "message", "trace",
-        F.coalesce(F.col("trace_lines"), F.lit(0)).cast("int").alias("trace_lines"),
+        F.when(F.size("t") > 0, F.array_join(F.transform("t", lambda x: x["line"]), "\n")).alias("trace"),
+        F.size("t").cast("int").alias("trace_lines"),
     )
 
 

@@ -114,3 +114,16 @@ def test_document_numbers_and_kinds(spark):
     q = doc.get(F.col("v"), "q")
     got = [(r.w, r.k) for r in df.select(doc.whole_number(q).alias("w"), doc.kind(q).alias("k")).collect()]
     assert got == [(3, "number"), (None, "number"), (None, "string"), (None, "null"), (None, "boolean"), (None, "missing")]
+
+
+def test_left_deciding_or(spark):
+    df = spark.createDataFrame([(True, None), (None, True), (False, None), (False, True)], "a boolean, b boolean")
+    r = logic.left_or(F.col("a"), F.col("b"))
+    assert [x.v for x in df.select(r.value.alias("v")).collect()] == [True, None, None, True]
+
+
+def test_nested_expansion_keeps_empty_inner_lists_and_index_out_of_range_is_null(spark):
+    df = spark.createDataFrame([([([1],), ([],)],)], "orders array<struct<lines:array<int>>>")
+    nested = lists.expand("orders", lambda o: lists.expand(o["lines"], lambda x: x))
+    row = df.select(nested.alias("n"), lists.element("orders", 5).alias("missing")).collect()[0]
+    assert row.n == [[1], []] and row.missing is None

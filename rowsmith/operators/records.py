@@ -205,3 +205,16 @@ def aggregate(df: DataFrame, group_by: Sequence[str], aggregates: Mapping[str, C
         _errors_column(casted).alias(ERRORS),
     ).select(*[F.col(f"`{c}`") for c in grouped.columns], ERRORS)
     return apply_policy(staged, on_error, "aggregate")
+
+
+def with_column_once(df: DataFrame, name: str, expr: Column) -> DataFrame:
+    """Add ``name`` = ``expr``, evaluated exactly once per row.
+
+    The optimizer may copy an expensive expression into every place that uses
+    its column (pushed-down filters, merged projections).  Producing the
+    column from a one-row generator stops that: nothing is inlined into a
+    generator's output, so a JSON parse or a regex runs once however often the
+    column is used afterwards.
+    """
+    keep = [F.col(f"`{c}`") for c in df.columns if c != name]
+    return df.select(*keep, F.inline(F.array(F.struct(expr.alias(name)))))

@@ -14,13 +14,15 @@ from pyspark.sql import functions as F
 from rowsmith.errors import JobResult
 from rowsmith.functions import documents as doc
 from rowsmith.functions.casts import NUMERIC_TEXT
+from rowsmith.operators.records import with_column_once
 from rowsmith.sources.work import read_table
 
 PRODUCT_TYPE = "struct<product_name:string,product_id:bigint,sku:string,price:double,quantity:bigint>"
 
 
 def account_docs(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return read_table(spark, sf_dir, "account_docs").select("doc_id", doc.parse("doc").alias("v"))
+    """Documents with ``v``, the parsed VARIANT (parsed once per row)."""
+    return with_column_once(read_table(spark, sf_dir, "account_docs").select("doc_id", "doc"), "v", doc.parse("doc")).drop("doc")
 
 
 def _parsed(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -101,7 +103,8 @@ def run_account_order_value(spark: SparkSession, sf_dir: str) -> JobResult:
     """Sum of price times quantity over every product of each document (double arithmetic)."""
     d, bad_json = _parsed(spark, sf_dir)
     v = F.col("v")
-    prods = products_of(v)
+    d = with_column_once(d, "prods", products_of(v))
+    prods = F.col("prods")
 
     def bad(x: Column) -> Column:
         return x.isNotNull() & ~doc.is_number(x)

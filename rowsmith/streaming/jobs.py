@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rowsmith.functions import documents as doc
 from rowsmith.operators import logs as lp
+from rowsmith.operators.records import with_column_once
 from rowsmith.plans import batches, logs, orders, pages
 from rowsmith.sources.tables import merge_latest, read_latest
 from rowsmith.sources.text import unquote
@@ -117,7 +118,7 @@ def start_product_upsert_stream(spark: SparkSession, source_dir: str, table: str
     restart finds its snapshot complete and merges nothing twice.
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
-        p = batch.withColumn("v", doc.parse("body"))
+        p = with_column_once(batch, "v", doc.parse("body"))
         recs, bad_pages = pages.records_of(p, "products")
         kept, bad = pages.expensive_candidates(recs)
         merge_latest(spark, table, kept, ["id"], pages.NEWEST, batch=batch_id)

@@ -201,3 +201,42 @@ def select_rows(inputs: Sequence[DataFrame], order_by: Sequence[str], where=None
             F.when(failed, F.col("kept")).alias("kept"),
         )
     return out.drop("__error", "__keep")
+
+
+def zip_records(inputs: Sequence[DataFrame], order_by: Sequence[str], record: str = "record",
+                on_conflict: str = "FAIL", on_mismatch: str = "FAIL") -> DataFrame:
+    """Merge loosely typed records (a VARIANT object column ``record``) by position.
+
+    A conflict is a key present in more than one record of a row, whatever
+    its value (JSON null included).  FAIL raises, LEFT keeps the first
+    record's value, RIGHT the last one's, and SKIP drops the row.  The
+    result has the position and the merged ``record``.
+    """
+    numbered = [number_rows(df, key) for df, key in zip(inputs, order_by)]
+    _check_lengths([n.count for n in numbered], on_mismatch, "zip")
+    sides = [n.frame.select(F.col(POS).alias(f"__p{i}"),
+                            F.try_variant_get(F.col(record), "$", "map<string,variant>").alias(f"__m{i}"))
+             for i, n in enumerate(numbered)]
+    joined = sides[0]
+    for i in range(1, len(sides)):
+        joined = joined.join(sides[i], F.col("__p0") == F.col(f"__p{i}"), "inner")
+    empty = F.create_map().cast("map<string,variant>")
+    maps = [F.coalesce(F.col(f"__m{i}"), empty) for i in range(len(sides))]
+    def absent_from(other):
+        return lambda k, v: ~F.map_contains_key(other, k)
+
+    merged, conflict = maps[0], F.lit(False)
+    for m in maps[1:]:
+        overlap = F.arrays_overlap(F.map_keys(merged), F.map_keys(m))
+        conflict = conflict | F.coalesce(overlap, F.lit(False))
+        if on_conflict == "LEFT":
+            merged = F.map_concat(merged, F.map_filter(m, absent_from(merged)))
+        else:
+            merged = F.map_concat(F.map_filter(merged, absent_from(m)), m)
+    out = joined.select(F.col("__p0").alias(POS), F.to_variant_object(merged).alias(record), conflict.alias("__conflict"))
+    if on_conflict == "FAIL":
+        out = out.withColumn(record, F.when(F.col("__conflict"), F.raise_error(F.lit("zip: a key occurs in more than one record"))
+                                            .cast("variant")).otherwise(F.col(record)))
+    elif on_conflict == "SKIP":
+        out = out.where(~F.col("__conflict"))
+    return out.drop("__conflict")

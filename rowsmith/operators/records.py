@@ -15,6 +15,7 @@ from typing import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import VariantType
 
 from rowsmith.errors import Checked, Policy, as_checked
 from rowsmith.functions.casts import WORK_DECIMAL
@@ -143,19 +144,24 @@ def unnest(df: DataFrame, column: str, as_: str, position: str | None = None,
     """One row per list element, null elements included.
 
     A null or empty list gives no rows.  ``is_list`` marks rows whose value is
-    a list (for loosely typed input); a non-list is an error, and NULL gives
-    one row with a null element and a null position.
+    a list (for loosely typed input; a VARIANT column is checked
+    automatically); a non-list is an error, and NULL gives one row with a
+    null element.
     """
-    arr = F.col(column)
+    raw = F.col(column)
+    arr = raw
+    if isinstance(df.schema[column].dataType, VariantType):
+        arr = F.try_variant_get(raw, "$", "array<variant>")
+        is_list = arr.isNotNull() | F.is_variant_null(raw)
     if is_list is not None:
         policy = Policy(on_error)
-        bad = arr.isNotNull() & ~is_list
+        bad = raw.isNotNull() & ~is_list
         if policy == Policy.FAIL:
             arr = F.when(bad, F.raise_error(F.lit(f"unnest: {column} is not a list"))).otherwise(arr)
         elif policy == Policy.SKIP:
             arr = F.when(~bad, arr)
         else:
-            arr = F.when(bad, F.array(F.lit(None).cast("int"))).otherwise(arr)
+            arr = F.when(bad, F.array(F.lit(None))).otherwise(arr)
     others = [c for c in df.columns if c != column and c != as_] if keep_original else []
     pos_name = position or "__pos"
     out = df.select(*others, F.posexplode(arr).alias(pos_name, as_))

@@ -345,3 +345,29 @@ def test_numbering_without_the_uniqueness_promise_handles_ties(spark):
     df = spark.createDataFrame([(k,) for k in [1, 1, 3, 4]], "k bigint")
     numbered = align.number_rows(df, "k", assume_unique=False)
     assert sorted(r[align.POS] for r in numbered.frame.collect()) == [0, 1, 2, 3]
+
+
+def test_variant_unnest_and_sparse_zip(spark):
+    from rowsmith.functions import documents as doc
+
+    # made-up loosely typed records for the test
+    a = spark.createDataFrame([(1, '{"id": "a", "items": [1, 2]}'), (2, '{"id": "b", "items": {"x": 1}}'), (3, '{"id": "c"}')],
+                              "k bigint, t string").select("k", doc.parse("t").alias("record"))
+    b = spark.createDataFrame([(7, '{"score": 1}'), (8, '{"id": "B"}'), (9, '{}')], "k bigint, t string").select(
+        "k", doc.parse("t").alias("record"))
+    items = a.select("k", F.try_variant_get("record", "$.items", "variant").alias("items"))
+    nulled = records.unnest(items, "items", "item", position="pos", on_error=Policy.NULL).collect()
+    assert sorted((r.k, r.item is None) for r in nulled) == [(1, False), (1, False), (2, True)]
+    skipped = records.unnest(items, "items", "item", on_error=Policy.SKIP).collect()
+    assert sorted(r.k for r in skipped) == [1, 1]
+
+    def ids(df):
+        return sorted(((r[align.POS], r.i, r.s) for r in df.select(
+            align.POS, F.try_variant_get("record", "$.id", "string").alias("i"),
+            F.try_variant_get("record", "$.score", "int").alias("s")).collect()), key=repr)
+
+    assert ids(align.zip_records([a, b], ["k", "k"], on_conflict="RIGHT")) == [(0, "a", 1), (1, "B", None), (2, "c", None)]
+    assert ids(align.zip_records([a, b], ["k", "k"], on_conflict="LEFT")) == [(0, "a", 1), (1, "b", None), (2, "c", None)]
+    assert ids(align.zip_records([a, b], ["k", "k"], on_conflict="SKIP")) == [(0, "a", 1), (2, "c", None)]
+    with pytest.raises(Exception):
+        align.zip_records([a, b], ["k", "k"]).collect()

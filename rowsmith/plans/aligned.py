@@ -26,6 +26,8 @@ def _inputs(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, DataFrame]:
 def run_enrich_orders_with_scores(spark: SparkSession, sf_dir: str) -> JobResult:
     """Keep aligned pairs with total > 100 and score > 0.8; undecidable pairs are quarantined."""
     o, s = _inputs(spark, sf_dir)
+    # Only the fields the rule reads travel through the position join.
+    o, s = o.select("rec_no", "order_ref", "total"), s.select("rec_no", "score")
     aligned, _ = align.align_structs([o, s], ["rec_no", "rec_no"])
     total = casts.to_decimal(F.col("`$1`.total"))
     pred = logic.left_and(
@@ -88,6 +90,7 @@ def zip_conflict_skip(spark: SparkSession, sf_dir: str) -> DataFrame:
 def select_scores_keep_inputs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Aligned projection of score and a scored flag, with every order field copied beside it."""
     o, s = _inputs(spark, sf_dir)
+    s = s.select("rec_no", "score", "status")
     aligned, _ = align.align_structs([o, s], ["rec_no", "rec_no"])
     return aligned.select(
         *[F.col("`$1`")[c].alias(c) for c in o.columns],

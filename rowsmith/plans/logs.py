@@ -73,8 +73,15 @@ def dash_null(c: Column) -> Column:
 
 
 def once_per_line(df: DataFrame) -> DataFrame:
-    """Drop redelivered copies: rows with equal line_id are whole copies."""
-    return df.dropDuplicates(["line_id"])
+    """Drop redelivered copies.
+
+    Rows with equal ``line_id`` are whole copies, so any projection of them is
+    equal too and a plain ``distinct`` keeps each line once.  Unlike
+    de-duplicating on ``line_id`` alone (which needs ``first`` over text and
+    so a sort-based aggregate), it runs as a hash aggregate with a map-side
+    step that collapses copies before the shuffle.
+    """
+    return df.distinct()
 
 
 def _parse(df: DataFrame, pattern: str, keep=("line_id",), text: Column | None = None, prefilter=None,

@@ -6,7 +6,7 @@ A pattern mixes plain regex with tokens:
   ``named_only=False``, captures it under the token's own name);
 * ``%{TOKEN:field}`` captures it as ``field``;
 * ``%{TOKEN:field:type}`` also converts it (int, long, short, float, double,
-  boolean, string);
+  boolean, string, or duration for ISO-8601 durations such as ``PT1H2M3.5S``);
 * ``(?<field>...)`` captures raw regex as ``field``.
 
 Tokens are expanded once, on the driver, into a single literal regex with
@@ -95,6 +95,7 @@ _CONVERT = {
     "boolean": "boolean",
     "bool": "boolean",
     "string": "string",
+    "duration": "interval day to second",
 }
 
 

@@ -56,11 +56,24 @@ def with_groups(df: DataFrame, text, pattern, name: str = "__parts", prefilter:
     return staged.withColumn(name, F.coalesce(fast, slow)).drop("__text", "__packed")
 
 
+ISO_DURATION = r"^P(?:([0-9]+)D)?(?:T(?:([0-9]+)H)?(?:([0-9]+)M)?(?:([0-9]+(?:\.[0-9]+)?)S)?)?\z"
+
+
+def iso_duration(value: Column) -> Column:
+    """An ISO-8601 day-time duration (``P1DT2H3M4.5S``) as an interval; null when malformed."""
+    def part(i: int) -> Column:
+        return F.coalesce(F.nullif(F.regexp_extract(value, ISO_DURATION, i), F.lit("")), F.lit("0"))
+
+    ok = value.rlike(ISO_DURATION) & (value != "P") & ~value.endswith("T")
+    return F.when(ok, F.make_dt_interval(part(1).cast("int"), part(2).cast("int"), part(3).cast("int"),
+                                         part(4).cast("decimal(18,6)")))
+
+
 def _typed(value: Column, type_name: str, name: str, strict: bool) -> Column:
     """Convert a capture; with ``strict`` a capture that does not convert fails the job."""
     if type_name == "string":
         return value
-    typed = value.try_cast(type_name)
+    typed = iso_duration(value) if type_name.startswith("interval") else value.try_cast(type_name)
     if not strict:
         return typed
     return F.when(value.isNotNull() & typed.isNull(),

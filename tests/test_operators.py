@@ -371,3 +371,16 @@ def test_variant_unnest_and_sparse_zip(spark):
     assert ids(align.zip_records([a, b], ["k", "k"], on_conflict="SKIP")) == [(0, "a", 1), (2, "c", None)]
     with pytest.raises(Exception):
         align.zip_records([a, b], ["k", "k"]).collect()
+
+
+def test_duration_captures_and_pattern_files(spark):
+    import datetime as dt
+
+    from rowsmith.functions.patterns import read_definitions
+
+    defs = read_definitions("# token file made up for the test\nJOBID [0-9]+\n\nDUR P\\S+\n")
+    assert defs == {"JOBID": "[0-9]+", "DUR": "P\\S+"}
+    df = spark.createDataFrame([(1, "job 7 took PT1H2M3.5S"), (2, "job 8 took P1D")], "k int, line string")
+    out = lp.parse_lines(df, "line", "job %{JOBID:job:int} took %{DUR:took:duration}", definitions=defs, keep=("k",))
+    got = sorted((r.k, r.job, r.took) for r in out.collect())
+    assert got == [(1, 7, dt.timedelta(hours=1, minutes=2, seconds=3.5)), (2, 8, dt.timedelta(days=1))]

@@ -7,7 +7,6 @@ places and gives null for a zero divisor, never an exception.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from rowsmith.errors import Checked

@@ -157,6 +157,8 @@ def select_rows(inputs: Sequence[DataFrame], order_by: Sequence[str], where=None
     """
     from rowsmith.errors import as_checked
 
+    if on_error not in ("FAIL", "SKIP", "KEEP"):
+        raise ValueError(f"select: on_error must be FAIL, SKIP or KEEP, not {on_error!r}")
     n = len(inputs)
     for k in keep_inputs:
         if k < 1 or k > n:

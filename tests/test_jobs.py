@@ -219,3 +219,21 @@ def test_timestamps_do_not_depend_on_the_session_time_zone(spark, sf):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert seen[0] == seen[1]
+
+
+RUN_JOBS = [getattr(m, n) for m in (orders, aligned, logs, documents, pages, batches)
+            for n in sorted(dir(m)) if n.startswith("run_") and getattr(getattr(m, n), "__module__", "") == m.__name__]
+
+
+@pytest.mark.parametrize("run", RUN_JOBS, ids=[r.__name__ for r in RUN_JOBS])
+def test_side_outputs_materialize_on_odd_tables(spark, data_dir, run):
+    from pyspark.sql import DataFrame
+
+    res = run(spark, os.path.join(data_dir, "odd"))
+    res.result.collect()
+    if res.rejects is not None:
+        res.rejects.collect()
+    assert isinstance(res.counters(), dict)
+    for value in res.extras.values():
+        if isinstance(value, DataFrame):
+            value.collect()

@@ -237,3 +237,14 @@ def test_side_outputs_materialize_on_odd_tables(spark, data_dir, run):
     for value in res.extras.values():
         if isinstance(value, DataFrame):
             value.collect()
+
+
+def test_command_line_runner_writes_result_and_rejects(spark, sf, capsys):
+    from rowsmith.__main__ import main
+
+    out = tempfile.mkdtemp(prefix="cli-")
+    assert main(["orders.run_customer_country_totals", sf, out]) == 0
+    assert spark.read.parquet(os.path.join(out, "result")).count() == orders.customer_country_totals(spark, sf).count()
+    assert spark.read.parquet(os.path.join(out, "rejects")).count() > 0
+    with pytest.raises(SystemExit):
+        main(["nope.missing", sf, out])

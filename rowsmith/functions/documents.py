@@ -141,15 +141,42 @@ def present_value(v: Column) -> Column:
     return v.isNotNull() & ~F.is_variant_null(v)
 
 
-def field(v: Column, key: str, required: bool = True):
-    """A record field as a checked value: a missing key is an error when required.
+def path_outcome(v: Column, *keys: str) -> Column:
+    """How a key path resolves: 'value', 'null', 'absent' or 'error'.
 
-    A present JSON null is always allowed (it gives SQL null); an absent key
-    gives null when the field is optional.
+    'null' when the leaf or any parent is present and JSON null; 'absent' when
+    a key is missing; 'error' when a key is read from something that is not an
+    object.  Every prefix is checked, since a plain lookup gives SQL null in
+    all three non-value cases.
+    """
+    outcome = None
+    for i in range(len(keys)):
+        parent = get(v, *keys[:i])
+        step = (
+            F.when(parent.isNull(), F.lit("absent"))
+            .when(F.is_variant_null(parent), F.lit("null"))
+            .when(~is_object(parent), F.lit("error"))
+            .when(get(parent, keys[i]).isNull(), F.lit("absent"))
+        )
+        outcome = step if outcome is None else F.coalesce(outcome, step)
+    leaf = get(v, *keys)
+    final = F.when(F.is_variant_null(leaf), F.lit("null")).otherwise(F.lit("value"))
+    return final if outcome is None else F.coalesce(outcome, final)
+
+
+def field(v: Column, *keys: str, required: bool = True):
+    """A record field (a key path) as a checked value.
+
+    A missing key is an error when the field is required ('Missing required
+    field: a.b') and null when optional; a present JSON null, or a null parent,
+    gives SQL null either way; reading a key from a non-object is an error.
     """
     from rowsmith.errors import Checked
 
-    value = get(v, key)
-    if not required:
-        return Checked(value, F.lit(None).cast("string"))
-    return Checked(value, F.when(v.isNotNull() & value.isNull(), F.lit(f"Missing required field: {key}")))
+    outcome = path_outcome(v, *keys)
+    name = ".".join(keys)
+    value = F.when(outcome == "value", get(v, *keys))
+    error = F.when(outcome == "error", F.lit(f"Not an object on the path to {name}"))
+    if required:
+        error = F.when(outcome == "absent", F.lit(f"Missing required field: {name}")).otherwise(error)
+    return Checked(value, error)

@@ -127,3 +127,17 @@ def test_nested_expansion_keeps_empty_inner_lists_and_index_out_of_range_is_null
     nested = lists.expand("orders", lambda o: lists.expand(o["lines"], lambda x: x))
     row = df.select(nested.alias("n"), lists.element("orders", 5).alias("missing")).collect()[0]
     assert row.n == [[1], []] and row.missing is None
+
+
+def test_path_outcomes_tell_value_null_absent_and_error_apart(spark):
+    docs = ['{"a": {"b": 1}}', '{"a": {"b": null}}', '{"a": null}', '{"a": {}}', '{}', '{"a": 5}', '{"a": [1]}']
+    df = one_col(spark, docs).select(doc.parse("x").alias("v"))
+    got = [r.o for r in df.select(doc.path_outcome(F.col("v"), "a", "b").alias("o")).collect()]
+    assert got == ["value", "null", "null", "absent", "absent", "error", "error"]
+    req = doc.field(F.col("v"), "a", "b")
+    opt = doc.field(F.col("v"), "a", "b", required=False)
+    rows = df.select(req.error.alias("r"), opt.error.alias("o")).collect()
+    assert [r.r for r in rows] == [None, None, None, "Missing required field: a.b", "Missing required field: a.b",
+                                   "Not an object on the path to a.b", "Not an object on the path to a.b"]
+    assert [r.o for r in rows] == [None, None, None, None, None,
+                                   "Not an object on the path to a.b", "Not an object on the path to a.b"]

@@ -530,7 +530,7 @@ RUBY_LOGGER = (
 )
 RAILS_STARTED = r'^Started (\S+) "([^"]*)" for (\S+) at '
 RAILS_PROCESSING = r"^Processing by ([^#\s]+)#(\S+) as (\S+)"
-RAILS_COMPLETED = r"^Completed ([0-9]+) .*in ([0-9]+)ms"
+RAILS_COMPLETED = r"^Completed ([0-9]+) (?:.*? )?in ([0-9]+)ms"
 
 
 def ruby_rails_logs(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -1079,7 +1079,7 @@ b AS (
 c AS (
   SELECT *, regexp_matches(body, '^Started (\\S+) "([^"]*)" for (\\S+) at ') AS st,
             regexp_matches(body, '^Processing by ([^#\\s]+)#(\\S+) as (\\S+)') AS pr,
-            regexp_matches(body, '^Completed ([0-9]+) .*in ([0-9]+)ms') AS co FROM b)
+            regexp_matches(body, '^Completed ([0-9]+) (?:.*? )?in ([0-9]+)ms') AS co FROM b)
 SELECT line_id, CAST(r.t || 'Z' AS TIMESTAMPTZ) AS logged_at, CAST(r.pid AS INTEGER) AS pid, r.level,
        nullif(r.prog, '') AS progname, request_id, r.message,
        CASE WHEN st THEN 'started' WHEN pr THEN 'processing' WHEN co THEN 'completed' END AS event,
@@ -1089,8 +1089,8 @@ SELECT line_id, CAST(r.t || 'Z' AS TIMESTAMPTZ) AS logged_at, CAST(r.pid AS INTE
        CASE WHEN pr THEN regexp_extract(body, '^Processing by ([^#\\s]+)#(\\S+) as (\\S+)', 1) END AS controller,
        CASE WHEN pr THEN regexp_extract(body, '^Processing by ([^#\\s]+)#(\\S+) as (\\S+)', 2) END AS action,
        CASE WHEN pr THEN regexp_extract(body, '^Processing by ([^#\\s]+)#(\\S+) as (\\S+)', 3) END AS format,
-       CASE WHEN co THEN TRY_CAST(regexp_extract(body, '^Completed ([0-9]+) .*in ([0-9]+)ms', 1) AS INTEGER) END AS status,
-       CASE WHEN co THEN TRY_CAST(regexp_extract(body, '^Completed ([0-9]+) .*in ([0-9]+)ms', 2) AS INTEGER) END AS duration_ms
+       CASE WHEN co THEN TRY_CAST(regexp_extract(body, '^Completed ([0-9]+) (?:.*? )?in ([0-9]+)ms', 1) AS INTEGER) END AS status,
+       CASE WHEN co THEN TRY_CAST(regexp_extract(body, '^Completed ([0-9]+) (?:.*? )?in ([0-9]+)ms', 2) AS INTEGER) END AS duration_ms
 FROM c
 """
 

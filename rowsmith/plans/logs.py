@@ -1179,3 +1179,20 @@ def zeek_records(df: DataFrame, column: str, log: str, keep=()) -> DataFrame:
     parts = F.split(F.col(column), "\t", -1)
     cols = [F.when(~F.get(parts, i).isin("-", "(empty)"), F.get(parts, i)).alias(n) for i, n in enumerate(names)]
     return df.where(~F.col(column).startswith("#") & (F.size(parts) >= len(names))).select(*keep, *cols)
+
+ERROR_EVENTS_WITH_TRACES_SQL = f"""
+WITH u AS (SELECT DISTINCT line_id, host, line_no, line FROM log_lines WHERE path = '/var/log/app/orders.log'),
+t AS (SELECT *, {_UNQUOTED_SQL} AS txt FROM u),
+p AS (SELECT host, line_no, line, regexp_matches(txt, '{_APP_SQL}') AS is_head,
+             CASE WHEN regexp_matches(txt, '{_APP_SQL}') THEN regexp_extract(txt, '{_APP_SQL}', ['logdate', 'loglevel', 'message']) END AS cap
+      FROM t),
+o AS (SELECT *, last_value(CASE WHEN is_head THEN line_no END IGNORE NULLS)
+                  OVER (PARTITION BY host ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS owner
+      FROM p),
+h AS (SELECT host, line_no, cap FROM o WHERE is_head AND cap.loglevel IN ('ERROR', 'FATAL'))
+SELECT h.host, h.line_no, h.cap.logdate AS logdate, h.cap.loglevel AS loglevel, nullif(h.cap.message, '') AS message,
+       string_agg(o.line, chr(10) ORDER BY o.line_no) FILTER (WHERE NOT o.is_head) AS trace,
+       count(*) FILTER (WHERE NOT o.is_head)::INTEGER AS trace_lines
+FROM h JOIN o ON o.host = h.host AND o.owner = h.line_no
+GROUP BY h.host, h.line_no, h.cap
+"""

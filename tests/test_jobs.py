@@ -248,3 +248,32 @@ def test_command_line_runner_writes_result_and_rejects(spark, sf, capsys):
     assert spark.read.parquet(os.path.join(out, "rejects")).count() > 0
     with pytest.raises(SystemExit):
         main(["nope.missing", sf, out])
+
+
+def test_page_records_parse_back_to_the_page_elements(spark, data_dir):
+    from decimal import Decimal
+
+    folder = os.path.join(data_dir, "sf0.01")
+    expected = {}
+    for r in spark.read.parquet(os.path.join(folder, "api_pages.parquet")).collect():
+        try:
+            body = json.loads(r.body, parse_float=Decimal) if r.body is not None else None
+        except ValueError:
+            continue
+        if isinstance(body, dict) and isinstance(body.get(r.endpoint), list):
+            for i, e in enumerate(body[r.endpoint]):
+                expected[(r.page_id, i)] = e
+    got = {(r.page_id, r.pos): json.loads(r.record, parse_float=Decimal) for r in pages.page_record_arrays(spark, folder).collect()}
+    assert got == expected
+
+
+def test_item_text_parses_back_to_the_items(spark, sf):
+    src = {r.rec_no: r for r in spark.read.parquet(os.path.join(sf, "api_orders.parquet")).collect()}
+    for r in orders.stringify_items(spark, sf).collect():
+        items = src[r.rec_no]["items"]
+        if items is None:
+            assert r.items_text is None
+            continue
+        assert json.loads(r.items_text) == [None if i is None else i.asDict() for i in items]
+        first = items[0]["quantity"] if items and items[0] is not None else None
+        assert r.first_quantity_text == (None if first is None else str(first))

@@ -20,6 +20,7 @@ from rowsmith.errors import JobResult
 
 
 def resolve(job: str):
+    """The job function named ``module.function``."""
     module, _, name = job.rpartition(".")
     if not module:
         raise SystemExit("JOB must be module.function, for example logs.web_access_logs")
@@ -34,6 +35,7 @@ def resolve(job: str):
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Run one job and write its outputs."""
     parser = argparse.ArgumentParser(prog="rowsmith", description=__doc__.splitlines()[0])
     parser.add_argument("job")
     parser.add_argument("source")

@@ -57,6 +57,7 @@ def first_error(*errors: Column) -> Column:
 
 
 def as_checked(c: Column | Checked) -> Checked:
+    """A Checked value as is, or a plain Column with no error."""
     return c if isinstance(c, Checked) else Checked.ok(c)
 
 

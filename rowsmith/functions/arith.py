@@ -32,14 +32,17 @@ def _combine(a, b, fn) -> Checked:
 
 
 def add(a, b) -> Checked:
+    """a + b, exact."""
     return _combine(a, b, lambda x, y: x + y)
 
 
 def subtract(a, b) -> Checked:
+    """a - b, exact."""
     return _combine(a, b, lambda x, y: x - y)
 
 
 def multiply(a, b) -> Checked:
+    """a * b, exact within the operand scale."""
     return _combine(a, b, lambda x, y: x * y)
 
 
@@ -49,6 +52,7 @@ def divide(a, b, places: int = 10) -> Checked:
 
 
 def negate(a) -> Checked:
+    """-a."""
     a = number(a)
     return Checked(-a.value, a.error)
 

@@ -47,14 +47,17 @@ def render_text(v: Column) -> Column:
 
 
 def is_number(v: Column) -> Column:
+    """The value is a JSON number."""
     return F.schema_of_variant(v).rlike(_NUMBER_KINDS)
 
 
 def is_string(v: Column) -> Column:
+    """The value is a JSON string."""
     return F.schema_of_variant(v) == "STRING"
 
 
 def is_json_null(v: Column) -> Column:
+    """The value is present and JSON null."""
     return F.is_variant_null(v)
 
 
@@ -64,10 +67,12 @@ def as_list(v: Column) -> Column:
 
 
 def is_list(v: Column) -> Column:
+    """The value is a JSON list."""
     return as_list(v).isNotNull()
 
 
 def is_object(v: Column) -> Column:
+    """The value is a JSON object."""
     return F.try_variant_get(v, "$", "map<string,variant>").isNotNull()
 
 

@@ -54,6 +54,7 @@ RFC5424 = (
 
 
 def log_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The shipped log lines, spread over all cores when the input has few splits."""
     return spread_for_cpu(read_table(spark, sf_dir, "log_lines"))
 
 
@@ -69,6 +70,7 @@ def epoch_time(text: Column) -> Column:
 
 
 def dash_null(c: Column) -> Column:
+    """Null for the placeholder '-'."""
     return F.when(c != "-", c)
 
 
@@ -118,6 +120,7 @@ def run_app_log_records(spark: SparkSession, sf_dir: str, out_dir: str | None =
 
 
 def app_log_records(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Parse the application log and store the parsed rows; counts processed lines and written rows. (Main result only; ``run_app_log_records`` also gives rejects and counters.)"""
     return run_app_log_records(spark, sf_dir).result
 
 
@@ -203,6 +206,7 @@ def custom_token_parse(spark: SparkSession, sf_dir: str) -> DataFrame:
 # --- web access ------------------------------------------------------------
 
 def access_records(df: DataFrame, keep=("line_id",)) -> DataFrame:
+    """Apache common/combined lines as typed columns; a non-integer status or byte count fails the job."""
     parsed = _parse(df, ACCESS_LAYOUT, keep=keep, keep_empty=True)
     req = F.col("request")
     is_line = req.rlike(REQUEST_LINE)
@@ -391,6 +395,7 @@ def run_zeek_conn_logs(spark: SparkSession, sf_dir: str) -> JobResult:
 
 
 def zeek_conn_logs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Tab-separated connection records as typed columns; malformed records rejected and counted. (Main result only; ``run_zeek_conn_logs`` also gives rejects and counters.)"""
     return run_zeek_conn_logs(spark, sf_dir).result
 
 

@@ -51,6 +51,7 @@ def snapshots(spark: SparkSession, table: str) -> dict[int, str]:
 
 
 def read_latest(spark: SparkSession, table: str) -> DataFrame | None:
+    """The newest complete snapshot of ``table``, or None when it has none."""
     snaps = snapshots(spark, table)
     return spark.read.parquet(snaps[max(snaps)]) if snaps else None
 

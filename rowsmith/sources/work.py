@@ -14,6 +14,7 @@ from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
+    """The shared checkpoint folder of the session, set below the warehouse only when unset."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
@@ -32,10 +33,12 @@ def run_folder(spark: SparkSession, job: str) -> str:
 
 
 def table_path(sf_dir: str, name: str) -> str:
+    """Where table ``name`` lives in a folder of tables."""
     return f"{sf_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, sf_dir: str, name: str):
+    """Read table ``name`` from a folder of Parquet tables."""
     return spark.read.parquet(table_path(sf_dir, name))
 
 

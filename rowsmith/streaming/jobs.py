@@ -39,6 +39,7 @@ def table_stream(spark: SparkSession, source_dir: str, table: str, files_per_tri
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder (through the cluster's file system)."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -61,6 +62,7 @@ def parsed_log_stream(lines: DataFrame) -> DataFrame:
 
 def start_log_stream_parse(spark: SparkSession, source_dir: str, out: str, checkpoint: str,
                            available_now: bool = True, files_per_trigger: int = 64) -> StreamingQuery:
+    """Parse log lines as they arrive into an append-only table; restart with the same folders to resume."""
     lines = table_stream(spark, source_dir, "log_lines", files_per_trigger)
     return _file_sink(parsed_log_stream(lines), out, checkpoint, available_now)
 
@@ -96,6 +98,7 @@ def order_feed_stream_normalize(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def start_event_batch_stream(spark: SparkSession, source_dir: str, out: str, checkpoint: str,
                              available_now: bool = True, files_per_trigger: int = 64) -> StreamingQuery:
+    """Flatten event batches as they arrive into an append-only events table."""
     messages = table_stream(spark, source_dir, "event_batches", files_per_trigger)
     return _file_sink(batches.event_rows(messages), out, checkpoint, available_now)
 

@@ -48,7 +48,10 @@ def run_enrich_orders_with_scores(spark: SparkSession, sf_dir: str) -> JobResult
 
 
 def enrich_orders_with_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Keep aligned pairs with total > 100 and score > 0.8; undecidable pairs are quarantined. (Main result only; ``run_enrich_orders_with_scores`` also gives rejects and counters.)"""
+    """Keep aligned pairs with total > 100 and score > 0.8; undecidable pairs are quarantined.
+
+    Main result only; ``run_enrich_orders_with_scores`` also gives rejects and counters.
+    """
     return run_enrich_orders_with_scores(spark, sf_dir).result
 
 
@@ -85,7 +88,10 @@ def run_zip_conflict_skip(spark: SparkSession, sf_dir: str) -> JobResult:
 
 
 def zip_conflict_skip(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Merge sparse records by position, dropping pairs where both sides carry a shared field. (Main result only; ``run_zip_conflict_skip`` also gives rejects and counters.)"""
+    """Merge sparse records by position, dropping pairs where both sides carry a shared field.
+
+    Main result only; ``run_zip_conflict_skip`` also gives rejects and counters.
+    """
     return run_zip_conflict_skip(spark, sf_dir).result
 
 
@@ -116,7 +122,10 @@ def run_select_truncated_scores(spark: SparkSession, sf_dir: str) -> JobResult:
 
 
 def select_truncated_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Pair orders with successful scores by position, stopping at the shorter input. (Main result only; ``run_select_truncated_scores`` also gives rejects and counters.)"""
+    """Pair orders with successful scores by position, stopping at the shorter input.
+
+    Main result only; ``run_select_truncated_scores`` also gives rejects and counters.
+    """
     return run_select_truncated_scores(spark, sf_dir).result
 
 

@@ -70,7 +70,10 @@ def run_event_batch_totals(spark: SparkSession, sf_dir: str) -> JobResult:
 
 
 def event_batch_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Count, sum and mean (half-even, 2 places) per batch; batches holding nulls are quarantined. (Main result only; ``run_event_batch_totals`` also gives rejects and counters.)"""
+    """Count, sum and mean (half-even, 2 places) per batch; batches holding nulls are quarantined.
+
+    Main result only; ``run_event_batch_totals`` also gives rejects and counters.
+    """
     return run_event_batch_totals(spark, sf_dir).result
 
 

@@ -99,7 +99,10 @@ def run_decode_account_docs(spark: SparkSession, sf_dir: str) -> JobResult:
 
 
 def decode_account_docs(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """One record per document (or per element of a top-level array) with account summary fields. (Main result only; ``run_decode_account_docs`` also gives rejects and counters.)"""
+    """One record per document (or per element of a top-level array) with account summary fields.
+
+    Main result only; ``run_decode_account_docs`` also gives rejects and counters.
+    """
     return run_decode_account_docs(spark, sf_dir).result
 
 
@@ -134,7 +137,10 @@ def run_account_order_value(spark: SparkSession, sf_dir: str) -> JobResult:
 
 
 def account_order_value(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Sum of price times quantity over every product of each document (double arithmetic). (Main result only; ``run_account_order_value`` also gives rejects and counters.)"""
+    """Sum of price times quantity over every product of each document (double arithmetic).
+
+    Main result only; ``run_account_order_value`` also gives rejects and counters.
+    """
     return run_account_order_value(spark, sf_dir).result
 
 
@@ -200,7 +206,10 @@ def run_assert_container_kinds(spark: SparkSession, sf_dir: str) -> JobResult:
 
 
 def assert_container_kinds(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Account must be an object and Account.Order a list; other shapes are rejected with a reason. (Main result only; ``run_assert_container_kinds`` also gives rejects and counters.)"""
+    """Account must be an object and Account.Order a list; other shapes are rejected with a reason.
+
+    Main result only; ``run_assert_container_kinds`` also gives rejects and counters.
+    """
     return run_assert_container_kinds(spark, sf_dir).result
 
 
@@ -233,7 +242,10 @@ def run_require_product_quantity(spark: SparkSession, sf_dir: str) -> JobResult:
 
 
 def require_product_quantity(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Products with a required Quantity (missing fails, null passes) and an optional Price. (Main result only; ``run_require_product_quantity`` also gives rejects and counters.)"""
+    """Products with a required Quantity (missing fails, null passes) and an optional Price.
+
+    Main result only; ``run_require_product_quantity`` also gives rejects and counters.
+    """
     return run_require_product_quantity(spark, sf_dir).result
 
 
@@ -255,7 +267,10 @@ def run_account_orders_unnest_null(spark: SparkSession, sf_dir: str) -> JobResul
 
 
 def account_orders_unnest_null(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Explode Account.Order; an Order that is present but not a list gives one null row. (Main result only; ``run_account_orders_unnest_null`` also gives rejects and counters.)"""
+    """Explode Account.Order; an Order that is present but not a list gives one null row.
+
+    Main result only; ``run_account_orders_unnest_null`` also gives rejects and counters.
+    """
     return run_account_orders_unnest_null(spark, sf_dir).result
 
 

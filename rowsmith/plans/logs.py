@@ -120,7 +120,10 @@ def run_app_log_records(spark: SparkSession, sf_dir: str, out_dir: str | None =
 
 
 def app_log_records(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Parse the application log and store the parsed rows; counts processed lines and written rows. (Main result only; ``run_app_log_records`` also gives rejects and counters.)"""
+    """Parse the application log and store the parsed rows; counts processed lines and written rows.
+
+    Main result only; ``run_app_log_records`` also gives rejects and counters.
+    """
     return run_app_log_records(spark, sf_dir).result
 
 
@@ -395,7 +398,10 @@ def run_zeek_conn_logs(spark: SparkSession, sf_dir: str) -> JobResult:
 
 
 def zeek_conn_logs(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Tab-separated connection records as typed columns; malformed records rejected and counted. (Main result only; ``run_zeek_conn_logs`` also gives rejects and counters.)"""
+    """Tab-separated connection records as typed columns; malformed records rejected and counted.
+
+    Main result only; ``run_zeek_conn_logs`` also gives rejects and counters.
+    """
     return run_zeek_conn_logs(spark, sf_dir).result
 
 

@@ -49,7 +49,10 @@ def run_avg_order_total_by_country(spark: SparkSession, sf_dir: str) -> JobResul
 
 
 def avg_order_total_by_country(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Average order total per country (exact, 10 decimals); bad totals quarantined. (Main result only; ``run_avg_order_total_by_country`` also gives rejects and counters.)"""
+    """Average order total per country (exact, 10 decimals); bad totals quarantined.
+
+    Main result only; ``run_avg_order_total_by_country`` also gives rejects and counters.
+    """
     return run_avg_order_total_by_country(spark, sf_dir).result
 
 
@@ -89,7 +92,10 @@ def run_user_spend_whole_units(spark: SparkSession, sf_dir: str) -> JobResult:
 
 
 def user_spend_whole_units(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Total spend per customer as a whole number; groups with a fraction are dropped and reported. (Main result only; ``run_user_spend_whole_units`` also gives rejects and counters.)"""
+    """Total spend per customer as a whole number; groups with a fraction are dropped and reported.
+
+    Main result only; ``run_user_spend_whole_units`` also gives rejects and counters.
+    """
     return run_user_spend_whole_units(spark, sf_dir).result
 
 
@@ -129,7 +135,10 @@ def run_customer_country_totals(spark: SparkSession, sf_dir: str) -> JobResult:
 
 
 def customer_country_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per customer and country: orders, exact spend and latest order time; failing records quarantined. (Main result only; ``run_customer_country_totals`` also gives rejects and counters.)"""
+    """Per customer and country: orders, exact spend and latest order time; failing records quarantined.
+
+    Main result only; ``run_customer_country_totals`` also gives rejects and counters.
+    """
     return run_customer_country_totals(spark, sf_dir).result
 
 
@@ -311,7 +320,10 @@ def run_normalize_orders(spark: SparkSession, sf_dir: str, out_dir: str | None =
 
 
 def normalize_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Normalise orders: typed table (JSON Lines without null fields) plus a rejects table. (Main result only; ``run_normalize_orders`` also gives rejects and counters.)"""
+    """Normalise orders: typed table (JSON Lines without null fields) plus a rejects table.
+
+    Main result only; ``run_normalize_orders`` also gives rejects and counters.
+    """
     return run_normalize_orders(spark, sf_dir).result
 
 
@@ -361,7 +373,10 @@ def run_active_orders_keep(spark: SparkSession, sf_dir: str) -> JobResult:
 
 
 def active_orders_keep(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Keep active orders; a flag that is not a boolean keeps the row (KEEP policy). (Main result only; ``run_active_orders_keep`` also gives rejects and counters.)"""
+    """Keep active orders; a flag that is not a boolean keeps the row (KEEP policy).
+
+    Main result only; ``run_active_orders_keep`` also gives rejects and counters.
+    """
     return run_active_orders_keep(spark, sf_dir).result
 
 
@@ -400,7 +415,10 @@ def run_active_item_rollup(spark: SparkSession, sf_dir: str) -> JobResult:
 
 
 def active_item_rollup(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Unnest items, keep those priced above 100, and roll up per activity flag. (Main result only; ``run_active_item_rollup`` also gives rejects and counters.)"""
+    """Unnest items, keep those priced above 100, and roll up per activity flag.
+
+    Main result only; ``run_active_item_rollup`` also gives rejects and counters.
+    """
     return run_active_item_rollup(spark, sf_dir).result
 
 

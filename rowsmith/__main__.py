@@ -3,7 +3,7 @@
 JOB is ``module.function`` under ``rowsmith.plans`` or ``rowsmith.streaming.jobs``
 (for example ``logs.web_access_logs`` or ``orders.run_customer_country_totals``).
 The result is written to OUTPUT_FOLDER/result; a ``run_*`` job also writes its
-rejects to OUTPUT_FOLDER/rejects and prints its counters as one JSON line.
+rejects and counters beside it and prints the counters as one JSON line.
 Use with ``spark-submit`` on a cluster; the session comes from the submitter.
 """
 
@@ -44,12 +44,10 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"rowsmith {args.job}").getOrCreate()
     out = resolve(args.job)(spark, args.source)
-    result = out.result if isinstance(out, JobResult) else out
-    result.write.format(args.format).save(f"{args.output}/result")
     if isinstance(out, JobResult):
-        if out.rejects is not None:
-            out.rejects.write.format(args.format).save(f"{args.output}/rejects")
-        print(json.dumps(out.counters(), default=str))
+        print(json.dumps(out.write(args.output, args.format), default=str))
+    else:
+        out.write.format(args.format).mode("errorifexists").save(f"{args.output}/result")
     return 0
 
 

@@ -76,11 +76,24 @@ class JobResult:
     extras: dict = field(default_factory=dict)
 
     def counters(self) -> dict:
+        """The run's counters as a dict (one small aggregation), empty when the job has none."""
         if self.counter_frame is None:
             return {}
         row = self.counter_frame.first()
         return row.asDict() if row is not None else {}
 
+    def write(self, folder: str, fmt: str = "parquet") -> dict:
+        """Write ``result`` and ``rejects`` under ``folder`` (which must not exist yet); return the counters.
+
+        The counters are also written, as a one-row table in ``folder/counters``.
+        """
+        self.result.write.format(fmt).mode("errorifexists").save(f"{folder}/result")
+        if self.rejects is not None:
+            self.rejects.write.format(fmt).mode("errorifexists").save(f"{folder}/rejects")
+        if self.counter_frame is not None:
+            self.counter_frame.write.format(fmt).mode("errorifexists").save(f"{folder}/counters")
+        return self.counters()
+
 
 def raise_on_first_failure(df: DataFrame, error_col: str, order_col: str, what: str) -> None:
     """Fail the job on the driver when any row carries an error.

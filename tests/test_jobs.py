@@ -277,3 +277,44 @@ def test_item_text_parses_back_to_the_items(spark, sf):
         assert json.loads(r.items_text) == [None if i is None else i.asDict() for i in items]
         first = items[0]["quantity"] if items and items[0] is not None else None
         assert r.first_quantity_text == (None if first is None else str(first))
+
+
+def _java_dot(regex: str) -> str:
+    """The same regex for Python's re, with '.' excluding every line terminator Java's '.' excludes."""
+    out, i, in_class = [], 0, False
+    while i < len(regex):
+        ch = regex[i]
+        if ch == "\\":
+            out.append(regex[i:i + 2])
+            i += 2
+            continue
+        if in_class:
+            in_class = ch != "]"
+        elif ch == "[":
+            in_class = True
+        elif ch == ".":
+            ch = "[^\\n\\r\\x85\\u2028\\u2029]"
+        out.append(ch)
+        i += 1
+    return "".join(out)
+
+
+def test_all_token_captures_match_a_plain_regex_search(spark, sf):
+    from rowsmith.functions.patterns import compile_pattern
+
+    cp = compile_pattern(logs.CATALOGUE_SYSLOG, named_only=False)
+    rx = re.compile(_java_dot(cp.regex))
+    names = cp.names()
+    expected = []
+    for r in spark.read.parquet(os.path.join(sf, "log_lines.parquet")).select("line_id", "line").collect():
+        m = rx.search(r.line)
+        if not m:
+            continue
+        row = {}
+        for n in names:
+            vals = [m.group(f.group) for f in cp.fields if f.name == n]
+            row[n] = next((v for v in vals if v), None)
+        if any(v is not None for v in row.values()):
+            expected.append((r.line_id, tuple(row[n] for n in names)))
+    got = [(r.line_id, tuple(r[n] for n in names)) for r in logs.all_token_captures(spark, sf).collect()]
+    assert sorted(got, key=repr) == sorted(expected, key=repr)

@@ -43,10 +43,22 @@ def numeric_value(c, decimal_type: str = WORK_DECIMAL) -> Column:
     return to_decimal(c, decimal_type).value
 
 
+# Numeric text whose digits are all zero, whatever its exponent.
+ZERO_TEXT = r"^[+-]?(0+(\.0*)?|\.0+)([eE][+-]?[0-9]+)?\z"
+
+
 def to_decimal(c, decimal_type: str = WORK_DECIMAL) -> Checked:
-    """Numeric text (or a number) to a decimal; other text is an error."""
+    """Numeric text (or a number) to a decimal; other text is an error.
+
+    A value beyond the decimal type's range is an error too; zero is zero
+    whatever its exponent (Spark's cast alone rejects ``0E40``).
+    """
     c = _col(c)
-    value = F.when(c.cast("string").rlike(NUMERIC_TEXT), c.cast("string").try_cast(decimal_type))
+    text = c.cast("string")
+    value = F.when(
+        text.rlike(NUMERIC_TEXT),
+        F.coalesce(text.try_cast(decimal_type), F.when(text.rlike(ZERO_TEXT), F.lit(0).cast(decimal_type))),
+    )
     return _checked(c, value, "not a number")
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from decimal import Decimal, InvalidOperation
+from decimal import Decimal, InvalidOperation, localcontext
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -20,15 +20,17 @@ numberish = st.one_of(
 )
 
 
-@settings(max_examples=5, deadline=None)
+@settings(max_examples=10, deadline=None)
 @given(st.lists(numberish, min_size=1, max_size=60))
 def test_decimal_cast_accepts_exactly_the_grammar(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     c = casts.to_decimal("t")
     for r in df.select("t", c.value.alias("v"), c.error.alias("e")).collect():
         if GRAMMAR.fullmatch(r.t):
-            expected = Decimal(r.t)
-            fits = abs(expected) < Decimal("1e20") and expected == expected.quantize(Decimal("1e-18"))
+            with localcontext() as ctx:
+                ctx.prec = 80
+                expected = Decimal(r.t)
+                fits = abs(expected) < Decimal("1e20") and expected == expected.quantize(Decimal("1e-18"))
             if fits:  # within decimal(38,18)
                 assert r.e is None and r.v == expected, r.t
         else:

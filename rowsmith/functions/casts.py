@@ -63,9 +63,11 @@ def to_decimal(c, decimal_type: str = WORK_DECIMAL) -> Checked:
 
 
 def to_double(c) -> Checked:
-    """Numeric text (or a number) to a double; other text is an error."""
+    """Numeric text (or a number) to a double; other text, or a value beyond double range, is an error."""
     c = _col(c)
-    value = F.when(c.cast("string").rlike(NUMERIC_TEXT), c.cast("string").try_cast("double"))
+    d = c.cast("string").try_cast("double")
+    finite = (d != F.lit(float("inf"))) & (d != F.lit(float("-inf")))
+    value = F.when(c.cast("string").rlike(NUMERIC_TEXT) & finite, d)
     return _checked(c, value, "not a number")
 
 

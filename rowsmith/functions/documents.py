@@ -129,10 +129,12 @@ def number_or_numeric_text(v: Column, decimal_type: str = "decimal(38,18)") -> C
     """A JSON number, or a JSON string holding numeric text, as a decimal."""
     from rowsmith.functions.casts import NUMERIC_TEXT
 
+    from rowsmith.functions.casts import to_decimal
+
     s = F.try_variant_get(v, "$", "string")
     return (
         F.when(is_number(v), F.try_variant_get(v, "$", decimal_type))
-        .when(is_string(v) & s.rlike(NUMERIC_TEXT), s.try_cast(decimal_type))
+        .when(is_string(v) & s.rlike(NUMERIC_TEXT), to_decimal(s, decimal_type).value)
     )
 
 

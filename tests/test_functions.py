@@ -141,3 +141,13 @@ def test_path_outcomes_tell_value_null_absent_and_error_apart(spark):
                                    "Not an object on the path to a.b", "Not an object on the path to a.b"]
     assert [r.o for r in rows] == [None, None, None, None, None,
                                    "Not an object on the path to a.b", "Not an object on the path to a.b"]
+
+
+def test_out_of_range_numbers_are_errors_and_zero_exponents_are_zero(spark):
+    c, d = casts.to_decimal("x"), casts.to_double("x")
+    rows = one_col(spark, ["0E40", "-0.0e99", "1e400", "1e30"]).select(
+        "x", c.value.alias("dv"), c.error.isNotNull().alias("de"), d.value.alias("fv"), d.error.isNotNull().alias("fe")).collect()
+    got = {r.x: (r.dv, r.de, r.fv, r.fe) for r in rows}
+    assert got["0E40"][:2] == (Decimal(0), False) and got["-0.0e99"][:2] == (Decimal(0), False)
+    assert got["1e400"] == (None, True, None, True)
+    assert got["1e30"] == (None, True, 1e30, False)

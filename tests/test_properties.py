@@ -56,3 +56,41 @@ def test_grammar_reference_agrees_with_decimal():
         except InvalidOperation:
             parses = False
         assert ok == parses, t
+
+
+ISO = re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})")
+
+instantish = st.one_of(
+    st.from_regex(r"20[0-9]{2}-[01][0-9]-[0-3][0-9]T[0-2][0-9]:[0-5][0-9]:[0-5][0-9](\.[0-9]{1,9})?(Z|[+-][01][0-9]:[0-5][0-9])",
+                  fullmatch=True),
+    st.from_regex(r"20[0-9]{2}-[01][0-9]-[0-3][0-9]([T ][0-2][0-9]:[0-5][0-9](:[0-5][0-9])?)?(Z|[+-][0-9]{2}:?[0-9]{2})?", fullmatch=True),
+)
+
+
+def _python_instant(text: str):
+    import datetime as dt
+
+    if not ISO.fullmatch(text):
+        return "error"
+    main, frac, zone = re.fullmatch(r"(.{19})(\.[0-9]+)?(.*)", text).groups()
+    try:
+        base = dt.datetime.fromisoformat(main + (zone.replace("Z", "+00:00")))
+    except ValueError:
+        return "error"
+    if not (-18 * 3600 <= base.utcoffset().total_seconds() <= 18 * 3600):
+        return "error"
+    millis = int((frac or ".0")[1:4].ljust(3, "0"))
+    return (base.astimezone(dt.timezone.utc).replace(tzinfo=None) + dt.timedelta(milliseconds=millis))
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(instantish, min_size=1, max_size=60))
+def test_instant_cast_accepts_exactly_real_iso_instants(spark, texts):
+    c = casts.to_timestamp("t")
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    for r in df.select("t", c.value.alias("v"), c.error.alias("e")).collect():
+        expected = _python_instant(r.t)
+        if expected == "error":
+            assert r.v is None and r.e is not None, r.t
+        else:
+            assert r.e is None and r.v == expected, r.t

@@ -94,3 +94,35 @@ def test_instant_cast_accepts_exactly_real_iso_instants(spark, texts):
             assert r.v is None and r.e is not None, r.t
         else:
             assert r.e is None and r.v == expected, r.t
+
+
+lineish = st.one_of(
+    st.text(alphabet='"\\abnrtu/0F9 \té\r', max_size=12),
+    st.builds(lambda s: '"' + s + '"', st.text(alphabet='"\\abnrtu/0F9 é', max_size=10)),
+    st.builds(lambda s: __import__("json").dumps(s, ensure_ascii=False), st.text(max_size=10).filter(
+        lambda s: not any(0xD800 <= ord(ch) <= 0xDFFF for ch in s))),
+)
+
+
+def _python_unquote(line: str) -> str:
+    import json
+
+    if len(line) >= 2 and line[0] == '"' and line[-1] == '"':
+        try:
+            value = json.loads(line)
+        except ValueError:
+            return line
+        if isinstance(value, str) and not any(ord(ch) < 0x20 for ch in line):
+            return value
+    return line
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(lineish, min_size=1, max_size=60))
+def test_unquote_matches_a_json_decoder(spark, lines):
+    from rowsmith.sources.text import unquote
+
+    # made-up log lines for the test
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(lines)], "i int, t string")
+    for r in df.select("i", "t", unquote("t").alias("u")).collect():
+        assert r.u == _python_unquote(r.t), repr(r.t)

@@ -126,3 +126,22 @@ def test_unquote_matches_a_json_decoder(spark, lines):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(lines)], "i int, t string")
     for r in df.select("i", "t", unquote("t").alias("u")).collect():
         assert r.u == _python_unquote(r.t), repr(r.t)
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.text(alphabet="ab=12 \u0001x;", max_size=14), min_size=1, max_size=60))
+def test_one_pass_matching_equals_a_plain_search(spark, lines):
+    from rowsmith.functions.patterns import compile_pattern
+    from rowsmith.operators import logs as lp
+
+    pattern = r"a=(?<a>[0-9]*)(?: b=(?<b>\S+))?"
+    cp = compile_pattern(pattern)
+    rx = re.compile(cp.regex)
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(lines)], "i int, line string")
+    out = {r.i: r.c for r in lp.parse_column(df, "line", cp, "c", keep_empty=True).collect()}
+    for i, t in enumerate(lines):
+        m = rx.search(t)
+        if m is None:
+            assert out[i] is None, repr(t)
+        else:
+            assert (out[i].a, out[i].b) == (m.group(1) or "", m.group(2) or ""), repr(t)

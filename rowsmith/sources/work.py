@@ -42,15 +42,15 @@ def read_table(spark: SparkSession, sf_dir: str, name: str):
     return spark.read.parquet(table_path(sf_dir, name))
 
 
-def spread_for_cpu(df):
-    """Spread a small input over all cores before CPU-heavy row work (regex parsing).
+def spread_for_cpu(df, few: int = 64):
+    """Spread a small input over all cores before CPU-heavy row work (regex, JSON parsing).
 
-    Only when the input has fewer partitions than the session's default
-    parallelism — a small file that Parquet splits into a couple of row
-    groups.  Large inputs already have many splits and are left untouched, so
-    this never adds a shuffle at scale.
+    Only when the input has very few splits — fewer than both the session's
+    default parallelism and ``few`` (a small file that Parquet splits into a
+    couple of row groups).  Larger inputs are already parallel enough, so
+    this never reshuffles a big table: at scale it is a no-op.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    if df.rdd.getNumPartitions() < min(target, few):
         return df.repartition(target)
     return df

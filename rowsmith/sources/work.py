@@ -50,7 +50,7 @@ def spread_for_cpu(df, few: int = 64):
     couple of row groups).  Larger inputs are already parallel enough, so
     this never reshuffles a big table: at scale it is a no-op.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < min(target, few):
-        return df.repartition(target)
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < min(cores, few):
+        return df.repartition(min(cores, 4 * few))
     return df

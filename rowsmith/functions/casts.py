@@ -106,3 +106,16 @@ def round_half_up(c: Column, places: int, type_name: str | None = None) -> Colum
     """Round a decimal half-up and optionally narrow its type."""
     r = F.round(c, places)
     return r.cast(type_name) if type_name else r
+
+
+def to_text(df, column: str) -> Column:
+    """Any column as text: text as is, other scalars as Spark writes them, nested values as JSON."""
+    from pyspark.sql.types import ArrayType, MapType, StringType, StructType, VariantType
+
+    kind = df.schema[column].dataType
+    c = F.col(column)
+    if isinstance(kind, StringType):
+        return c
+    if isinstance(kind, (StructType, ArrayType, MapType, VariantType)):
+        return F.to_json(c, {"ignoreNullFields": "false"}) if not isinstance(kind, VariantType) else F.to_json(c)
+    return c.cast("string")

@@ -151,3 +151,9 @@ def test_out_of_range_numbers_are_errors_and_zero_exponents_are_zero(spark):
     assert got["0E40"][:2] == (Decimal(0), False) and got["-0.0e99"][:2] == (Decimal(0), False)
     assert got["1e400"] == (None, True, None, True)
     assert got["1e30"] == (None, True, 1e30, False)
+
+
+def test_text_of_any_column(spark):
+    df = spark.createDataFrame([("a", 12, [1, None], (1.5, None))], "s string, n bigint, l array<int>, t struct<x:double,y:string>")
+    got = df.select(*[casts.to_text(df, c).alias(c) for c in df.columns]).collect()[0]
+    assert (got.s, got.n, got.l, got.t) == ("a", "12", "[1,null]", '{"x":1.5,"y":null}')

@@ -145,3 +145,21 @@ def test_one_pass_matching_equals_a_plain_search(spark, lines):
             assert out[i] is None, repr(t)
         else:
             assert (out[i].a, out[i].b) == (m.group(1) or "", m.group(2) or ""), repr(t)
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.data())
+def test_zip_pairs_like_python_zip(spark, data):
+    import pytest
+
+    from rowsmith.errors import RecordError
+
+    n = data.draw(st.integers(1, 80))
+    a = data.draw(st.sets(st.integers(-10**9, 10**9), min_size=n, max_size=n))
+    b = data.draw(st.sets(st.integers(-10**9, 10**9), min_size=n, max_size=n))
+    left = spark.createDataFrame([(k, f"a{k}") for k in a], "ka bigint, va string")
+    right = spark.createDataFrame([(k, f"b{k}") for k in b], "kb bigint, vb string")
+    got = sorted((r.va, r.vb) for r in align.zip_rows([left, right], ["ka", "kb"]).collect())
+    assert got == sorted((f"a{x}", f"b{y}") for x, y in zip(sorted(a), sorted(b)))
+    with pytest.raises(RecordError):
+        align.zip_rows([left, right.limit(n - 1) if n > 1 else right.where("false")], ["ka", "kb"])

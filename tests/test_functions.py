@@ -157,3 +157,13 @@ def test_text_of_any_column(spark):
     df = spark.createDataFrame([("a", 12, [1, None], (1.5, None))], "s string, n bigint, l array<int>, t struct<x:double,y:string>")
     got = df.select(*[casts.to_text(df, c).alias(c) for c in df.columns]).collect()[0]
     assert (got.s, got.n, got.l, got.t) == ("a", "12", "[1,null]", '{"x":1.5,"y":null}')
+
+
+def test_record_compare_text_versus_numbers(spark):
+    df = spark.createDataFrame([("10", 10, "x"), ("9", 9, None)], "s string, n bigint, bad string")
+    text = logic.record_compare(df, "s", "<", "9")
+    mixed = logic.record_compare(df, "n", ">", "9")
+    broken = logic.record_compare(df, "bad", ">", 1)
+    rows = df.select(text.value.alias("t"), mixed.value.alias("m"), broken.value.alias("b"), broken.error.alias("e")).collect()
+    assert [(r.t, r.m) for r in rows] == [(True, True), (False, False)]
+    assert rows[0].b is None and rows[0].e is not None and rows[1].b is None and rows[1].e is None

@@ -163,3 +163,23 @@ def test_zip_pairs_like_python_zip(spark, data):
     assert got == sorted((f"a{x}", f"b{y}") for x, y in zip(sorted(a), sorted(b)))
     with pytest.raises(RecordError):
         align.zip_rows([left, right.limit(n - 1) if n > 1 else right.where("false")], ["ka", "kb"])
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 9), st.integers(0, 5), st.integers(0, 99)), min_size=1, max_size=80),
+       st.integers(1, 4))
+def test_newest_per_key_in_any_batching(spark, rows, batches):
+    import os
+    import tempfile
+
+    from rowsmith.sources.tables import merge_latest, read_latest
+
+    df = spark.createDataFrame([(k, t, p, f"v{k}-{t}-{p}") for k, t, p in rows], "k int, t int, p int, v string")
+    expected = {}
+    for k, t, p in rows:
+        expected[k] = max(expected.get(k, (t, p)), (t, p))
+    table = os.path.join(tempfile.mkdtemp(prefix="merge-prop-"), "t")
+    for i in range(batches):
+        merge_latest(spark, table, df.where(f"pmod(p, {batches}) = {i}"), ["k"], ["t", "p"])
+    got = {r.k: (r.t, r.p, r.v) for r in read_latest(spark, table).collect()}
+    assert got == {k: (t, p, f"v{k}-{t}-{p}") for k, (t, p) in expected.items()}

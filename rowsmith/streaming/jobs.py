@@ -143,3 +143,18 @@ def product_upsert_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     return latest.select("id", "title", "price")
 
 
+
+
+# --- any layout on any text column ------------------------------------------------------------
+
+def start_parse_stream(spark: SparkSession, source_dir: str, table: str, column: str, layout: str,
+                       out: str, checkpoint: str, into: str = "parsed", available_now: bool = True,
+                       files_per_trigger: int = 64) -> StreamingQuery:
+    """Append every arriving row of ``table`` with ``into``, the struct of ``layout``'s captures.
+
+    ``layout`` is a name from ``plans.logs.LAYOUTS`` or a pattern; unmatched
+    rows are kept with a null struct, so nothing is dropped.
+    """
+    pattern = logs.LAYOUTS.get(layout, layout)
+    rows = lp.parse_column(table_stream(spark, source_dir, table, files_per_trigger), column, pattern, into)
+    return _file_sink(rows, out, checkpoint, available_now)

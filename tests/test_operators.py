@@ -384,3 +384,12 @@ def test_duration_captures_and_pattern_files(spark):
     out = lp.parse_lines(df, "line", "job %{JOBID:job:int} took %{DUR:took:duration}", definitions=defs, keep=("k",))
     got = sorted((r.k, r.job, r.took) for r in out.collect())
     assert got == [(1, 7, dt.timedelta(hours=1, minutes=2, seconds=3.5)), (2, 8, dt.timedelta(days=1))]
+
+
+def test_generic_parse_stream_keeps_every_row(spark, sf):
+    base = tempfile.mkdtemp(prefix="parse-stream-")
+    out, ckpt = os.path.join(base, "out"), os.path.join(base, "ckpt")
+    streams.start_parse_stream(spark, sf, "log_lines", "line", "apache_combined", out, ckpt).awaitTermination()
+    got = spark.read.parquet(out)
+    assert got.count() == spark.read.parquet(os.path.join(sf, "log_lines.parquet")).count()
+    assert got.where(F.col("parsed").isNotNull()).count() > 0

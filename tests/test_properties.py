@@ -183,3 +183,41 @@ def test_newest_per_key_in_any_batching(spark, rows, batches):
         merge_latest(spark, table, df.where(f"pmod(p, {batches}) = {i}"), ["k"], ["t", "p"])
     got = {r.k: (r.t, r.p, r.v) for r in read_latest(spark, table).collect()}
     assert got == {k: (t, p, f"v{k}-{t}-{p}") for k, (t, p) in expected.items()}
+
+
+sku = st.one_of(st.none(), st.text(alphabet="xyz", min_size=1, max_size=3), st.integers(0, 9))
+product = st.one_of(st.fixed_dictionaries({}, optional={"SKU": sku}), st.none(), st.integers(0, 3))
+products = st.one_of(st.lists(product, max_size=3), product)
+order = st.one_of(st.fixed_dictionaries({}, optional={"Product": products}), st.text(alphabet="o", max_size=1))
+orders_ = st.one_of(st.lists(order, max_size=3), order, st.none())
+account = st.fixed_dictionaries({}, optional={"Order": orders_})
+document = st.one_of(st.fixed_dictionaries({}, optional={"Account": st.one_of(account, st.lists(account, max_size=2))}),
+                     st.lists(st.fixed_dictionaries({"Account": account}), max_size=2), st.none(), st.integers())
+
+
+def _python_walk(doc, keys):
+    def items(x):
+        return x if isinstance(x, list) else [x] if isinstance(x, dict) else []
+
+    level = items(doc)
+    for k in keys:
+        level = [i for e in level for i in items(e.get(k) if isinstance(e, dict) else None)]
+    return level
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(document, min_size=1, max_size=40))
+def test_document_walk_matches_a_python_walker(spark, docs):
+    import json
+
+    from pyspark.sql import functions as F
+
+    from rowsmith.functions import documents as doc
+
+    df = spark.createDataFrame([(i, json.dumps(d)) for i, d in enumerate(docs)], "i int, t string")
+    skus = F.transform(doc.walk(doc.parse("t"), "Account", "Order", "Product"), lambda p: doc.render_text(doc.get(p, "SKU")))
+    got = {r.i: r.s for r in df.select("i", skus.alias("s")).collect()}
+    for i, d in enumerate(docs):
+        expected = [None if not isinstance(p, dict) or p.get("SKU") is None else str(p["SKU"])
+                    for p in _python_walk(d, ["Account", "Order", "Product"])]
+        assert got[i] == expected, json.dumps(d)

@@ -8,4 +8,5 @@ applies an explicit policy (fail, skip, null or keep) to those errors.
 
 from rowsmith.errors import Checked, JobResult, Policy
 
-__all__ = ["Checked", "JobResult", "Policy"]
+__version__ = "0.1.0"
+__all__ = ["Checked", "JobResult", "Policy", "__version__"]

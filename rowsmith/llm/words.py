@@ -50,7 +50,7 @@ def _powers_up_to(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers[0], _powers[1]
 
 
-def _span_hashes(values: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+def span_hashes(values: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
     power, inverse = _powers_up_to(len(values) + 1)
     total = np.zeros(len(values) + 1, U64)
     np.cumsum(values * power[: len(values)], out=total[1:])
@@ -90,7 +90,7 @@ def words_of(texts: pa.Array, inside: np.ndarray, fold_case: bool = False) -> Wo
     begins[inner] |= is_word[inner]
     ends[inner - 1] |= is_word[inner - 1]
     start, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
-    return Words(np.searchsorted(start, at), start, end, _span_hashes(BYTE_VALUES[data], start, end), data, at)
+    return Words(np.searchsorted(start, at), start, end, span_hashes(BYTE_VALUES[data], start, end), data, at)
 
 
 def run_hashes(hashes: np.ndarray, length: int, seed: int = 0) -> np.ndarray:
@@ -99,12 +99,12 @@ def run_hashes(hashes: np.ndarray, length: int, seed: int = 0) -> np.ndarray:
     if n <= 0:
         return np.zeros(0, U64)
     at = np.arange(n)
-    return _span_hashes(mix(hashes + U64(seed)) if seed else hashes, at, at + length)
+    return span_hashes(mix(hashes + U64(seed)) if seed else hashes, at, at + length)
 
 
 def whole_hashes(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
     """Hash of all values of each text."""
-    return _span_hashes(hashes, first[:-1], first[1:])
+    return span_hashes(hashes, first[:-1], first[1:])
 
 
 def ranges(start: np.ndarray, length: np.ndarray) -> np.ndarray:

@@ -8,9 +8,9 @@
 3. Texts that agree in all rows of a band share a bucket. Two texts of similarity 0.8 miss all 32 bands
    of 4 rows with a probability of 5e-8.
 4. In each bucket the text that shares most with others is the hub; every other text is compared with it on
-   full sets. Most groups of copies hang together after that. Where a bucket still holds several
-   components, the texts outside its largest one are compared with every text of another component, so no link
-   between components is lost, and pairs that could not change the result are never made.
+   full sets. Most groups of copies hang together after that. Where the texts around a hub still form several
+   components, those outside the largest one are held against all others, in blocks, so no link
+   between components is lost. Only links leave a block, never the pairs.
 """
 
 from __future__ import annotations
@@ -27,6 +27,9 @@ from rowsmith.llm.store import in_chunks, stored
 from rowsmith.llm.words import NOT_SPACE, U64, mix, ranges, run_hashes, whole_hashes, words_of
 from rowsmith.sources.work import read_table
 
+#: Texts outside the largest component that are compared at once, with up to eight times as many others.
+BLOCK = 500
+
 
 def shingles(texts: pa.Array, words_each: int) -> tuple[np.ndarray, np.ndarray]:
     """Sorted distinct shingle hashes of each text, one text after the other, and where each text starts.
@@ -67,6 +70,13 @@ def sketches(values: np.ndarray, first: np.ndarray, size: int) -> np.ndarray:
     return sketch.reshape(n, size)
 
 
+def linked(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
+    """Whether two sorted sets share at least ``percent`` % of their union."""
+    both = np.sort(np.concatenate([x, y]), kind="stable")
+    common = int((both[1:] == both[:-1]).sum())
+    return 100 * common >= percent * (len(both) - common)
+
+
 def near_duplicate_groups(
     docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text", words_each: int = 5, percent: int = 80, bands: int = 32, rows: int = 4
 ) -> DataFrame:
@@ -113,10 +123,7 @@ def near_duplicate_groups(
             for batch in batches:
                 keep = []
                 for one, other in zip(batch.column("sa"), batch.column("sb")):
-                    x, y = np.frombuffer(one.as_buffer(), U64), np.frombuffer(other.as_buffer(), U64)
-                    both = np.sort(np.concatenate([x, y]), kind="stable")
-                    common = int((both[1:] == both[:-1]).sum())
-                    keep.append(100 * common >= percent * (len(both) - common))
+                    keep.append(linked(np.frombuffer(one.as_buffer(), U64), np.frombuffer(other.as_buffer(), U64), percent))
                 yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
         first, second = texts.toDF("a", "sa"), texts.toDF("b", "sb")
@@ -127,20 +134,38 @@ def near_duplicate_groups(
     weight = buckets.groupBy("id").agg(F.sum("members").alias("weight"))
     hubs = buckets.join(weight, "id").groupBy("key").agg(F.max(F.struct("weight", -F.col("id"), F.col("n").alias("m"))).alias("hub"))
     stars = buckets.join(hubs, "key").select(F.greatest("id", -F.col("hub.col2")).alias("a"), F.least("id", -F.col("hub.col2")).alias("b"), "n", F.col("hub.m").alias("m"))
-    compared = stored(stars.where("a <> b").where(sizes_fit).select("a", "b").distinct(), "compared")
-    links = stored(confirmed(compared), "confirmed")
+    links = stored(confirmed(stars.where("a <> b").where(sizes_fit).select("a", "b").distinct()), "confirmed")
     joined = connected(links)
 
-    placed = stored(buckets.join(joined, "id", "left").select("key", "id", "n", F.coalesce("component", "id").alias("component")), "placed")
-    parts = placed.groupBy("key", "component").agg(F.count("*").alias("size"))
-    largest = parts.groupBy("key").agg(F.max(F.struct("size", "component")).alias("top"), F.count("*").alias("parts")).where("parts > 1")
-    split = placed.join(largest.select("key", F.col("top.component").alias("top")), "key")
-    outside = split.where("component <> top").select("key", F.col("id").alias("other"), F.col("n").alias("m"), F.col("component").alias("apart"))
-    rest = (
-        split.join(outside, "key").where("component <> apart").where(sizes_fit)
-        .select(F.greatest("id", "other").alias("a"), F.least("id", "other").alias("b")).distinct().join(compared, ["a", "b"], "left_anti")
-    )
-    more = confirmed(stored(rest, "compared"))
+    # groups around a hub that still hold several components: the texts outside the largest one against all others
+    members = stored(buckets.join(hubs, "key").select((-F.col("hub.col2")).alias("hub"), "id").distinct().join(joined, "id", "left").withColumn("component", F.coalesce("component", "id")), "placed")
+    parts = members.groupBy("hub", "component").agg(F.count("*").alias("size")).groupBy("hub").agg(F.max(F.struct("size", "component")).alias("top"), F.sum("size").alias("size"), F.count("*").alias("parts"))
+    outside = F.col("size") - F.col("top.size")
+    split = members.join(
+        parts.where("parts > 1").select("hub", F.col("top.component").alias("top"), F.ceil(outside / BLOCK).alias("rows"), F.ceil(F.col("size") / (8 * BLOCK)).alias("columns")), "hub"
+    ).join(texts, "id")
+    place = F.xxhash64("id")
+    asking = split.where("component <> top").withColumns({"asks": F.lit(True), "row": F.pmod(place, "rows"), "column": F.explode(F.sequence(F.lit(0), F.col("columns") - 1))})
+    asked = split.withColumns({"asks": F.lit(False), "row": F.explode(F.sequence(F.lit(0), F.col("rows") - 1)), "column": F.pmod(place, "columns")})
+    wanted = ["hub", "row", "column", "asks", "id", "component", "shingles"]
+
+    def compare(block: pa.Table) -> pa.Table:
+        block = block.combine_chunks()
+        sets = [np.frombuffer(x.as_buffer(), U64) for x in block.column("shingles")]
+        first = np.concatenate([[0], np.cumsum([len(x) for x in sets])]).astype(np.int64)
+        sketch = sketches(np.concatenate(sets), first, bands * rows)
+        asks, ids, component = (block.column(c).to_numpy() for c in ("asks", "id", "component"))
+        others, found = np.flatnonzero(~asks), []
+        for i in np.flatnonzero(asks):
+            # sketches tell apart what is far below the threshold; the full sets decide the rest
+            likely = (sketch[others] == sketch[i]).mean(axis=1) >= percent / 100 - 0.2
+            for j in others[likely & (component[others] != component[i])]:
+                if linked(sets[i], sets[j], percent):
+                    found.append((ids[i], ids[j]))
+        a, b = zip(*found) if found else ((), ())
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    more = asking.select(*wanted).union(asked.select(*wanted)).groupBy("hub", "row", "column").applyInArrow(compare, "a long, b long")
     components = connected(links.union(more)).withColumnRenamed("id", "text_id")
 
     return (

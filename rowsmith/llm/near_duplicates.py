@@ -170,7 +170,7 @@ def near_duplicate_groups(
 
     return (
         seen.drop("keys").join(leaders, sets, "left").join(components, "text_id", "left")
-        .select(F.col("id").alias(id_column), F.col("n").alias("n_shingles"), F.coalesce("component", "text_id", "id").alias("component_id"))
+        .select(F.col("id").alias(id_column), F.col("n").alias("n_shingles"), F.when(F.col("id").isNotNull(), F.coalesce("component", "text_id", "id")).alias("component_id"))
         .withColumn("kept", F.col(id_column).eqNullSafe(F.col("component_id")))
     )
 

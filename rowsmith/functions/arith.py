@@ -42,8 +42,18 @@ def subtract(a, b) -> Checked:
 
 
 def multiply(a, b) -> Checked:
-    """a * b, exact within the operand scale."""
-    return _combine(a, b, lambda x, y: x * y)
+    """a * b, rounded half-up to 10 places.
+
+    Spark cuts the scale of one wide product to 6 places, so whole and
+    fractional parts are multiplied one by one, each within 38 digits.
+    """
+
+    def product(x, y):
+        (xi, xf), (yi, yf) = ((F.round(v - v % 1).cast("decimal(18,0)"), (v % 1).cast("decimal(10,10)")) for v in (x, y))
+        parts = (xi * yf + xf * yi) + F.round(xf * yf, 10)
+        return ((xi * yi).cast("decimal(37,10)") + parts).cast("decimal(38,10)")
+
+    return _combine(a, b, product)
 
 
 def divide(a, b, places: int = 10) -> Checked:

@@ -33,16 +33,6 @@ def _checked(raw: Column, value: Column, message: str) -> Checked:
     return Checked(value, error)
 
 
-def is_numeric_text(c) -> Column:
-    """True when the text is a number in the strict grammar, null for null input."""
-    return _col(c).rlike(NUMERIC_TEXT)
-
-
-def numeric_value(c, decimal_type: str = WORK_DECIMAL) -> Column:
-    """The decimal value of numeric text, null for null or malformed text."""
-    return to_decimal(c, decimal_type).value
-
-
 # Numeric text whose digits are all zero, whatever its exponent.
 ZERO_TEXT = r"^[+-]?(0+(\.0*)?|\.0+)([eE][+-]?[0-9]+)?\z"
 
@@ -62,6 +52,14 @@ def to_decimal(c, decimal_type: str = WORK_DECIMAL) -> Checked:
     return _checked(c, value, "not a number")
 
 
+def to_rounded(c, places: int, decimal_type: str) -> Checked:
+    """A number rounded half-up to ``places``; one that ``decimal_type`` cannot hold is an error."""
+    c = _col(c)
+    exact = to_decimal(c)
+    value = F.round(exact.value, places).try_cast(decimal_type)
+    return Checked(value, F.coalesce(exact.error, _checked(c, value, "number out of range").error))
+
+
 def to_double(c) -> Checked:
     """Numeric text (or a number) to a double; other text, or a value beyond double range, is an error."""
     c = _col(c)
@@ -98,16 +96,12 @@ def to_timestamp(c) -> Checked:
     """
     c = _col(c)
     parsed = c.try_cast("timestamp")
-    value = F.when(c.rlike(ISO_INSTANT), F.date_trunc("millisecond", parsed))
+    # a timestamp column is an instant already
+    instant = (F.typeof(c) == "timestamp") | c.cast("string").rlike(ISO_INSTANT)
+    value = F.when(instant, F.date_trunc("millisecond", parsed))
     return _checked(c, value, "not an ISO-8601 instant")
 
 
-def round_half_up(c: Column, places: int, type_name: str | None = None) -> Column:
-    """Round a decimal half-up and optionally narrow its type."""
-    r = F.round(c, places)
-    return r.cast(type_name) if type_name else r
-
-
 def to_text(df, column: str) -> Column:
     """Any column as text: text as is, other scalars as Spark writes them, nested values as JSON."""
     from pyspark.sql.types import ArrayType, MapType, StringType, StructType, VariantType

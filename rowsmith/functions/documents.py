@@ -14,14 +14,22 @@ from pyspark.sql import functions as F
 
 _NUMBER_KINDS = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
+_AFTER = "end of document"
+
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
 def parse(text) -> Column:
-    """Parse JSON text to a VARIANT; null when the text is null or malformed."""
-    return F.try_parse_json(_col(text))
+    """Parse JSON text to a VARIANT; null when the text is null, malformed, or goes on after the value.
+
+    Spark's parser stops after the first value, so the text is read as the first
+    of two list elements; the second one is only reached if the text is one value.
+    """
+    both = F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit(f',"{_AFTER}"]')))
+    whole = F.filter(F.array(both), lambda v: F.try_variant_get(v, "$[1]", "string") == _AFTER)
+    return F.try_variant_get(F.get(whole, 0), "$[0]", "variant")
 
 
 def key_path(*keys: str) -> str:
@@ -36,11 +44,6 @@ def get(v: Column, *keys: str) -> Column:
     return F.try_variant_get(v, key_path(*keys), "variant")
 
 
-def as_text(v: Column) -> Column:
-    """A string leaf as text; null for any other kind."""
-    return F.when(F.schema_of_variant(v) == "STRING", F.try_variant_get(v, "$", "string"))
-
-
 def render_text(v: Column) -> Column:
     """Any leaf rendered as text (numbers as written, booleans as words)."""
     return F.try_variant_get(v, "$", "string")

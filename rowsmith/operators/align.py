@@ -3,8 +3,8 @@
 A DataFrame has no row order, so each input names a unique order key.  Its
 rows are numbered 0..n-1 by that key without a global single-partition window:
 
-* fast path: when the key is already dense (count = max - min + 1 for a
-  unique key) the position is ``key - min``, found with one aggregation;
+* fast path: when the caller promises a unique key (``unique_keys``) and it is dense
+  (count = max - min + 1), the position is ``key - min``, found with one aggregation;
 * general path: range-partition by the key, sort inside partitions, number
   rows per partition, checkpoint (range boundaries are sampled, so the
   numbering must be pinned before offsets are derived), and add per-partition
@@ -33,7 +33,7 @@ class Numbered:
     count: int
 
 
-def number_rows(df: DataFrame, order_by: str, partitions: int | None = None, assume_unique: bool = True) -> Numbered:
+def number_rows(df: DataFrame, order_by: str, partitions: int | None = None, assume_unique: bool = False) -> Numbered:
     """Add ``__pos``, the 0-based position of each row by the key ``order_by``.
 
     With ``assume_unique`` (the key holds no value twice) a dense integer key
@@ -79,7 +79,7 @@ def _check_lengths(counts: Sequence[int], on_mismatch: str, what: str) -> None:
 
 
 def zip_rows(inputs: Sequence[DataFrame], order_by: Sequence[str], on_conflict: str = "FAIL",
-             on_mismatch: str = "FAIL") -> DataFrame:
+             on_mismatch: str = "FAIL", unique_keys: bool = False) -> DataFrame:
     """Merge row i of every input into one row.
 
     ``on_conflict`` decides repeated column names: FAIL raises, LEFT keeps the
@@ -87,7 +87,7 @@ def zip_rows(inputs: Sequence[DataFrame], order_by: Sequence[str], on_conflict:
     null.  Unequal lengths fail (or, with ``on_mismatch='SKIP'``, stop at the
     shortest input).
     """
-    numbered = [number_rows(df, key) for df, key in zip(inputs, order_by)]
+    numbered = [number_rows(df, key, assume_unique=unique_keys) for df, key in zip(inputs, order_by)]
     _check_lengths([n.count for n in numbered], on_mismatch, "zip")
     owner: dict[str, int] = {}
     for i, df in enumerate(inputs):
@@ -111,13 +111,14 @@ def zip_rows(inputs: Sequence[DataFrame], order_by: Sequence[str], on_conflict:
     return joined.select(*[F.col(f"in{owner[c]}.`{c}`").alias(c) for c in names])
 
 
-def align_structs(inputs: Sequence[DataFrame], order_by: Sequence[str], on_mismatch: str = "FAIL") -> tuple[DataFrame, list[int]]:
+def align_structs(inputs: Sequence[DataFrame], order_by: Sequence[str], on_mismatch: str = "FAIL",
+                  unique_keys: bool = False) -> tuple[DataFrame, list[int]]:
     """Pair row i of each input as struct columns ``$1`` .. ``$n`` (select's view).
 
     Returns the aligned frame and the input lengths.  With ``on_mismatch='SKIP'``
     alignment stops at the shortest input.
     """
-    numbered = [number_rows(df, key) for df, key in zip(inputs, order_by)]
+    numbered = [number_rows(df, key, assume_unique=unique_keys) for df, key in zip(inputs, order_by)]
     counts = [n.count for n in numbered]
     _check_lengths(counts, on_mismatch, "select")
     sides = [
@@ -143,7 +144,8 @@ def merged_columns(inputs: Sequence[DataFrame]) -> list:
 
 
 def select_rows(inputs: Sequence[DataFrame], order_by: Sequence[str], where=None, fields: dict | None = None,
-                keep_inputs: Sequence[int] = (), on_mismatch: str = "FAIL", on_error: str = "FAIL") -> DataFrame:
+                keep_inputs: Sequence[int] = (), on_mismatch: str = "FAIL", on_error: str = "FAIL",
+                unique_keys: bool = False) -> DataFrame:
     """Align inputs by position, filter, then project — the full positional select.
 
     ``where`` and ``fields`` are built from a function of the aligned frame's
@@ -163,7 +165,10 @@ def select_rows(inputs: Sequence[DataFrame], order_by: Sequence[str], where=None
     for k in keep_inputs:
         if k < 1 or k > n:
             raise RecordError(f"select: keep_inputs index {k} is outside 1..{n}")
-    aligned, _ = align_structs(inputs, order_by, on_mismatch)
+    if n == 1:  # nothing to align, so no positions
+        aligned = inputs[0].select(F.struct(*[F.col(f"`{c}`") for c in inputs[0].columns]).alias("$1"))
+    else:
+        aligned, _ = align_structs(inputs, order_by, on_mismatch, unique_keys)
     structs = [F.col(f"`${i + 1}`") for i in range(n)]
     merged = merged_columns(inputs)
 
@@ -172,14 +177,14 @@ def select_rows(inputs: Sequence[DataFrame], order_by: Sequence[str], where=None
 
     pred = build(where) if where is not None else None
     checked = {name: build(spec) for name, spec in (fields or {}).items()}
-    errors = [c.error for c in checked.values()]
-    if pred is not None:
-        errors.insert(0, F.coalesce(pred.error, F.when(pred.value.isNull(), F.lit("predicate is null"))))
-    err = F.coalesce(*errors) if errors else F.lit(None).cast("string")
+    err = F.coalesce(F.lit(None).cast("string"), *[c.error for c in checked.values()])
+    if pred is not None:  # rows that the predicate rules out are never projected, so they cannot fail
+        undecided = F.coalesce(pred.error, F.when(pred.value.isNull(), F.lit("predicate is null")))
+        err = F.when(undecided.isNotNull(), undecided).when(pred.value, err)
     if fields:
         body = [c.value.alias(name) for name, c in checked.items()]
-        for k in keep_inputs:
-            body += [F.col(f"`${k}`")[c].alias(c) for c in inputs[k - 1].columns if c not in checked]
+        owner = {c: k for k in keep_inputs for c in inputs[k - 1].columns if c not in checked}  # later inputs win
+        body += [F.col(f"`${k}`")[c].alias(c) for c, k in owner.items()]
     else:
         body = merged
     cols = [*body, err.alias("__error")]
@@ -206,7 +211,7 @@ def select_rows(inputs: Sequence[DataFrame], order_by: Sequence[str], where=None
 
 
 def zip_records(inputs: Sequence[DataFrame], order_by: Sequence[str], record: str = "record",
-                on_conflict: str = "FAIL", on_mismatch: str = "FAIL") -> DataFrame:
+                on_conflict: str = "FAIL", on_mismatch: str = "FAIL", unique_keys: bool = False) -> DataFrame:
     """Merge loosely typed records (a VARIANT object column ``record``) by position.
 
     A conflict is a key present in more than one record of a row, whatever
@@ -214,7 +219,7 @@ def zip_records(inputs: Sequence[DataFrame], order_by: Sequence[str], record: st
     record's value, RIGHT the last one's, and SKIP drops the row.  The
     result has the position and the merged ``record``.
     """
-    numbered = [number_rows(df, key) for df, key in zip(inputs, order_by)]
+    numbered = [number_rows(df, key, assume_unique=unique_keys) for df, key in zip(inputs, order_by)]
     _check_lengths([n.count for n in numbered], on_mismatch, "zip")
     sides = [n.frame.select(F.col(POS).alias(f"__p{i}"),
                             F.try_variant_get(F.col(record), "$", "map<string,variant>").alias(f"__m{i}"))

@@ -28,7 +28,7 @@ def run_enrich_orders_with_scores(spark: SparkSession, sf_dir: str) -> JobResult
     o, s = _inputs(spark, sf_dir)
     # Only the fields the rule reads travel through the position join.
     o, s = o.select("rec_no", "order_ref", "total"), s.select("rec_no", "score")
-    aligned, _ = align.align_structs([o, s], ["rec_no", "rec_no"])
+    aligned, _ = align.align_structs([o, s], ["rec_no", "rec_no"], unique_keys=True)
     total = casts.to_decimal(F.col("`$1`.total"))
     pred = logic.left_and(
         logic.compare(total, ">", F.lit(100).cast(casts.WORK_DECIMAL)),
@@ -58,13 +58,13 @@ def enrich_orders_with_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def merge_order_score_feeds(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merge order and score at the same position; the score feed wins shared names."""
     o, s = _inputs(spark, sf_dir)
-    return align.zip_rows([o, s], ["rec_no", "rec_no"], on_conflict="RIGHT")
+    return align.zip_rows([o, s], ["rec_no", "rec_no"], unique_keys=True, on_conflict="RIGHT")
 
 
 def zip_orders_scores_left(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merge order and score at the same position; the order feed wins shared names."""
     o, s = _inputs(spark, sf_dir)
-    return align.zip_rows([o, s], ["rec_no", "rec_no"], on_conflict="LEFT")
+    return align.zip_rows([o, s], ["rec_no", "rec_no"], unique_keys=True, on_conflict="LEFT")
 
 
 def run_zip_conflict_skip(spark: SparkSession, sf_dir: str) -> JobResult:
@@ -72,7 +72,7 @@ def run_zip_conflict_skip(spark: SparkSession, sf_dir: str) -> JobResult:
     o, s = _inputs(spark, sf_dir)
     a = o.select("rec_no", "order_ref", "total")
     b = s.select("rec_no", "order_ref", "score")  # rec_no orders B; it is not one of B's fields
-    aligned, _ = align.align_structs([a, b], ["rec_no", "rec_no"])
+    aligned, _ = align.align_structs([a, b], ["rec_no", "rec_no"], unique_keys=True)
     left, right = F.col("`$1`"), F.col("`$2`")
     conflict = left["order_ref"].isNotNull() & right["order_ref"].isNotNull()
     flagged = aligned.select(
@@ -99,7 +99,7 @@ def select_scores_keep_inputs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Aligned projection of score and a scored flag, with every order field copied beside it."""
     o, s = _inputs(spark, sf_dir)
     s = s.select("rec_no", "score", "status")
-    aligned, _ = align.align_structs([o, s], ["rec_no", "rec_no"])
+    aligned, _ = align.align_structs([o, s], ["rec_no", "rec_no"], unique_keys=True)
     return aligned.select(
         *[F.col("`$1`")[c].alias(c) for c in o.columns],
         F.col("`$2`.score").alias("score"),
@@ -112,7 +112,7 @@ def run_select_truncated_scores(spark: SparkSession, sf_dir: str) -> JobResult:
     o, s = _inputs(spark, sf_dir)
     scored = s.where(F.col("status") == "scored")
     aligned, counts = align.align_structs([o.select("rec_no"), scored.select("rec_no", "score")],
-                                          ["rec_no", "rec_no"], on_mismatch="SKIP")
+                                          ["rec_no", "rec_no"], unique_keys=True, on_mismatch="SKIP")
     result = aligned.select(
         F.col("`$1`.rec_no").alias("order_rec_no"),
         F.col("`$2`.rec_no").alias("score_rec_no"),
@@ -133,7 +133,7 @@ def zip_filter_map_chain(spark: SparkSession, sf_dir: str, out_dir: str | None =
     """Three stored steps: zip orders with scores, keep scored rows, map to typed columns."""
     out = out_dir or run_folder(spark, "zip_filter_map_chain")
     o, s = _inputs(spark, sf_dir)
-    align.zip_rows([o, s], ["rec_no", "rec_no"], on_conflict="RIGHT").write.parquet(f"{out}/merged")
+    align.zip_rows([o, s], ["rec_no", "rec_no"], unique_keys=True, on_conflict="RIGHT").write.parquet(f"{out}/merged")
     merged = spark.read.parquet(f"{out}/merged")
     merged.where(logic.equals("status", F.lit("scored"))).write.parquet(f"{out}/filtered")
     filtered = spark.read.parquet(f"{out}/filtered")
@@ -150,7 +150,7 @@ def binary_handoff_select(spark: SparkSession, sf_dir: str, out_dir: str | None
     """Merge by position (later input wins), hand off as a binary file, read typed fields back."""
     out = out_dir or run_folder(spark, "binary_handoff_select")
     o, s = _inputs(spark, sf_dir)
-    aligned, _ = align.align_structs([o, s], ["rec_no", "rec_no"])
+    aligned, _ = align.align_structs([o, s], ["rec_no", "rec_no"], unique_keys=True)
     record_files.write_binary(aligned.select(*align.merged_columns([o, s])), f"{out}/merged")
     return record_files.read_binary(spark, f"{out}/merged").select("rec_no", "order_ref", "score", "status")
 

@@ -15,14 +15,14 @@ from rowsmith.errors import JobResult
 from rowsmith.functions import documents as doc
 from rowsmith.functions.casts import NUMERIC_TEXT
 from rowsmith.operators.records import with_column_once
-from rowsmith.sources.work import read_table, spread_for_cpu
+from rowsmith.sources.work import read_table
 
 PRODUCT_TYPE = "struct<product_name:string,product_id:bigint,sku:string,price:double,quantity:bigint>"
 
 
 def account_docs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Documents with ``v``, the parsed VARIANT (parsed once per row)."""
-    docs = spread_for_cpu(read_table(spark, sf_dir, "account_docs").select("doc_id", "doc"))
+    docs = read_table(spark, sf_dir, "account_docs").select("doc_id", "doc")
     return with_column_once(docs, "v", doc.parse("doc")).drop("doc")
 
 

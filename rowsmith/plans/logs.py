@@ -18,7 +18,7 @@ from rowsmith.functions.casts import NUMERIC_TEXT
 from rowsmith.functions.patterns import compile_pattern
 from rowsmith.operators import logs as lp
 from rowsmith.sources.text import JSON_STRING_LINE, unquote
-from rowsmith.sources.work import checkpoint_root, read_table, run_folder, spread_for_cpu
+from rowsmith.sources.work import checkpoint_root, read_table, run_folder
 
 APP_LOG = "/var/log/app/orders.log"
 ZEEK_CONN = "/opt/zeek/logs/current/conn.log"
@@ -54,8 +54,8 @@ RFC5424 = (
 
 
 def log_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The shipped log lines, spread over all cores when the input has few splits."""
-    return spread_for_cpu(read_table(spark, sf_dir, "log_lines"))
+    """The shipped log lines."""
+    return read_table(spark, sf_dir, "log_lines")
 
 
 def utc_time(text: Column, pattern: str) -> Column:
@@ -626,7 +626,7 @@ def bacula_job_logs(spark: SparkSession, sf_dir: str) -> DataFrame:
         "line_id", "logged_at", "daemon", F.col("job_id").try_cast("bigint").alias("job_id"),
         F.when(msg.startswith("Fatal error:"), F.lit("fatal")).when(msg.startswith("Error:"), F.lit("error"))
         .otherwise(F.lit("info")).alias("severity"),
-        F.when(msg.startswith("Start Backup JobId "), F.regexp_extract(msg, r"Job=(\S*)", 1)).alias("job_name"),
+        F.when(msg.startswith("Start Backup JobId "), F.nullif(F.regexp_extract(msg, r"Job=(\S*)", 1), F.lit(""))).alias("job_name"),
         msg.alias("message"),
     )
 
@@ -669,7 +669,7 @@ WITH m AS (
 SELECT line_id, r.logged_at, r.daemon, CAST(r.job_id AS BIGINT) AS job_id,
        CASE WHEN starts_with(r.message, 'Fatal error:') THEN 'fatal'
             WHEN starts_with(r.message, 'Error:') THEN 'error' ELSE 'info' END AS severity,
-       CASE WHEN starts_with(r.message, 'Start Backup JobId ') THEN regexp_extract(r.message, 'Job=(\S*)', 1) END AS job_name,
+       CASE WHEN starts_with(r.message, 'Start Backup JobId ') THEN nullif(regexp_extract(r.message, 'Job=(\S*)', 1), '') END AS job_name,
        r.message
 FROM m
 """

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowsmith.errors import JobResult, Policy, raise_on_first_failure
-from rowsmith.functions import casts, lists, logic
+from rowsmith.functions import arith, casts, lists, logic
 from rowsmith.functions.casts import WORK_DECIMAL
 from rowsmith.operators import records
 from rowsmith.sources import records as record_files
@@ -186,11 +186,11 @@ def line_amounts(spark: SparkSession, sf_dir: str) -> DataFrame:
     rows = rows.where(F.col("item").isNotNull())
     price = casts.to_decimal(F.col("item.price"), "decimal(28,10)")
     total = casts.to_decimal(F.col("total"), "decimal(28,10)")
-    qty = F.col("item.quantity").cast("decimal(20,0)")
+    amount = arith.multiply(price, F.col("item.quantity"))
     return rows.select(
         "rec_no",
         F.col("item_pos").cast("int"),
-        F.round(price.value * qty, 4).cast("decimal(38,4)").alias("line_amount"),
+        F.round(amount.value, 4).cast("decimal(38,4)").alias("line_amount"),
         F.round(F.try_divide(price.value, total.value), 10).cast("decimal(38,10)").alias("share"),
         (price.error.isNotNull() | total.error.isNotNull()).alias("failed"),
     )
@@ -218,7 +218,7 @@ CAST_FIELDS = ["total_dec", "total_float", "total_int", "created_ts", "active_bo
 def cast_order_fields(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Strict casts of order text; each failure nulls its field and is listed in failed_fields."""
     checked = {
-        "total_dec": casts.to_decimal("total").map(lambda v: F.round(v, 2).try_cast("decimal(18,2)")),
+        "total_dec": casts.to_rounded("total", 2, "decimal(18,2)"),
         "total_float": casts.to_double("total"),
         "total_int": casts.to_long("total"),
         "created_ts": casts.to_timestamp("createdAt"),
@@ -256,7 +256,7 @@ def map_keep_original_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
         src,
         {
             "customer_id": customer_id(),
-            "total": casts.to_decimal("total").map(lambda v: F.round(v, 2).try_cast("decimal(18,2)")),
+            "total": casts.to_rounded("total", 2, "decimal(18,2)"),
         },
         keep_original=True,
         on_error=Policy.NULL,
@@ -346,12 +346,12 @@ def order_field_rejects(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def strict_order_cast(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Strict casts that fail the whole job on the first bad record (smallest rec_no)."""
-    total = casts.to_decimal("total")
+    total = casts.to_rounded("total", 2, "decimal(18,2)")
     ts = casts.to_timestamp("createdAt")
     active = casts.to_boolean("active")
     typed = orders(spark, sf_dir).select(
         "rec_no",
-        F.round(total.value, 2).try_cast("decimal(18,2)").alias("total"),
+        total.value.alias("total"),
         ts.value.alias("created_at"),
         active.value.alias("is_active"),
         F.coalesce(

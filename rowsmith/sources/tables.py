@@ -65,22 +65,22 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 
 
 def merge_latest(spark: SparkSession, table: str, updates: DataFrame, keys: Sequence[str],
-                 order: Sequence[str], batch: int | None = None) -> DataFrame:
+                 order: Sequence[str], batch: tuple[str, int] | None = None) -> DataFrame:
     """Upsert ``updates`` into ``table`` by ``keys``; the greatest ``order`` wins.
 
-    ``batch`` numbers the snapshot so a replayed batch (for example a streaming
-    micro-batch after a restart) rewrites nothing: a snapshot that is already
-    complete is taken as done.
+    ``batch`` names the updates, as a stream's name and the number of its
+    micro-batch.  A batch that a complete snapshot already holds (a replay after
+    a restart) rewrites nothing; the same number from another stream is merged.
     """
     snaps = snapshots(spark, table)
-    target = batch if batch is not None else (max(snaps) + 1 if snaps else 0)
-    if target in snaps:
-        return spark.read.parquet(snaps[target])
-    previous = [n for n in snaps if n < target]
+    mark = f"{_ATTEMPT}{batch[0]}.{batch[1]}." if batch is not None else _ATTEMPT
+    if batch is not None and any(path.rsplit("/", 1)[-1].startswith(mark) for path in snaps.values()):
+        return spark.read.parquet(snaps[max(snaps)])
+    target = max(snaps) + 1 if snaps else 0
     combined = updates
-    if previous:
-        combined = spark.read.parquet(snaps[max(previous)]).unionByName(updates)
+    if snaps:
+        combined = spark.read.parquet(snaps[max(snaps)]).unionByName(updates)
     merged = latest_per_key(combined, keys, order)
-    path = f"{table}/{_SNAPSHOT}{target}/{_ATTEMPT}{uuid.uuid4().hex}"
+    path = f"{table}/{_SNAPSHOT}{target}/{mark}{uuid.uuid4().hex}"
     merged.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)

@@ -40,17 +40,3 @@ def table_path(sf_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, sf_dir: str, name: str):
     """Read table ``name`` from a folder of Parquet tables."""
     return spark.read.parquet(table_path(sf_dir, name))
-
-
-def spread_for_cpu(df, few: int = 64):
-    """Spread a small input over all cores before CPU-heavy row work (regex, JSON parsing).
-
-    Only when the input has very few splits — fewer than both the session's
-    default parallelism and ``few`` (a small file that Parquet splits into a
-    couple of row groups).  Larger inputs are already parallel enough, so
-    this never reshuffles a big table: at scale it is a no-op.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < min(cores, few):
-        return df.repartition(min(cores, 4 * few))
-    return df

@@ -8,6 +8,7 @@ available-now pass into fresh folders and return the output table.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -116,14 +117,17 @@ def start_product_upsert_stream(spark: SparkSession, source_dir: str, table: str
                                 available_now: bool = True, files_per_trigger: int = 64) -> StreamingQuery:
     """Merge each micro-batch's products priced above 500 into ``table`` (newest fetch wins).
 
-    Snapshots are numbered by micro-batch id, so a batch replayed after a
-    restart finds its snapshot complete and merges nothing twice.
+    Snapshots are marked with the stream (known by its checkpoint folder) and the
+    micro-batch, so a batch replayed after a restart merges nothing twice, while a
+    new stream over an existing table adds to it.
     """
+    stream = hashlib.sha256(checkpoint.encode()).hexdigest()[:16]
+
     def merge(batch: DataFrame, batch_id: int) -> None:
         p = with_column_once(batch, "v", doc.parse("body"))
         recs, bad_pages = pages.records_of(p, "products")
         kept, bad = pages.expensive_candidates(recs)
-        merge_latest(spark, table, kept, ["id"], pages.NEWEST, batch=batch_id)
+        merge_latest(spark, table, kept, ["id"], pages.NEWEST, batch=(stream, batch_id))
         (bad_pages.unionByName(bad).write.mode("errorifexists")
          .parquet(f"{table}_quarantine/batch={batch_id}/attempt={uuid.uuid4().hex}"))
 

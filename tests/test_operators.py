@@ -14,7 +14,7 @@ from rowsmith.functions import casts
 from rowsmith.functions.patterns import PatternError, compile_pattern
 from rowsmith.operators import align, records
 from rowsmith.operators import logs as lp
-from rowsmith.sources.tables import merge_latest, read_latest
+from rowsmith.sources.tables import merge_latest, read_latest, snapshots
 from rowsmith.streaming import jobs as streams
 
 
@@ -138,8 +138,11 @@ def test_merge_is_the_same_in_one_batch_or_many(spark):
     expect = sorted(tuple(r) for r in whole.collect())
     assert expect == [(1, "b", 3), (2, "e", 2), (3, None, 1)]
     assert sorted(tuple(r) for r in read_latest(spark, many).collect()) == expect
-    replayed = merge_latest(spark, many, df, ["id"], ["t", "v"], batch=1)
-    assert replayed.count() == 2
+    newer = spark.createDataFrame([(1, "z", 9)], df.schema)
+    expect[0] = (1, "z", 9)
+    for _ in range(2):  # the first batch of a new stream is merged, its replay is not
+        assert merge_latest(spark, many, newer, ["id"], ["t", "v"], batch=("s", 0)).count() == 3
+    assert len(snapshots(spark, many)) == 4
     assert sorted(tuple(r) for r in read_latest(spark, many).collect()) == expect
 
 

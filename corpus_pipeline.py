@@ -32,12 +32,10 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 20 words and more that an earlier document, or the same one, already has.
 
-    Texts without repeats stay as they are; ``n_chars`` follows the new text. Rows must have distinct ids.
+    Texts without repeats stay as they are; ``n_chars`` follows a text that was cut.
     """
-    cut = cut_repeats(docs, keep_layout=True).where("n_removed > 0").select("doc_id", F.col("text").alias("cut_text"))
-    new = F.coalesce("cut_text", "text")
-    changed = {"text": new, "n_chars": F.when(F.col("cut_text").isNull(), F.col("n_chars")).otherwise(F.char_length("cut_text"))}
-    return docs.join(cut, "doc_id", "left").select(*(changed.get(c, F.col(c)).cast(docs.schema[c].dataType).alias(c) for c in docs.columns))
+    cut = cut_repeats(docs, keep_layout=True)
+    return cut.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.char_length("text").cast("long")).otherwise(F.col("n_chars"))).select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -24,6 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,13 +67,17 @@ def cut_repeats(
     Earlier means in a document of smaller id, or further left in the same one. Words are runs of
     characters other than ASCII white space, compared as they are. Windows are judged on the input.
 
-    Returns ``id_column, text, n_words, n_removed``: the kept words joined by one space, or, with
-    ``keep_layout``, the text with the cut words and the space after them taken out.
+    Returns all columns, with the cut text in place of the text, and ``n_words`` and ``n_removed`` (in place of
+    existing columns of these names). The text is the kept words joined by one space, or, with ``keep_layout``, the
+    text with the cut words and the space after them taken out.
 
     A null text stays null and has no words; texts shorter than the window stay whole. Rows of null id
-    stay whole and count for nobody. Rows that repeat an id count as one document. Other columns are ignored.
+    stay whole and count for nobody. Rows that repeat an id count as one document.
     """
-    docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
+    columns = [c for c in docs.columns if c not in ("n_words", "n_removed")]
+    # the other columns travel as one, so the text is shuffled once for all steps
+    rest = F.struct(*(F.col(c) for c in columns if c != text_column))
+    docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"), rest.alias("rest"))
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_chunks(batches, "text"):
@@ -85,7 +90,7 @@ def cut_repeats(
                 ["prefix", "id", "word"],
             )
 
-    known = docs.where("id is not null")
+    known = docs.select("id", "text").where("id is not null")
     leaves = (
         known.mapInArrow(suffixes, "prefix long, id long, word int")
         .groupBy("prefix")
@@ -102,6 +107,8 @@ def cut_repeats(
             start, chosen, _ = _windows(words, window, prefix)
             text = np.searchsorted(words.first, start, "right") - 1
             below = _not_listed(chosen, text, words, batch.column("leaves"))
+            # rows without an id are left out here, not by a filter: so both uses of ``marked`` share one shuffle
+            below &= batch.column("id").is_valid().to_numpy(zero_copy_only=False)[text]
             start, text = start[below], text[below]
             if len(start):
                 whole, other = run_hashes(words.hash, window), run_hashes(words.hash, window, seed=1)
@@ -111,8 +118,7 @@ def cut_repeats(
                 )
 
     firsts = (
-        marked.where("id is not null")
-        .mapInArrow(deep_suffixes, "node long, node2 long, id long, word int")
+        marked.mapInArrow(deep_suffixes, "node long, node2 long, id long, word int")
         .groupBy("node", "node2")
         .agg(F.min(F.struct("id", "word")).alias("first"))
         .groupBy(F.col("first.id").alias("id"))
@@ -136,15 +142,13 @@ def cut_repeats(
             valid = batch.column("text").is_valid()
             texts = pa.LargeStringArray.from_buffers(len(sizes), pa.py_buffer(ends), pa.py_buffer(data)).cast(pa.string())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.compute.if_else(valid, texts, None), pa.array(sizes.astype(np.int64)), pa.array(lost.astype(np.int64))],
-                ["id", "text", "n_words", "n_removed"],
+                [batch.column("rest"), pc.if_else(valid, texts, None), pa.array(sizes.astype(np.int64)), pa.array(lost.astype(np.int64))],
+                ["rest", "text", "n_words", "n_removed"],
             )
 
-    return (
-        marked.join(firsts, "id", "left")
-        .mapInArrow(cut, "id long, text string, n_words long, n_removed long")
-        .withColumnRenamed("id", id_column)
-    )
+    schema = docs.select("rest", "text", F.lit(0).cast("long").alias("n_words"), F.lit(0).cast("long").alias("n_removed")).schema
+    done = marked.join(firsts, "id", "left").mapInArrow(cut, schema)
+    return done.select(*(F.col("text").alias(c) if c == text_column else F.col("rest")[c].alias(c) for c in columns), "n_words", "n_removed")
 
 
 def _kept_bytes(words: Words, gone: np.ndarray, keep_layout: bool) -> tuple[np.ndarray, np.ndarray]:
@@ -173,5 +177,5 @@ def _kept_bytes(words: Words, gone: np.ndarray, keep_layout: bool) -> tuple[np.n
 
 def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Cut repeated 20-word passages from all documents; report sizes and the hash of what is left."""
-    out = cut_repeats(read_table(spark, sf_dir, "documents"))
+    out = cut_repeats(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
     return out.select("doc_id", "n_words", "n_removed", F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("kept_sha256"))

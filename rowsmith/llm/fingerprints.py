@@ -7,9 +7,11 @@ and comparing two trees from the root down leads to the paragraphs that differ.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowsmith.operators.records import with_column_once
+
 #: Up to three words; none but the last ends a sentence.
 PHRASE = r"(?:\S*+(?<![.!?])\s++){0,2}+\S++\s*+|\s++"
 #: A text starts with finer leaves, up to four characters of a word, so that short texts have several too.
@@ -22,23 +24,30 @@ def _hex(value: Column, digits: int) -> Column:
     return F.right(F.lpad(F.lower(F.hex(value)), 16, "0"), F.lit(digits))
 
 
-def merkle_tree(text: Column) -> Column:
-    """The tree of a text as a struct: ``root`` (hex), ``sections`` and ``paragraphs`` (hashes in order), ``leaves`` (a list for each paragraph).
-
-    A null text counts as empty, and an empty text has one empty paragraph. The root also covers the exact text, so white space counts.
-    """
-    text = F.coalesce(text, F.lit(""))
-    lines = F.split(text, "\n")
+def phrase_hashes(text: Column) -> Column:
+    """The leaves of a text: a list of hashes for each paragraph. A null text counts as empty, and an empty text has one empty paragraph."""
 
     def leaves(part: Column, pattern: str) -> Column:
         return F.transform(F.regexp_extract_all(part, F.lit(pattern), F.lit(0)), lambda leaf: F.xxhash64(leaf).bitwiseAND(F.lit(0xFFFFFF)).cast("int"))
 
-    leaf = F.transform(lines, lambda line, i: F.when(i > 0, leaves(line, PHRASE)).otherwise(F.concat(leaves(F.left(line, F.lit(FINE)), SCRAP), leaves(F.substr(line, F.lit(FINE + 1)), PHRASE))))
+    def paragraph(line: Column, i: Column) -> Column:
+        return F.when(i > 0, leaves(line, PHRASE)).otherwise(F.concat(leaves(F.left(line, F.lit(FINE)), SCRAP), leaves(F.substr(line, F.lit(FINE + 1)), PHRASE)))
+
+    return F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), paragraph)
+
+
+def with_merkle_tree(df: DataFrame, name: str, text: str) -> DataFrame:
+    """Add the tree of column ``text`` as the struct ``name``: ``root`` (hex), ``sections`` and ``paragraphs`` (hashes in order), ``leaves``.
+
+    The root also covers the exact text, so white space counts. A column of that name is replaced.
+    """
+    df = with_column_once(df, name, phrase_hashes(F.col(text)))
+    leaf = F.col(name)
     paragraphs = F.transform(leaf, lambda own: F.xxhash64(own))
-    starts = F.sequence(F.lit(1), F.size(lines), F.lit(SECTION))
+    starts = F.sequence(F.lit(1), F.size(leaf), F.lit(SECTION))
     sections = F.transform(starts, lambda i: F.xxhash64(F.slice(paragraphs, i, SECTION)))
-    root = F.concat(_hex(F.xxhash64(sections), 16), F.left(F.sha2(text.cast("binary"), 256), F.lit(16)))
-    return F.struct(root.alias("root"), sections.alias("sections"), paragraphs.alias("paragraphs"), leaf.alias("leaves"))
+    root = F.concat(_hex(F.xxhash64(sections), 16), F.left(F.sha2(F.coalesce(F.col(text), F.lit("")).cast("binary"), 256), F.lit(16)))
+    return df.withColumn(name, F.struct(root.alias("root"), sections.alias("sections"), paragraphs.alias("paragraphs"), leaf.alias("leaves")))
 
 
 def fingerprint(tree: Column) -> Column:

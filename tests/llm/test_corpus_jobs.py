@@ -120,7 +120,7 @@ def test_fingerprints_tell_equal_texts_and_locate_edits(spark):
     lines = [f"Line {i} says something of its own, number {i * 7}. And more." for i in range(40)]
     edited = [*lines[:20], "Something else stands here.", *lines[21:]]
     rows = spark.createDataFrame([("\n".join(lines), "\n".join(edited)), ("", None), ("a b", "a  b")], "one string, other string")
-    trees = rows.select(fingerprints.merkle_tree(F.col("one")).alias("a"), fingerprints.merkle_tree(F.col("other")).alias("b"))
+    trees = fingerprints.with_merkle_tree(fingerprints.with_merkle_tree(rows, "a", "one"), "b", "other")
     got = trees.select(fingerprints.changed_paragraphs(F.col("a"), F.col("b")), fingerprints.likeness(F.col("a"), F.col("b")), (fingerprints.fingerprint(F.col("a")) == fingerprints.fingerprint(F.col("b")))).collect()
     assert got[0][0] == [20] and 0.9 < got[0][1] < 1 and not got[0][2]
     assert got[1][1:] == (1.0, True) and got[1][0] == []

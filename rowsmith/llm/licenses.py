@@ -71,18 +71,16 @@ def find_licenses(
         .groupBy("id", "notice", "label", "exact", "pairs", (F.col("word") - F.col("at")).alias("diagonal"))
         .agg(F.collect_set("at").alias("found"), F.min("word").alias("first"), F.max("word").alias("last"))
     )
-    span = ["id", "label", "exact", "first", "last", "score"]
-    whole = votes.where("exact and size(found) = pairs").withColumn("score", F.lit(1.0))
+    # a phrase has one diagonal and all its pairs; a notice joins neighbouring diagonals
     along = Window.partitionBy("id", "notice").orderBy("diagonal")
-    apart = F.coalesce((F.col("diagonal") - F.lag("diagonal").over(along) > drift).cast("int"), F.lit(1))
-    merged = (
-        votes.where("not exact").withColumn("apart", apart).withColumn("run", F.sum("apart").over(along))
-        .groupBy("id", "notice", "label", "exact", "pairs", "run")
-        .agg(F.size(F.array_distinct(F.flatten(F.collect_list("found")))).alias("n"), F.min("first").alias("first"), F.max("last").alias("last"))
-        .withColumn("score", F.col("n") / F.col("pairs")).where(F.col("score") >= covered)
+    gap = F.col("diagonal") - F.lag("diagonal").over(along)
+    runs = votes.withColumn("apart", F.coalesce((F.col("exact") | (gap > drift)).cast("int"), F.lit(1))).withColumn("run", F.sum("apart").over(along))
+    spans = (
+        runs.groupBy("id", "notice", "label", "exact", "pairs", "run")
+        .agg(F.size(F.array_distinct(F.flatten(F.collect_list("found")))).alias("n"), F.min("first").alias("first_word"), (F.max("last") + 2).alias("end_word"))
+        .withColumn("score", F.col("n") / F.col("pairs")).where(F.col("score") >= F.when(F.col("exact"), 1.0).otherwise(covered))
     )
-    found = whole.select(*span).union(merged.select(*span))
-    return found.select(F.col("id").alias(id_column), "label", "exact", F.col("first").alias("first_word"), (F.col("last") + 2).alias("end_word"), "score")
+    return spans.select(F.col("id").alias(id_column), "label", "exact", "first_word", "end_word", "score")
 
 
 def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -87,6 +87,12 @@ def run_zip_conflict_skip(spark: SparkSession, sf_dir: str) -> JobResult:
     return JobResult(result, counter_frame=counters)
 
 
+def zip_three_feeds(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Orders and the outputs of two scorers, row by row; the later feed wins on shared names, even with a null."""
+    feeds = [read_table(spark, sf_dir, name) for name in ("api_orders", "order_scores", "order_rescores")]
+    return align.zip_rows(feeds, ["rec_no"] * 3, on_conflict="RIGHT", unique_keys=True)
+
+
 def zip_conflict_skip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merge sparse records by position, dropping pairs where both sides carry a shared field.
 

@@ -345,11 +345,11 @@ def order_field_rejects(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def strict_order_cast(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Strict casts that fail the whole job on the first bad record (smallest rec_no)."""
+    """Strict casts of the settled feed that fail the whole job on the first bad record (smallest rec_no)."""
     total = casts.to_rounded("total", 2, "decimal(18,2)")
     ts = casts.to_timestamp("createdAt")
     active = casts.to_boolean("active")
-    typed = orders(spark, sf_dir).select(
+    typed = read_table(spark, sf_dir, "settled_orders").select(
         "rec_no",
         total.value.alias("total"),
         ts.value.alias("created_at"),

@@ -77,7 +77,7 @@ def test_traces_attach_to_nearest_head_across_blocks(spark):
     assert got[0][5] == "java.lang.IllegalStateException: bad\n\tat a.B.c(B.java:9)"
 
 
-def test_strict_cast_names_the_smallest_failing_record(spark, sf):
+def test_strict_cast_names_the_smallest_failing_record(spark, sf, tmp_path):
     rows = spark.read.parquet(os.path.join(sf, "api_orders.parquet")).select("rec_no", "total", "createdAt", "active").collect()
     num = re.compile(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?")
     iso = re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})")
@@ -92,8 +92,21 @@ def test_strict_cast_names_the_smallest_failing_record(spark, sf):
     bad = [r.rec_no for r in rows if (r.total is not None and not num.fullmatch(r.total))
            or (r.createdAt is not None and not (iso.fullmatch(r.createdAt) and real_instant(r.createdAt)))
            or (r.active is not None and r.active.lower() not in ("true", "false"))]
+    # the raw feed in place of the settled one
+    spark.read.parquet(os.path.join(sf, "api_orders.parquet")).write.parquet(str(tmp_path / "settled_orders.parquet"))
     with pytest.raises(RecordError, match=f"record {min(bad)} failed"):
-        orders.strict_order_cast(spark, sf)
+        orders.strict_order_cast(spark, str(tmp_path))
+
+
+def test_strict_cast_loads_a_clean_feed_whole(spark, sf):
+    assert orders.strict_order_cast(spark, sf).count() == spark.read.parquet(os.path.join(sf, "settled_orders.parquet")).count()
+
+
+def test_three_feeds_merge_by_position_and_the_last_one_wins(spark, sf):
+    merged = aligned.zip_three_feeds(spark, sf)
+    last = spark.read.parquet(os.path.join(sf, "order_rescores.parquet"))
+    assert len(merged.columns) == 17 and merged.count() == last.count()
+    assert merged.select(*last.columns).exceptAll(last).count() == 0
 
 
 ALL_JOBS = [

@@ -15,6 +15,8 @@ from typing import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowsmith.sources.work import run_folder
+
 
 class Policy(str, Enum):
     """What to do with a row whose expression failed."""
@@ -82,6 +84,15 @@ class JobResult:
         row = self.counter_frame.first()
         return row.asDict() if row is not None else {}
 
+    def with_side_outputs(self, job: str) -> DataFrame:
+        """Store rejects, counters and further tables in a new run folder of ``job``; return the main result."""
+        folder = run_folder(self.result.sparkSession, job)
+        tables = {"rejects": self.rejects, "counters": self.counter_frame, **self.extras}
+        for name, table in tables.items():
+            if isinstance(table, DataFrame):
+                table.write.parquet(f"{folder}/{name}")
+        return self.result
+
     def write(self, folder: str, fmt: str = "parquet") -> dict:
         """Write ``result`` and ``rejects`` under ``folder`` (which must not exist yet); return the counters.
 

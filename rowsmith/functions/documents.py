@@ -117,6 +117,16 @@ def walk(v: Column, *keys: str) -> Column:
     return level
 
 
+def without(v: Column, *keys: str) -> Column:
+    """An object without the field at a key path; every other field stays.  All steps on the way must be objects."""
+    fields = F.try_variant_get(v, "$", "map<string,variant>")
+    others = F.map_filter(fields, lambda name, _: name != keys[0])
+    if len(keys) > 1:
+        inner = without(get(v, keys[0]), *keys[1:])
+        others = F.map_concat(others, F.create_map(F.lit(keys[0]), inner))
+    return F.to_variant_object(others)
+
+
 def number_as_double(v: Column) -> Column:
     """A JSON number as a double, null for other kinds."""
     return F.when(is_number(v), F.try_variant_get(v, "$", "double"))

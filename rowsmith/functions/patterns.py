@@ -17,6 +17,7 @@ which group holds which field.  Matching runs inside Spark's regex functions.
 from __future__ import annotations
 
 import re
+from pathlib import Path
 from dataclasses import dataclass
 
 # RFC 3986: characters of a path segment, and those that a query or a fragment adds.
@@ -260,12 +261,17 @@ def compile_pattern(pattern: str, definitions: dict[str, str] | None = None, nam
 
 
 def read_definitions(text: str) -> dict[str, str]:
-    """Token definitions in the usual file layout: ``NAME regex`` per line, ``#`` comments."""
-    defs: dict[str, str] = {}
-    for line in text.splitlines():
-        line = line.strip()
-        if not line or line.startswith("#"):
-            continue
-        name, _, body = line.partition(" ")
-        defs[name] = body.strip()
-    return defs
+    """Token definitions in the usual file layout: a name, white space and a regex per line.
+
+    Names are upper-case letters, digits and ``_``; lines that do not start with one are ignored.
+    """
+    return dict(re.findall(r"^([A-Z0-9_]+)[ \t]+(\S.*?)[ \t\r]*$", text, re.MULTILINE))
+
+
+def read_definition_folder(folder: str | Path) -> dict[str, str]:
+    """Token definitions of all files in a local folder, read in order of file name; a later file wins."""
+    found: dict[str, str] = {}
+    for file in sorted(Path(folder).iterdir()):
+        if file.is_file():
+            found |= read_definitions(file.read_text(encoding="utf-8"))
+    return found

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowsmith.errors import JobResult
-from rowsmith.functions import casts, logic
+from rowsmith.functions import casts, lists, logic
 from rowsmith.operators import align
 from rowsmith.sources import records as record_files
 from rowsmith.sources.work import read_table, run_folder
@@ -50,9 +50,9 @@ def run_enrich_orders_with_scores(spark: SparkSession, sf_dir: str) -> JobResult
 def enrich_orders_with_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep aligned pairs with total > 100 and score > 0.8; undecidable pairs are quarantined.
 
-    Main result only; ``run_enrich_orders_with_scores`` also gives rejects and counters.
+    Rejects and counters are stored in the run folder; ``run_enrich_orders_with_scores`` gives them as tables.
     """
-    return run_enrich_orders_with_scores(spark, sf_dir).result
+    return run_enrich_orders_with_scores(spark, sf_dir).with_side_outputs("enrich_orders_with_scores")
 
 
 def merge_order_score_feeds(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -96,9 +96,9 @@ def zip_three_feeds(spark: SparkSession, sf_dir: str) -> DataFrame:
 def zip_conflict_skip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merge sparse records by position, dropping pairs where both sides carry a shared field.
 
-    Main result only; ``run_zip_conflict_skip`` also gives rejects and counters.
+    Rejects and counters are stored in the run folder; ``run_zip_conflict_skip`` gives them as tables.
     """
-    return run_zip_conflict_skip(spark, sf_dir).result
+    return run_zip_conflict_skip(spark, sf_dir).with_side_outputs("zip_conflict_skip")
 
 
 def select_scores_keep_inputs(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -124,15 +124,16 @@ def run_select_truncated_scores(spark: SparkSession, sf_dir: str) -> JobResult:
         F.col("`$2`.rec_no").alias("score_rec_no"),
         F.col("`$2`.score").alias("score"),
     )
-    return JobResult(result, extras={"input_lengths": counts})
+    lengths = spark.range(1).select(F.lit(counts[0]).cast("bigint").alias("orders"), F.lit(counts[1]).cast("bigint").alias("scores"))
+    return JobResult(result, counter_frame=lengths, extras={"input_lengths": counts})
 
 
 def select_truncated_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Pair orders with successful scores by position, stopping at the shorter input.
 
-    Main result only; ``run_select_truncated_scores`` also gives rejects and counters.
+    Rejects and counters are stored in the run folder; ``run_select_truncated_scores`` gives them as tables.
     """
-    return run_select_truncated_scores(spark, sf_dir).result
+    return run_select_truncated_scores(spark, sf_dir).with_side_outputs("select_truncated_scores")
 
 
 def zip_filter_map_chain(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -225,3 +226,33 @@ WITH o AS (SELECT row_number() OVER (ORDER BY rec_no) AS pos FROM api_orders),
      s AS (SELECT rec_no, order_ref, score, status, row_number() OVER (ORDER BY rec_no) AS pos FROM order_scores)
 SELECT rec_no, order_ref, score, status FROM o JOIN s USING (pos)
 """
+
+
+def task_run_counters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Run report of a flow of four tasks: select, map, unnest, aggregate; records in error are skipped.
+
+    All counts come from one aggregation over the aligned feeds.
+    """
+    o, s = _inputs(spark, sf_dir)
+    pairs, _ = align.align_structs([o.select("rec_no", "active", "country", "items"), s.select("rec_no", "score")], ["rec_no", "rec_no"], unique_keys=True)
+    score, order = F.col("`$2`.score"), F.col("`$1`")
+    prices = F.transform(order["items"], lambda item: item["price"])
+    chosen = F.coalesce(score > 0.5, F.lit(False))
+    mapped = chosen & casts.to_boolean(order["active"]).error.isNull()
+    size = F.when(mapped & order["items"].isNotNull(), F.size(prices)).otherwise(0)
+    n = pairs.agg(
+        F.count(F.lit(1)).alias("pairs"), F.count_if(score.isNull()).alias("unscored"), F.count_if(chosen).alias("chosen"),
+        F.count_if(mapped).alias("mapped"), F.coalesce(F.sum(size), F.lit(0)).alias("elements"),
+        F.coalesce(F.sum(F.when(size > 0, lists.bad_numbers(prices))), F.lit(0)).alias("bad_prices"),
+        F.count_distinct(F.when(size > 0, F.struct(order["country"]))).alias("countries"),
+    )
+    col, none = F.col, F.lit(0)
+    tasks = {
+        "select": (col("pairs"), col("unscored"), col("pairs") - col("chosen"), col("chosen")),
+        "map": (col("chosen"), col("chosen") - col("mapped"), col("chosen") - col("mapped"), col("mapped")),
+        "unnest": (col("mapped"), none, none, col("elements")),
+        "aggregate": (col("elements"), col("bad_prices"), col("bad_prices"), col("countries")),
+    }
+    names = ("processed", "failed", "dropped", "written")
+    rows = [F.struct(F.lit(task).alias("task"), *(c.cast("bigint").alias(name) for c, name in zip(counts, names))) for task, counts in tasks.items()]
+    return n.select(F.inline(F.array(*rows)))

@@ -72,9 +72,9 @@ def run_event_batch_totals(spark: SparkSession, sf_dir: str) -> JobResult:
 def event_batch_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Count, sum and mean (half-even, 2 places) per batch; batches holding nulls are quarantined.
 
-    Main result only; ``run_event_batch_totals`` also gives rejects and counters.
+    Rejects and counters are stored in the run folder; ``run_event_batch_totals`` gives them as tables.
     """
-    return run_event_batch_totals(spark, sf_dir).result
+    return run_event_batch_totals(spark, sf_dir).with_side_outputs("event_batch_totals")
 
 
 def event_rows(df: DataFrame) -> DataFrame:

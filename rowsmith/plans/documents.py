@@ -101,9 +101,9 @@ def run_decode_account_docs(spark: SparkSession, sf_dir: str) -> JobResult:
 def decode_account_docs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One record per document (or per element of a top-level array) with account summary fields.
 
-    Main result only; ``run_decode_account_docs`` also gives rejects and counters.
+    Rejects and counters are stored in the run folder; ``run_decode_account_docs`` gives them as tables.
     """
-    return run_decode_account_docs(spark, sf_dir).result
+    return run_decode_account_docs(spark, sf_dir).with_side_outputs("decode_account_docs")
 
 
 def run_account_order_value(spark: SparkSession, sf_dir: str) -> JobResult:
@@ -139,18 +139,27 @@ def run_account_order_value(spark: SparkSession, sf_dir: str) -> JobResult:
 def account_order_value(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Sum of price times quantity over every product of each document (double arithmetic).
 
-    Main result only; ``run_account_order_value`` also gives rejects and counters.
+    Rejects and counters are stored in the run folder; ``run_account_order_value`` gives them as tables.
     """
-    return run_account_order_value(spark, sf_dir).result
+    return run_account_order_value(spark, sf_dir).with_side_outputs("account_order_value")
 
 
-def account_products_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run_account_products_rows(spark: SparkSession, sf_dir: str) -> JobResult:
     """One row per product reached by walking accounts, orders and products."""
-    d, _ = _parsed(spark, sf_dir)
+    d, quarantine = _parsed(spark, sf_dir)
     rows = d.select("doc_id", F.posexplode(products_of(F.col("v"))).alias("ordinal", "p"))
-    return rows.select("doc_id", F.col("ordinal").cast("int"), product_struct(F.col("p")).alias("s")).select(
+    result = rows.select("doc_id", F.col("ordinal").cast("int"), product_struct(F.col("p")).alias("s")).select(
         "doc_id", "ordinal", "s.*"
     )
+    return JobResult(result, quarantine)
+
+
+def account_products_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """One row per product reached by walking accounts, orders and products.
+
+    Text that is not JSON is stored in the run folder.
+    """
+    return run_account_products_rows(spark, sf_dir).with_side_outputs("account_products_rows")
 
 
 def account_sku_column(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -163,23 +172,41 @@ def account_sku_column(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def account_product_path_whole(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run_account_product_path_whole(spark: SparkSession, sf_dir: str) -> JobResult:
     """Each document's products kept whole as one list (documents without products give no row)."""
-    d, _ = _parsed(spark, sf_dir)
+    d, quarantine = _parsed(spark, sf_dir)
     products = F.transform(products_of(F.col("v")), product_struct)
-    return d.select("doc_id", products.cast(f"array<{PRODUCT_TYPE}>").alias("products")).where(F.size("products") > 0)
+    result = d.select("doc_id", products.cast(f"array<{PRODUCT_TYPE}>").alias("products")).where(F.size("products") > 0)
+    return JobResult(result, quarantine)
 
 
-def account_order_skus_nested(spark: SparkSession, sf_dir: str) -> DataFrame:
+def account_product_path_whole(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's products kept whole as one list (documents without products give no row).
+
+    Text that is not JSON is stored in the run folder.
+    """
+    return run_account_product_path_whole(spark, sf_dir).with_side_outputs("account_product_path_whole")
+
+
+def run_account_order_skus_nested(spark: SparkSession, sf_dir: str) -> JobResult:
     """Per order, the list of its product SKUs, keeping the nesting."""
-    d, _ = _parsed(spark, sf_dir)
+    d, quarantine = _parsed(spark, sf_dir)
     orders = doc.walk(F.col("v"), "Account", "Order")
     nested = F.transform(
         orders,
         lambda o: F.filter(F.transform(doc.items(doc.get(o, "Product")), lambda p: text_of(doc.get(p, "SKU"))),
                            lambda s: s.isNotNull()),
     )
-    return d.select("doc_id", nested.alias("skus_by_order")).where(F.size("skus_by_order") > 0)
+    result = d.select("doc_id", nested.alias("skus_by_order")).where(F.size("skus_by_order") > 0)
+    return JobResult(result, quarantine)
+
+
+def account_order_skus_nested(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per order, the list of its product SKUs, keeping the nesting.
+
+    Text that is not JSON is stored in the run folder.
+    """
+    return run_account_order_skus_nested(spark, sf_dir).with_side_outputs("account_order_skus_nested")
 
 
 def run_assert_container_kinds(spark: SparkSession, sf_dir: str) -> JobResult:
@@ -208,9 +235,9 @@ def run_assert_container_kinds(spark: SparkSession, sf_dir: str) -> JobResult:
 def assert_container_kinds(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Account must be an object and Account.Order a list; other shapes are rejected with a reason.
 
-    Main result only; ``run_assert_container_kinds`` also gives rejects and counters.
+    Rejects and counters are stored in the run folder; ``run_assert_container_kinds`` gives them as tables.
     """
-    return run_assert_container_kinds(spark, sf_dir).result
+    return run_assert_container_kinds(spark, sf_dir).with_side_outputs("assert_container_kinds")
 
 
 def run_require_product_quantity(spark: SparkSession, sf_dir: str) -> JobResult:
@@ -244,9 +271,9 @@ def run_require_product_quantity(spark: SparkSession, sf_dir: str) -> JobResult:
 def require_product_quantity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Products with a required Quantity (missing fails, null passes) and an optional Price.
 
-    Main result only; ``run_require_product_quantity`` also gives rejects and counters.
+    Rejects and counters are stored in the run folder; ``run_require_product_quantity`` gives them as tables.
     """
-    return run_require_product_quantity(spark, sf_dir).result
+    return run_require_product_quantity(spark, sf_dir).with_side_outputs("require_product_quantity")
 
 
 def run_account_orders_unnest_null(spark: SparkSession, sf_dir: str) -> JobResult:
@@ -269,9 +296,32 @@ def run_account_orders_unnest_null(spark: SparkSession, sf_dir: str) -> JobResul
 def account_orders_unnest_null(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Explode Account.Order; an Order that is present but not a list gives one null row.
 
-    Main result only; ``run_account_orders_unnest_null`` also gives rejects and counters.
+    Rejects and counters are stored in the run folder; ``run_account_orders_unnest_null`` gives them as tables.
     """
-    return run_account_orders_unnest_null(spark, sf_dir).result
+    return run_account_orders_unnest_null(spark, sf_dir).with_side_outputs("account_orders_unnest_null")
+
+
+def run_account_orders_keep_account(spark: SparkSession, sf_dir: str) -> JobResult:
+    """One row per order of an account, beside the whole document without its order list."""
+    d, quarantine = _objects(spark, sf_dir)
+    v = F.col("v")
+    account, order = doc.get(v, "Account"), doc.get(v, "Account", "Order")
+    reason = F.when(present(account) & ~doc.is_object(account), F.lit("Account is not an object")).when(
+        present(order) & ~doc.is_list(order), F.lit("Order is not a list"))
+    d = d.withColumn("reason", reason)
+    listed = d.where("reason is null").where(F.size(doc.as_list(order)) > 0)
+    rows = with_column_once(listed, "rest", doc.to_json_text(doc.without(v, "Account", "Order"))).select(
+        "doc_id", "rest", F.posexplode(doc.as_list(order)).alias("order_pos", "o"))
+    result = rows.select(
+        "doc_id", F.col("order_pos").cast("int"), text_of(doc.get(F.col("o"), "OrderID")).alias("order_id"),
+        F.coalesce(doc.to_json_text(F.col("o")), F.lit("null")).alias("order"), "rest",
+    )
+    return JobResult(result, quarantine.unionByName(d.where("reason is not null").select("doc_id", "reason")))
+
+
+def account_orders_keep_account(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """One row per order beside the rest of its account; documents in error are stored in the run folder."""
+    return run_account_orders_keep_account(spark, sf_dir).with_side_outputs("account_orders_keep_account")
 
 
 # --- reference SQL (DuckDB, tables registered as views under their names) ------------------

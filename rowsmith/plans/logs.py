@@ -10,13 +10,16 @@ when one host sends a large share of the lines.
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rowsmith.errors import JobResult
 from rowsmith.functions.casts import NUMERIC_TEXT
-from rowsmith.functions.patterns import compile_pattern
+from rowsmith.functions.patterns import compile_pattern, read_definition_folder
 from rowsmith.operators import logs as lp
+from rowsmith.operators.records import with_column_once
 from rowsmith.sources.text import JSON_STRING_LINE, unquote
 from rowsmith.sources.work import checkpoint_root, read_table, run_folder
 
@@ -122,9 +125,9 @@ def run_app_log_records(spark: SparkSession, sf_dir: str, out_dir: str | None =
 def app_log_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Parse the application log and store the parsed rows; counts processed lines and written rows.
 
-    Main result only; ``run_app_log_records`` also gives rejects and counters.
+    Rejects and counters are stored in the run folder; ``run_app_log_records`` gives them as tables.
     """
-    return run_app_log_records(spark, sf_dir).result
+    return run_app_log_records(spark, sf_dir).with_side_outputs("app_log_records")
 
 
 def log_level_counts_by_host(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -206,6 +209,24 @@ def custom_token_parse(spark: SparkSession, sf_dir: str) -> DataFrame:
     return lp.parse_lines(src, "line", cp, keep=("line_id",), prefilter="order ")
 
 
+# Token files for order acceptance lines, and the tokens that override them.
+TOKEN_FOLDER = Path(__file__).parent / "order_tokens"
+CUSTOMER_TOKEN = {"CUSTID": "u-[0-9]{7}"}
+ACCEPTED_BY_SERVICE = (
+    r"%{LOGLEVEL:level} \[%{SERVICE:service}\] order %{ORDERREF:order_ref} accepted for %{CUSTID:customer} total=%{AMOUNT:amount}"
+)
+
+
+def pattern_folder_parse(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Order acceptance lines parsed with tokens from a folder of pattern files.
+
+    Tokens given in code override the files, and the files override built-in
+    tokens.  A pattern that names an unknown token fails before any line is read.
+    """
+    cp = compile_pattern(ACCEPTED_BY_SERVICE, definitions=read_definition_folder(TOKEN_FOLDER) | CUSTOMER_TOKEN)
+    return lp.parse_lines(log_lines(spark, sf_dir), "line", cp, keep=("line_id",), prefilter=" accepted for ")
+
+
 # --- web access ------------------------------------------------------------
 
 def access_records(df: DataFrame, keep=("line_id",)) -> DataFrame:
@@ -303,6 +324,77 @@ def syslog_optional_pid(spark: SparkSession, sf_dir: str) -> DataFrame:
     return out.select("line_id", "syslog_host", "program", F.coalesce(F.col("pid"), F.lit("")).alias("pid"), "message")
 
 
+SESSION = BSD_SYSLOG.replace(
+    "(?<message>.*)", r"(?<module>[^\s(]+)\((?<caller>[^)]*)\): session (?<action>\S+) for user (?<user>[^\s()\[\]]+)")
+CRON_RUN = BSD_SYSLOG.replace("(?<message>.*)", r"\((?<user>[^\s()\[\]]+)\) (?<action>[A-Z][A-Z ]*) \((?<command>.*)\)")
+
+
+def session_cron_logs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Login sessions and scheduled jobs from syslog: who did what on which host."""
+    out = lp.first_match(log_lines(spark, sf_dir), "line", [SESSION, CRON_RUN], labels=["session", "cron"],
+                         keep=("line_id",), label_column="kind")
+    return out.select("line_id", "kind", "logged_at", "syslog_host", "program", F.col("pid").try_cast("int").alias("pid"),
+                      "user", "action", "module", "caller", "command")
+
+
+# --- one timeline for all layouts ---------------------------------------------------
+
+_MONTH_NAMES = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
+_MON = "(" + "|".join(_MONTH_NAMES) + ")"
+_CLOCK = r"([0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?)"
+_OFFSET = r"(?:(Z)| ?([+-][0-9]{2}):?([0-9]{2})(?![0-9]))?"
+# Layout name -> (regex, its groups as "year|month|day|clock").
+TIME_LAYOUTS = {
+    "iso": (rf"([0-9]{{4}})-([0-9]{{2}})-([0-9]{{2}})[T ]{_CLOCK}", "$1|$2|$3|$4"),
+    "http": (rf"([0-9]{{2}})/{_MON}/([0-9]{{4}}):{_CLOCK}", "$3|$2|$1|$4"),
+    "day": (rf"([0-9]{{2}})(?:-{_MON}-| {_MON} )([0-9]{{4}}) {_CLOCK}", "$4|$2$3|$1|$5"),
+    "bsd": (rf"{_MON} +([0-9]{{1,2}}) {_CLOCK}", "|$1|$2|$3"),
+    "short": (rf"([0-9]{{2}})-{_MON} ([0-9]{{2}}:[0-9]{{2}})", "|$2|$1|$3:00"),
+}
+EPOCH_START = r"^\[?([0-9]{10}(?:\.[0-9]+)?)(?![0-9])"
+
+
+def event_time(line: Column, near: Column) -> Column:
+    """The leftmost possible time in a line, as a struct of ``layout`` and ``time``; null when there is none.
+
+    A time without an offset is UTC.  One without a year takes the year that
+    brings it nearest to ``near``.
+    """
+    ungrouped = [regex.replace("(?:", "(").replace("(", "(?:") for regex, _ in TIME_LAYOUTS.values()]
+    anywhere = rf"(?<![0-9])(?:{'|'.join(ungrouped)})(?![0-9])(?:Z| ?[+-][0-9]{{2}}:?[0-9]{{2}}(?![0-9]))?"
+
+    def parts(text: Column) -> Column:
+        for name, (regex, order) in TIME_LAYOUTS.items():
+            zone = regex.count("(") - regex.count("(?") + 1
+            text = F.regexp_replace(text, rf"^{regex}{_OFFSET}\z", f"{name}|{order}|${zone}${zone + 1}|${zone + 2}")
+        return F.split(text, r"\|", -1)
+
+    def resolved(part: Column) -> Column:
+        month = F.coalesce(F.nullif(F.array_position(F.array(*map(F.lit, _MONTH_NAMES)), part[2]), F.lit(0)).cast("string"), part[2])
+        zone = F.when(part[5].isin("", "Z"), F.lit("Z")).otherwise(F.concat(part[5], F.lit(":"), part[6]))
+        years = F.when(part[1] == "", F.transform(F.sequence(F.lit(-4), F.lit(4)), lambda n: (F.year(near) + n).cast("string"))).otherwise(F.array(part[1]))
+        times = F.array_compact(F.transform(years, lambda y: F.concat(y, F.lit("-"), month, F.lit("-"), part[3], F.lit("T"), part[4], zone).try_cast("timestamp")))
+        nearest = F.array_min(F.transform(times, lambda t: F.struct(F.abs(F.unix_micros(t) - F.unix_micros(near)).alias("gap"), t.alias("time"))))
+        return F.struct(part[0].alias("layout"), nearest["time"].alias("time"))
+
+    epoch = F.nullif(F.regexp_extract(line, EPOCH_START, 1), F.lit(""))
+    # one step after the other, so each regex runs once for each candidate
+    candidates = F.transform(F.transform(F.regexp_extract_all(line, F.lit(anywhere), F.lit(0)), parts), resolved)
+    return F.when(epoch.isNotNull(), F.struct(F.lit("epoch").alias("layout"), epoch_time(epoch).alias("time"))).otherwise(
+        F.get(F.filter(candidates, lambda c: c["time"].isNotNull()), 0))
+
+
+def log_event_times(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The UTC event time of every shipped line, whatever its layout, and how late the line arrived."""
+    lines = log_lines(spark, sf_dir).select("line_id", "shipped_at", "line")
+    timed = with_column_once(lines, "found", event_time(F.col("line"), F.col("shipped_at")))
+    at = F.date_trunc("millisecond", F.col("found.time"))
+    return timed.select(
+        "line_id", at.alias("event_time"), F.col("found.layout").alias("layout"),
+        F.floor((F.unix_micros("shipped_at") - F.unix_micros(at)) / 1000).alias("lag_ms"),
+    )
+
+
 # --- application frames and servers ---------------------------------------------
 
 JAVA_ID = r"[\p{L}_$][\p{L}\p{N}_$]*"
@@ -400,9 +492,9 @@ def run_zeek_conn_logs(spark: SparkSession, sf_dir: str) -> JobResult:
 def zeek_conn_logs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Tab-separated connection records as typed columns; malformed records rejected and counted.
 
-    Main result only; ``run_zeek_conn_logs`` also gives rejects and counters.
+    Rejects and counters are stored in the run folder; ``run_zeek_conn_logs`` gives them as tables.
     """
-    return run_zeek_conn_logs(spark, sf_dir).result
+    return run_zeek_conn_logs(spark, sf_dir).with_side_outputs("zeek_conn_logs")
 
 
 EXIM_ARRIVAL = r"(?<exim_time>[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}) (?<exim_id>\S+) <= (?<sender>\S+)(?<rest>.*)"

@@ -51,9 +51,9 @@ def run_avg_order_total_by_country(spark: SparkSession, sf_dir: str) -> JobResul
 def avg_order_total_by_country(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Average order total per country (exact, 10 decimals); bad totals quarantined.
 
-    Main result only; ``run_avg_order_total_by_country`` also gives rejects and counters.
+    Rejects and counters are stored in the run folder; ``run_avg_order_total_by_country`` gives them as tables.
     """
-    return run_avg_order_total_by_country(spark, sf_dir).result
+    return run_avg_order_total_by_country(spark, sf_dir).with_side_outputs("avg_order_total_by_country")
 
 
 def sku_price_text_range(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -94,9 +94,9 @@ def run_user_spend_whole_units(spark: SparkSession, sf_dir: str) -> JobResult:
 def user_spend_whole_units(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Total spend per customer as a whole number; groups with a fraction are dropped and reported.
 
-    Main result only; ``run_user_spend_whole_units`` also gives rejects and counters.
+    Rejects and counters are stored in the run folder; ``run_user_spend_whole_units`` gives them as tables.
     """
-    return run_user_spend_whole_units(spark, sf_dir).result
+    return run_user_spend_whole_units(spark, sf_dir).with_side_outputs("user_spend_whole_units")
 
 
 def dirty_spend_by_user_null(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -137,9 +137,9 @@ def run_customer_country_totals(spark: SparkSession, sf_dir: str) -> JobResult:
 def customer_country_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per customer and country: orders, exact spend and latest order time; failing records quarantined.
 
-    Main result only; ``run_customer_country_totals`` also gives rejects and counters.
+    Rejects and counters are stored in the run folder; ``run_customer_country_totals`` gives them as tables.
     """
-    return run_customer_country_totals(spark, sf_dir).result
+    return run_customer_country_totals(spark, sf_dir).with_side_outputs("customer_country_totals")
 
 
 # --- per-record expressions ---------------------------------------------------
@@ -375,9 +375,9 @@ def run_active_orders_keep(spark: SparkSession, sf_dir: str) -> JobResult:
 def active_orders_keep(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep active orders; a flag that is not a boolean keeps the row (KEEP policy).
 
-    Main result only; ``run_active_orders_keep`` also gives rejects and counters.
+    Rejects and counters are stored in the run folder; ``run_active_orders_keep`` gives them as tables.
     """
-    return run_active_orders_keep(spark, sf_dir).result
+    return run_active_orders_keep(spark, sf_dir).with_side_outputs("active_orders_keep")
 
 
 ITEM_TYPE = "struct<sku:string,title:string,price:string,quantity:bigint>"
@@ -417,9 +417,9 @@ def run_active_item_rollup(spark: SparkSession, sf_dir: str) -> JobResult:
 def active_item_rollup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Unnest items, keep those priced above 100, and roll up per activity flag.
 
-    Main result only; ``run_active_item_rollup`` also gives rejects and counters.
+    Rejects and counters are stored in the run folder; ``run_active_item_rollup`` gives them as tables.
     """
-    return run_active_item_rollup(spark, sf_dir).result
+    return run_active_item_rollup(spark, sf_dir).with_side_outputs("active_item_rollup")
 
 
 # --- files ------------------------------------------------------------------
@@ -440,6 +440,50 @@ def stage_orders_binary(spark: SparkSession, sf_dir: str, out_dir: str | None =
 
 
 
+# --- amounts and sales -------------------------------------------------------------
+
+def order_amount_due(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Amount due per order: the charged total, or else the sum of the item prices.
+
+    Both are always read, so an unreadable one is reported even where the other would do.
+    """
+    prices = F.transform("items", lambda item: item["price"])
+    total, active = casts.to_decimal("total"), casts.to_boolean("active")
+    due = F.round(F.coalesce(total.value, lists.decimal_sum(lists.decimals(prices))), 2).cast("decimal(38,2)")
+    bad_amount = total.error.isNotNull() | F.coalesce(lists.bad_numbers(prices) > 0, F.lit(False))
+    bad_active = active.error.isNotNull()
+    label = F.concat(F.coalesce("order_ref", F.lit("")), F.lit(" "), F.coalesce(F.lower("active"), F.lit("")))
+    failed = F.array(F.when(bad_amount, F.lit("amount_due")), F.when(bad_active, F.lit("inactive")), F.when(bad_active, F.lit("label")))
+    return orders(spark, sf_dir).select(
+        "rec_no", F.when(~bad_amount, due).alias("amount_due"), (~active.value).alias("inactive"),
+        F.when(~bad_active, label).alias("label"), F.array_compact(failed).alias("failed_fields"),
+    )
+
+
+def run_sku_sales(spark: SparkSession, sf_dir: str) -> JobResult:
+    """Units, revenue and average price per product and currency; sales with an unreadable price are set aside."""
+    sales = orders(spark, sf_dir).select("rec_no", "currency", F.posexplode("items").alias("item_pos", "item"))
+    price = casts.to_decimal(F.col("item.price"), arith.OPERAND)
+    sales = sales.select(
+        "rec_no", "item_pos", F.col("item.sku").alias("sku"), "currency", F.col("item.quantity").alias("quantity"),
+        price.value.alias("price"), price.error.alias("error"), arith.multiply(price, F.col("item.quantity")).value.alias("amount"),
+    )
+    # a failing sale adds nothing, but its group stays
+    good = F.col("error").isNull()
+    result = sales.groupBy("sku", "currency").agg(
+        F.count_if(good).alias("sales"),
+        F.coalesce(F.sum(F.when(good, F.col("quantity"))), F.lit(0)).cast("bigint").alias("units"),
+        F.round(records.exact_sum(F.when(good, F.col("amount"))), 2).cast("decimal(38,2)").alias("revenue"),
+        records.exact_avg(F.when(good, F.col("price")), 10).cast("decimal(38,10)").alias("avg_price"),
+    )
+    return JobResult(result, sales.where(~good).select("rec_no", "item_pos", F.col("error").alias("reason")))
+
+
+def sku_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Units, revenue and average price per product and currency; rejects are stored in the run folder."""
+    return run_sku_sales(spark, sf_dir).with_side_outputs("sku_sales")
+
+
 # --- reference SQL (DuckDB, tables registered as views under their names) ------------------
 
 NUMERIC_TEXT_SQL = r"'[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?'"

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import VariantType
 
-from rowsmith.errors import Checked, Policy, as_checked
+from rowsmith.errors import Checked, Policy, as_checked, first_error
 from rowsmith.functions.casts import WORK_DECIMAL
 
 ERRORS = "__errors"
@@ -189,9 +189,24 @@ def last_non_null(value: Column, order: Column) -> Column:
     return F.max_by(value, F.when(value.isNotNull(), order))
 
 
-def aggregate(df: DataFrame, group_by: Sequence[str], aggregates: Mapping[str, Column],
+def _over_rows(inputs: Mapping[str, tuple[Callable[[Column], Column], Checked]], policy: Policy) -> dict[str, Column]:
+    """Aggregates over checked row values, with a policy for rows whose value failed."""
+    any_error = first_error(*[value.error for _, value in inputs.values()])
+    found = {}
+    for name, (function, value) in inputs.items():
+        if policy == Policy.FAIL:
+            boom = F.raise_error(F.concat(F.lit(f"aggregate: {name}: "), value.error))
+            found[name] = function(F.when(value.failed(), boom).otherwise(value.value))
+        elif policy == Policy.SKIP:
+            found[name] = function(F.when(any_error.isNull(), value.value))
+        else:
+            found[name] = F.when(F.count(value.error) == 0, function(value.value))
+    return found
+
+
+def aggregate(df: DataFrame, group_by: Sequence[str], aggregates: Mapping[str, Column | tuple[Callable[[Column], Column], Checked]],
               result_casts: Mapping[str, Callable[[Column], Checked]] | None = None,
-              on_error: Policy | str = Policy.FAIL) -> DataFrame:
+              on_error: Policy | str = Policy.FAIL, on_row_error: Policy | str = Policy.FAIL) -> DataFrame:
     """Group by key paths and compute aggregates; null and absent keys share a group.
 
     Each key column is named by its path text (``"user.id"`` gives a column
@@ -199,7 +214,14 @@ def aggregate(df: DataFrame, group_by: Sequence[str], aggregates: Mapping[str, C
     function from the finished value to a ``Checked`` value; on failure FAIL
     aborts, SKIP drops the whole group and NULL nulls that field.  Aggregation
     is partial (map-side) first, so a hot key never lands whole in one task.
+
+    An aggregate is a column, or a pair of an aggregate function and the
+    ``Checked`` row value it takes.  For rows whose value failed, ``on_row_error``
+    decides: FAIL aborts, SKIP leaves the row out of every such pair while its
+    group stays, and NULL nulls that aggregate for the group.
     """
+    pairs = {n: a for n, a in aggregates.items() if isinstance(a, tuple)}
+    aggregates = {**aggregates, **_over_rows(pairs, Policy(on_row_error))}
     keys = [F.col(k).alias(k) for k in group_by]
     grouped = df.groupBy(*keys).agg(*[c.alias(n) for n, c in aggregates.items()])
     if not result_casts:

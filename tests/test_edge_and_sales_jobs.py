@@ -8,9 +8,12 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from rowsmith.errors import JobResult
+from rowsmith.functions.casts import to_long
 from rowsmith.functions.patterns import PatternError, compile_pattern, read_definition_folder
+from rowsmith.operators.records import aggregate
 from rowsmith.plans import aligned, documents, edge, logs, orders, pages
 from rowsmith.sources.work import checkpoint_root
 
@@ -175,3 +178,12 @@ def test_side_outputs_are_stored(spark):
     root = Path(checkpoint_root(spark).removeprefix("file:"))
     (run,) = (root / "rowsmith" / "side_output_test").iterdir()
     assert values(spark.read.parquet(str(run / "rejects"))) == [(1,)] and values(spark.read.parquet(str(run / "counters"))) == [(3,)]
+
+
+def test_aggregate_policies_for_unreadable_rows(spark):
+    df = spark.createDataFrame([("a", "1", "5"), ("a", "x", "7"), ("b", "2", "1"), ("c", "y", "1")], "k string, m string, n string")
+    sums = {"m_sum": (F.sum, to_long("m")), "n_sum": (F.sum, to_long("n")), "rows": F.count("*")}
+    assert sorted(values(aggregate(df, ["k"], sums, on_row_error="SKIP"))) == [("a", 1, 5, 2), ("b", 2, 1, 1), ("c", None, None, 1)]
+    assert sorted(values(aggregate(df, ["k"], sums, on_row_error="NULL"))) == [("a", None, 12, 2), ("b", 2, 1, 1), ("c", None, 1, 1)]
+    with pytest.raises(Exception, match="m_sum: not a whole number: [xy]"):
+        aggregate(df, ["k"], sums).collect()

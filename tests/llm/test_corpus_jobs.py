@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import os
 import random
@@ -140,6 +141,32 @@ def test_warc_round_trip_and_audit(spark, tmp_path):
     assert warc.audit_replicas(one, one).collect() == []
 
 
+def test_audit_locates_damaged_stored_bytes(spark, tmp_path):
+    luck = random.Random(7)
+    pages = spark.createDataFrame([(i, f"http://x/{i}", " ".join(str(luck.random()) for _ in range(20))) for i in range(300)], "id int, url string, html string").coalesce(1)
+    warc.write_warc(pages.select(warc.warc_record(F.col("id"), F.col("url"), F.col("html"))), str(tmp_path / "a"))
+    (file,) = (tmp_path / "a").glob("part-*")
+    raw = file.read_bytes()
+    starts = [m.start() for m in re.finditer(re.escape(warc.MEMBER), raw)]
+    assert len(starts) == 300 and gzip.decompress(raw).count(b"WARC/1.1\r\n") == 300
+    # damage made up for the test: in headers, first and last bytes of members, two neighbours, and the first and last record
+    places = {0: 0, 20: 1, 50: 9, 51: 12, 52: 12, 90: 30, 130: 200, 299: 100}
+    damaged = bytearray(raw)
+    for record, place in places.items():
+        damaged[starts[record] + place] ^= 0x55
+    damaged[starts[201] - 2] ^= 0x55
+    for name, ending in (("b", file.name), ("c", "crawl.warc.gz")):
+        (tmp_path / name).mkdir()
+        (tmp_path / name / ending).write_bytes(damaged)
+    (tmp_path / "d").mkdir()
+    (tmp_path / "d" / "crawl.warc.gz").write_bytes(raw)
+    want = {(f"<urn:record:{i}>", "changed") for i in [*places, 200]}
+    for one, two in ("ab", "dc"):
+        found = warc.audit_replicas(*(warc.read_warc(spark, str(tmp_path / name)) for name in (one, two))).collect()
+        assert {(r.record_id, r.status) for r in found} == want and len(found) == len(want)
+        assert {r.offset for r in found} == {starts[i] for i in [*places, 200]}
+
+
 def test_sampled_segmentations_decode_and_repeat(docs):
     model = os.path.join(TOKENIZERS, "piece_bpe_32k.model")
     first = {r.doc_id: r for r in segmentations.sample_segmentations(docs, model).collect()}

@@ -167,6 +167,25 @@ def test_audit_locates_damaged_stored_bytes(spark, tmp_path):
         assert {r.offset for r in found} == {starts[i] for i in [*places, 200]}
 
 
+def test_records_are_cut_by_length_and_keep_their_bytes(spark, tmp_path):
+    # made-up archives: two versions, a record inside a payload, closing blank lines, Latin-1
+    bodies = [b"caf\xe9", b"caf\xe8", b"end\r\n\r\n", b"end", b"", b"in\r\n\r\nWARC/1.0\r\nContent-Length: 3\r\n\r\nabc"]
+    for version in (b"1.0", b"1.1"):
+        records = [b"WARC/%b\r\nWARC-Record-ID: <%d>\r\nContent-Length: %d\r\n\r\n%b\r\n\r\n" % (version, i, len(body), body) for i, body in enumerate(bodies)]
+        for name, data in (("plain.warc", b"".join(records)), ("whole.warc.gz", gzip.compress(b"".join(records))), ("each.warc.gz", b"".join(map(gzip.compress, records)))):
+            folder = tmp_path / version.decode() / name
+            folder.mkdir(parents=True)
+            (folder / name).write_bytes(data)
+            got = warc.read_warc(spark, str(folder)).orderBy("place").select("record_id", F.col("payload").cast("binary"), "whole").collect()
+            assert [(r[0], bytes(r[1]), r[2]) for r in got] == [(f"<{i}>", body, True) for i, body in enumerate(bodies)]
+    # a Latin-1 letter and a lost blank line are differences
+    for name, html in (("one", [b"\xe9", b"x\r\n\r\n", b"same"]), ("two", [b"\xe8", b"x", b"same"])):
+        pages = spark.createDataFrame(list(enumerate(map(bytearray, html))), "id int, html binary").coalesce(1)
+        warc.write_warc(pages.select(warc.warc_record(F.col("id"), F.lit("u"), F.col("html"))), str(tmp_path / name))
+    found = warc.audit_replicas(*(warc.read_warc(spark, str(tmp_path / name)) for name in ("one", "two"))).collect()
+    assert {(r.record_id, r.status) for r in found} == {("<urn:record:0>", "changed"), ("<urn:record:1>", "changed")}
+
+
 def test_sampled_segmentations_decode_and_repeat(docs):
     model = os.path.join(TOKENIZERS, "piece_bpe_32k.model")
     first = {r.doc_id: r for r in segmentations.sample_segmentations(docs, model).collect()}

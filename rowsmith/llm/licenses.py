@@ -4,7 +4,7 @@ Every pair of neighbouring words of every text is hashed and joined to the place
 set of notices. A match at word ``i`` of the text and word ``j`` of a notice votes for the diagonal
 ``i - j``: a notice that is quoted word for word puts all its votes on one. Votes on neighbouring
 diagonals are merged, so a few words more or less do not break a span. The words themselves are
-compared where hashes agree, and the covered share of the notice decides.
+compared where hashes agree, and the number of words to add, drop or change decides.
 
 All of it is SQL functions and joins; only the notices, a table of a few hundred rows, are broadcast.
 """
@@ -22,17 +22,29 @@ from rowsmith.sources.work import read_table
 #: Phrases that count wherever all their words stand one after the other: (label, phrase).
 PHRASES = [("cc-by", "cc by"), ("gpl", "general public license"), ("reserved", "all rights reserved")]
 
-#: Notices that count when most of their word pairs are found close together: (label, notice).
+#: Notices that count when few of their words differ: (label, notice). Words joined by ``_`` tell a license from others and must stand together.
 NOTICES = [
-    ("apache-2.0", "licensed under the apache license version 2 0"),
-    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted"),
-    ("cc-by-nc", "licensed under cc by nc 4 0"),
-    ("cc-by-sa", "licensed under cc by sa 4 0"),
-    ("gpl-3.0", "licensed under the gnu general public license version 3"),
-    ("mit", "released under the mit license"),
-    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
-    ("mpl-2.0", "subject to the terms of the mozilla public license v 2 0"),
-    ("unlicense", "this is free and unencumbered software released into the public domain"),
+    ("apache-2.0", "licensed under the apache_license version 2_0"),
+    ("apache-2.0", "licensed under the apache_license_2_0"),
+    ("apache-2.0", "licensed under the apache_2_0 license"),
+    ("apache-2.0", "spdx_license_identifier_apache_2_0"),
+    ("bsd", "redistribution and use in source_and_binary_forms with or without modification are permitted"),
+    ("cc-by-nc", "licensed under cc_by_nc_4_0"),
+    ("cc-by-nc", "licensed under a creative commons attribution_noncommercial_4_0 international license"),
+    ("cc-by-sa", "licensed under cc_by_sa_4_0"),
+    ("cc-by-sa", "licensed under a creative commons attribution_sharealike_4_0 international license"),
+    ("gpl-3.0", "licensed under the gnu_general_public_license version_3"),
+    ("gpl-3.0", "licensed under the gnu_general_public_license_v3"),
+    ("gpl-3.0", "under the terms of the gnu_general_public_license as published by the free software foundation either version_3 of the license"),
+    ("mit", "released under the mit_license"),
+    ("mit", "licensed under the mit_license"),
+    ("mit", "under the terms of the mit_license"),
+    ("mit", "spdx_license_identifier_mit"),
+    ("mit", "permission is hereby granted free of charge to any person_obtaining a copy of this software"),
+    ("mpl-2.0", "subject to the terms of the mozilla_public_license v_2_0"),
+    ("mpl-2.0", "licensed under the mozilla_public_license_2_0"),
+    ("mpl-2.0", "licensed under the mozilla_public_license version_2_0"),
+    ("unlicense", "this is free and unencumbered_software released into the public domain"),
 ]
 
 _UPPER = "".join(map(chr, range(65, 91)))
@@ -44,43 +56,69 @@ def license_words(text: Column) -> Column:
     return F.filter(parts, lambda word: word != "")
 
 
-def _notice_pairs(spark: SparkSession, phrases: Sequence[tuple[str, str]], notices: Sequence[tuple[str, str]]) -> DataFrame:
-    rows = []
+def _notice_tables(spark: SparkSession, phrases: Sequence[tuple[str, str]], notices: Sequence[tuple[str, str]], words_per_edit: int) -> tuple[DataFrame, DataFrame]:
+    """One row for each notice, and one for each of its word pairs."""
+    rows, pairs = [], []
     for number, (label, text) in enumerate([*phrases, *notices]):
-        words = re.findall(r"[a-z0-9]+", text.lower())
-        rows += [(number, label, number < len(phrases), len(words) - 1, at, *pair) for at, pair in enumerate(zip(words, words[1:]))]
-    table = spark.createDataFrame(rows, "notice int, label string, exact boolean, pairs int, at int, one string, two string")
-    return table.withColumn("pair", F.xxhash64("one", "two"))
+        parts = re.findall(r"([a-z0-9]+)([^a-z0-9]*)", text.lower())
+        words, exact = [word for word, _ in parts], number < len(phrases)
+        needed = [at for at, (_, gap) in enumerate(parts[:-1]) if exact or gap == "_"]
+        edits = 0 if exact else len(words) // words_per_edit
+        rows.append((number, label, exact, edits, needed, words))
+        pairs += [(number, len(words), edits, not needed or at == needed[0], at, *pair) for at, pair in enumerate(zip(words, words[1:]))]
+    table = spark.createDataFrame(pairs, "notice int, length int, reach int, anchor boolean, at int, one string, two string")
+    return spark.createDataFrame(rows, "notice int, label string, exact boolean, allowed int, needed array<int>, wording array<string>"), table.withColumn("pair", F.xxhash64("one", "two"))
+
+
+def _closest(wording: Column, text: Column, allowed: Column) -> Column:
+    """The part of ``text`` (words) that needs the fewest words changed to read like a notice: edits, difference in length, start, length."""
+
+    def letters(words: Column) -> Column:  # one letter for each word, so that letters to edit are words to edit
+        return F.array_join(F.transform(words, lambda word: F.char(F.array_position(wording, word) + 48)), "")
+
+    def compare(start: Column, more: Column) -> Column:
+        size = F.size(wording) + more
+        part = F.substr(letters(text), start + 1, size)
+        return F.struct(F.levenshtein(letters(wording), part).alias("edits"), F.abs(more).alias("more"), start.alias("start"), F.length(part).alias("size"))
+
+    lengths = F.sequence(-allowed, allowed)
+    return F.array_min(F.flatten(F.transform(F.sequence(F.lit(0), 2 * allowed), lambda start: F.transform(lengths, lambda more: compare(start, more)))))
 
 
 def find_licenses(
     docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text",
-    phrases: Sequence[tuple[str, str]] = tuple(PHRASES), notices: Sequence[tuple[str, str]] = tuple(NOTICES), covered: float = 0.8, drift: int = 2,
+    phrases: Sequence[tuple[str, str]] = tuple(PHRASES), notices: Sequence[tuple[str, str]] = tuple(NOTICES), words_per_edit: int = 5,
 ) -> DataFrame:
     """Spans of ``id_column, label, exact, first_word, end_word, score``, one for each place found.
 
-    A phrase (``exact``) needs all its words in a row. A notice needs the share ``covered`` of its word
-    pairs, on diagonals at most ``drift`` apart. ``score`` is the share found. Texts without a finding,
+    A phrase (``exact``) needs all its words in a row. In a notice, one word for each ``words_per_edit`` may be added, dropped or
+    changed. ``score`` is the share of word pairs found. Texts without a finding,
     null and empty ones included, give no row. Rows that repeat an id are searched together, so their ids should differ.
     """
-    pairs = F.broadcast(_notice_pairs(docs.sparkSession, phrases, notices))  # as many rows as the notices have words
+    table, pairs = map(F.broadcast, _notice_tables(docs.sparkSession, phrases, notices, words_per_edit))  # at most as many rows as the notices have words
     words = docs.select(F.col(id_column).alias("id"), license_words(F.col(text_column)).alias("words"))
     rolling = words.select("id", "words", F.posexplode(F.transform("words", lambda word, i: F.xxhash64(word, F.get("words", i + 1)))).alias("word", "pair"))
-    votes = (
-        rolling.join(pairs, "pair").where((F.get("words", F.col("word")) == F.col("one")) & (F.get("words", F.col("word") + 1) == F.col("two")))
-        .groupBy("id", "notice", "label", "exact", "pairs", (F.col("word") - F.col("at")).alias("diagonal"))
-        .agg(F.collect_set("at").alias("found"), F.min("word").alias("first"), F.max("word").alias("last"))
-    )
-    # a phrase has one diagonal and all its pairs; a notice joins neighbouring diagonals
-    along = Window.partitionBy("id", "notice").orderBy("diagonal")
-    gap = F.col("diagonal") - F.lag("diagonal").over(along)
-    runs = votes.withColumn("apart", F.coalesce((F.col("exact") | (gap > drift)).cast("int"), F.lit(1))).withColumn("run", F.sum("apart").over(along))
-    spans = (
-        runs.groupBy("id", "notice", "label", "exact", "pairs", "run")
-        .agg(F.size(F.array_distinct(F.flatten(F.collect_list("found")))).alias("n"), F.min("first").alias("first_word"), (F.max("last") + 2).alias("end_word"))
-        .withColumn("score", F.col("n") / F.col("pairs")).where(F.col("score") >= F.when(F.col("exact"), 1.0).otherwise(covered))
+    # where a notice's own words stand, the text around them is kept for the comparison; the other words are dropped before the shuffle
+    start = F.greatest(F.col("word") - F.col("at") - F.col("reach"), F.lit(0))
+    around = F.struct(start.alias("start"), F.slice("words", start + 1, F.col("length") + 2 * F.col("reach")).alias("words"))
+    matches = rolling.join(pairs, "pair").where((F.get("words", F.col("word")) == F.col("one")) & (F.get("words", F.col("word") + 1) == F.col("two")))
+    matches = matches.select("id", "notice", (F.col("word") - F.col("at")).alias("diagonal"), "at", F.when(F.col("anchor"), around).alias("around"))
+    votes = matches.groupBy("id", "notice", "diagonal").agg(F.collect_set("at").alias("own"), F.max("around").alias("around")).join(table, "notice")
+    # a phrase has one diagonal; a notice joins as many as its edits can reach
+    reach = max((len(re.findall(r"[a-z0-9]+", text.lower())) // words_per_edit for _, text in notices), default=0)
+    near = F.flatten(F.collect_list("own").over(Window.partitionBy("id", "notice").orderBy("diagonal").rangeBetween(-reach, reach)))
+    merged = votes.withColumn("found", F.array_distinct(F.when(F.col("exact"), F.col("own")).otherwise(near)))
+    merged = merged.where(F.col("around").isNotNull() & (F.size(F.array_except("needed", "found")) == 0))
+    first = F.col("around.start") + F.col("span.start")
+    spans = merged.withColumn("span", _closest(F.col("wording"), F.col("around.words"), F.col("allowed"))).where("span.edits <= allowed").select(
+        "id", "label", "exact", F.col("span.edits").alias("edits"), (F.size("found") / (F.size("wording") - 1)).alias("score"), first.alias("first_word"), (first + F.col("span.size")).alias("end_word"),
     )
-    return spans.select(F.col("id").alias(id_column), "label", "exact", "first_word", "end_word", "score")
+    # wordings of one license that overlap are one place, told by the closest of them
+    along = Window.partitionBy("id", "label", "exact").orderBy("first_word", "end_word")
+    apart = F.col("exact") | (F.col("first_word") >= F.max("end_word").over(along.rowsBetween(Window.unboundedPreceding, -1)))
+    places = spans.withColumn("apart", F.coalesce(apart.cast("int"), F.lit(1))).withColumn("place", F.sum("apart").over(along.rowsBetween(Window.unboundedPreceding, 0)))
+    best = places.groupBy("id", "label", "exact", "place").agg(F.max(F.struct(-F.col("edits"), "score", "first_word", "end_word")).alias("best"))
+    return best.select(F.col("id").alias(id_column), "label", "exact", "best.first_word", "best.end_word", "best.score")
 
 
 def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -113,10 +113,24 @@ def test_license_phrases_match_a_plain_search(spark):
     texts = ["CC BY, cc-by and cc by", "All rights reserved. the general Public license", None, "", "cc", "Released under\nthe MIT License!", "released under the old MIT license", "all rights are reserved"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = [(r.doc_id, r.label, r.exact, r.first_word) for r in licenses.find_licenses(docs).collect()]
-    want = [(0, "cc-by", True, 0), (0, "cc-by", True, 2), (0, "cc-by", True, 5), (1, "reserved", True, 0), (1, "gpl", True, 4), (5, "mit", False, 0)]
+    want = [(0, "cc-by", True, 0), (0, "cc-by", True, 2), (0, "cc-by", True, 5), (1, "reserved", True, 0), (1, "gpl", True, 4), (5, "mit", False, 0), (6, "mit", False, 0)]
     assert sorted(got) == sorted(want)
 
 
+def test_license_notices_are_found_in_usual_wordings_and_told_apart(spark):
+    texts = {
+        "Licensed under the MIT License": "mit", "Licensed under the Apache License 2.0": "apache-2.0", "licensed under the Apache License, Version 2.0": "apache-2.0",
+        "Released under the GNU General Public License v3": "gpl-3.0", "This work is licensed under CC BY-NC 4.0.": "cc-by-nc", "SPDX-License-Identifier: MIT": "mit", "licensed by the MIT license": "mit",
+        "Redistribution and use in source and binary forms, with or without any modification, is permitted": "bsd",
+        "licensed under the Apache License, Version 1.0": None, "released under the ACME license": None, "licensed under CC BY-NC-SA 4.0": None,
+        "licensed under the GNU General Public License version 2": None, "licensed under the GNU Lesser General Public License version 3": None,
+        "released under the very old and worn MIT license": None, "under the under the under the MIT license": "mit",
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = [(r.doc_id, r.label) for r in licenses.find_licenses(docs).where("not exact").collect()]
+    assert sorted(got) == [(i, label) for i, label in enumerate(texts.values()) if label]
+
+
 def test_fingerprints_tell_equal_texts_and_locate_edits(spark):
     lines = [f"Line {i} says something of its own, number {i * 7}. And more." for i in range(40)]
     edited = [*lines[:20], "Something else stands here.", *lines[21:]]

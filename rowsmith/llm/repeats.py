@@ -1,18 +1,18 @@
 """Passages that stand in a corpus more than once: keep the first occurrence, cut the rest.
 
-The job walks the generalised suffix tree of the corpus from the root down, but only where the tree
-branches. A node is named by the hash of the words that lead to it, so Spark can group its suffixes
-without holding the text in one place:
+The job groups hashes of word windows at two fixed lengths. It builds no suffix tree and returns no maximal
+repeats: a word is cut if a window of fixed length around it stands earlier, and equal windows tell that
+without longer matches. Below, a suffix is the text from one word on, and a prefix with several suffixes branches:
 
 1. *Short prefixes.* Suffixes are split by a prefix of ``prefix`` words. Only one suffix per
    neighbourhood enters: of every window the suffix whose prefix has the smallest hash. Equal windows
    choose equal suffixes, so none is missed, and about one word in seven is shuffled.
-   A prefix with a single suffix is a leaf: nothing below it repeats.
+   Nothing that starts with a prefix of a single suffix repeats.
 2. *Long prefixes.* Below prefixes that branch, the suffixes are split again by all words of the
-   window. A node at that depth with several suffixes is a repeat; its smallest suffix is the first
+   window. A group with several suffixes is a repeat; its smallest suffix is the first
    occurrence.
 3. *Cutting.* Each document drops the words of windows that lie below a branching prefix and are not
-   the first of their node.
+   the first of their group.
 
 Every grouping is an aggregation that Spark combines before the shuffle, so a passage that a third of
 all documents share costs each task one row.

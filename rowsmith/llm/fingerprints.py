@@ -18,6 +18,8 @@ PHRASE = r"(?:\S*+(?<![.!?])\s++){0,2}+\S++\s*+|\s++"
 SCRAP = r"\S{1,4}+\s*+|\s++"
 FINE = 200
 SECTION = 8
+#: The bits of a leaf that are its hash.
+HASH = 0xFFFFFF
 
 
 def _hex(value: Column, digits: int) -> Column:
@@ -25,10 +27,10 @@ def _hex(value: Column, digits: int) -> Column:
 
 
 def phrase_hashes(text: Column) -> Column:
-    """The leaves of a text: a list of hashes for each paragraph. A null text counts as empty, and an empty text has one empty paragraph."""
+    """The leaves of a text: a list for each paragraph, each leaf a hash of 24 bits below its length. A null text counts as empty, and an empty text has one empty paragraph."""
 
     def leaves(part: Column, pattern: str) -> Column:
-        return F.transform(F.regexp_extract_all(part, F.lit(pattern), F.lit(0)), lambda leaf: F.xxhash64(leaf).bitwiseAND(F.lit(0xFFFFFF)).cast("int"))
+        return F.transform(F.regexp_extract_all(part, F.lit(pattern), F.lit(0)), lambda leaf: F.xxhash64(leaf).bitwiseAND(F.lit(HASH)) + F.shiftleft(F.length(leaf).cast("long"), 24))
 
     def paragraph(line: Column, i: Column) -> Column:
         return F.when(i > 0, leaves(line, PHRASE)).otherwise(F.concat(leaves(F.left(line, F.lit(FINE)), SCRAP), leaves(F.substr(line, F.lit(FINE + 1)), PHRASE)))
@@ -43,7 +45,7 @@ def with_merkle_tree(df: DataFrame, name: str, text: str) -> DataFrame:
     """
     df = with_column_once(df, name, phrase_hashes(F.col(text)))
     leaf = F.col(name)
-    paragraphs = F.transform(leaf, lambda own: F.xxhash64(own))
+    paragraphs = F.transform(leaf, lambda own: F.xxhash64(F.transform(own, lambda part: part.bitwiseAND(F.lit(HASH)).cast("int"))))
     starts = F.sequence(F.lit(1), F.size(leaf), F.lit(SECTION))
     sections = F.transform(starts, lambda i: F.xxhash64(F.slice(paragraphs, i, SECTION)))
     root = F.concat(_hex(F.xxhash64(sections), 16), F.left(F.sha2(F.coalesce(F.col(text), F.lit("")).cast("binary"), 256), F.lit(16)))
@@ -64,10 +66,14 @@ def fingerprint(tree: Column) -> Column:
 
 
 def likeness(one: Column, other: Column) -> Column:
-    """How alike two trees are, from 0 to 1: 1 for equal roots, else twice the shared leaves over all leaves, each counted once."""
+    """How alike two trees are, from 0 to 1: 1 for equal roots, else twice the shared leaves over all leaves, each counted once and by its length."""
+
+    def weight(leaves: Column) -> Column:
+        return F.aggregate(leaves, F.lit(0).cast("long"), lambda total, leaf: total + F.shiftright(leaf, 24))
+
     a, b = F.array_distinct(F.flatten(one["leaves"])), F.array_distinct(F.flatten(other["leaves"]))
-    total = F.size(a) + F.size(b)
-    return F.when(one["root"] == other["root"], 1.0).when(total == 0, 0.0).otherwise(2.0 * F.size(F.array_intersect(a, b)) / total)
+    total = weight(a) + weight(b)
+    return F.when(one["root"] == other["root"], 1.0).when(total == 0, 0.0).otherwise(2.0 * weight(F.array_intersect(a, b)) / total)
 
 
 def changed_paragraphs(one: Column, other: Column) -> Column:

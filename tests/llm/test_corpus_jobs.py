@@ -142,6 +142,15 @@ def test_fingerprints_tell_equal_texts_and_locate_edits(spark):
     assert not got[2][2]
 
 
+def test_likeness_gives_the_opening_its_share(spark):
+    luck = random.Random(4)
+    opening, other, rest, last = ("".join(f"{luck.randrange(10**9):09d} " for _ in range(n)) for n in (20, 20, 40, 40))
+    rows = spark.createDataFrame([(opening + rest, opening + last), (opening + rest, other + rest)], "one string, other string")
+    trees = fingerprints.with_merkle_tree(fingerprints.with_merkle_tree(rows, "a", "one"), "b", "other")
+    shared_opening, shared_rest = (r[0] for r in trees.select(fingerprints.likeness(F.col("a"), F.col("b"))).collect())
+    assert abs(shared_opening - 1 / 3) < 0.1 and abs(shared_rest - 2 / 3) < 0.1
+
+
 def test_warc_round_trip_and_audit(spark, tmp_path):
     pages = spark.createDataFrame([(i, f"http://x/{i}", f"<p>{i}</p>\r\n\r\nmore\n" * (i % 9)) for i in range(400)], "id int, url string, html string").coalesce(2)
     record = warc.warc_record(F.col("id"), F.col("url"), F.col("html")).alias("value")

@@ -6,6 +6,7 @@ run of any length costs the same. All arithmetic is modulo 2^64.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -50,11 +51,16 @@ def _powers_up_to(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers[0], _powers[1]
 
 
-def span_hashes(values: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+def span_hasher(values: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function that hashes the values between given places; its sums are taken once for all calls."""
     power, inverse = _powers_up_to(len(values) + 1)
     total = np.zeros(len(values) + 1, U64)
     np.cumsum(values * power[: len(values)], out=total[1:])
-    return mix((total[end] - total[first]) * inverse[first])
+    return lambda first, end: mix((total[end] - total[first]) * inverse[first])
+
+
+def span_hashes(values: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+    return span_hasher(values)(first, end)
 
 
 @dataclass
@@ -111,3 +117,17 @@ def ranges(start: np.ndarray, length: np.ndarray) -> np.ndarray:
     """The integers from each start on, as many as its length, one range after the other."""
     total = np.cumsum(length)
     return np.arange(total[-1] if len(total) else 0) + np.repeat(start - (total - length), length)
+
+
+def spaced(words: Words, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of the chosen words, one space behind each, and where each begins (with one more entry for the end)."""
+    size = words.end[which] - words.start[which] + 1
+    at = np.concatenate([[0], np.cumsum(size)])
+    data = np.append(words.data, np.uint8(32))[ranges(words.start[which], size)]
+    data[at[1:] - 1] = 32
+    return data, at
+
+
+def strings(data: np.ndarray, at: np.ndarray) -> pa.Array:
+    """Texts that lie one after the other in ``data``, each from its place in ``at`` to the next."""
+    return pa.LargeStringArray.from_buffers(len(at) - 1, pa.py_buffer(at.astype(np.int64)), pa.py_buffer(np.ascontiguousarray(data))).cast(pa.string())

@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rowsmith.operators.records import with_column_once
 from rowsmith.sources.work import read_table
 
 #: Phrases that count wherever all their words stand one after the other: (label, phrase).
@@ -47,6 +48,9 @@ NOTICES = [
     ("unlicense", "this is free and unencumbered_software released into the public domain"),
 ]
 
+#: Words of a text that are matched together.
+BLOCK = 64
+
 _UPPER = "".join(map(chr, range(65, 91)))
 
 
@@ -96,13 +100,23 @@ def find_licenses(
     null and empty ones included, give no row. Rows that repeat an id are searched together, so their ids should differ.
     """
     table, pairs = map(F.broadcast, _notice_tables(docs.sparkSession, phrases, notices, words_per_edit))  # at most as many rows as the notices have words
-    words = docs.select(F.col(id_column).alias("id"), license_words(F.col(text_column)).alias("words"))
-    rolling = words.select("id", "words", F.posexplode(F.transform("words", lambda word, i: F.xxhash64(word, F.get("words", i + 1)))).alias("word", "pair"))
+    # pairs carry a block of the words around them, not the whole text, so a long text takes time in proportion
+    margin = 2 * max((len(re.findall(r"[a-z0-9]+", text.lower())) for _, text in [*phrases, *notices]), default=0)
+    words = with_column_once(docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")), "words", license_words(F.col("text")))
+
+    def block(first: Column) -> Column:
+        start = F.greatest(first - margin, F.lit(0))
+        return F.struct(first.alias("first"), start.alias("start"), F.slice("words", start + 1, first - start + BLOCK + margin).alias("words"))
+
+    blocks = words.where(F.size("words") > 0).select("id", F.explode(F.transform(F.sequence(F.lit(0), F.size("words") - 1, F.lit(BLOCK)), block)).alias("block")).select("id", "block.*")
+    own = F.slice("words", F.col("first") - F.col("start") + 1, BLOCK)
+    pair = F.transform(own, lambda word, i: F.xxhash64(word, F.get("words", F.col("first") - F.col("start") + i + 1)))
+    rolling = blocks.select("id", "start", "words", (F.col("first") - F.col("start")).alias("before"), F.posexplode(pair).alias("place", "pair")).withColumn("word", F.col("before") + F.col("place"))
     # where a notice's own words stand, the text around them is kept for the comparison; the other words are dropped before the shuffle
     start = F.greatest(F.col("word") - F.col("at") - F.col("reach"), F.lit(0))
-    around = F.struct(start.alias("start"), F.slice("words", start + 1, F.col("length") + 2 * F.col("reach")).alias("words"))
+    around = F.struct((F.col("start") + start).alias("start"), F.slice("words", start + 1, F.col("length") + 2 * F.col("reach")).alias("words"))
     matches = rolling.join(pairs, "pair").where((F.get("words", F.col("word")) == F.col("one")) & (F.get("words", F.col("word") + 1) == F.col("two")))
-    matches = matches.select("id", "notice", (F.col("word") - F.col("at")).alias("diagonal"), "at", F.when(F.col("anchor"), around).alias("around"))
+    matches = matches.select("id", "notice", (F.col("start") + F.col("word") - F.col("at")).alias("diagonal"), "at", F.when(F.col("anchor"), around).alias("around"))
     votes = matches.groupBy("id", "notice", "diagonal").agg(F.collect_set("at").alias("own"), F.max("around").alias("around")).join(table, "notice")
     # a phrase has one diagonal; a notice joins as many as its edits can reach
     reach = max((len(re.findall(r"[a-z0-9]+", text.lower())) // words_per_edit for _, text in notices), default=0)
@@ -122,7 +136,7 @@ def find_licenses(
 
 
 def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """For every document: how many license phrases it has and where, and the labels of all notices found."""
+    """For every document: how many license phrases it has and where, and the labels of all notices found. Rows without an id count as one document."""
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
 
     def labels(kept: Column) -> Column:
@@ -133,7 +147,8 @@ def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.max(F.when(F.col("exact"), F.col("first_word"))).alias("last_word"), labels(F.col("exact")).alias("base_labels"), labels(F.lit(True)).alias("labels"), F.max("score").alias("score"),
     )
     sizes = docs.select("doc_id", F.size(license_words(F.col("text"))).cast("long").alias("n_words"))
-    return sizes.join(spans, "doc_id", "left").select(
+    spans = spans.withColumnRenamed("doc_id", "id")
+    return sizes.join(spans, F.col("doc_id").eqNullSafe(F.col("id")), "left").select(
         "doc_id", "n_words", F.coalesce("n_base", F.lit(0)).cast("long").alias("n_base"), F.col("first_word").cast("long").alias("first_word"), F.col("last_word").cast("long").alias("last_word"),
         F.coalesce("base_labels", F.lit("")).alias("base_labels"), F.coalesce("labels", F.lit("")).alias("labels"), F.coalesce("score", F.lit(0.0)).alias("score"),
     )

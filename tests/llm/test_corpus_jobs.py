@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -284,3 +285,26 @@ def test_empty_tables_give_empty_results(spark):
     assert repeats.cut_repeats(docs).collect() == near_duplicates.near_duplicate_groups(docs).collect() == licenses.find_licenses(docs).collect() == []
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     assert toxicity.score_toxicity(docs, toxicity.fit_on_labels(docs, labels)).collect() == []
+
+
+def test_license_scan_takes_time_in_proportion_and_reaches_over_blocks(spark):
+    def seconds(n):
+        text = "word other " * (n // 2)
+        notices = {at: "licensed under the mit license " for at in range(0, n, n // 50)}
+        words = text.split()
+        for at, notice in notices.items():
+            words[at : at + 5] = notice.split()
+        docs, begin = spark.createDataFrame([(1, " ".join(words))], "doc_id long, text string"), time.perf_counter()
+        found = licenses.find_licenses(docs).collect()
+        assert sorted((r.first_word, r.label) for r in found) == [(at, "mit") for at in notices]
+        return time.perf_counter() - begin
+
+    seconds(1000)
+    assert seconds(1_000_000) < 20 * seconds(100_000)
+
+
+def test_license_labels_of_documents_without_an_id(spark, tmp_path):
+    rows = [(None, "All rights reserved"), (4, "cc by"), (5, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    got = {(r.doc_id, r.n_words, r.n_base, r.labels) for r in licenses.document_licenses(spark, str(tmp_path)).collect()}
+    assert got == {(None, 3, 1, "reserved"), (4, 2, 1, "cc-by"), (5, 0, 0, "")}

@@ -1,83 +1,77 @@
-"""Fingerprints of documents: Merkle trees over phrases, paragraphs and sections.
+"""Fingerprints of documents: Merkle trees over words, paragraphs and sections.
 
-A paragraph is a line, its leaves are phrases of up to three words that end with their sentence, and a section is a
+A paragraph is a line, its leaves are its words, each hashed with the word behind it, and a section is a
 run of eight paragraphs. Each node's hash covers its children in order, so equal roots mean equal texts,
-and comparing two trees from the root down leads to the paragraphs that differ. All of it is SQL functions.
+and comparing two trees from the root down leads to the paragraphs that differ.
+
+A fingerprint is the root and a sample of the leaves: those of smallest hash. Two texts choose the same leaves wherever they agree, so two
+fingerprints tell how alike the texts are, and they are short whatever the length of the texts. All of it is SQL functions.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowsmith.operators.records import with_column_once
 
-#: Up to three words; none but the last ends a sentence.
-PHRASE = r"(?:\S*+(?<![.!?])\s++){0,2}+\S++\s*+|\s++"
-#: A text starts with finer leaves, up to four characters of a word, so that short texts have several too.
-SCRAP = r"\S{1,4}+\s*+|\s++"
-FINE = 200
+#: A word with the white space behind it, or the white space a line starts with; very long words are several.
+WORD = r"\S{1,20}+\s*+|\s++"
 SECTION = 8
-#: The bits of a leaf that are its hash.
-HASH = 0xFFFFFF
-
-
-def _hex(value: Column, digits: int) -> Column:
-    return F.right(F.lpad(F.lower(F.hex(value)), 16, "0"), F.lit(digits))
-
-
-def phrase_hashes(text: Column) -> Column:
-    """The leaves of a text: a list for each paragraph, each leaf a hash of 24 bits below its length. A null text counts as empty, and an empty text has one empty paragraph."""
+#: Leaves in a fingerprint, and the hexadecimal digits of the root and of each leaf.
+SAMPLE, ROOT_DIGITS, LEAF_DIGITS = 64, 32, 8
 
-    def leaves(part: Column, pattern: str) -> Column:
-        return F.transform(F.regexp_extract_all(part, F.lit(pattern), F.lit(0)), lambda leaf: F.xxhash64(leaf).bitwiseAND(F.lit(HASH)) + F.shiftleft(F.length(leaf).cast("long"), 24))
 
-    def paragraph(line: Column, i: Column) -> Column:
-        return F.when(i > 0, leaves(line, PHRASE)).otherwise(F.concat(leaves(F.left(line, F.lit(FINE)), SCRAP), leaves(F.substr(line, F.lit(FINE + 1)), PHRASE)))
-
-    return F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), paragraph)
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
 def with_merkle_tree(df: DataFrame, name: str, text: str) -> DataFrame:
-    """Add the tree of column ``text`` as the struct ``name``: ``root`` (hex), ``sections`` and ``paragraphs`` (hashes in order), ``leaves``.
+    """Add the tree of column ``text`` as the struct ``name``: ``root`` (hex), and the hashes in order of ``sections``, ``paragraphs`` and ``leaves`` (a list for each paragraph).
 
-    The root also covers the exact text, so white space counts. A column of that name is replaced.
+    The root also covers the exact text. A null text counts as empty, and an empty text has one empty paragraph. A column of that name is replaced.
     """
-    df = with_column_once(df, name, phrase_hashes(F.col(text)))
-    leaf = F.col(name)
-    paragraphs = F.transform(leaf, lambda own: F.xxhash64(F.transform(own, lambda part: part.bitwiseAND(F.lit(HASH)).cast("int"))))
-    starts = F.sequence(F.lit(1), F.size(leaf), F.lit(SECTION))
-    sections = F.transform(starts, lambda i: F.xxhash64(F.slice(paragraphs, i, SECTION)))
-    root = F.concat(_hex(F.xxhash64(sections), 16), F.left(F.sha2(F.coalesce(F.col(text), F.lit("")).cast("binary"), 256), F.lit(16)))
-    return df.withColumn(name, F.struct(root.alias("root"), sections.alias("sections"), paragraphs.alias("paragraphs"), leaf.alias("leaves")))
+    content = F.coalesce(F.col(text), F.lit(""))
+    words = F.transform(F.split(content, "\n"), lambda line: F.regexp_extract_all(line, F.lit(WORD), F.lit(0)))
+    df = with_column_once(df, name, F.transform(words, lambda own: F.transform(own, lambda word, i: F.xxhash64(word, F.get(own, i + 1)))))
+    paragraphs = F.transform(name, lambda own: F.xxhash64(own))
+    sections = _with(paragraphs, lambda all: F.transform(F.sequence(F.lit(1), F.size(all), F.lit(SECTION)), lambda i: F.xxhash64(F.slice(all, i, SECTION))))
+    root = F.concat(F.lpad(F.lower(F.hex(F.xxhash64(sections))), 16, "0"), F.left(F.sha2(content.cast("binary"), 256), F.lit(16)))
+    return df.withColumn(name, F.struct(root.alias("root"), sections.alias("sections"), paragraphs.alias("paragraphs"), F.col(name).alias("leaves")))
 
 
 def fingerprint(tree: Column) -> Column:
-    """The tree as text: the root, the hash of each section behind ``/``, and the leaves of each paragraph, six digits each, behind ``.``.
-
-    Hashes of paragraphs follow from their leaves.
-    """
+    """The root and up to ``SAMPLE`` leaves of smallest hash, in order, as hexadecimal text."""
+    leaves = F.array_distinct(F.transform(F.flatten(tree["leaves"]), lambda leaf: F.shiftrightunsigned(leaf, 32)))
+    sample = F.transform(F.slice(F.sort_array(leaves), 1, SAMPLE), lambda leaf: F.lpad(F.lower(F.hex(leaf)), LEAF_DIGITS, "0"))
+    return F.concat(tree["root"], F.array_join(sample, ""))
 
-    def paragraph(leaves: Column) -> Column:
-        return F.concat(F.lit("."), F.array_join(F.transform(leaves, lambda leaf: _hex(leaf, 6)), ""))
 
-    part = F.transform(tree["sections"], lambda node, i: F.concat(F.lit("/"), _hex(node, 8), F.array_join(F.transform(F.slice(tree["leaves"], i * SECTION + 1, SECTION), paragraph), "")))
-    return F.concat(tree["root"], F.array_join(part, ""))
+def likeness(one: Column, other: Column) -> Column:
+    """How alike the texts of two fingerprints are, from 0 to 1: twice the shared leaves over the leaves of both, each counted once.
 
+    It is 1 for equal roots, exact if both fingerprints hold all leaves, and else an estimate from the ``SAMPLE`` smallest leaves of both texts.
+    """
 
-def likeness(one: Column, other: Column) -> Column:
-    """How alike two trees are, from 0 to 1: 1 for equal roots, else twice the shared leaves over all leaves, each counted once and by its length."""
+    def leaves(print_: Column) -> Column:
+        return F.regexp_extract_all(F.substr(print_, F.lit(ROOT_DIGITS + 1)), F.lit(f".{{{LEAF_DIGITS}}}"), F.lit(0))
 
-    def weight(leaves: Column) -> Column:
-        return F.aggregate(leaves, F.lit(0).cast("long"), lambda total, leaf: total + F.shiftright(leaf, 24))
+    def shared(both: Column) -> Column:
+        a, b = both["a"], both["b"]
+        whole = (F.size(a) < SAMPLE) & (F.size(b) < SAMPLE)
+        seen = F.when(whole, F.array_union(a, b)).otherwise(F.slice(F.sort_array(F.array_union(a, b)), 1, SAMPLE))
+        return _with(seen, lambda seen: F.struct(F.size(seen).alias("all"), F.size(F.array_intersect(F.array_intersect(a, b), seen)).alias("common")))
 
-    a, b = F.array_distinct(F.flatten(one["leaves"])), F.array_distinct(F.flatten(other["leaves"]))
-    total = weight(a) + weight(b)
-    return F.when(one["root"] == other["root"], 1.0).when(total == 0, 0.0).otherwise(2.0 * weight(F.array_intersect(a, b)) / total)
+    found = _with(F.struct(leaves(one).alias("a"), leaves(other).alias("b")), shared)
+    share = _with(found, lambda n: F.when(n["all"] == 0, 0.0).otherwise(2.0 * n["common"] / (n["all"] + n["common"])))
+    return F.when(F.left(one, F.lit(ROOT_DIGITS)) == F.left(other, F.lit(ROOT_DIGITS)), 1.0).otherwise(share)
 
 
 def changed_paragraphs(one: Column, other: Column) -> Column:
-    """Numbers (from 0) of the paragraphs of ``one`` that differ from the same place in ``other``; only sections that differ are searched."""
+    """Numbers (from 0) of the paragraphs of tree ``one`` that differ from the same place in tree ``other``; only sections that differ are searched."""
     n = F.greatest(F.size(one["sections"]), F.size(other["sections"]))
     differing = F.filter(F.sequence(F.lit(0), n - 1), lambda i: ~F.get(one["sections"], i).eqNullSafe(F.get(other["sections"], i)))
     inside = F.flatten(F.transform(differing, lambda i: F.sequence(i * SECTION, i * SECTION + SECTION - 1)))

@@ -132,24 +132,51 @@ def test_license_notices_are_found_in_usual_wordings_and_told_apart(spark):
     assert sorted(got) == [(i, label) for i, label in enumerate(texts.values()) if label]
 
 
+def with_prints(rows):
+    trees = fingerprints.with_merkle_tree(fingerprints.with_merkle_tree(rows, "a", "one"), "b", "other")
+    return trees.withColumns({"x": fingerprints.fingerprint(F.col("a")), "y": fingerprints.fingerprint(F.col("b"))})
+
+
 def test_fingerprints_tell_equal_texts_and_locate_edits(spark):
     lines = [f"Line {i} says something of its own, number {i * 7}. And more." for i in range(40)]
     edited = [*lines[:20], "Something else stands here.", *lines[21:]]
-    rows = spark.createDataFrame([("\n".join(lines), "\n".join(edited)), ("", None), ("a b", "a  b")], "one string, other string")
-    trees = fingerprints.with_merkle_tree(fingerprints.with_merkle_tree(rows, "a", "one"), "b", "other")
-    got = trees.select(fingerprints.changed_paragraphs(F.col("a"), F.col("b")), fingerprints.likeness(F.col("a"), F.col("b")), (fingerprints.fingerprint(F.col("a")) == fingerprints.fingerprint(F.col("b")))).collect()
-    assert got[0][0] == [20] and 0.9 < got[0][1] < 1 and not got[0][2]
+    rows = spark.createDataFrame([("\n".join(lines), "\n".join(edited)), ("", None), ("a b", "a  b"), ("", "x")], "one string, other string")
+    got = with_prints(rows).select(fingerprints.changed_paragraphs(F.col("a"), F.col("b")), fingerprints.likeness(F.col("x"), F.col("y")), F.col("x") == F.col("y")).collect()
+    assert got[0][0] == [20] and 0.85 < got[0][1] < 1 and not got[0][2]
     assert got[1][1:] == (1.0, True) and got[1][0] == []
-    assert not got[2][2]
+    assert not got[2][2] and got[3][1] == 0
 
 
-def test_likeness_gives_the_opening_its_share(spark):
+def test_likeness_follows_from_two_fingerprints_and_is_close_to_the_share_of_common_word_pairs(spark):
     luck = random.Random(4)
-    opening, other, rest, last = ("".join(f"{luck.randrange(10**9):09d} " for _ in range(n)) for n in (20, 20, 40, 40))
-    rows = spark.createDataFrame([(opening + rest, opening + last), (opening + rest, other + rest)], "one string, other string")
-    trees = fingerprints.with_merkle_tree(fingerprints.with_merkle_tree(rows, "a", "one"), "b", "other")
-    shared_opening, shared_rest = (r[0] for r in trees.select(fingerprints.likeness(F.col("a"), F.col("b"))).collect())
-    assert abs(shared_opening - 1 / 3) < 0.1 and abs(shared_rest - 2 / 3) < 0.1
+    pairs = [("", ""), ("a", "b"), ("a", "a"), (" a", "a"), ("a b c", "a b d"), ("x\ny", "x\n\ny")]
+    for _ in range(200):
+        one = [str(luck.randrange(400)) for _ in range(luck.choice((5, 30, 60, 300, 3000)))]
+        cut = luck.randint(0, len(one))
+        pairs.append((" ".join(one), " ".join(one[:cut] + [str(luck.randrange(400)) for _ in one[cut:]])))
+
+    def share(one, other):
+        leaves = []
+        for text in (one, other):
+            lines = [re.findall(r"\S{1,20}\s*|\s+", line) for line in text.split("\n")]
+            leaves.append({leaf for line in lines for leaf in zip(line, [*line[1:], None])})
+        a, b = leaves
+        return 1.0 if one == other else 2 * len(a & b) / max(1, len(a) + len(b)), max(len(a), len(b))
+
+    prints = with_prints(spark.createDataFrame(pairs, "one string, other string")).select("one", "other", "x", "y")
+    errors = []
+    for one, other, x, y, near in prints.select("*", fingerprints.likeness(F.col("x"), F.col("y"))).collect():
+        exact, leaves = share(one, other)
+        assert len(x) <= 32 + 8 * 64 and 0 <= near <= 1
+        # the same number from the two strings alone
+        a, b = ({p[i : i + 8] for i in range(32, len(p), 8)} for p in (x, y))
+        seen = sorted(a | b)[: None if max(len(a), len(b)) < 64 else 64]
+        common = len(a & b & set(seen))
+        assert near == pytest.approx(1.0 if x[:32] == y[:32] else 2 * common / max(1, len(seen) + common))
+        if leaves < 64:
+            assert near == pytest.approx(exact)
+        errors.append(abs(near - exact))
+    assert max(errors) < 0.25 and np.mean(errors) < 0.04
 
 
 def test_warc_round_trip_and_audit(spark, tmp_path):

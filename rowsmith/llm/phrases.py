@@ -22,11 +22,12 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rowsmith.llm.store import in_chunks, stored
-from rowsmith.llm.words import U64, Words, bytes_except, mix, ranges, span_hasher, spaced, words_of
+from rowsmith.llm.words import U64, Words, bytes_except, mix, span_hasher, spaced, strings, words_of
 from rowsmith.sources.work import read_table
 
 _BREAKS = b".,;:!?\n\v\f\r"
@@ -110,7 +111,8 @@ class _Places:
         breaks = np.concatenate([[0], np.cumsum(_BREAK[self.words.data])])
         apart = (text[1:] != text[:-1]) | (breaks[self.words.start[1:]] != breaks[self.words.end[:-1]])
         self.piece = np.concatenate([[0], np.cumsum(apart)])[: len(text)]
-        self.data, self.at = spaced(self.words, np.arange(len(text)))
+        #: Each word with a space behind it.
+        self.spelled = strings(*spaced(self.words, np.arange(len(text))))
 
     def phrases(self, size: int) -> np.ndarray:
         """First words of all phrases of ``size`` words."""
@@ -121,8 +123,7 @@ class _Places:
         """A row for each phrase that starts at ``least`` of the places ``first`` or more."""
         key, one, n = np.unique(self.key(first, first + size), return_index=True, return_counts=True)
         key, one, n = key[n >= least], first[one[n >= least]], n[n >= least]
-        length = self.at[one + size] - 1 - self.at[one]
-        text = pa.StringArray.from_buffers(len(one), pa.py_buffer(np.concatenate([[0], np.cumsum(length)]).astype(np.int32)), pa.py_buffer(self.data[ranges(self.at[one], length)]))
+        text = pc.utf8_rtrim(pc.binary_join_element_wise(*(self.spelled.take(pa.array(one + i)) for i in range(size)), ""), " ")
         return _rows(self.names.take(pa.array(self.lang[one])), size, text, key.view(np.int64), n)
 
 

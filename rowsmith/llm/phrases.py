@@ -32,7 +32,8 @@ from rowsmith.sources.work import read_table
 
 _BREAKS = b".,;:!?\n\v\f\r"
 _WORD, _BREAK = bytes_except(b" \t" + _BREAKS), ~bytes_except(_BREAKS)
-_COUNTS = "lang string, size int, phrase string, key long, n long"
+#: While it is counted, a phrase is one text with its language: ``lang``, a tab, and the words.
+_COUNTS = "term string, n long"
 #: Bits of the sieve: 8 MB.
 SIEVE = 1 << 26
 _BUCKET = 8 * 4096
@@ -121,20 +122,26 @@ class _Places:
 
     def counts(self, first: np.ndarray, size: int, least: int = 1) -> pa.RecordBatch:
         """A row for each phrase that starts at ``least`` of the places ``first`` or more."""
-        key, one, n = np.unique(self.key(first, first + size), return_index=True, return_counts=True)
-        key, one, n = key[n >= least], first[one[n >= least]], n[n >= least]
+        _, one, n = np.unique(self.key(first, first + size), return_index=True, return_counts=True)
+        one, n = first[one[n >= least]], n[n >= least]
         text = pc.utf8_rtrim(pc.binary_join_element_wise(*(self.spelled.take(pa.array(one + i)) for i in range(size)), ""), " ")
-        return _rows(self.names.take(pa.array(self.lang[one])), size, text, key.view(np.int64), n)
+        return _rows(self.names.take(pa.array(self.lang[one])), text, n)
 
 
-def _rows(lang: pa.Array, size: int, phrase: pa.Array, key: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([lang, pa.array(np.full(len(n), size, np.int32)), phrase, pa.array(key), pa.array(n.astype(np.int64))], ["lang", "size", "phrase", "key", "n"])
+def _rows(lang: pa.Array, phrase: pa.Array, n: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pc.binary_join_element_wise(lang, phrase, "\t"), pa.array(n.astype(np.int64))], ["term", "n"])
 
 
 def _sieve(frequent: DataFrame) -> np.ndarray:
-    """A bit for each key of ``frequent``, in ``SIEVE`` bits however many there are."""
-    bit = F.pmod("key", F.lit(SIEVE))
-    parts = frequent.select(bit.alias("bit")).groupBy(F.floor(F.col("bit") / _BUCKET).alias("part")).agg(F.bitmap_construct_agg(F.col("bit") % _BUCKET).alias("bits")).collect()
+    """A bit for the hash of each phrase of ``frequent``, in ``SIEVE`` bits however many there are."""
+
+    def bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = _Places(batch)
+            yield pa.RecordBatch.from_arrays([pa.array(places.key(places.words.first[:-1], places.words.first[1:]).view(np.int64) % SIEVE)], ["bit"])
+
+    keys = frequent.select("lang", F.col("phrase").alias("text")).mapInArrow(bits, "bit long")
+    parts = keys.groupBy(F.floor(F.col("bit") / _BUCKET).alias("part")).agg(F.bitmap_construct_agg(F.col("bit") % _BUCKET).alias("bits")).collect()
     sieve = np.zeros(SIEVE // 8, np.uint8)
     for part, bits in parts:
         sieve[part * 4096 : (part + 1) * 4096] = np.frombuffer(bits, np.uint8)
@@ -156,15 +163,18 @@ def count_phrases(docs: DataFrame, *, longest: int = 3, least: int = 10, trie_si
             places = _Places(batch)
             yield places.counts(places.phrases(1), 1)
             total = np.bincount(places.lang, minlength=len(places.names))
-            yield _rows(places.names, 0, pa.array([""] * len(total)), np.zeros(len(total), np.int64), total)
+            yield _rows(places.names, pa.array([""] * len(total), pa.string()), total)
             for size in range(2, longest + 1):  # frequent in this piece alone, so frequent in all
                 yield places.counts(places.phrases(size), size, least)
 
     def summed(rows: DataFrame, name: str) -> DataFrame:
-        return stored(rows.groupBy("lang", "size", "phrase", "key").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("size") == 0) & (F.col("n") > 0)), name)
+        phrase = F.substring_index("term", "\t", -1)
+        size = F.when(phrase == "", 0).otherwise(F.size(F.split(phrase, " ")))
+        rows = rows.groupBy("term").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | F.endswith("term", F.lit("\t")) & (F.col("n") > 0))
+        return stored(rows.select(F.left("term", F.length("term") - F.length(phrase) - 1).alias("lang"), size.alias("size"), phrase.alias("phrase"), "n"), name)
 
     level = summed(texts.mapInArrow(first_level, _COUNTS), "phrases_1")
-    known = level.where("size > 1").orderBy(F.desc("n"), "key").limit(trie_size).toArrow()
+    known = level.where("size > 1").orderBy(F.desc("n"), "phrase", "lang").limit(trie_size).toArrow()
     pieces = _Places(pa.RecordBatch.from_arrays([known.column("lang").combine_chunks(), known.column("phrase").combine_chunks()], ["lang", "text"]))
     trie = context.broadcast((build_trie(pieces.hash, np.diff(pieces.words.first)), known))
     results = [level.where("size < 2")]
@@ -187,12 +197,11 @@ def count_phrases(docs: DataFrame, *, longest: int = 3, least: int = 10, trie_si
                 both = [(places.key(part, part + size - 1).view(np.int64) % SIEVE) for part in (first, first + 1)]
                 first = first[np.all([bits[bit >> 3] >> (bit & 7) & 1 for bit in both], axis=0)]
                 yield places.counts(first, size)
-            seen = pa.array(np.flatnonzero(total))
-            found = known.take(seen).combine_chunks()
-            yield _rows(found.column("lang").combine_chunks(), size, found.column("phrase").combine_chunks(), found.column("key").to_numpy(), total[total > 0])
+            found = known.take(pa.array(np.flatnonzero(total)))
+            yield _rows(found.column("lang").combine_chunks(), found.column("phrase").combine_chunks(), total[total > 0])
 
         results.append(summed(texts.mapInArrow(next_level, _COUNTS), f"phrases_{length}"))
-    return reduce(DataFrame.union, results).drop("key")
+    return reduce(DataFrame.union, results)
 
 
 def collocations(counts: DataFrame, *, longest: int = 3, top: int = 2000, covered_percent: int = 50) -> DataFrame:

@@ -37,6 +37,22 @@ def _checked(raw: Column, value: Column, message: str) -> Checked:
 ZERO_TEXT = r"^[+-]?(0+(\.0*)?|\.0+)([eE][+-]?[0-9]+)?\z"
 
 
+def numeric_text(c) -> Checked:
+    """Numeric text as it is, whatever its size; other text is an error. Numbers become text first."""
+    c = _col(c)
+    text = c.cast("string")
+    return _checked(c, F.when(text.rlike(NUMERIC_TEXT), text), "not a number")
+
+
+def _is_whole(text: Column) -> Column:
+    """Whether numeric text has no fraction, told from its digits, so that no fraction is too small to count."""
+    before, behind = (F.regexp_extract(text, r"^[+-]?([0-9]*)\.?([0-9]*)", i) for i in (1, 2))
+    exponent = F.coalesce(F.regexp_extract(text, r"[eE]([+-]?[0-9]+)\z", 1).try_cast("int"), F.lit(0))
+    digits = F.concat(before, behind)
+    zeros = F.length(digits) - F.length(F.rtrim(digits, F.lit("0")))
+    return (zeros == F.length(digits)) | (F.length(behind) - exponent <= zeros)
+
+
 def to_decimal(c, decimal_type: str = WORK_DECIMAL) -> Checked:
     """Numeric text (or a number) to a decimal; other text is an error.
 
@@ -76,8 +92,9 @@ def to_long(c) -> Checked:
     64 bits is an error.
     """
     c = _col(c)
-    d = to_decimal(c).value
-    value = F.when(d == F.floor(d), d.try_cast("bigint"))
+    text = numeric_text(c).value
+    other = F.when(_is_whole(text), F.coalesce(text.try_cast("decimal(38,0)"), F.when(text.rlike(ZERO_TEXT), F.lit(0).cast("decimal(38,0)"))))
+    value = F.coalesce(F.when(text.rlike(r"^[+-]?[0-9]{1,18}\z"), text.try_cast("bigint")), other.try_cast("bigint"))
     return _checked(c, value, "not a whole number")
 
 
@@ -92,13 +109,13 @@ def to_boolean(c) -> Checked:
 def to_timestamp(c) -> Checked:
     """An ISO-8601 instant with 'Z' or an offset, in UTC, cut to milliseconds.
 
-    Bare dates, other layouts and impossible calendar dates are errors.
+    Bare dates, other layouts and impossible calendar dates are errors. A timestamp is an instant already; one without a time zone is read as UTC.
     """
     c = _col(c)
-    parsed = c.try_cast("timestamp")
-    # a timestamp column is an instant already
-    instant = (F.typeof(c) == "timestamp") | c.cast("string").rlike(ISO_INSTANT)
-    value = F.when(instant, F.date_trunc("millisecond", parsed))
+    text, kind = c.cast("string"), F.typeof(c)
+    parsed = F.when(kind == "timestamp_ntz", F.concat(F.translate(text, " ", "T"), F.lit("Z"))).otherwise(text).try_cast("timestamp")
+    value = F.when(kind == "timestamp", c.try_cast("timestamp")).when((kind == "timestamp_ntz") | text.rlike(ISO_INSTANT), parsed)
+    value = F.date_trunc("millisecond", value)
     return _checked(c, value, "not an ISO-8601 instant")
 
 

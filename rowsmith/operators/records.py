@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import VariantType
 
 from rowsmith.errors import Checked, Policy, as_checked, first_error
-from rowsmith.functions.casts import WORK_DECIMAL
+from rowsmith.functions import exact
 
 ERRORS = "__errors"
 _ERR_TYPE = "array<struct<field:string,message:string>>"
@@ -168,15 +168,14 @@ def unnest(df: DataFrame, column: str, as_: str, position: str | None = None,
     return out if position else out.drop("__pos")
 
 
-def exact_sum(value: Column) -> Column:
-    """Exact decimal sum that skips nulls, 0 when there are none."""
-    return F.coalesce(F.sum(value.cast(WORK_DECIMAL)), F.lit(0).cast(WORK_DECIMAL))
+def exact_sum(value: Column, places: int = 18) -> Column:
+    """Exact sum of decimals that skips nulls, 0 when there are none; null if ``decimal(38, places)`` cannot hold it."""
+    return exact.total(exact.split(value), places)
 
 
 def exact_avg(value: Column, places: int = 10) -> Column:
-    """Mean of non-null values, half-up at ``places``, null when there are none."""
-    n = F.count(value)
-    return F.when(n > 0, F.round(F.sum(value.cast(WORK_DECIMAL)) / n.cast("decimal(20,0)"), places))
+    """Mean of non-null decimals, half-up at ``places``, null when there are none."""
+    return exact.mean(exact.split(value), places)
 
 
 def first_non_null(value: Column, order: Column) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowsmith.errors import JobResult, Policy, raise_on_first_failure
-from rowsmith.functions import arith, casts, lists, logic
+from rowsmith.functions import arith, casts, exact, lists, logic
 from rowsmith.functions.casts import WORK_DECIMAL
 from rowsmith.operators import records
 from rowsmith.sources import records as record_files
@@ -38,12 +38,12 @@ def _quarantine(df: DataFrame, reason: F.Column) -> DataFrame:
 
 def run_avg_order_total_by_country(spark: SparkSession, sf_dir: str) -> JobResult:
     """Average order total per country (exact, 10 decimals); bad totals quarantined."""
-    t = casts.to_decimal("total")
+    t = exact.number("total")
     base = orders(spark, sf_dir).select("rec_no", "country", t.value.alias("t"), t.error.alias("err"))
     ok = F.col("err").isNull()
     result = base.groupBy("country").agg(
         F.count_if(ok).alias("orders"),
-        records.exact_avg(F.when(ok, F.col("t"))).cast("decimal(38,10)").alias("avg_total"),
+        exact.mean(F.when(ok, F.col("t"))).alias("avg_total"),
     )
     return JobResult(result, _quarantine(base, F.col("err")))
 
@@ -77,15 +77,15 @@ def first_last_country_by_user(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def run_user_spend_whole_units(spark: SparkSession, sf_dir: str) -> JobResult:
     """Total spend per customer as a whole number; groups with a fraction are dropped and reported."""
-    t = casts.to_decimal("total")
+    t = exact.number("total")
     base = orders(spark, sf_dir).select("rec_no", customer_id().alias("customer_id"), t.value.alias("t"), t.error.alias("err"))
     ok = F.col("err").isNull()
     grouped = base.groupBy("customer_id").agg(
         F.count_if(ok).alias("orders"),
-        records.exact_sum(F.when(ok, F.col("t"))).alias("sum"),
+        exact.total(F.when(ok, F.col("t")), 18).alias("sum"),
     )
     whole = casts.to_long(F.col("sum").cast("string"))
-    typed = grouped.select("customer_id", "orders", whole.value.alias("spend"), whole.error.alias("err"))
+    typed = grouped.select("customer_id", "orders", whole.value.alias("spend"), F.when(F.col("sum").isNull(), F.lit("number out of range")).otherwise(whole.error).alias("err"))
     result = typed.where(F.col("err").isNull()).drop("err")
     dropped_groups = typed.where(F.col("err").isNotNull()).select("customer_id", F.col("err").alias("reason"))
     return JobResult(result, _quarantine(base, F.col("err")), extras={"dropped_groups": dropped_groups})
@@ -101,24 +101,24 @@ def user_spend_whole_units(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def dirty_spend_by_user_null(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Spend per customer; any unreadable total nulls that customer's spend."""
-    t = casts.to_decimal("total")
+    t = exact.number("total")
     base = orders(spark, sf_dir).select(customer_id().alias("customer_id"), t.value.alias("t"), t.error.alias("err"))
     g = base.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("orders"),
         F.count_if(F.col("err").isNotNull()).alias("bad_totals"),
-        records.exact_sum(F.col("t")).alias("s"),
+        exact.total(F.col("t")).alias("s"),
     )
     return g.select(
         "customer_id",
         "orders",
-        F.when(F.col("bad_totals") == 0, F.round("s", 2)).cast("decimal(38,2)").alias("spend"),
+        F.when(F.col("bad_totals") == 0, F.col("s")).alias("spend"),
         "bad_totals",
     )
 
 
 def run_customer_country_totals(spark: SparkSession, sf_dir: str) -> JobResult:
     """Per customer and country: orders, exact spend and latest order time; failing records quarantined."""
-    t = casts.to_decimal("total")
+    t = exact.number("total")
     ts = casts.to_timestamp("createdAt")
     base = orders(spark, sf_dir).select(
         "rec_no", customer_id().alias("customer_id"), "country",
@@ -128,7 +128,7 @@ def run_customer_country_totals(spark: SparkSession, sf_dir: str) -> JobResult:
     ok = F.col("err").isNull()
     result = base.groupBy("customer_id", "country").agg(
         F.count_if(ok).cast("int").alias("order_count"),
-        F.round(records.exact_sum(F.when(ok, F.col("t"))), 2).cast("decimal(38,2)").alias("total_spent"),
+        exact.total(F.when(ok, F.col("t"))).alias("total_spent"),
         F.max(F.when(ok, F.col("ts"))).alias("last_order_at"),
     )
     return JobResult(result, _quarantine(base, F.col("err")))
@@ -146,18 +146,17 @@ def customer_country_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def order_item_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per order: item count and price sum, mean, min and max; an unreadable price nulls the statistics."""
-    prices = F.transform("items", lambda x: x["price"])
-    decs = lists.decimals(prices)
-    bad = F.exists(prices, lambda p: p.isNotNull() & ~p.rlike(casts.NUMERIC_TEXT))
-    has = F.col("items").isNotNull()
+    rows = records.with_column_once(orders(spark, sf_dir).select("rec_no", "items"), "numbers", lists.numbers(F.transform("items", lambda x: x["price"])))
+    has, numbers = F.col("items").isNotNull(), F.col("numbers")
+    bad = F.exists("items", lambda x: x["price"].isNotNull() & ~x["price"].rlike(casts.NUMERIC_TEXT))
     good = has & ~F.coalesce(bad, F.lit(False))
-    return orders(spark, sf_dir).select(
+    return rows.select(
         "rec_no",
         F.when(has, F.size("items")).cast("int").alias("item_count"),
-        F.when(good, F.round(lists.decimal_sum(decs), 2)).cast("decimal(38,2)").alias("price_sum"),
-        F.when(good, lists.decimal_avg(decs, 10)).cast("decimal(38,10)").alias("price_avg"),
-        F.when(good, F.round(F.array_min(decs), 2)).cast("decimal(38,2)").alias("price_min"),
-        F.when(good, F.round(F.array_max(decs), 2)).cast("decimal(38,2)").alias("price_max"),
+        F.when(good, exact.list_total(numbers, 2)).alias("price_sum"),
+        F.when(good, exact.list_mean(numbers, 10)).alias("price_avg"),
+        F.when(good, exact.value(F.array_min(numbers), 2)).alias("price_min"),
+        F.when(good, exact.value(F.array_max(numbers), 2)).alias("price_max"),
         (has & F.coalesce(bad, F.lit(False))).alias("bad_price"),
     )
 
@@ -184,14 +183,13 @@ def line_amounts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per order line: exact amount and share of the order total; unreadable operands null the field."""
     rows = orders(spark, sf_dir).select("rec_no", "total", F.posexplode("items").alias("item_pos", "item"))
     rows = rows.where(F.col("item").isNotNull())
-    price = casts.to_decimal(F.col("item.price"), "decimal(28,10)")
-    total = casts.to_decimal(F.col("total"), "decimal(28,10)")
+    price, total = casts.numeric_text(F.col("item.price")), casts.numeric_text("total")
     amount = arith.multiply(price, F.col("item.quantity"))
     return rows.select(
         "rec_no",
         F.col("item_pos").cast("int"),
         F.round(amount.value, 4).cast("decimal(38,4)").alias("line_amount"),
-        F.round(F.try_divide(price.value, total.value), 10).cast("decimal(38,10)").alias("share"),
+        arith.divide(price, total).value.alias("share"),
         (price.error.isNotNull() | total.error.isNotNull()).alias("failed"),
     )
 
@@ -402,14 +400,15 @@ def run_active_item_rollup(spark: SparkSession, sf_dir: str) -> JobResult:
     rows = orders(spark, sf_dir).select(
         casts.to_boolean("active").value.alias("is_active"), F.explode("items").alias("item")
     )
-    price = casts.to_decimal(F.col("item.price"))
-    pred = F.when(F.col("item").isNull(), F.lit(None).cast("boolean")).otherwise(price.value > 100)
+    price = exact.number(F.col("item.price"))
+    above = (price.value["whole"] > 100) | (price.value["whole"] == 100) & (price.value["part"] > 0)
+    pred = F.when(F.col("item").isNotNull(), above)
     marked = records.filter_rows(rows.withColumn("price", price.value), pred, Policy.SKIP)
     kept_items = records.kept(marked, Policy.SKIP)
     result = kept_items.groupBy("is_active").agg(
         F.count(F.lit(1)).alias("item_count"),
-        F.round(records.exact_sum(F.col("price")), 2).cast("decimal(38,2)").alias("price_sum"),
-        records.exact_avg(F.col("price"), 10).cast("decimal(38,10)").alias("price_avg"),
+        exact.total(F.col("price")).alias("price_sum"),
+        exact.mean(F.col("price")).alias("price_avg"),
     )
     return JobResult(result, counter_frame=records.filter_counters(marked, Policy.SKIP))
 
@@ -463,18 +462,19 @@ def order_amount_due(spark: SparkSession, sf_dir: str) -> DataFrame:
 def run_sku_sales(spark: SparkSession, sf_dir: str) -> JobResult:
     """Units, revenue and average price per product and currency; sales with an unreadable price are set aside."""
     sales = orders(spark, sf_dir).select("rec_no", "currency", F.posexplode("items").alias("item_pos", "item"))
-    price = casts.to_decimal(F.col("item.price"), arith.OPERAND)
+    price = exact.number(F.col("item.price"))
+    amount = arith.multiply(F.col("item.price"), F.col("item.quantity"))
     sales = sales.select(
         "rec_no", "item_pos", F.col("item.sku").alias("sku"), "currency", F.col("item.quantity").alias("quantity"),
-        price.value.alias("price"), price.error.alias("error"), arith.multiply(price, F.col("item.quantity")).value.alias("amount"),
+        price.value.alias("price"), F.coalesce(price.error, amount.error).alias("error"), amount.value.alias("amount"),
     )
     # a failing sale adds nothing, but its group stays
     good = F.col("error").isNull()
     result = sales.groupBy("sku", "currency").agg(
         F.count_if(good).alias("sales"),
         F.coalesce(F.sum(F.when(good, F.col("quantity"))), F.lit(0)).cast("bigint").alias("units"),
-        F.round(records.exact_sum(F.when(good, F.col("amount"))), 2).cast("decimal(38,2)").alias("revenue"),
-        records.exact_avg(F.when(good, F.col("price")), 10).cast("decimal(38,10)").alias("avg_price"),
+        records.exact_sum(F.when(good, F.col("amount")), 2).alias("revenue"),
+        exact.mean(F.when(good, F.col("price"))).alias("avg_price"),
     )
     return JobResult(result, sales.where(~good).select("rec_no", "item_pos", F.col("error").alias("reason")))
 

@@ -63,9 +63,14 @@ TOKENS = {
     "URI": (["http://a.example/b/c?d=e#f", "ftp://user@[2001:db8::7]:21/x"], ["a.example/b", "http//x"]),
     "WINPATH": ([r"C:\Program Files\x.exe", r"\\server\share\f.txt"], ["/usr/bin", "C:"]),
     "MONTHDAY": (["1", "09", "31"], ["0", "32"]),
-    "DATESTAMP_RFC2822": (["Mon, 2 Mar 2026 10:00:01 +0100"], ["2 Mar 2026"]),
-    "DATE_EU": (["31.12.2026", "1/2/26"], ["2026.12.31"]),
-    "TIMESTAMP_ISO8601": (["2026-03-01T10:00:01.5Z", "2026-03-01 10:00+01:00"], ["2026/03/01"]),
+    "SECOND": (["00", "59.125", "60", "7", "01,5"], ["61", "5:3", "."]),
+    "DATESTAMP": (["31/12/2026, 10:00:01", "12/31/2026 9:05 PM", "31.12.26 23:59"], ["2026 10:00"]),
+    "DATESTAMP_RFC822": (["Mon, 02 Mar 26 10:00:01 GMT", "2 Mar 26 1000 Z", "2 Mar 26 10:00 -0500"], ["Mon Mar 02 26 10:00:01 GMT", "2 Mar 2026 10:00 J"]),
+    "DATESTAMP_RFC2822": (["Mon, 2 Mar 2026 10:00:01 +0100", "2 Mar 2026 10:00 GMT"], ["2 Mar 2026", "2 Mar 26 10:00 +0100"]),
+    "DATESTAMP_OTHER": (["Mon Mar  2 10:00:01 UTC 2026", "Tue Dec 31 23:59:60 CEST 2026"], ["Mon Mar 2 2026 10:00:01 UTC"]),
+    "DATE_EU": (["31.12.2026", "1/2/26", "31-12-2026"], ["2026.12.31", "31.12/2026"]),
+    "TIMESTAMP_ISO8601": (["2026-03-01T10:00:01.5Z", "2026-03-01 10:00+01:00", "2026-03-01T100001+0100"], ["2026/03/01", "2026-13-01T10:00Z", "2026-03-01T24:00"]),
+    "PROG": (["systemd-logind", "postfix/smtpd", "app::worker"], ["a b", "cron[", "[12]", ":"]),
     "LOGLEVEL": (["WARN", "Warning", "info", "ERR"], ["loud"]),
 }
 

@@ -12,7 +12,7 @@ from dataclasses import dataclass, field
 from enum import Enum
 from typing import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from rowsmith.sources.work import run_folder
@@ -63,46 +63,86 @@ def as_checked(c: Column | Checked) -> Checked:
     return c if isinstance(c, Checked) else Checked.ok(c)
 
 
+def observed(df: DataFrame, **counts: Column) -> tuple[DataFrame, Observation]:
+    """``df``, and the aggregates ``counts`` over its rows, taken while a job reads them.
+
+    They cost no second read. Give them to the ``JobResult`` whose result is made from the returned frame. If an executor is lost and
+    Spark repeats finished work of an earlier stage, its rows are counted again; the rows themselves are not repeated.
+    """
+    seen = Observation()
+    return df.observe(seen, *(count.alias(name) for name, count in counts.items())), seen
+
+
 @dataclass
 class JobResult:
     """The outputs of one job run.
 
     ``result`` is the main table.  ``rejects`` holds rows set aside by a policy,
-    with the reason.  ``counters`` is computed lazily with one aggregation and
-    ``extras`` carries further named outputs (paths of stored steps, side tables).
+    with the reason.  Counters are either ``seen`` while the result is computed (see ``observed``), or
+    a table of one row, ``counter_frame``.  ``extras`` carries further named outputs (paths of stored steps, side tables).
     """
 
     result: DataFrame
     rejects: DataFrame | None = None
     counter_frame: DataFrame | None = None
     extras: dict = field(default_factory=dict)
+    seen: Observation | None = None
+    _computed: bool = False
 
     def counters(self) -> dict:
-        """The run's counters as a dict (one small aggregation), empty when the job has none."""
+        """The run's counters as a dict, empty when the job has none. The result is computed for them if it was not written yet."""
+        if self.seen is not None:
+            if not self._computed:
+                self.result.write.format("noop").mode("overwrite").save()
+                self._computed = True
+            return self.seen.get
         if self.counter_frame is None:
             return {}
         row = self.counter_frame.first()
         return row.asDict() if row is not None else {}
 
+    def _write_counters(self, writer: Callable[[DataFrame, str], None]) -> None:
+        if self.seen is not None:
+            counts = self.counters()
+            literals = (F.lit(value).alias(name) for name, value in counts.items())
+            writer(self.result.sparkSession.range(1).select(*literals), "counters")
+        elif self.counter_frame is not None:
+            writer(self.counter_frame, "counters")
+
     def with_side_outputs(self, job: str) -> DataFrame:
-        """Store rejects, counters and further tables in a new run folder of ``job``; return the main result."""
-        folder = run_folder(self.result.sparkSession, job)
-        tables = {"rejects": self.rejects, "counters": self.counter_frame, **self.extras}
-        for name, table in tables.items():
+        """Store rejects, counters and further tables in a new run folder of ``job``; return the main result.
+
+        A result whose counters are taken along the way is stored there too, and read from there.
+        """
+        spark, folder = self.result.sparkSession, run_folder(self.result.sparkSession, job)
+
+        def store(table: DataFrame, name: str) -> None:
+            table.write.parquet(f"{folder}/{name}")
+
+        for name, table in {"rejects": self.rejects, **self.extras}.items():
             if isinstance(table, DataFrame):
-                table.write.parquet(f"{folder}/{name}")
-        return self.result
+                store(table, name)
+        result = self.result
+        if self.seen is not None:
+            store(result, "result")
+            self._computed = True
+            result = spark.read.schema(result.schema).parquet(f"{folder}/result")
+        self._write_counters(store)
+        return result
 
     def write(self, folder: str, fmt: str = "parquet") -> dict:
         """Write ``result`` and ``rejects`` under ``folder`` (which must not exist yet); return the counters.
 
         The counters are also written, as a one-row table in ``folder/counters``.
         """
-        self.result.write.format(fmt).mode("errorifexists").save(f"{folder}/result")
+        def save(table: DataFrame, name: str) -> None:
+            table.write.format(fmt).mode("errorifexists").save(f"{folder}/{name}")
+
+        save(self.result, "result")
+        self._computed = True
         if self.rejects is not None:
-            self.rejects.write.format(fmt).mode("errorifexists").save(f"{folder}/rejects")
-        if self.counter_frame is not None:
-            self.counter_frame.write.format(fmt).mode("errorifexists").save(f"{folder}/counters")
+            save(self.rejects, "rejects")
+        self._write_counters(save)
         return self.counters()
 
 

@@ -13,11 +13,11 @@ from __future__ import annotations
 
 from typing import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import VariantType
 
-from rowsmith.errors import Checked, Policy, as_checked, first_error
+from rowsmith.errors import Checked, Policy, as_checked, first_error, observed
 from rowsmith.functions import exact
 
 ERRORS = "__errors"
@@ -123,20 +123,24 @@ def kept(marked: DataFrame, on_error: Policy | str) -> DataFrame:
     return marked.where(cond).drop("__outcome", "__message")
 
 
+def _filter_counts(on_error: Policy | str) -> dict[str, Column]:
+    policy = Policy(on_error)
+    o = F.col("__outcome")
+    written = (o == "passed") | ((o == "failed") & F.lit(policy == Policy.KEEP))
+    return {"processed": F.count(F.lit(1)), "passed": F.count_if(written), "dropped": F.count_if(~written), "failed": F.count_if(o == "failed")}
+
+
 def filter_counters(marked: DataFrame, on_error: Policy | str) -> DataFrame:
     """processed, passed, dropped, failed for a ``filter_rows`` result, in one aggregation.
 
     ``passed`` counts rows written; ``dropped`` counts rows not written.
     """
-    policy = Policy(on_error)
-    o = F.col("__outcome")
-    written = (o == "passed") | ((o == "failed") & F.lit(policy == Policy.KEEP))
-    return marked.agg(
-        F.count(F.lit(1)).alias("processed"),
-        F.count_if(written).alias("passed"),
-        F.count_if(~written).alias("dropped"),
-        F.count_if(o == "failed").alias("failed"),
-    )
+    return marked.agg(*(count.alias(name) for name, count in _filter_counts(on_error).items()))
+
+
+def observed_filter(marked: DataFrame, on_error: Policy | str) -> tuple[DataFrame, Observation]:
+    """The counts of ``filter_counters``, taken while the job reads the rows (see ``errors.observed``)."""
+    return observed(marked, **_filter_counts(on_error))
 
 
 def unnest(df: DataFrame, column: str, as_: str, position: str | None = None,

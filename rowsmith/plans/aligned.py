@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowsmith.errors import JobResult
+from rowsmith.errors import JobResult, observed
 from rowsmith.functions import casts, lists, logic
 from rowsmith.operators import align
 from rowsmith.sources import records as record_files
@@ -82,9 +82,8 @@ def run_zip_conflict_skip(spark: SparkSession, sf_dir: str) -> JobResult:
         right["score"].alias("score"),
         conflict.alias("__conflict"),
     )
-    result = flagged.where(~F.col("__conflict")).drop("__conflict")
-    counters = flagged.agg(F.count(F.lit(1)).alias("processed"), F.count_if("__conflict").alias("dropped"))
-    return JobResult(result, counter_frame=counters)
+    flagged, seen = observed(flagged, processed=F.count(F.lit(1)), dropped=F.count_if("__conflict"))
+    return JobResult(flagged.where(~F.col("__conflict")).drop("__conflict"), seen=seen)
 
 
 def zip_three_feeds(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rowsmith.errors import JobResult
+from rowsmith.errors import JobResult, observed
 from rowsmith.functions.casts import NUMERIC_TEXT
 from rowsmith.functions.patterns import compile_pattern, read_definition_folder
 from rowsmith.operators import logs as lp
@@ -111,15 +111,12 @@ def app_records(df: DataFrame, keep=("line_id",)) -> DataFrame:
 
 def run_app_log_records(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> JobResult:
     """Parse the application log and store the parsed rows; counts processed lines and written rows."""
-    src = log_lines(spark, sf_dir).where(F.col("path") == APP_LOG)
-    parsed = app_records(src)
+    lines, read = observed(log_lines(spark, sf_dir).where(F.col("path") == APP_LOG), processed=F.count(F.lit(1)))
+    parsed, written = observed(app_records(lines), written=F.count(F.lit(1)))
     out = out_dir or run_folder(spark, "app_log_records")
     parsed.write.parquet(out)
-    stored = spark.read.parquet(out)
-    counters = src.agg(F.count(F.lit(1)).alias("processed")).crossJoin(
-        stored.agg(F.count(F.lit(1)).alias("written"))
-    )
-    return JobResult(stored, counter_frame=counters, extras={"path": out})
+    counters = spark.range(1).select(*(F.lit(n).alias(name) for name, n in (read.get | written.get).items()))
+    return JobResult(spark.read.parquet(out), counter_frame=counters, extras={"path": out})
 
 
 def app_log_records(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -474,7 +471,8 @@ def run_zeek_conn_logs(spark: SparkSession, sf_dir: str) -> JobResult:
         "line_id", *[raw[n].alias(n) for n in ZEEK_FIELDS],
         ((F.size("f") < 12) | F.coalesce(bad_number, F.lit(False))).alias("__rejected"),
     )
-    good = flagged.where(~F.col("__rejected"))
+    counted, seen = observed(flagged, processed=F.count(F.lit(1)), rejected=F.count_if("__rejected"))
+    good = counted.where(~F.col("__rejected"))
     result = good.select(
         "line_id",
         epoch_time(F.col("ts")).alias("ts"),
@@ -485,8 +483,7 @@ def run_zeek_conn_logs(spark: SparkSession, sf_dir: str) -> JobResult:
         F.col("resp_bytes").try_cast("bigint").alias("resp_bytes"),
         "conn_state",
     )
-    counters = flagged.agg(F.count(F.lit(1)).alias("processed"), F.count_if("__rejected").alias("rejected"))
-    return JobResult(result, flagged.where(F.col("__rejected")).select("line_id"), counter_frame=counters)
+    return JobResult(result, flagged.where(F.col("__rejected")).select("line_id"), seen=seen)
 
 
 def zeek_conn_logs(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -367,7 +367,8 @@ def strict_order_cast(spark: SparkSession, sf_dir: str) -> DataFrame:
 def run_active_orders_keep(spark: SparkSession, sf_dir: str) -> JobResult:
     """Keep active orders; a flag that is not a boolean keeps the row (KEEP policy)."""
     marked = records.filter_rows(orders(spark, sf_dir).select("rec_no", "active"), casts.to_boolean("active"), Policy.KEEP)
-    return JobResult(records.kept(marked, Policy.KEEP), counter_frame=records.filter_counters(marked, Policy.KEEP))
+    marked, seen = records.observed_filter(marked, Policy.KEEP)
+    return JobResult(records.kept(marked, Policy.KEEP), seen=seen)
 
 
 def active_orders_keep(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -404,13 +405,14 @@ def run_active_item_rollup(spark: SparkSession, sf_dir: str) -> JobResult:
     above = (price.value["whole"] > 100) | (price.value["whole"] == 100) & (price.value["part"] > 0)
     pred = F.when(F.col("item").isNotNull(), above)
     marked = records.filter_rows(rows.withColumn("price", price.value), pred, Policy.SKIP)
+    marked, seen = records.observed_filter(marked, Policy.SKIP)
     kept_items = records.kept(marked, Policy.SKIP)
     result = kept_items.groupBy("is_active").agg(
         F.count(F.lit(1)).alias("item_count"),
         exact.total(F.col("price")).alias("price_sum"),
         exact.mean(F.col("price")).alias("price_avg"),
     )
-    return JobResult(result, counter_frame=records.filter_counters(marked, Policy.SKIP))
+    return JobResult(result, seen=seen)
 
 
 def active_item_rollup(spark: SparkSession, sf_dir: str) -> DataFrame:

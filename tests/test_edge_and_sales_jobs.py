@@ -10,7 +10,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from rowsmith.errors import JobResult
+from rowsmith.errors import JobResult, observed
 from rowsmith.functions.casts import to_long
 from rowsmith.functions.patterns import PatternError, compile_pattern, read_definition_folder
 from rowsmith.operators.records import aggregate
@@ -180,6 +180,18 @@ def test_side_outputs_are_stored(spark):
     assert values(spark.read.parquet(str(run / "rejects"))) == [(1,)] and values(spark.read.parquet(str(run / "counters"))) == [(3,)]
 
 
+def test_counters_are_taken_while_the_result_is_written(spark, tmp_path):
+    rows, seen = observed(spark.range(10), processed=F.count("*"), odd=F.count_if(F.col("id") % 2 == 1))
+    job = JobResult(rows.where("id > 6"), rows.where("id < 2"), seen=seen)
+    assert job.write(str(tmp_path / "out")) == {"processed": 10, "odd": 5}
+    assert values(spark.read.parquet(str(tmp_path / "out/counters"))) == [(10, 5)]
+    rows, seen = observed(spark.range(4), processed=F.count("*"))
+    stored = JobResult(rows.where("id > 1"), seen=seen).with_side_outputs("counted_job_test")
+    assert sorted(values(stored)) == [(2,), (3,)] and seen.get == {"processed": 4}
+    rows, seen = observed(spark.range(4), processed=F.count("*"))
+    assert JobResult(rows, seen=seen).counters() == {"processed": 4}
+
+
 def test_aggregate_policies_for_unreadable_rows(spark):
     df = spark.createDataFrame([("a", "1", "5"), ("a", "x", "7"), ("b", "2", "1"), ("c", "y", "1")], "k string, m string, n string")
     sums = {"m_sum": (F.sum, to_long("m")), "n_sum": (F.sum, to_long("n")), "rows": F.count("*")}

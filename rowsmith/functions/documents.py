@@ -127,6 +127,17 @@ def without(v: Column, *keys: str) -> Column:
     return F.to_variant_object(others)
 
 
+def with_field(v: Column, name: str, value: Column) -> Column:
+    """An object whose field ``name`` is ``value`` (a VARIANT; null gives JSON null). All other fields stay as they are, absent ones absent."""
+    others = F.map_filter(F.try_variant_get(v, "$", "map<string,variant>"), lambda key, _: key != name)
+    return F.to_variant_object(F.map_concat(others, F.create_map(F.lit(name), F.coalesce(value, F.parse_json(F.lit("null"))))))
+
+
+def numeric_leaf(v: Column) -> Column:
+    """A JSON number or string as text, null for other kinds."""
+    return F.when(is_number(v) | is_string(v), render_text(v))
+
+
 def number_as_double(v: Column) -> Column:
     """A JSON number as a double, null for other kinds."""
     return F.when(is_number(v), F.try_variant_get(v, "$", "double"))

@@ -15,10 +15,11 @@ from typing import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import VariantType
+from pyspark.sql.types import StringType, VariantType
 
 from rowsmith.errors import Checked, Policy, as_checked, first_error, observed
 from rowsmith.functions import exact
+from rowsmith.functions.casts import to_boolean
 
 ERRORS = "__errors"
 _ERR_TYPE = "array<struct<field:string,message:string>>"
@@ -46,18 +47,10 @@ def fail_on_errors(df: DataFrame, what: str) -> DataFrame:
     return df.select(*[F.when(bad, boom.cast(df.schema[c].dataType)).otherwise(F.col(c)).alias(c) for c in df.columns])
 
 
-def map_fields(
-    df: DataFrame,
-    fields: Mapping[str, Column | Checked],
-    keep: Sequence[str] = (),
-    keep_original: bool = False,
-    on_error: Policy | str = Policy.FAIL,
-) -> DataFrame:
-    """Project ``fields`` (each sees the input row, never a sibling output).
+def map_checked(df: DataFrame, fields: Mapping[str, Column | Checked], keep: Sequence[str] = (), keep_original: bool = False) -> DataFrame:
+    """The projection of ``map_fields`` before any policy: failing fields are null and listed in ``__errors``.
 
-    ``keep`` columns pass through first; with ``keep_original`` every input
-    column whose name is not a target passes through ahead of the mapped ones.
-    The result carries ``__errors``; use ``apply_policy`` or ``split_rejects``.
+    Take the rejects from it with ``rejects``, and the result with ``apply_policy``.
     """
     checked = {k: as_checked(v) for k, v in fields.items()}
     passthrough = list(keep)
@@ -67,7 +60,17 @@ def map_fields(
         *passthrough,
         *[c.value.alias(k) for k, c in checked.items()],
         _errors_column(checked).alias(ERRORS),
-    ).transform(lambda d: apply_policy(d, on_error, "map") if Policy(on_error) == Policy.FAIL else d)
+    )
+
+
+def map_fields(df: DataFrame, fields: Mapping[str, Column | Checked], keep: Sequence[str] = (), keep_original: bool = False,
+               on_error: Policy | str = Policy.FAIL) -> DataFrame:
+    """Project ``fields`` (each sees the input row, never a sibling output) and apply the policy to rows where one fails.
+
+    ``keep`` columns pass through first; with ``keep_original`` every input
+    column whose name is not a target passes through ahead of the mapped ones.
+    """
+    return apply_policy(map_checked(df, fields, keep, keep_original), on_error, "map")
 
 
 def apply_policy(df: DataFrame, on_error: Policy | str, what: str = "record") -> DataFrame:
@@ -88,13 +91,16 @@ def rejects(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def filter_rows(df: DataFrame, predicate: Column | Checked, on_error: Policy | str = Policy.FAIL) -> DataFrame:
-    """Keep rows whose predicate is true.
+    """Keep rows whose predicate is true; the texts ``true`` and ``false`` count as booleans.
 
     A null predicate or one that errors is an error: FAIL aborts, SKIP drops
     the row and KEEP keeps it.  Adds ``__outcome``: 'passed', 'dropped' or
     'failed' before the policy, so counters can be taken with ``filter_counters``.
     """
     p = as_checked(predicate)
+    if isinstance(df.select(p.value).schema[0].dataType, StringType):
+        text = to_boolean(p.value)
+        p = Checked(text.value, F.coalesce(p.error, text.error))
     outcome = (
         F.when(p.error.isNotNull() | p.value.isNull(), F.lit("failed"))
         .when(p.value, F.lit("passed"))
@@ -151,7 +157,17 @@ def unnest(df: DataFrame, column: str, as_: str, position: str | None = None,
     a list (for loosely typed input; a VARIANT column is checked
     automatically); a non-list is an error, and NULL gives one row with a
     null element.
+
+    ``column`` may be a path through structs, such as ``user.items``: then only that list leaves its struct, and a struct that
+    held nothing else goes with it.
     """
+    if column not in df.columns and "." in column:
+        inner = df.select(*(F.col(f"`{c}`") for c in df.columns), F.col(column).alias("__list"))
+        root, *path = column.split(".")
+        while path and len(df.select(".".join([root, *path[:-1]])).schema[0].dataType.fields) == 1:
+            path.pop()
+        inner = inner.withColumn(root, F.col(root).dropFields(".".join(path))) if path else inner.drop(root)
+        return unnest(inner, "__list", as_, position, keep_original, on_error, is_list)
     raw = F.col(column)
     arr = raw
     if isinstance(df.schema[column].dataType, VariantType):

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowsmith.errors import JobResult, observed
-from rowsmith.functions import casts, lists, logic
+from rowsmith.functions import casts, exact, lists, logic
 from rowsmith.operators import align
 from rowsmith.sources import records as record_files
 from rowsmith.sources.work import read_table, run_folder
@@ -161,6 +161,36 @@ def binary_handoff_select(spark: SparkSession, sf_dir: str, out_dir: str | None
     return record_files.read_binary(spark, f"{out}/merged").select("rec_no", "order_ref", "score", "status")
 
 
+def scorer_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How a second scorer's output differs from the first one's for the same orders, per model and risk band.
+
+    A score that is null, infinite or no number is not compared. Changes are taken in decimals from the scores as written.
+    """
+    first, second = (read_table(spark, sf_dir, name) for name in ("order_scores", "order_rescores"))
+    pairs, _ = align.align_structs([first.select("rec_no", "model", "score"), second.select("rec_no", "band", "score")], ["rec_no"] * 2, unique_keys=True)
+    before, after = (F.when(F.abs(c) < float("inf"), c) for c in (F.col("`$1`.score"), F.col("`$2`.score")))
+    change = F.try_subtract(*(c.cast("string").try_cast("decimal(37,18)") for c in (after, before)))
+    pairs = pairs.select(
+        F.col("`$1`.model").alias("model"), F.col("`$2`.band").alias("band"), (before.isNotNull() & after.isNotNull()).alias("both"),
+        (after > before).alias("up"), (after < before).alias("down"), exact.split(change).alias("change"),
+    )
+    return pairs.groupBy("model", "band").agg(
+        F.count(F.lit(1)).alias("orders"), F.count_if("both").alias("compared"), F.count_if("up").alias("raised"), F.count_if("down").alias("lowered"),
+        exact.mean(F.col("change")).alias("mean_change"),
+    )
+
+
+def select_keep_on_error(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Typed amount and score of each order; a pair whose total is no number is kept whole in ``kept``, beside null projections."""
+    o, s = _inputs(spark, sf_dir)
+    fields = {
+        "order_no": lambda pair: pair[0]["rec_no"],
+        "amount": lambda pair: casts.to_rounded(pair[0]["total"], 2, "decimal(18,2)"),
+        "risk": lambda pair: pair[1]["score"],
+    }
+    return align.select_rows([o.select("rec_no", "order_ref", "total"), s.select("rec_no", "score", "status")], ["rec_no"] * 2, fields=fields, on_error="KEEP", unique_keys=True)
+
+
 # --- reference SQL (DuckDB, tables registered as views under their names) ------------------
 
 MERGE_ORDER_SCORE_FEEDS_SQL = """

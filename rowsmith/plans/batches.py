@@ -9,7 +9,7 @@ row per event is a generator (``posexplode``) with no shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowsmith.errors import JobResult
@@ -96,16 +96,23 @@ DIRECTORY_FIELDS = [("mail", "mail"), ("cn", "cn"), ("given_name", "givenName"),
                     ("title", "title"), ("phone", "telephoneNumber")]
 
 
+def _first(attribute: str) -> Column:
+    """The first value of an entry's attribute; null when there is none or it is empty."""
+    return F.nullif(F.get(F.try_element_at("attributes", F.lit(attribute)), 0), F.lit(""))
+
+
+def directory_memberships(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Who belongs to which directory group, with name and mail address: one row for each group and entry."""
+    groups = F.array_distinct(F.array_compact(F.try_element_at("attributes", F.lit("memberOf"))))
+    return read_table(spark, sf_dir, "directory_entries").select(F.explode(groups).alias("group_dn"), "dn", _first("cn").alias("cn"), _first("mail").alias("mail"))
+
+
 def directory_flatten(spark: SparkSession, sf_dir: str) -> DataFrame:
     """First value of each single-valued attribute and all group memberships joined with '|'."""
     d = read_table(spark, sf_dir, "directory_entries")
-
-    def first(attr: str):
-        return F.nullif(F.get(F.try_element_at("attributes", F.lit(attr)), 0), F.lit(""))
-
     member_of = F.try_element_at("attributes", F.lit("memberOf"))
     return d.select(
-        "dn", *[first(a).alias(name) for name, a in DIRECTORY_FIELDS],
+        "dn", *[_first(a).alias(name) for name, a in DIRECTORY_FIELDS],
         F.when(F.size(member_of) > 0, F.array_join(member_of, "|")).alias("member_of"),
     )
 

@@ -250,7 +250,7 @@ def contact_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
 def map_keep_original_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Typed customer id and decimal total, every other original field kept."""
     src = orders(spark, sf_dir)
-    mapped = records.map_fields(
+    return records.map_fields(
         src,
         {
             "customer_id": customer_id(),
@@ -259,7 +259,6 @@ def map_keep_original_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
         keep_original=True,
         on_error=Policy.NULL,
     )
-    return records.apply_policy(mapped, Policy.NULL)
 
 
 # --- normalisation ------------------------------------------------------------
@@ -486,6 +485,23 @@ def sku_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
     return run_sku_sales(spark, sf_dir).with_side_outputs("sku_sales")
 
 
+def run_daily_revenue(spark: SparkSession, sf_dir: str) -> JobResult:
+    """Orders and revenue per UTC day and currency. Of records that share a reference only the last one counts, also if it then fails."""
+    feed = orders(spark, sf_dir).select("rec_no", "order_ref", "createdAt", "total", "currency")
+    alone = F.when(F.col("order_ref").isNull(), F.col("rec_no"))
+    last = feed.groupBy("order_ref", alone.alias("alone")).agg(F.max(F.struct("rec_no", "createdAt", "total", "currency")).alias("last")).select("last.*")
+    total, at = exact.number("total"), casts.to_timestamp("createdAt")
+    day = F.date_from_unix_date(F.floor(F.unix_seconds(at.value) / 86400).cast("int"))
+    read = last.select("rec_no", day.alias("order_day"), "currency", total.value.alias("total"), F.coalesce(total.error, at.error).alias("error"))
+    result = read.where("error is null").groupBy("order_day", "currency").agg(F.count(F.lit(1)).alias("orders"), exact.total(F.col("total")).alias("revenue"))
+    return JobResult(result, _quarantine(read, F.col("error")))
+
+
+def daily_revenue(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Revenue per day and currency, replayed orders counted once; failing records are stored in the run folder."""
+    return run_daily_revenue(spark, sf_dir).with_side_outputs("daily_revenue")
+
+
 # --- reference SQL (DuckDB, tables registered as views under their names) ------------------
 
 NUMERIC_TEXT_SQL = r"'[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?'"

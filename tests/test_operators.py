@@ -116,9 +116,10 @@ def test_filter_policies_and_counters(spark):
 def test_map_policies(spark):
     df = spark.createDataFrame([(1, "2.5"), (2, "x")], "k int, t string")
     fields = {"t": casts.to_decimal("t")}
-    nulled = records.apply_policy(records.map_fields(df, fields, keep=["k"], on_error=Policy.NULL), Policy.NULL)
+    nulled = records.map_fields(df, fields, keep=["k"], on_error=Policy.NULL)
     assert sorted((r.k, r.t is None) for r in nulled.collect()) == [(1, False), (2, True)]
-    mapped = records.map_fields(df, fields, keep=["k"], on_error=Policy.SKIP)
+    assert [tuple(r) for r in records.map_fields(df, fields, keep=["k"], on_error=Policy.SKIP).collect()] == [(1, 2.5)]
+    mapped = records.map_checked(df, fields, keep=["k"])
     assert [r.k for r in records.apply_policy(mapped, Policy.SKIP).collect()] == [1]
     assert [(r.k, r.field) for r in records.rejects(mapped, ["k"]).collect()] == [(2, "t")]
     with pytest.raises(Exception):

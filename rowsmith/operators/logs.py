@@ -141,10 +141,10 @@ def parse_lines(df: DataFrame, column: str, pattern, definitions=None, named_onl
 
 def first_match(df: DataFrame, column: str, patterns: Sequence, labels: Sequence[str] | None = None,
                 definitions=None, keep: Sequence[str] = (), label_column: str = "format",
-                keep_empty: bool = False) -> DataFrame:
+                keep_empty: bool = False, needs: Sequence[str | None] | None = None) -> DataFrame:
     """Try patterns in order; the first that matches a line wins.  Unmatched lines are dropped.
 
-    The output has the union of all capture names; fields of other patterns are null.
+    ``needs`` may give, for each pattern, a text that all its lines hold; other lines skip it. The output has the union of all capture names; fields of other patterns are null.
     """
     cps = [_compiled(p, definitions) for p in patterns]
     labels = list(labels) if labels else [str(i) for i in range(len(cps))]
@@ -156,7 +156,7 @@ def first_match(df: DataFrame, column: str, patterns: Sequence, labels: Sequence
     out = df
     unmatched = F.lit(True)
     for i, cp in enumerate(cps):
-        out = with_groups(out, F.col(column), cp, f"__p{i}", only_if=unmatched if i else None)
+        out = with_groups(out, F.col(column), cp, f"__p{i}", prefilter=needs[i] if needs else None, only_if=unmatched if i else None)
         unmatched = unmatched & F.col(f"__p{i}").isNull()
     which = None
     for i in range(len(cps)):

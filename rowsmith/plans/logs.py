@@ -283,17 +283,30 @@ def access_request_column(spark: SparkSession, sf_dir: str) -> DataFrame:
     return out.select("line_id", "request")
 
 
-COMBINED = r'(?<!\S)(?<client>\S++) (?<ident>\S++) (?<user>\S++) \[(?<http_time>[^\]]*)\] "(?<request>[^"]*)" (?<status>\S+) (?<bytes>\S+) "(?<referrer>[^"]*)" "(?<agent>[^"]*)"'
-COMMON = r'(?<!\S)(?<client>\S++) (?<ident>\S++) (?<user>\S++) \[(?<http_time>[^\]]*)\] "(?<request>[^"]*)" (?<status>\S+) (?<bytes>\S+)'
+# Text inside quotes; a quote in it is escaped.
+_IN_QUOTES = r'(?:[^"\\]++|\\.)*+'
+COMMON = (
+    r'(?<!\S)(?<client>\S++) (?<ident>\S++) (?<user>\S++) \[(?<http_time>[^\]]*)\] '
+    rf'"(?<request>{_IN_QUOTES})" (?<status>\S+) (?<bytes>\S+)'
+)
+_BROWSER = rf' "(?<referrer>{_IN_QUOTES})" "(?<agent>{_IN_QUOTES})"'
+COMBINED = COMMON + _BROWSER
 
 
 def multi_format_log_parse(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Combined access, common access, then application layout; the first match wins."""
-    out = lp.first_match(log_lines(spark, sf_dir), "line", [COMBINED, COMMON, APP_LAYOUT],
-                         labels=["combined", "common", "app"], keep=("line_id",), keep_empty=True)
-    cols = ["line_id", "format", "client", "ident", "user", "http_time", "request", "status", "bytes",
-            "referrer", "agent", "logdate", "loglevel"]
-    return out.select(*cols, F.nullif(F.col("message"), F.lit("")).alias("message"))
+    """Combined access, common access, then application layout; the first match wins.
+
+    Both access layouts are one pattern, whose last part tells them apart.
+    """
+    out = lp.first_match(log_lines(spark, sf_dir), "line", [f"{COMMON}(?<browser>{_BROWSER})?", APP_LAYOUT],
+                         labels=["common", "app"], keep=("line_id",), keep_empty=True, needs=['] "', None])
+    combined = F.coalesce(F.col("browser") != "", F.lit(False))
+    return out.select(
+        "line_id", F.when(combined, F.lit("combined")).otherwise(F.col("format")).alias("format"),
+        "client", "ident", "user", "http_time", "request", "status", "bytes",
+        F.when(combined, F.col("referrer")).alias("referrer"), F.when(combined, F.col("agent")).alias("agent"),
+        "logdate", "loglevel", F.nullif(F.col("message"), F.lit("")).alias("message"),
+    )
 
 
 # --- syslog ------------------------------------------------------------------
@@ -535,7 +548,7 @@ ELB = (
 def load_balancer_logs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """HAProxy HTTP and cloud load-balancer access lines in one table."""
     out = lp.first_match(log_lines(spark, sf_dir), "line", [HAPROXY, ELB], labels=["haproxy", "elb"],
-                         keep=("line_id",), label_column="source")
+                         keep=("line_id",), label_column="source", needs=["haproxy[", '" "'])
     return out.select(
         "line_id", "source",
         F.coalesce(utc_time(F.col("accept_time"), "dd/MMM/yyyy:HH:mm:ss.SSS"), F.col("elb_time").try_cast("timestamp")).alias("logged_at"),
@@ -1203,8 +1216,8 @@ SELECT line_id, host, shipped_at,
 FROM u
 """
 
-_COMBINED_SQL = r'(\S+) (\S+) (\S+) \[([^\]]*)\] "([^"]*)" (\S+) (\S+) "([^"]*)" "([^"]*)"'
-_COMMON_SQL = r'(\S+) (\S+) (\S+) \[([^\]]*)\] "([^"]*)" (\S+) (\S+)'
+_COMMON_SQL = r'(\S+) (\S+) (\S+) \[([^\]]*)\] "((?:[^"\\]|\\.)*)" (\S+) (\S+)'
+_COMBINED_SQL = _COMMON_SQL + r' "((?:[^"\\]|\\.)*)" "((?:[^"\\]|\\.)*)"'
 
 MULTI_FORMAT_LOG_PARSE_SQL = f"""
 SELECT line_id, 'combined' AS format, r.c AS client, r.i AS ident, r.u AS "user", r.t AS http_time, r.q AS request,

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from rowsmith.functions import arith, casts, documents, lists
 from rowsmith.functions.patterns import compile_pattern
 from rowsmith.operators import align
+from rowsmith.plans import logs
 
 
 def test_repeated_order_keys_lose_no_row(spark):
@@ -82,3 +83,12 @@ def test_tokens_match_their_examples_whole(spark, token):
     got = {r.t: r.m for r in spark.createDataFrame([(t,) for t in good + bad], "t string").select("t", F.col("t").rlike(whole).alias("m")).collect()}
     assert got == {t: t in good for t in good + bad}
     assert re.search(r"%\{", whole) is None
+
+
+def test_access_lines_with_escaped_quotes_are_read(spark, tmp_path):
+    head = r'192.0.2.1 - - [01/Mar/2026:10:00:00 +0000] "GET /a\"b HTTP/1.1" 200 5'
+    lines = [head, head + r' "-" "x \"y\""', head + ' "cut', "nothing"]
+    spark.createDataFrame(list(enumerate(lines)), "line_id long, line string").write.parquet(str(tmp_path / "log_lines.parquet"))
+    got = {r.line_id: (r.format, r.request, r.referrer, r.agent) for r in logs.multi_format_log_parse(spark, str(tmp_path)).collect()}
+    request = r'GET /a\"b HTTP/1.1'
+    assert got == {0: ("common", request, None, None), 1: ("combined", request, "-", r'x \"y\"'), 2: ("common", request, None, None)}

@@ -9,6 +9,8 @@ Numbers below 10^20 keep 18 places, below 10^28 ten, and larger ones, up to 10^3
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,10 +30,15 @@ def split(decimal: Column) -> Column:
     return F.when(decimal.isNotNull(), _parts(decimal))
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def number(c) -> Checked:
     """The parts of numeric text (or a number); other text, or a number from 10^36 on, is an error."""
     text = numeric_text(c)
-    value = F.coalesce(*(split(text.value.try_cast(f"decimal(38,{places})")) for places in (18, 10, 2)))
+    value = F.coalesce(*(_with(text.value.try_cast(f"decimal(38,{places})"), split) for places in (18, 10, 2)))
     return Checked(value, F.coalesce(text.error, F.when(text.value.isNotNull() & value.isNull(), F.concat(F.lit("number out of range: "), text.value))))
 
 

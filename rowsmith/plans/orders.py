@@ -39,7 +39,7 @@ def _quarantine(df: DataFrame, reason: F.Column) -> DataFrame:
 def run_avg_order_total_by_country(spark: SparkSession, sf_dir: str) -> JobResult:
     """Average order total per country (exact, 10 decimals); bad totals quarantined."""
     t = exact.number("total")
-    base = orders(spark, sf_dir).select("rec_no", "country", t.value.alias("t"), t.error.alias("err"))
+    base = records.with_column_once(orders(spark, sf_dir).select("rec_no", "country", "total"), "t", t.value).select("*", t.error.alias("err"))
     ok = F.col("err").isNull()
     result = base.groupBy("country").agg(
         F.count_if(ok).alias("orders"),
@@ -78,7 +78,7 @@ def first_last_country_by_user(spark: SparkSession, sf_dir: str) -> DataFrame:
 def run_user_spend_whole_units(spark: SparkSession, sf_dir: str) -> JobResult:
     """Total spend per customer as a whole number; groups with a fraction are dropped and reported."""
     t = exact.number("total")
-    base = orders(spark, sf_dir).select("rec_no", customer_id().alias("customer_id"), t.value.alias("t"), t.error.alias("err"))
+    base = records.with_column_once(orders(spark, sf_dir).select("rec_no", customer_id().alias("customer_id"), "total"), "t", t.value).select("*", t.error.alias("err"))
     ok = F.col("err").isNull()
     grouped = base.groupBy("customer_id").agg(
         F.count_if(ok).alias("orders"),
@@ -102,7 +102,7 @@ def user_spend_whole_units(spark: SparkSession, sf_dir: str) -> DataFrame:
 def dirty_spend_by_user_null(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Spend per customer; any unreadable total nulls that customer's spend."""
     t = exact.number("total")
-    base = orders(spark, sf_dir).select(customer_id().alias("customer_id"), t.value.alias("t"), t.error.alias("err"))
+    base = records.with_column_once(orders(spark, sf_dir).select(customer_id().alias("customer_id"), "total"), "t", t.value).select("*", t.error.alias("err"))
     g = base.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("orders"),
         F.count_if(F.col("err").isNotNull()).alias("bad_totals"),
@@ -120,9 +120,9 @@ def run_customer_country_totals(spark: SparkSession, sf_dir: str) -> JobResult:
     """Per customer and country: orders, exact spend and latest order time; failing records quarantined."""
     t = exact.number("total")
     ts = casts.to_timestamp("createdAt")
-    base = orders(spark, sf_dir).select(
-        "rec_no", customer_id().alias("customer_id"), "country",
-        t.value.alias("t"), ts.value.alias("ts"),
+    feed = orders(spark, sf_dir).select("rec_no", customer_id().alias("customer_id"), "country", "total", "createdAt")
+    base = records.with_column_once(feed, "t", t.value).select(
+        "rec_no", "customer_id", "country", "t", ts.value.alias("ts"),
         F.coalesce(t.error, ts.error).alias("err"),
     )
     ok = F.col("err").isNull()
@@ -401,9 +401,9 @@ def run_active_item_rollup(spark: SparkSession, sf_dir: str) -> JobResult:
         casts.to_boolean("active").value.alias("is_active"), F.explode("items").alias("item")
     )
     price = exact.number(F.col("item.price"))
-    above = (price.value["whole"] > 100) | (price.value["whole"] == 100) & (price.value["part"] > 0)
+    above = (F.col("price.whole") > 100) | (F.col("price.whole") == 100) & (F.col("price.part") > 0)
     pred = F.when(F.col("item").isNotNull(), above)
-    marked = records.filter_rows(rows.withColumn("price", price.value), pred, Policy.SKIP)
+    marked = records.filter_rows(records.with_column_once(rows, "price", price.value), pred, Policy.SKIP)
     marked, seen = records.observed_filter(marked, Policy.SKIP)
     kept_items = records.kept(marked, Policy.SKIP)
     result = kept_items.groupBy("is_active").agg(

@@ -17,8 +17,9 @@ which group holds which field.  Matching runs inside Spark's regex functions.
 from __future__ import annotations
 
 import re
-from pathlib import Path
+from collections.abc import Sequence
 from dataclasses import dataclass
+from pathlib import Path
 
 # RFC 3986: characters of a path segment, and those that a query or a fragment adds.
 _PCHAR = r"(?:[A-Za-z0-9._~!$&'()*+,;=:@-]|%[0-9A-Fa-f]{2})"
@@ -275,6 +276,20 @@ def compile_pattern(pattern: str, definitions: dict[str, str] | None = None, nam
     return CompiledPattern(regex, count, fields)
 
 
+def merge_patterns(patterns: Sequence[CompiledPattern]) -> CompiledPattern:
+    """One pattern that looks for each of ``patterns`` anywhere in a line, and matches every line.
+
+    Groups of a pattern that is not there stay empty. Fields of later patterns come first, so that these win on a shared name.
+    """
+    regex, fields, groups = "^", [], 0
+    for pattern in patterns:
+        shifted = re.sub(r"\\(?:([1-9][0-9]*)|.)", lambda m: f"\\{int(m[1]) + groups}" if m[1] else m[0], pattern.regex, flags=re.DOTALL)
+        regex += f"(?:(?=(?s:.*?)(?:{shifted}))|)"
+        fields = [Field(f.name, f.group + groups, f.type) for f in pattern.fields] + fields
+        groups += pattern.group_count
+    return CompiledPattern(regex, groups, tuple(fields))
+
+
 def read_definitions(text: str) -> dict[str, str]:
     """Token definitions in the usual file layout: a name, white space and a regex per line.
 

@@ -14,7 +14,7 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowsmith.functions.patterns import CompiledPattern, compile_pattern
+from rowsmith.functions.patterns import CompiledPattern, compile_pattern, merge_patterns
 
 _DELIM = "\u0001"
 
@@ -177,25 +177,10 @@ def first_match(df: DataFrame, column: str, patterns: Sequence, labels: Sequence
 
 def merge_matches(df: DataFrame, column: str, patterns: Sequence, definitions=None,
                   keep: Sequence[str] = ()) -> DataFrame:
-    """Apply every pattern and merge the captures; a later pattern wins on a shared name.
+    """Apply every pattern, in one pass over the line, and merge the captures; a later pattern wins on a shared name.
 
     Lines where no pattern captures anything are dropped.
     """
-    cps = [_compiled(p, definitions) for p in patterns]
-    out = df
-    for i, cp in enumerate(cps):
-        out = with_groups(out, F.col(column), cp, f"__g{i}").withColumn(f"__c{i}", capture_struct(F.col(f"__g{i}"), cp)).drop(f"__g{i}")
-    names: list[str] = []
-    for cp in cps:
-        for n in cp.names():
-            if n not in names:
-                names.append(n)
-    fields = []
-    for n in names:
-        vals = [F.col(f"__c{i}")[n] for i, cp in reversed(list(enumerate(cps))) if n in cp.names()]
-        fields.append((F.coalesce(*vals) if len(vals) > 1 else vals[0]).alias(n))
-    merged = out.select(*keep, F.struct(*fields).alias("__m"))
-    anyv = F.lit(False)
-    for n in names:
-        anyv = anyv | F.col("__m")[n].isNotNull()
-    return _rows_where(merged, keep, "__m", anyv, names)
+    compiled = [_compiled(p, definitions) for p in patterns]
+    names = list(dict.fromkeys(name for cp in compiled for name in cp.names()))
+    return parse_lines(df, column, merge_patterns(compiled), keep=keep).select(*keep, *names)

@@ -10,6 +10,9 @@ rows are numbered 0..n-1 by that key without a global single-partition window:
   numbering must be pinned before offsets are derived), and add per-partition
   offsets.  Only one count per partition reaches the driver.
 
+Inputs without a key keep the order they have in their Parquet files: name ``None``
+as their key. Each row's place in its file and one count for each file give the position, without a sort.
+
 Aligned inputs then meet in one equi-join on the position.
 """
 
@@ -18,13 +21,15 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowsmith.errors import RecordError
 from rowsmith.sources.work import checkpoint_root
 
 POS = "__pos"
+#: Up to so many files, their offsets are broadcast: a short row for each.
+BROADCAST_FILES = 100_000
 
 
 @dataclass
@@ -33,13 +38,41 @@ class Numbered:
     count: int
 
 
-def number_rows(df: DataFrame, order_by: str, partitions: int | None = None, assume_unique: bool = False) -> Numbered:
-    """Add ``__pos``, the 0-based position of each row by the key ``order_by``.
+def number_file_rows(df: DataFrame) -> Numbered:
+    """Add ``__pos``, the 0-based position of each row in the Parquet files that ``df`` reads.
+
+    Files follow each other by folder, then by the number in a part file's name, then by name. Rows may have been filtered since
+    they were read; the remaining ones are then numbered anew, which takes a range sort.
+    """
+    checkpoint_root(df.sparkSession)
+    placed = df.select("*", F.col("_metadata.file_path").alias("__file"), F.col("_metadata.row_index").alias("__row"))
+    files = placed.groupBy("__file").agg(F.count(F.lit(1)).alias("rows"), (F.max("__row") + 1).alias("end")).checkpoint(eager=True)
+    totals = files.agg(F.count(F.lit(1)).alias("files"), F.sum("rows").alias("rows"), F.count_if(F.col("rows") < F.col("end")).alias("filtered")).first()
+    if not totals["files"]:
+        return Numbered(df.withColumn(POS, F.lit(None).cast("bigint")), 0)
+    name = F.substring_index("__file", "/", -1)
+    folder = F.left("__file", F.length("__file") - F.length(name))
+    number = F.regexp_extract(name, "^part-([0-9]+)", 1).try_cast("bigint")
+    before = Window.orderBy(folder, number, name).rowsBetween(Window.unboundedPreceding, -1)
+    starts = files.select("__file", F.coalesce(F.sum("end").over(before), F.lit(0)).alias("__start"))
+    if totals["files"] <= BROADCAST_FILES:
+        starts = F.broadcast(starts)
+    numbered = placed.join(starts, "__file").withColumn(POS, F.col("__start") + F.col("__row")).drop("__file", "__start", "__row")
+    if totals["filtered"]:
+        again = number_rows(numbered.withColumnRenamed(POS, "__place"), "__place", assume_unique=True)
+        return Numbered(again.frame.drop("__place"), again.count)
+    return Numbered(numbered, int(totals["rows"]))
+
+
+def number_rows(df: DataFrame, order_by: str | None, partitions: int | None = None, assume_unique: bool = False) -> Numbered:
+    """Add ``__pos``, the 0-based position of each row by the key ``order_by``, or in its files if that is ``None``.
 
     With ``assume_unique`` (the key holds no value twice) a dense integer key
     is numbered directly as ``key - min``; otherwise, or when the key has
     gaps, rows are range-partitioned and numbered, ties in any fixed order.
     """
+    if order_by is None:
+        return number_file_rows(df)
     stats = df.agg(
         F.count(F.lit(1)).alias("n"),
         F.min(order_by).alias("lo"),
@@ -78,7 +111,7 @@ def _check_lengths(counts: Sequence[int], on_mismatch: str, what: str) -> None:
         raise RecordError(f"{what}: inputs have different lengths {list(counts)}")
 
 
-def zip_rows(inputs: Sequence[DataFrame], order_by: Sequence[str], on_conflict: str = "FAIL",
+def zip_rows(inputs: Sequence[DataFrame], order_by: Sequence[str | None], on_conflict: str = "FAIL",
              on_mismatch: str = "FAIL", unique_keys: bool = False) -> DataFrame:
     """Merge row i of every input into one row.
 
@@ -111,7 +144,7 @@ def zip_rows(inputs: Sequence[DataFrame], order_by: Sequence[str], on_conflict:
     return joined.select(*[F.col(f"in{owner[c]}.`{c}`").alias(c) for c in names])
 
 
-def align_structs(inputs: Sequence[DataFrame], order_by: Sequence[str], on_mismatch: str = "FAIL",
+def align_structs(inputs: Sequence[DataFrame], order_by: Sequence[str | None], on_mismatch: str = "FAIL",
                   unique_keys: bool = False) -> tuple[DataFrame, list[int]]:
     """Pair row i of each input as struct columns ``$1`` .. ``$n`` (select's view).
 
@@ -143,7 +176,7 @@ def merged_columns(inputs: Sequence[DataFrame]) -> list:
     return [F.col(f"`${owner[c] + 1}`").getField(c).alias(c) for c in names]
 
 
-def select_rows(inputs: Sequence[DataFrame], order_by: Sequence[str], where=None, fields: dict | None = None,
+def select_rows(inputs: Sequence[DataFrame], order_by: Sequence[str | None], where=None, fields: dict | None = None,
                 keep_inputs: Sequence[int] = (), on_mismatch: str = "FAIL", on_error: str = "FAIL",
                 unique_keys: bool = False) -> DataFrame:
     """Align inputs by position, filter, then project — the full positional select.
@@ -210,7 +243,7 @@ def select_rows(inputs: Sequence[DataFrame], order_by: Sequence[str], where=None
     return out.drop("__error", "__keep")
 
 
-def zip_records(inputs: Sequence[DataFrame], order_by: Sequence[str], record: str = "record",
+def zip_records(inputs: Sequence[DataFrame], order_by: Sequence[str | None], record: str = "record",
                 on_conflict: str = "FAIL", on_mismatch: str = "FAIL", unique_keys: bool = False) -> DataFrame:
     """Merge loosely typed records (a VARIANT object column ``record``) by position.
 

@@ -92,6 +92,14 @@ def zip_three_feeds(spark: SparkSession, sf_dir: str) -> DataFrame:
     return align.zip_rows(feeds, ["rec_no"] * 3, on_conflict="RIGHT", unique_keys=True)
 
 
+def merge_keyless_files(spark: SparkSession, orders_path: str, scores_path: str) -> DataFrame:
+    """Orders beside their scores, from Parquet files in which nothing but the order of rows tells which belong together.
+
+    Row i of the one input meets row i of the other, however many files each has. On shared names the scores win.
+    """
+    return align.zip_rows([spark.read.parquet(path) for path in (orders_path, scores_path)], [None, None], on_conflict="RIGHT")
+
+
 def zip_conflict_skip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merge sparse records by position, dropping pairs where both sides carry a shared field.
 

@@ -55,6 +55,14 @@ def test_first_match_and_merge(spark):
     assert sorted((r.k, r.v, r.w) for r in merged.collect()) == [(1, "2", "1"), (2, "3", None)]
 
 
+def test_merged_patterns_keep_their_own_anchors_types_and_back_references(spark):
+    lines = [(1, "n=7 aa x"), (2, "7 bb n=x"), (3, "n=5\nend"), (4, ""), (5, None), (6, "n=8\u0001 cc")]  # made up
+    df = spark.createDataFrame(lines, "k int, line string")
+    merged = lp.merge_matches(df, "line", ["^n=%{INT:n:int}", r"(?<pair>(?<one>[a-z])\2)", r"(?<last>x|end)$"], keep=("k",))
+    assert merged.columns == ["k", "n", "pair", "one", "last"] and merged.schema["n"].dataType.typeName() == "integer"
+    assert sorted(map(tuple, merged.collect())) == [(1, 7, "aa", "a", "x"), (2, None, "bb", "b", "x"), (3, 5, None, None, "end"), (6, 8, "cc", "c", None)]
+
+
 def test_unnamed_tokens_are_emitted_on_request(spark):
     df = spark.createDataFrame([(1, "Mar  1 00:06:31 app-01 sshd[15]: hello")], "k int, line string")
     cp = compile_pattern("%{SYSLOGTIMESTAMP:ts} %{SYSLOGHOST:host} %{SYSLOGPROG}: %{GREEDYDATA:msg}", named_only=False)
@@ -83,6 +91,32 @@ def test_dense_keys_take_the_fast_path(spark):
     assert sorted(r[align.POS] for r in numbered.frame.collect()) == list(range(10))
 
 
+@pytest.mark.parametrize("files", [1, 7])
+def test_rows_without_a_key_align_in_the_order_of_their_files(spark, tmp_path, files):
+    rows = spark.range(1000).select(F.col("id").alias("k"), F.concat(F.lit("v"), F.col("id")).alias("v"))
+    for side in "ab":
+        rows.repartitionByRange(files, "k").sortWithinPartitions("k").write.parquet(str(tmp_path / side))
+    a, b = (spark.read.parquet(str(tmp_path / side)) for side in "ab")
+    b = b.withColumnRenamed("v", "w")
+    by_key = align.zip_rows([a, b], ["k", "k"], on_conflict="LEFT", unique_keys=True)
+    by_file = align.zip_rows([a.select("v"), b.select("w", "k")], [None, None])
+    assert sorted((r.k, r.v, r.w) for r in by_file.collect()) == sorted((r.k, r.v, r.w) for r in by_key.collect())
+    # filtered rows close ranks
+    odd, _ = align.align_structs([a.where("k % 2 = 1"), b.where("k < 500")], [None, None])
+    assert sorted((r["$1"].k, r["$2"].k) for r in odd.collect()) == [(2 * i + 1, i) for i in range(500)]
+    empty = align.zip_rows([a.where("k < 0").select("v"), b.where("k < 0").select("w")], [None, None])
+    assert empty.columns == ["v", "w"] and empty.count() == 0
+
+
+def test_part_files_follow_each_other_by_number(spark, tmp_path):
+    for name in ("part-99999-x", "part-100000-x", "part-00002-x"):
+        spark.createDataFrame([(name,)], "name string").coalesce(1).write.parquet(str(tmp_path / name))
+        next((tmp_path / name).glob("part-*")).rename(tmp_path / f"{name}.parquet")
+    read = spark.read.parquet(*(str(tmp_path / f"{n}.parquet") for n in ("part-99999-x", "part-100000-x", "part-00002-x")))
+    got = sorted((r[align.POS], r["name"]) for r in align.number_rows(read, None).frame.collect())
+    assert got == [(0, "part-00002-x"), (1, "part-99999-x"), (2, "part-100000-x")]
+
+
 def test_zip_policies_and_length_check(spark):
     a = spark.createDataFrame([(1, "a", None), (2, "b", "x")], "k bigint, n string, s string")
     b = spark.createDataFrame([(10, "B", None), (30, None, "y")], "k bigint, n string, t string")

@@ -13,12 +13,13 @@ from __future__ import annotations
 import hashlib
 import os
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from rowsmith.llm.store import stored
 from rowsmith.llm.tokens import encoder
@@ -53,8 +54,8 @@ def read_turns(text: str) -> list[tuple[str, str]]:
     return [(name(role), unescape(said)) for role, said in _TURN.findall(text)]
 
 
-def _windows(turns: Iterator[tuple[str, str]], count: Callable[[str], int], budget: int, history: int) -> Iterator[tuple]:
-    """Windows of one conversation as ``text, n_tokens, repeated, loss``; holds one window at a time."""
+def _windows(turns: Iterator[tuple[str, str, int]], budget: int, history: int) -> Iterator[tuple]:
+    """Windows of one conversation as ``text, n_tokens, repeated, loss``, given roles, texts and tokens of its turns; holds one window at a time."""
     system: tuple[str, int] | None = None
     parts: list[tuple[str, int, int]] = []  # formatted turn, its tokens, characters of its target
     repeated = used = 0
@@ -68,9 +69,8 @@ def _windows(turns: Iterator[tuple[str, str]], count: Callable[[str], int], budg
             at += len(text)
         return "".join(p[0] for p in parts), used, repeated, loss
 
-    for role, said in turns:
+    for role, said, tokens in turns:
         text = format_turn(role, said)
-        tokens = count(text)
         if len(parts) > repeated and used + tokens > budget:
             yield window()
             kept: list[tuple[str, int, int]] = []
@@ -95,17 +95,25 @@ def format_conversations(turns: DataFrame, ranks_path: str, *, budget: int = 102
     ``repeated`` counts the turns at the start that earlier windows have too; ``loss`` lists the character
     spans to train on. The latest system turn so far is the one retained. A turn longer than the budget stays whole, in a window
     that exceeds it. Null roles and texts count as empty; turns of null ``conv_id`` form one conversation. Repeated turn numbers
-    are ordered by role and text, and all kept. Other columns are ignored. Conversations are streamed, whatever their length.
+    are ordered by role and text, and all kept. Other columns are ignored.
+
+    Tokens are counted where turns are read, so a long conversation's share of that work is spread over all tasks. Only the cutting goes
+    through its turns in order, as a stream, whatever its length.
     """
     with open(ranks_path, "rb") as file:
         ranks = turns.sparkSession.sparkContext.broadcast(file.read())
 
-    def formatted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(ranks.value, {})
-        rows = (row for batch in batches for row in zip(*(batch.column(c).to_pylist() for c in ("conv_id", "role", "text"))))
+        for batch in batches:
+            turns = zip(batch.column("role").to_pylist(), batch.column("text").to_pylist())
+            yield batch.append_column("tokens", pa.array([len(encode(format_turn(*turn))) // 4 for turn in turns], pa.int64()))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(batch.column(c).to_pylist() for c in ("conv_id", "role", "text", "tokens"))))
         held = []
         for conv, said in groupby(rows, key=lambda row: row[0]):
-            for number, window in enumerate(_windows((row[1:] for row in said), lambda text: len(encode(text)) // 4, budget, history)):
+            for number, window in enumerate(_windows((row[1:] for row in said), budget, history)):
                 held.append((conv, number, *window))
                 if len(held) == 256:
                     yield _batch(held)
@@ -114,7 +122,8 @@ def format_conversations(turns: DataFrame, ranks_path: str, *, budget: int = 102
             yield _batch(held)
 
     texts = turns.select(F.col("conv_id").cast("long").alias("conv_id"), "turn", *(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("role", "text")))
-    return texts.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text").mapInArrow(formatted, WINDOW)
+    sized = texts.mapInArrow(counted, StructType([*texts.schema.fields, StructField("tokens", LongType())]))
+    return sized.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text").mapInArrow(cut, WINDOW)
 
 
 def _batch(rows: list[tuple]) -> pa.RecordBatch:

@@ -29,6 +29,8 @@ from rowsmith.sources.work import read_table
 
 #: Texts outside the largest component that are compared at once, with up to eight times as many others.
 BLOCK = 500
+#: Shingles that each side of a block has at most on average, 16 MB, so that blocks of long texts hold fewer of them.
+BLOCK_SHINGLES = 2_000_000
 
 
 def shingles(texts: pa.Array, words_each: int) -> tuple[np.ndarray, np.ndarray]:
@@ -138,12 +140,12 @@ def near_duplicate_groups(
     joined = connected(links)
 
     # groups around a hub that still hold several components: the texts outside the largest one against all others
-    members = stored(buckets.join(hubs, "key").select((-F.col("hub.col2")).alias("hub"), "id").distinct().join(joined, "id", "left").withColumn("component", F.coalesce("component", "id")), "placed")
-    parts = members.groupBy("hub", "component").agg(F.count("*").alias("size")).groupBy("hub").agg(F.max(F.struct("size", "component")).alias("top"), F.sum("size").alias("size"), F.count("*").alias("parts"))
-    outside = F.col("size") - F.col("top.size")
-    split = members.join(
-        parts.where("parts > 1").select("hub", F.col("top.component").alias("top"), F.ceil(outside / BLOCK).alias("rows"), F.ceil(F.col("size") / (8 * BLOCK)).alias("columns")), "hub"
-    ).join(texts, "id")
+    members = stored(buckets.join(hubs, "key").select((-F.col("hub.col2")).alias("hub"), "id", "n").distinct().join(joined, "id", "left").withColumn("component", F.coalesce("component", "id")), "placed")
+    parts = members.groupBy("hub", "component").agg(F.count("*").alias("size"), F.sum("n").alias("shingles"))
+    parts = parts.groupBy("hub").agg(F.max(F.struct("size", "component", "shingles")).alias("top"), F.sum("size").alias("size"), F.sum("shingles").alias("shingles"), F.count("*").alias("parts"))
+    down = F.greatest((F.col("size") - F.col("top.size")) / BLOCK, (F.col("shingles") - F.col("top.shingles")) / BLOCK_SHINGLES)
+    across = F.greatest(F.col("size") / (8 * BLOCK), F.col("shingles") / BLOCK_SHINGLES)
+    split = members.drop("n").join(parts.where("parts > 1").select("hub", F.col("top.component").alias("top"), F.ceil(down).alias("rows"), F.ceil(across).alias("columns")), "hub").join(texts, "id")
     place = F.xxhash64("id")
     asking = split.where("component <> top").withColumns({"asks": F.lit(True), "row": F.pmod(place, "rows"), "column": F.explode(F.sequence(F.lit(0), F.col("columns") - 1))})
     asked = split.withColumns({"asks": F.lit(False), "row": F.explode(F.sequence(F.lit(0), F.col("rows") - 1)), "column": F.pmod(place, "columns")})

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, VariantType
 
 from rowsmith.errors import Checked, Policy, as_checked, first_error, observed
+from rowsmith.functions import documents as doc
 from rowsmith.functions import exact
 from rowsmith.functions.casts import to_boolean
 
@@ -208,6 +209,44 @@ def last_non_null(value: Column, order: Column) -> Column:
     return F.max_by(value, F.when(value.isNotNull(), order))
 
 
+def _comparable(value: Column) -> tuple[Column, Column]:
+    """The kind of a VARIANT value, null for a missing or null one, and a key that orders values of one kind."""
+    written, is_time = doc.render_text(value), F.schema_of_variant(value).isin("TIMESTAMP", "TIMESTAMP_NTZ", "DATE")
+    number = exact.number(F.when(doc.is_number(value), written)).value
+    kind = F.when(doc.present_value(value), F.when(is_time, "time").when(number.isNotNull(), "number").when(doc.is_string(value), "text").otherwise("other"))
+    time = F.when(is_time, F.try_variant_get(value, "$", "timestamp"))
+    key = F.struct(number.alias("number"), time.alias("time"), written.alias("written"))
+    return kind, F.when(kind.isNotNull() & (kind != "other"), key)
+
+
+def _extreme(value: Column, end: Callable[[Column], Column]) -> Column:
+    kind, key = _comparable(value)
+    kinds = F.array_sort(F.collect_set(kind))  # at most four
+    error = F.when(F.array_contains(kinds, "other"), F.lit("a value is no number, text or time")).when(
+        F.size(kinds) > 1, F.concat(F.lit("values of several kinds: "), F.array_join(kinds, ", ")))
+    return F.struct(F.when(error.isNull(), end(key)["written"]).alias("value"), error.alias("error"))
+
+
+def smallest(value: Column) -> Column:
+    """Aggregate: the smallest of loosely typed (VARIANT) values as a struct of its text, ``value``, and an ``error``.
+
+    Numbers compare as numbers, texts as texts by code point, and times as times. A group that mixes these kinds, or holds a list, an object, a
+    boolean or a number from 10^36 on, is an error. Missing and null values are left out; without others both fields are null.
+    In ``aggregate``, name ``of_one_kind`` as the result's cast to let the policy decide.
+    """
+    return _extreme(value, F.min)
+
+
+def largest(value: Column) -> Column:
+    """Aggregate: the largest of loosely typed values; see ``smallest``."""
+    return _extreme(value, F.max)
+
+
+def of_one_kind(result: Column) -> Checked:
+    """The text that ``smallest`` or ``largest`` found, or its error."""
+    return Checked(result["value"], result["error"])
+
+
 def _over_rows(inputs: Mapping[str, tuple[Callable[[Column], Column], Checked]], policy: Policy) -> dict[str, Column]:
     """Aggregates over checked row values, with a policy for rows whose value failed."""
     any_error = first_error(*[value.error for _, value in inputs.values()])

@@ -98,3 +98,24 @@ def test_texts_true_and_false_decide_a_filter(spark):
 def test_every_value_of_a_fallback_is_read(spark, a, b, value, failed):
     found = logic.first_value(casts.to_long("a"), casts.to_long("b"))
     assert spark.createDataFrame([(a, b)], "a string, b string").select(found.value, found.error.isNotNull()).first()[:] == (value, failed)
+
+
+def test_extremes_compare_within_one_kind(spark):
+    groups = {
+        "number": ["10", "9.5", "null", "-1e3", "-0.5"], "text": ['"10"', '"9"', '"b"'], "mixed": ["1", '"1"'],
+        "other": ["true", "2"], "none": ["null", None], "large": ["1e40"], "same": ["7", "7"],
+    }
+    table = spark.createDataFrame([(g, v) for g, values in groups.items() for v in values], "g string, v string")
+    times = spark.sql("SELECT 'time' AS g, CAST(t AS VARIANT) AS v FROM VALUES (TIMESTAMP '2024-01-02 00:00:00'), (TIMESTAMP '2023-12-31 10:00:00') AS x(t)")
+    values = table.select("g", F.parse_json("v").alias("v")).union(times)
+    ends = {"low": records.smallest(F.col("v")), "high": records.largest(F.col("v"))}
+    casts = dict.fromkeys(ends, records.of_one_kind)
+    got = {r.g: (r.low, r.high) for r in records.aggregate(values, ["g"], ends, casts, on_error="NULL").collect()}
+    low, high = got.pop("time")
+    assert low.startswith("2023-12-31 10:00:00") and high.startswith("2024-01-02 00:00:00")
+    assert float(got["number"][0]) == -1000 and got["number"][1] == "10"
+    assert got == {"number": got["number"], "text": ("10", "b"), "mixed": (None, None), "other": (None, None), "none": (None, None), "large": (None, None), "same": ("7", "7")}
+    kept = records.aggregate(values, ["g"], ends, casts, on_error="SKIP")
+    assert {r.g for r in kept.collect()} == {"number", "text", "none", "same", "time"}
+    with pytest.raises(Exception, match="values of several kinds: number, text"):
+        records.aggregate(values.where("g = 'mixed'"), ["g"], ends, casts).collect()
